@@ -10,6 +10,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -18,6 +19,7 @@ from tillwise.queries.index import QUERIES
 from tillwise.queries.shop import Shop
 from tillwise.schemas import INVOICE_LINES, SHOP_TABLES
 from tillwise.settings import Limit
+from tillwise.sources.versions import VersionedFolder
 
 
 class ShopData(Shop):
@@ -93,6 +95,21 @@ def limits(spark: SparkSession, values: dict[Limit, int]) -> Iterator[None]:
             spark.conf.unset(limit.key)
 
 
+@contextmanager
+def stopping_at(root: str, seen_as: type[Exception] = InterruptedError) -> Iterator[None]:
+    """Make the block die just before it commits what it has written to ``root``."""
+    commit = VersionedFolder.commit
+
+    def die(folder: VersionedFolder, record: dict) -> None:
+        if folder.root == root:
+            raise InterruptedError("stopped by the test")
+        commit(folder, record)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(seen_as, match="stopped by the test"):
+        patch.setattr(VersionedFolder, "commit", die)
+        yield
+
+
 def line(
     customer: str | None = "1",
     time: str | None = "2024-12-01 10:00:00",

@@ -65,8 +65,9 @@ class SideTable:
 
     def _on_grid(self, rows: DataFrame, kernel: Kernel, schema: T.StructType) -> DataFrame:
         def placed(table: DataFrame, own: str, own_count: int, other: str, other_count: int):
+            # Renamed to themselves, or a cogroup of tables with one origin prunes a side away.
             return table.selectExpr(
-                "*",
+                *(f"{name} AS {name}" for name in table.columns),
                 f"int(pmod(xxhash64({table.columns[0]}), {own_count})) AS {own}",
                 f"explode(sequence(0, {other_count - 1})) AS {other}",
             ).groupBy("_shard", "_block")

@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 from tests.odd_shop import write_odd_shop
 from tests.support import ShopData, limits
 from tillwise.session import build_session
-from tillwise.settings import BLOCK_BYTES, HOT_KEY_ROWS
+from tillwise.settings import BLOCK_BYTES, HOT_KEY_ROWS, WHOLE_FILE_BYTES
 
 
 @pytest.fixture(scope="session")
@@ -45,7 +45,7 @@ def odd_shop(spark, tmp_path_factory) -> ShopData:
 @pytest.fixture
 def cluster_plans(spark) -> Iterator[None]:
     """Limits so low that tiny tables take the plans meant for huge ones."""
-    with limits(spark, {HOT_KEY_ROWS: 25, BLOCK_BYTES: 4000}):
+    with limits(spark, {HOT_KEY_ROWS: 25, BLOCK_BYTES: 4000, WHOLE_FILE_BYTES: 100}):
         yield
 
 

@@ -52,7 +52,8 @@ def _lines(pick: random.Random, visits: int) -> list[tuple]:
 def _body(pick: random.Random) -> str | None:
     values = [pick.randint(1, 30), pick.uniform(1, 20), 0.1, pick.choice([0, 0, 1, 90, "7"]), 0.2]
     features = dict(zip(REQUIRED_FEATURES, values))
-    features |= pick.choice([{}] * 6 + [{"TotalSpent": 9.5}, {"Note": "x"}, {"AvgBasketSize": None}])
+    changes = [{"TotalSpent": 9.5}, {"Note": "x"}, {"AvgBasketSize": None}]
+    features |= pick.choice([{}] * 6 + changes)
     user = pick.choice([{"user_id": pick.choice(CUSTOMERS)}] * 8 + [{"user_id": 100.0}, {}])
     good = json.dumps(user | {"features": features})
     return pick.choice([good] * 30 + [None, " ", "{}", good[:-9], f"[{good}]", '{"page": 1}'])

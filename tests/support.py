@@ -85,14 +85,16 @@ def assert_same_rows(actual: Sequence, expected: Sequence) -> None:
 
 
 @contextmanager
-def limits(spark: SparkSession, values: dict[Limit, int]) -> Iterator[None]:
-    for limit, value in values.items():
-        spark.conf.set(limit.key, str(value))
+def limits(spark: SparkSession, values: dict[Limit | str, int | str]) -> Iterator[None]:
+    """Change limits of the library, or settings of Spark, for the length of a block."""
+    settings = {getattr(name, "key", name): str(value) for name, value in values.items()}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        for limit in values:
-            spark.conf.unset(limit.key)
+        for key in settings:
+            spark.conf.unset(key)
 
 
 @contextmanager

@@ -62,7 +62,8 @@ def test_a_load_is_applied_once(odd_shop, run, tmp_path, job):
 
 
 def test_an_analysis_is_stored(spark, odd_shop, run, tmp_path):
-    assert run("query", "cleaning_report", data_dir=odd_shop.data_dir, output_dir=tmp_path)["rows"] == 1
+    figures = run("query", "cleaning_report", data_dir=odd_shop.data_dir, output_dir=tmp_path)
+    assert figures["rows"] == 1
     assert dicts(read_table(spark, str(tmp_path))) == odd_shop.run("cleaning_report")
 
 

@@ -69,7 +69,8 @@ def test_quantiles_stand_at_the_right_positions(any_shop):
     for row in rows:
         values = sorted(float(f[row["feature"]]) for f in features if f[row["feature"]] is not None)
         wanted, slack = len(values) * row["percentile"] / 100, 0.001 * len(values) + 1
-        first, last = bisect_left(values, row["quantile"]) + 1, bisect_right(values, row["quantile"])
+        first = bisect_left(values, row["quantile"]) + 1
+        last = bisect_right(values, row["quantile"])
         assert row["customers"] == len(values)
         assert first <= last and first - slack <= wanted <= last + slack
 
@@ -91,7 +92,8 @@ def test_active_customer_estimates(any_shop):
         """WITH sales AS (
             SELECT invoice_ts::DATE AS sold, split_part(customer_id, '.', 1) AS customer
             FROM invoice_lines
-            WHERE customer_id IS NOT NULL AND quantity > 0 AND coalesce(invoice_no, '') NOT LIKE 'C%'
+            WHERE customer_id IS NOT NULL AND quantity > 0
+              AND coalesce(invoice_no, '') NOT LIKE 'C%'
         )
         SELECT today, count(*) FILTER (sold = today), count(DISTINCT customer)
         FROM (SELECT DISTINCT sold AS today FROM sales)

@@ -31,7 +31,8 @@ def _replayed(shop) -> list[dict]:
         customer = outcome["customer_id"]
         steps[customer] += 1
         rows.append(
-            {"feedback_id": outcome["feedback_id"], "customer_id": customer, "step": steps[customer]}
+            {"feedback_id": outcome["feedback_id"], "customer_id": customer}
+            | {"step": steps[customer]}
             | _verdict(bandit.decide(customer, outcome))
             | {"given_discount": outcome["given_discount"], "purchased": outcome["purchased"]}
         )
@@ -82,7 +83,8 @@ def test_replay(any_shop):
 def test_policy_values(any_shop):
     replayed, expected = _replayed(any_shop), []
     for policy, flat in {"bandit": None, "always_0": 0, "always_5": 5, "always_10": 10}.items():
-        rows = [r for r in replayed if r["given_discount"] == (r["discount"] if flat is None else flat)]
+        choices = (row["discount"] if flat is None else flat for row in replayed)
+        rows = [row for row, choice in zip(replayed, choices) if row["given_discount"] == choice]
         sales, given = [r["purchased"] for r in rows], [r["given_discount"] for r in rows]
         expected.append((policy, len(rows), sum(sales), fmean(sales), fmean(given)))
     assert_same_rows([tuple(row.values()) for row in any_shop.run("bandit_policy_value")], expected)

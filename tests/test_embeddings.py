@@ -8,6 +8,7 @@ from tests.support import by_key, dicts
 from tillwise.models.embeddings import embed_catalog
 from tillwise.models.encoders import TransformerEncoder, WordVectorEncoder
 from tillwise.queries.products_sql import CATALOG_FROM_LINES
+from tillwise.schemas import TOKEN_VECTORS
 
 
 def _embed(spark, texts: list[str], encoder) -> list[list[float]]:
@@ -43,7 +44,7 @@ def test_similar_products(any_shop):
 
 def test_words_count_in_full_whatever_their_case_and_order(spark):
     weights = [("up", [1.0, 0.0]), ("down", [-1.0, 0.0]), ("é", [0.0, 1.0]), ("[unk]", [0.0, -1.0])]
-    encoder = WordVectorEncoder(spark.createDataFrame(weights, "token string, weights array<float>"))
+    encoder = WordVectorEncoder(spark.createDataFrame(weights, TOKEN_VECTORS))
     texts = ["UP É", "é_up", "up-down", " ?! ", "up down " * 5000 + "é"]
     half = 0.5**0.5
     expected = [[half, half], [half, half], [0, 0], [0, -1], [0, 1]]
@@ -53,8 +54,8 @@ def test_words_count_in_full_whatever_their_case_and_order(spark):
 def _message(*fields: tuple[int, int | str | bytes]) -> bytes:
     """A protocol buffer from field numbers and values."""
 
-    def varint(number: int) -> bytes:
-        return bytes([number]) if number < 128 else bytes([number % 128 + 128]) + varint(number >> 7)
+    def varint(n: int) -> bytes:
+        return bytes([n]) if n < 128 else bytes([n % 128 + 128]) + varint(n >> 7)
 
     def field(number: int, value: int | str | bytes) -> bytes:
         if isinstance(value, int):

@@ -1,7 +1,8 @@
-"""Transaction files and workbooks: exact round trips, quarantine, and failing for the right reason."""
+"""Transaction files and workbooks: exact round trips, quarantine and refusals."""
 
 import csv
 import io
+import random
 import re
 from collections import Counter
 from datetime import datetime
@@ -11,14 +12,15 @@ import pytest
 
 from tests.ledgers import transaction_file, workbook
 from tests.odd_shop import CSV_LINES, LEDGER_LINES
-from tests.support import assert_same_rows, by_key, dicts, frame, tuples
+from tests.support import assert_same_rows, by_key, dicts, frame, limits, tuples
 from tillwise.errors import DataQualityError, MissingColumnsError
 from tillwise.jobs import ingest
 from tillwise.jobs.preprocess import preprocess_workbooks
-from tillwise.operators.columns import normalize_columns, require_columns
+from tillwise.jobs.products import load_product_list
 from tillwise.operators.features import customer_features
 from tillwise.queries.shop import AS_OF
-from tillwise.schemas import FILE_HEADERS, INVOICE_LINES, LINE, TRAINING_SET, WORKBOOKS
+from tillwise.schemas import FILE_HEADERS, INVOICE_LINES, LINE, PRODUCTS, TRAINING_SET, WORKBOOKS
+from tillwise.settings import WHOLE_FILE_BYTES
 from tillwise.sources.archives import unpack
 from tillwise.sources.csv_files import read_csv, read_transactions, write_csv
 from tillwise.sources.records import accepted
@@ -114,7 +116,8 @@ def test_united_sources(any_shop):
 
 def test_preprocessing_writes_the_features_of_the_workbook_lines(spark, any_shop):
     lines = frame(spark, [row[1:] for row in _values(any_shop.run("read_workbooks"))], LINE)
-    assert_same_rows(any_shop.run("preprocess_workbooks_job"), dicts(customer_features(lines, AS_OF)))
+    expected = dicts(customer_features(lines, AS_OF))
+    assert_same_rows(any_shop.run("preprocess_workbooks_job"), expected)
 
 
 def test_preprocessing_stores_and_reports_the_rest(spark, odd_shop, tmp_path):
@@ -123,7 +126,8 @@ def test_preprocessing_stores_and_reports_the_rest(spark, odd_shop, tmp_path):
     lines = [line for lines in LEDGER_LINES.values() for line in lines if line[6] is not None]
     assert figures["labels"]["total_rows"] == len(lines)
     assert len(figures["customers_with_abandonment"]) == 3
-    assert tuples(read_table(spark, f"{output}/quarantine")) == [("cut.xlsx", "unreadable_file", None)]
+    quarantine = read_table(spark, f"{output}/quarantine")
+    assert tuples(quarantine) == [("cut.xlsx", "unreadable_file", None)]
     codes = tuples(read_table(spark, f"{output}/embeddings"), "stock_code")
     assert codes == sorted({(line[1],) for line in lines if line[1]})
     customers = tuples(read_csv(spark, f"{output}/training_set", TRAINING_SET), "customer_id")
@@ -147,6 +151,37 @@ def test_cleaning_keeps_text_exactly_and_replaces_earlier_output(spark, tmp_path
     assert tuples(twice, "description", "country") == sorted((text, text) for text in TEXTS)
 
 
+@pytest.mark.parametrize("block_bytes", [97, 4000])
+def test_a_split_file_gives_the_same_records_as_a_whole_one(spark, tmp_path, block_bytes):
+    pick = random.Random(block_bytes)
+    bits = ['"', "\n", "\n", ",", "a", "\r\n", transaction_file([GOOD] * 5)]
+
+    def text() -> str:
+        return "".join(pick.choices(bits, k=pick.randint(1, 4)))
+
+    awkward = [_with(invoice_no=text(), country=text()) for _ in range(25)]
+    content = transaction_file(awkward, "\r\n")
+    # Quotes that no writer of CSV would leave bare, an empty line, and no final line break.
+    content += f'2,10001,TRAY 9",1,{NOON},1,7,x\n\n3,10001,9" TRAY,1,{NOON},1,7,x\n4,short'
+    (tmp_path / "a.csv").write_bytes(content.encode())
+    records = list(csv.reader(io.StringIO(content, newline="")))[1:]
+    expected = [line for line in map(_parse, records) if line]
+
+    for whole_bytes in (1, 10**9):
+        sizes = {WHOLE_FILE_BYTES: whole_bytes, "spark.sql.files.maxPartitionBytes": block_bytes}
+        with limits(spark, sizes):
+            found = dicts(read_transactions(spark, str(tmp_path)))
+        assert [row["record"] for row in found if row["fault"]] == ["4,short"]
+        assert_same_rows([row[1:9] for row in _values(found) if not row[9]], expected)
+
+
+def test_quarantine_holds_what_was_not_loaded(any_shop):
+    counts = Counter(row["file_name"] for row in any_shop.run("quarantined_records"))
+    assert all(counts[name] == records.count(None) for name, records in _records(any_shop).items())
+    for book in any_shop.run("workbook_header_check"):
+        assert book["readable"] or counts[book["file_name"]] == 1
+
+
 def test_bad_records_are_quarantined_with_file_and_reason(spark, tmp_path):
     faults = {
         "field_count": [GOOD[:7], [*GOOD, ""], ["  "]],
@@ -216,8 +251,9 @@ def test_workbook_cells_are_typed(spark, tmp_path):
 
 
 def test_loading_fails_for_columns_that_no_workbook_has(spark, tmp_path):
+    books = workbook([FILE_HEADERS[:3]]), workbook([FILE_HEADERS[4:7]])
     with pytest.raises(MissingColumnsError) as failure:
-        _load_workbooks(spark, tmp_path, workbook([FILE_HEADERS[:3]]), workbook([FILE_HEADERS[4:7]]))
+        _load_workbooks(spark, tmp_path, *books)
     assert failure.value.columns == ["Quantity", "Country"]
 
 
@@ -241,8 +277,14 @@ def test_header_check_foretells_the_load(any_shop):
         assert all(row[LINE.names[FILE_HEADERS.index(header)]] is None for header in missing)
 
 
-def test_column_names_are_normalised_and_required(spark):
-    rows = normalize_columns(spark.createDataFrame([(1, 2, 3)], [" Stock Code", "a.b", "StockCode"]))
-    assert dicts(require_columns(rows, ["StockCode"])) == [{"StockCode": 1, "a.b": 2}]
-    with pytest.raises(MissingColumnsError, match="Quantity, Country"):
-        require_columns(rows, ["Quantity", "StockCode", "Country"])
+def test_product_list_keeps_its_order_and_the_leftmost_of_equal_headers(spark, tmp_path):
+    listing = tmp_path / "products.csv"
+    listing.write_text(" Stock Code,No.,Description,StockCode\r\n7.0,1,OLD,8\r\n7,2,NEW,9\r\n")
+    load_product_list(spark, str(listing), f"{tmp_path}/out")
+    stored = read_table(spark, f"{tmp_path}/out", PRODUCTS)
+    assert tuples(stored) == [(0, "7.0", "OLD"), (1, "7", "NEW")]
+
+
+def test_a_table_without_a_declared_column_is_refused(spark, odd_shop):
+    with pytest.raises(MissingColumnsError, match="row_no, description"):
+        read_table(spark, odd_shop.path("prices"), PRODUCTS)

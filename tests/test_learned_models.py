@@ -2,7 +2,6 @@
 
 import random
 from datetime import datetime, timedelta
-from statistics import fmean
 
 import numpy as np
 import pyarrow as pa
@@ -69,9 +68,10 @@ def _logged_steps(spark, chance_of_sale, offers_each: int):
             requests.append((number, str(customer), time, 3.0, 5.0, 0.0, 9.0, float(abandoner)))
             feedback.append((number, number, discount, bought))
             given.append(discount)
-    asked = spark.createDataFrame(requests, ["request_id", "user_id", "received_ts", *SENT_FEATURES])
-    told = spark.createDataFrame(feedback, ["feedback_id", "request_id", "given_discount", "purchased"])
-    return materialize(offer_steps(asked, told))
+    asked = ["request_id", "user_id", "received_ts", *SENT_FEATURES]
+    told = ["feedback_id", "request_id", "given_discount", "purchased"]
+    logs = spark.createDataFrame(requests, asked), spark.createDataFrame(feedback, told)
+    return materialize(offer_steps(*logs))
 
 
 def test_policy_discounts_only_those_who_respond(spark, tmp_path):
@@ -88,4 +88,5 @@ def test_policy_discounts_only_those_who_respond(spark, tmp_path):
 def test_policy_forgoes_a_sale_that_would_spoil_the_next(spark, future_weight, first_discount):
     steps = _logged_steps(spark, lambda _, d, given: 1 - given[0] / 10 if given else 0.03 * d, 2)
     policy = DiscountPolicy.fit(steps, Objective(future_weight=future_weight))
-    assert fmean(r["discount"] for r in dicts(policy.decide(steps.where("step = 0")))) == first_discount
+    first_offers = dicts(policy.decide(steps.where("step = 0")))
+    assert {row["discount"] for row in first_offers} == {first_discount}

@@ -37,7 +37,8 @@ def _pricing(shop):
 def test_offers_combine_validation_discounts_lists_and_prices(any_shop):
     offers = by_key(any_shop.run("serve_offers_job"), "request_id")
     lists = ranked_lists(any_shop.run("recommend_for_requests"), "request_id")
-    requests, bandit, price = any_shop.sql(VALIDATE_REQUESTS), LoopBandit(any_shop), _pricing(any_shop)
+    bandit, price = LoopBandit(any_shop), _pricing(any_shop)
+    requests = any_shop.sql(VALIDATE_REQUESTS)
     assert len(offers) == len(requests)
     for request in requests:
         _, user, error, risk, discount_text, products = offers[request["request_id"]].values()
@@ -64,7 +65,8 @@ def test_risk_takes_spend_from_the_request_then_the_features(spark, any_shop):
     model = RiskClassifier.fit(with_holdout(materialize(any_shop.features())).where("NOT is_test"))
     offers = by_key(any_shop.run("serve_offers_job"), "request_id")
     for row in dicts(model.score(spark.createDataFrame(inputs))):
-        assert offers[row["request_id"]]["abandonment_probability"] == pytest.approx(row["probability"])
+        offer = offers[row["request_id"]]
+        assert offer["abandonment_probability"] == pytest.approx(row["probability"])
 
 
 def test_streamed_offers_equal_the_batch(any_shop):
@@ -80,16 +82,20 @@ def test_serving_names_the_missing_models(spark, odd_shop, tmp_path):
 def test_win_back_list(any_shop):
     bandit, price = LoopBandit(any_shop), _pricing(any_shop)
     lists = ranked_lists(any_shop.run("train_recommender_job"), "customer_id")
-    popular = any_shop.sql(f"SELECT *, 0 AS score, 'popular' AS type FROM ({ITEM_POPULARITY}) WHERE rank = 1")
+    popular = any_shop.sql(
+        f"SELECT *, 0 AS score, 'popular' AS type FROM ({ITEM_POPULARITY}) WHERE rank = 1"
+    )
+    inactive = f"FROM ({INACTIVE_CUSTOMERS}) JOIN ({CUSTOMER_FEATURES}) USING (customer_id)"
     expected = []
-    for row in any_shop.sql(f"FROM ({INACTIVE_CUSTOMERS}) JOIN ({CUSTOMER_FEATURES}) USING (customer_id)"):
+    for row in any_shop.sql(inactive):
         customer, discount, offered = row["customer_id"], None, None
         best = lists.get(customer, popular)[0]
         if row["last_purchase_days"] >= 0:
             discount = bandit.decide(customer, row)["discount"]
             offered = price(best["stock_code"], discount)
         product = [best[name] for name in ("stock_code", "description", "score", "type")]
-        expected.append((customer, row["idle_days"], row["total_spent"], discount, *product, offered))
+        history = row["idle_days"], row["total_spent"]
+        expected.append((customer, *history, discount, *product, offered))
     assert_same_rows([tuple(row.values()) for row in any_shop.run("win_back_offers")], expected)
 
 

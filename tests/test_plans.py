@@ -4,15 +4,18 @@ import re
 from collections import Counter
 from itertools import accumulate
 from types import SimpleNamespace
+from uuid import uuid4
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import limits, tuples
+from tests.support import limits, line, tuples, write_rows
 from tillwise.errors import StorageError
 from tillwise.functions.eigen import leading_eigenpairs
-from tillwise.operators import matrices
+from tillwise.operators import gram
+from tillwise.operators.labels import label_lines
 from tillwise.plans.blocks import SideTable
 from tillwise.plans.ranking import with_position
 from tillwise.plans.scratch import shared_folder
@@ -32,11 +35,8 @@ def shuffled_joins(spark):
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
     }
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    yield
-    for key in settings:
-        spark.conf.unset(key)
+    with limits(spark, settings):
+        yield
 
 
 @pytest.fixture
@@ -54,6 +54,20 @@ def test_salted_join_spreads_hot_keys_and_loses_nothing(skewed, cluster_plans, s
     assert max(tasks.values()) < 750
 
 
+def test_a_huge_slot_is_split_when_lines_are_labelled(spark, tmp_path, shuffled_joins):
+    for part in range(4):
+        flood = [line("hot", description=uuid4().hex) for _ in range(2000)]
+        write_rows(tmp_path / f"{part}.parquet", flood + [line(str(i)) for i in range(50)])
+    small_partitions = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": 20_000,
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": 20_000,
+    }
+    with limits(spark, small_partitions):
+        labelled = label_lines(spark.read.parquet(str(tmp_path)))
+        assert len(labelled.collect()) == 8200
+        assert "skew=true" in _plan(labelled)
+
+
 def test_even_equal_rows_are_divided_into_pieces(skewed, cluster_plans):
     def sizes(split):
         return split.groupBy("key", PIECE).count()
@@ -84,18 +98,14 @@ def test_a_side_table_is_broadcast_only_if_it_fits(spark):
         assert SideTable(vectors).is_split
 
 
-@pytest.mark.parametrize("upper", [False, True])
-def test_gram_is_exact_when_tasks_must_let_go_early(spark, monkeypatch, upper):
-    monkeypatch.setattr(matrices, "_ROWS_PER_CHUNK", 3)
-    monkeypatch.setattr(matrices, "_CELLS_PER_TASK", 150)
+def test_gram_is_exact_when_tasks_must_let_go_early(spark, monkeypatch):
+    monkeypatch.setattr(gram, "_ROWS_PER_CHUNK", 3)
+    monkeypatch.setattr(gram, "_CELLS_PER_TASK", 150)
     numbers = np.random.default_rng(2)
     dense = numbers.integers(1, 5, (300, 60)) * (numbers.random((300, 60)) < 0.06)
     rows = [(np.flatnonzero(row).tolist(), (1.0 * row[row > 0]).tolist()) for row in dense]
     table = spark.createDataFrame(rows, "keys array<long>, weights array<double>")
-    found = np.zeros((60, 60))
-    for position, partners, sums in matrices.gram(table, 60, upper=upper).collect():
-        found[position, partners] = sums
-    assert (found == (np.triu(dense.T @ dense) if upper else dense.T @ dense)).all()
+    assert (gram.gram_operator(table, pa.array(range(60)))(np.eye(60)) == dense.T @ dense).all()
 
 
 @pytest.mark.parametrize(
@@ -111,7 +121,7 @@ def test_gram_is_exact_when_tasks_must_let_go_early(spark, monkeypatch, upper):
 def test_leading_eigenpairs(spectrum):
     axes = np.linalg.qr(np.random.default_rng(0).normal(size=(700, 700)))[0]
     matrix = axes * spectrum @ axes.T
-    values, vectors = leading_eigenpairs(matrix, 50)
+    values, vectors = leading_eigenpairs(lambda block: block @ matrix, 700, 50)
     tolerance = 1e-8 + 1e-12 * spectrum[0]
     assert np.allclose(values, spectrum[:50], atol=tolerance)
     assert np.allclose(vectors.T @ vectors, np.eye(50))

@@ -84,7 +84,8 @@ def test_lists_for_requests(any_shop):
 def test_unbought_items_and_audiences(any_shop):
     matrix = dense_matrix(any_shop)
     scores = np.where(matrix.values > 0, -np.inf, matrix.scores)
-    assert_top_five(any_shop.run("recommend_unbought_items"), scores, matrix.customers, matrix.codes)
+    unbought = any_shop.run("recommend_unbought_items")
+    assert_top_five(unbought, scores, matrix.customers, matrix.codes)
     audiences, columns = any_shop.run("product_audiences"), ("stock_code", "customer_id", "score")
     assert_top_five(audiences, scores.T, matrix.codes, matrix.customers, columns)
 
@@ -103,7 +104,8 @@ def test_new_customers_are_folded_in(any_shop):
 
 def test_holdout_hit_rates(any_shop):
     trained, later = dense_matrix(any_shop, BEFORE_CUTOFF), dense_matrix(any_shop, FROM_CUTOFF)
-    bought = {c: set(np.array(later.codes)[row > 0]) for c, row in zip(later.customers, later.values)}
+    codes = np.array(later.codes)
+    bought = {name: set(codes[row > 0]) for name, row in zip(later.customers, later.values)}
     sellers = any_shop.sql(
         f"""SELECT stock_code FROM ({PURCHASES}) WHERE {BEFORE_CUTOFF}
         GROUP BY stock_code ORDER BY count(*) DESC, stock_code LIMIT 5"""

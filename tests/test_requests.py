@@ -20,7 +20,8 @@ def _validate(spark, bodies, **options) -> list[dict]:
 
 
 def test_the_first_error_that_applies(spark):
-    bad_values = ["null", '""', '"1,5"', '"NaN"', '"inf"', '"1d"', '"0x1p3"', "true", "[1]", "1e999"]
+    bad_texts = ['""', '"1,5"', '"NaN"', '"inf"', '"1d"', '"0x1p3"']
+    bad_values = ["null", "true", "[1]", "1e999", *bad_texts]
     cases = {
         "no_input": [None, "", " \n\t", "{}", " { } "],
         "malformed": [
@@ -54,7 +55,8 @@ def test_missing_features_are_listed_in_order(spark):
 
 
 def test_numbers_may_come_as_text(spark):
-    [row] = _validate(spark, [_body(TotalPurchases='"15"', AvgBasketSize="2.45e1", TotalSpent="0.1")])
+    body = _body(TotalPurchases='"15"', AvgBasketSize="2.45e1", TotalSpent="0.1")
+    [row] = _validate(spark, [body])
     assert (row["total_purchases"], row["avg_basket_size"], row["total_spent"]) == (15, 24.5, 0.1)
 
 

@@ -58,9 +58,9 @@ def test_sessions(spark, odd_shop, tmp_path):
 
 def test_popularity(spark, odd_shop, tmp_path):
     output = _run_roughly(odd_shop, lines.stream_popularity, ["invoice_lines"], tmp_path)
-    expected = sorted(tuple(row.values()) for row in odd_shop.sql(streams_sql.STREAM_ITEM_POPULARITY))
-    assert tuples(read_table(spark, f"{output}/line_counts")) == [row[:2] for row in expected]
-    assert tuples(read_table(spark, f"{output}/best_sellers")) == [row for row in expected if row[2]]
+    rows = sorted(tuple(row.values()) for row in odd_shop.sql(streams_sql.STREAM_ITEM_POPULARITY))
+    assert tuples(read_table(spark, f"{output}/line_counts")) == [row[:2] for row in rows]
+    assert tuples(read_table(spark, f"{output}/best_sellers")) == [row for row in rows if row[2]]
 
 
 def test_request_statuses(spark, odd_shop, tmp_path):

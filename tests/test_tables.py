@@ -108,7 +108,8 @@ def test_interaction_store_resumes_with_the_first_unfinished_load(spark, odd_sho
         apply(2)
     assert apply(3) == [False, True, True]
     assert apply(3) == [False] * 3
-    assert_same_rows(dicts(read_table(spark, str(tmp_path))), odd_shop.sql(INCREMENTAL_INTERACTIONS))
+    stored = read_table(spark, str(tmp_path))
+    assert_same_rows(dicts(stored), odd_shop.sql(INCREMENTAL_INTERACTIONS))
 
 
 def test_a_snapshot_rerun_replaces_its_own_dates_only(spark, tmp_path):
@@ -125,9 +126,9 @@ def test_a_snapshot_rerun_replaces_its_own_dates_only(spark, tmp_path):
 
 
 def test_merging_the_product_list_again_changes_nothing(spark, odd_shop, tmp_path):
-    output = str(tmp_path)
+    products, output = odd_shop.path("products"), str(tmp_path)
     start_catalog(spark, odd_shop.path("invoice_lines"), output)
-    assert {"inserted", "updated"} <= set(merge_product_list(spark, odd_shop.path("products"), output))
+    assert {"inserted", "updated"} <= set(merge_product_list(spark, products, output))
     merged = tuples(read_table(spark, f"{output}/catalog"))
-    assert set(merge_product_list(spark, odd_shop.path("products"), output)) == {"kept", "unchanged"}
+    assert set(merge_product_list(spark, products, output)) == {"kept", "unchanged"}
     assert tuples(read_table(spark, f"{output}/catalog")) == merged

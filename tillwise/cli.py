@@ -44,10 +44,12 @@ JOBS = (
     preprocess.backfill_snapshots,
     incremental.update_features,
     incremental.update_interactions,
+    products.load_product_list,
     products.start_catalog,
     products.merge_product_list,
     products.embed_listed_products,
     products.embed_sold_products,
+    products.embed_all_products,
     training.train_classifier,
     training.train_rate_regressor,
     training.train_recommender,
@@ -87,7 +89,8 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         command.add_argument(flag, required=True)
     else:
         kind = int if parameter.annotation is int else str
-        command.add_argument(flag, type=kind, default=parameter.default, help="default: %(default)s")
+        default = parameter.default
+        command.add_argument(flag, type=kind, default=default, help=f"default: {default}")
 
 
 def _parser() -> argparse.ArgumentParser:

@@ -139,9 +139,9 @@ def sum_by_cell(cells: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.n
     return distinct, np.bincount(places, values)
 
 
-def row_tiles(height: int, width: int) -> Iterator[slice]:
+def row_tiles(height: int, width: int, min_rows: int = 16) -> Iterator[slice]:
     """Ranges of rows that divide a score matrix into tiles."""
-    step = max(16, TILE_CELLS // max(width, 1))
+    step = max(min_rows, TILE_CELLS // max(width, 1))
     return (slice(start, min(start + step, height)) for start in range(0, height, step))
 
 

@@ -1,27 +1,35 @@
 """The leading eigenpairs of a symmetric matrix of checked, modest size."""
 
+from collections.abc import Callable
+
 import numpy as np
 
+# Multiplies a block of row vectors by the matrix.
+Operator = Callable[[np.ndarray], np.ndarray]
+
 _SPARE_VECTORS = 14
 _BLOCKS_PER_START = 7
 _MAX_STARTS = 12
 
 
-def leading_eigenpairs(matrix: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+def leading_eigenpairs(multiply: Operator, size: int, k: int) -> tuple[np.ndarray, np.ndarray]:
     """The ``k`` largest eigenvalues, descending, and their vectors as columns.
 
     Restarted block Krylov iteration (Musco and Musco, 2015) is far cheaper than the full
     decomposition, which is kept for small matrices and for spectra too flat to converge.
     """
     width = k + _SPARE_VECTORS
-    if len(matrix) > width * _BLOCKS_PER_START:
-        start = np.random.default_rng(0).standard_normal((len(matrix), width))
-        vectors = _orthonormal_rows(start.T @ matrix)
+    if size > width * _BLOCKS_PER_START:
+        start = np.random.default_rng(0).standard_normal((width, size))
+        vectors = _orthonormal_rows(multiply(start))
+        before = np.inf
         for _ in range(_MAX_STARTS):
-            values, vectors, errors = _ritz_pairs(matrix, vectors)
-            if errors[:k].max() <= max(1e-9 * values[k - 1], 1e-13 * values[0]):
+            values, vectors, errors = _ritz_pairs(multiply, vectors)
+            # Beside a dominant value, rounding hides further progress: one more start settles it.
+            if errors[:k].max() <= 1e-9 * values[k - 1] or before <= 1e-13 * values[0]:
                 return values[:k], vectors[:k].T
-    values, vectors = np.linalg.eigh(matrix)
+            before = errors[:k].max()
+    values, vectors = np.linalg.eigh(multiply(np.eye(size)))
     return values[::-1][:k], vectors[:, ::-1][:, :k]
 
 
@@ -34,16 +42,16 @@ def _orthonormal_rows(block: np.ndarray) -> np.ndarray:
     return np.linalg.inv(np.linalg.cholesky(block @ block.T)) @ block
 
 
-def _ritz_pairs(matrix: np.ndarray, block: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _ritz_pairs(multiply: Operator, block: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The best estimates in the Krylov space of ``block``: values, row vectors and residuals."""
-    width = len(block)
-    basis = np.empty((width * _BLOCKS_PER_START, len(matrix)))
+    width, size = block.shape
+    basis = np.empty((width * _BLOCKS_PER_START, size))
     images = np.empty_like(basis)
     for done in range(0, len(basis), width):
         for _ in range(2 if done else 0):
             block = _orthonormal_rows(block - block @ basis[:done].T @ basis[:done])
         basis[done : done + width] = block
-        images[done : done + width] = block = block @ matrix
+        images[done : done + width] = block = multiply(block)
     values, mixes = np.linalg.eigh(basis @ images.T)
     values, mixes = values[::-1][:width], mixes[:, ::-1][:, :width].T.copy()
     vectors = mixes @ basis

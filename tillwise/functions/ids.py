@@ -17,3 +17,11 @@ def whole_digits(column: Column) -> Column:
 def random_bucket(column: Column | str, buckets: int, seed: int) -> Column:
     """A pseudo-random bucket from 0 that depends on the id alone, not on row order or layout."""
     return F.pmod(F.xxhash64(F.lit(seed), column), F.lit(buckets)).cast("int")
+
+
+def row_fingerprint(columns: list[str]) -> list[Column]:
+    """Two 64-bit hashes that stand in for a wide row. Even among trillions of rows, the chance
+    that two different ones share both is below one in a billion."""
+    # A hash skips nulls, so where they stand is hashed as well.
+    nulls = " + ".join(f"IF(`{name}` IS NULL, {1 << i}, 0)" for i, name in enumerate(columns))
+    return [F.xxhash64(F.lit(seed), F.expr(nulls), *columns) for seed in (1, 2)]

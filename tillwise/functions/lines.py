@@ -1,36 +1,16 @@
-"""Rules about a single invoice line. Every one of them is true or false, never null."""
+"""Rules about a single invoice line, as SQL conditions. Each is true or false, never null."""
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+HAS_CUSTOMER = "(customer_id IS NOT NULL)"
+HAS_UNITS = "(quantity IS NOT NULL AND quantity > 0)"
 
 # A product code is five or six ASCII letters or digits; anything else is a charge or a typo.
-PRODUCT_CODE = r"\A[a-zA-Z0-9]{5,6}\z"
+HAS_PRODUCT_CODE = r"(stock_code IS NOT NULL AND stock_code RLIKE r'\A[a-zA-Z0-9]{5,6}\z')"
 
-# The invoice number of a cancellation starts with this letter.
-CANCELLATION_MARK = "C"
+# A known customer took some units of a real product. The invoice number plays no part.
+IS_CLEAN = f"({HAS_CUSTOMER} AND {HAS_UNITS} AND {HAS_PRODUCT_CODE})"
 
+# The invoice number of a cancellation starts with a capital C.
+IS_CANCELLED = "(invoice_no IS NOT NULL AND startswith(invoice_no, 'C'))"
 
-def has_customer() -> Column:
-    return F.isnotnull("customer_id")
-
-
-def has_positive_quantity() -> Column:
-    return F.expr("quantity IS NOT NULL AND quantity > 0")
-
-
-def has_product_code() -> Column:
-    return F.expr(f"stock_code IS NOT NULL AND stock_code RLIKE r'{PRODUCT_CODE}'")
-
-
-def is_clean() -> Column:
-    """A known customer took some units of a real product. The invoice number plays no part."""
-    return has_customer() & has_positive_quantity() & has_product_code()
-
-
-def is_cancelled() -> Column:
-    return F.expr(f"invoice_no IS NOT NULL AND startswith(invoice_no, '{CANCELLATION_MARK}')")
-
-
-def is_valid_purchase() -> Column:
-    """Units were bought and not cancelled. Charges such as postage count too."""
-    return has_positive_quantity() & ~is_cancelled()
+# Units were bought and not cancelled. Charges such as postage count too.
+IS_VALID_PURCHASE = f"({HAS_UNITS} AND NOT {IS_CANCELLED})"

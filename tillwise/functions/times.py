@@ -1,6 +1,8 @@
 """Arithmetic on timestamps without a zone. The session's time zone never affects it."""
 
-from datetime import datetime
+from collections.abc import Sequence
+from datetime import date, datetime
+from itertools import pairwise
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -8,9 +10,20 @@ from pyspark.sql import functions as F
 SECONDS_PER_DAY = 86_400
 
 
-def moment(value: datetime) -> Column:
+def moment(value: date | datetime) -> Column:
     """A wall-clock literal. ``F.lit`` would tie it to a time zone."""
-    return F.expr(f"TIMESTAMP_NTZ '{value.isoformat(sep=' ')}'")
+    kind = "TIMESTAMP_NTZ" if isinstance(value, datetime) else "DATE"
+    return F.expr(f"{kind} '{value}'")
+
+
+def periods(column: str, boundaries: Sequence[date]) -> list[Column]:
+    """Conditions that divide time at ascending boundaries, each of which begins a period.
+
+    An unknown time is in none of them.
+    """
+    passed = (F.col(column) >= moment(boundary) for boundary in boundaries)
+    reached = [F.isnotnull(column), *passed, F.lit(False)]
+    return [begun & ~ended for begun, ended in pairwise(reached)]
 
 
 def elapsed_seconds(start: Column, end: Column) -> Column:

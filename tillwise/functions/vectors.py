@@ -4,9 +4,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def squared_norm(vector: str) -> Column:
+    return F.expr(f"aggregate({vector}, 0D, (total, x) -> total + x * x)")
+
+
 def norm(vector: str) -> Column:
     """Euclidean length."""
-    return F.expr(f"sqrt(aggregate({vector}, 0D, (total, x) -> total + x * x))")
+    return F.sqrt(squared_norm(vector))
 
 
 def unit_vector(vector: str) -> Column:

@@ -11,7 +11,7 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.functions.times import moment
+from tillwise.functions.times import moment, periods
 from tillwise.jobs.reports import Report, report
 from tillwise.operators.activity import line_activity, merge_activity
 from tillwise.operators.cleaning import identified_lines
@@ -36,7 +36,8 @@ class FeatureStore:
         self.features = Table(spark, f"{root}/features", key=["customer_id"])
 
     def read(self) -> DataFrame:
-        return self.features.read().select(*CUSTOMER_FEATURES.names, "last_loaded_on")
+        shown = [*CUSTOMER_FEATURES.names, "loaded_on AS last_loaded_on"]
+        return self.features.read().selectExpr(*shown)
 
     def apply(self, lines: DataFrame, load: str, as_of: datetime) -> bool:
         """Upsert the customers whose features this load changes. False if it was applied before."""
@@ -93,9 +94,8 @@ class InteractionStore:
 
 def loads_by_date(lines: DataFrame, boundaries: Sequence[date]) -> Iterator[tuple[str, DataFrame]]:
     """Divide lines into named loads by ``loaded_on``. Each boundary is the first day of a load."""
-    for start, end in pairwise([None, *sorted(boundaries), None]):
-        part = lines.where(F.col("loaded_on") >= start) if start else lines
-        yield f"{start or ''}..{end or ''}", part.where(F.col("loaded_on") < end) if end else part
+    names = (f"{start}..{end}" for start, end in pairwise(["", *boundaries, ""]))
+    return zip(names, map(lines.where, periods("loaded_on", boundaries)))
 
 
 def update_features(

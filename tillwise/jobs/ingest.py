@@ -79,7 +79,8 @@ def clean_transactions(spark: SparkSession, input_dir: str, output_dir: str) ->
 
     def clean(lines: DataFrame) -> dict:
         counts = Observation()
-        write_transactions(clean_lines(lines.observe(counts, *cleaning_counts())), f"{output_dir}/clean")
+        counted = lines.observe(counts, *cleaning_counts())
+        write_transactions(clean_lines(counted), f"{output_dir}/clean")
         return counts.get
 
     with cached(read_transactions(spark, input_dir)) as records:

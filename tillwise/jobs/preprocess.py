@@ -21,7 +21,9 @@ from tillwise.sources.tables import Table, read_table
 ABANDONER_EXAMPLES = 3
 
 
-def build_features(spark: SparkSession, lines_path: str, output_dir: str, as_of: datetime) -> Report:
+def build_features(
+    spark: SparkSession, lines_path: str, output_dir: str, as_of: datetime
+) -> Report:
     """Write ``customer_features`` and the classifier's ``training_set`` as header CSV."""
     features = materialize(customer_features(read_table(spark, lines_path, LINE), as_of))
     examples, _, _ = together(

@@ -7,9 +7,16 @@ from tillwise.models.embeddings import embed_catalog
 from tillwise.models.encoders import Encoder
 from tillwise.operators.catalog import catalog_changes, catalog_from_lines, product_catalog
 from tillwise.schemas import LINE, PRODUCTS
+from tillwise.sources.csv_files import read_product_list
 from tillwise.sources.tables import Table, read_table, write_table
 
 
+def load_product_list(spark: SparkSession, input_path: str, output_dir: str) -> Report:
+    """Load a product list from CSV into the table that the other jobs read."""
+    stored = write_table(read_product_list(spark, input_path), output_dir)
+    return report("load_product_list", rows=stored.count())
+
+
 def _catalog(spark: SparkSession, output_dir: str) -> Table:
     return Table(spark, f"{output_dir}/catalog", key=["stock_code"])
 
@@ -49,3 +56,12 @@ def embed_sold_products(
     """Store a vector for the description of every code seen on a customer's invoice."""
     catalog = catalog_from_lines(read_table(spark, lines_path, LINE))
     return _embed("embed_sold_products", catalog, output_dir, encoder)
+
+
+def embed_all_products(
+    spark: SparkSession, lines_path: str, products_path: str, output_dir: str, encoder: Encoder
+) -> Report:
+    """Store a vector for every listed or sold code. The product list's description wins."""
+    sold = catalog_from_lines(read_table(spark, lines_path, LINE))
+    listed = product_catalog(read_table(spark, products_path, PRODUCTS))
+    return _embed("embed_all_products", catalog_changes(sold, listed), output_dir, encoder)

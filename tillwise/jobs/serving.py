@@ -16,6 +16,7 @@ from tillwise.operators.features import customer_features
 from tillwise.operators.interactions import LIST_LENGTH
 from tillwise.operators.labels import inactive_customers
 from tillwise.operators.requests import validate_requests
+from tillwise.plans.parallel import on_all_cores
 from tillwise.plans.scratch import materialize
 from tillwise.sources.csv_files import read_csv, write_csv
 from tillwise.sources.tables import read_table, write_table
@@ -44,7 +45,7 @@ def serve_offers(
     registry = ModelRegistry(spark, model_dir)
     models = OfferModels.load(registry, version)
     requests = read_table(spark, requests_path, schemas.OFFER_REQUESTS)
-    checked = materialize(validate_requests(requests))
+    checked = materialize(validate_requests(on_all_cores(requests, "request_id")))
     features = read_csv(spark, features_dir, schemas.CUSTOMER_FEATURES)
     offers = models.answer(checked, features, read_table(spark, prices_path, schemas.PRICES))
     with replacing(spark, output_dir) as folder:

@@ -98,7 +98,8 @@ def add_sums(rows: DataFrame) -> DataFrame:
 def discount_for(score: str, discounts: Sequence[int] = DISCOUNTS) -> Column:
     """The discount that a score earns. An unknown score earns none, not the largest."""
     tiers = (f"WHEN {score} < {cut}D THEN {d}" for cut, d in zip(SCORE_CUTS, discounts))
-    return F.expr(f"CASE {' '.join(tiers)} WHEN {score} < double('NaN') THEN {discounts[-1]} END")
+    unknown = f"WHEN {score} IS NULL OR isnan({score}) THEN NULL"
+    return F.expr(f"CASE {unknown} {' '.join(tiers)} ELSE {discounts[-1]} END")
 
 
 def with_decision(
@@ -112,19 +113,6 @@ def with_decision(
     return scored.withColumn("discount", discount_for("score", discounts))
 
 
-def saved_state(states: DataFrame, versions: DataFrame, version: str = LATEST) -> "SavedBandit":
-    """Restore one save from a table of states with numeric ids and a table of finished saves."""
-    wanted = versions if version == LATEST else versions.where(F.col("model_version") == version)
-    save = wanted.orderBy(F.desc("model_version")).first()
-    if save is None:
-        raise MissingModelError(f"No finished save of the bandit is called '{version}'")
-    state = states.where(F.col("model_version") == save.model_version).select(
-        whole_digits(F.col("customer_id")).alias("customer_id"), "a", "b"
-    )
-    blank = Bandit.untrained(states.sparkSession, save.alpha, save.discount_actions)
-    return SavedBandit(save.model_version, replace(blank, state=state))
-
-
 @dataclass(frozen=True)
 class Bandit:
     """The ``state`` of every known customer, and the ids of the feedback ``learned`` so far."""
@@ -150,7 +138,8 @@ class Bandit:
         """
         usable = usable_feedback(feedback).select("feedback_id", "customer_id", "x", "purchased")
         unseen = materialize(usable.join(self.learned, "feedback_id", "anti"))
-        both = self.state.select("customer_id", "a", "b").join(term_sums(unseen), "customer_id", "full")
+        known = self.state.select("customer_id", "a", "b")
+        both = known.join(term_sums(unseen), "customer_id", "full")
         outcome = "IF(a IS NULL, 'inserted', IF(updates IS NULL, 'unchanged', 'updated'))"
         state = add_sums(both.withColumn("outcome", F.expr(outcome)))
         return replace(
@@ -200,3 +189,16 @@ class SavedBandit:
 
     version: str
     bandit: Bandit
+
+
+def saved_state(states: DataFrame, versions: DataFrame, version: str = LATEST) -> SavedBandit:
+    """Restore one save from a table of states with numeric ids and a table of finished saves."""
+    wanted = versions if version == LATEST else versions.where(F.col("model_version") == version)
+    save = wanted.orderBy(F.desc("model_version")).first()
+    if save is None:
+        raise MissingModelError(f"No finished save of the bandit is called '{version}'")
+    state = states.where(F.col("model_version") == save.model_version).select(
+        whole_digits(F.col("customer_id")).alias("customer_id"), "a", "b"
+    )
+    blank = Bandit.untrained(states.sparkSession, save.alpha, save.discount_actions)
+    return SavedBandit(save.model_version, replace(blank, state=state))

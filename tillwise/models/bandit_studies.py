@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.functions.numbers import is_finite
@@ -20,6 +20,7 @@ from tillwise.operators.labels import DEFAULT_RULES
 from tillwise.operators.pricing import DISCOUNTS
 from tillwise.plans.scratch import materialize
 from tillwise.plans.skew import with_totals_before
+from tillwise.plans.summaries import summary_rows
 
 
 def replay(feedback: DataFrame) -> DataFrame:
@@ -28,7 +29,9 @@ def replay(feedback: DataFrame) -> DataFrame:
     The state before a step is a running sum, so even one customer's steps are scored in parallel.
     """
     shown = ["given_discount", "purchased"]
-    outcomes = usable_feedback(feedback).select("feedback_id", "customer_id", "outcome_ts", "x", *shown)
+    outcomes = usable_feedback(feedback).select(
+        "feedback_id", "customer_id", "outcome_ts", "x", *shown
+    )
     order = [F.asc_nulls_last("outcome_ts"), "feedback_id"]
     before = with_totals_before(materialize(outcomes), "customer_id", order, TERMS)
     return with_decision(add_sums(before)).selectExpr(
@@ -49,8 +52,8 @@ def point_in_time(bandit: Bandit, requests: DataFrame, feedback: DataFrame) -> D
     timeline = materialize(asked.unionByName(told, allowMissingColumns=True))
     terms = {name: f"IF(request_id IS NULL, {term}, 0)" for name, term in TERMS.items()}
     order = ["time", F.asc_nulls_first("feedback_id")]
-    known = with_totals_before(timeline, "user_id", order, terms)
-    states = add_sums(bandit.with_state(known.where("request_id IS NOT NULL"), "user_id", "request_id"))
+    known = with_totals_before(timeline, "user_id", order, terms).where("request_id IS NOT NULL")
+    states = add_sums(bandit.with_state(known, "user_id", spread_by="request_id"))
     return with_decision(states, bandit.alpha, bandit.discounts).selectExpr(
         "request_id", "user_id", "updates AS known_outcomes", "score", "discount"
     )
@@ -60,18 +63,18 @@ def policy_values(replayed: DataFrame, discounts: Sequence[int] = DISCOUNTS) ->
     """Conversion of the bandit and of each flat discount, over the outcomes in which the randomly
     given discount happened to be the policy's own choice (Li et al., 2011)."""
 
-    def totals(policy: str, choice: str | int) -> str:
+    def totals(policy: str, choice: str | int) -> dict[str, str]:
         matches = f"given_discount = {choice}"
-        return f"""struct(
-            '{policy}' AS policy,
-            count_if({matches}) AS matched,
-            count_if({matches} AND purchased = 1) AS purchases,
-            avg(IF({matches}, purchased, NULL)) AS conversion,
-            avg(IF({matches}, given_discount, NULL)) AS mean_discount
-        )"""
+        return {
+            "policy": f"'{policy}'",
+            "matched": f"count_if({matches})",
+            "purchases": f"count_if({matches} AND purchased = 1)",
+            "conversion": f"avg(IF({matches}, purchased, NULL))",
+            "mean_discount": f"avg(IF({matches}, given_discount, NULL))",
+        }
 
-    policies = [totals("bandit", "discount"), *(totals(f"always_{d}", d) for d in discounts)]
-    return replayed.selectExpr(f"array({', '.join(policies)}) AS all").selectExpr("inline(all)")
+    flat = (totals(f"always_{discount}", discount) for discount in discounts)
+    return summary_rows(replayed, [totals("bandit", "discount"), *flat])
 
 
 def alpha_sweep(
@@ -111,7 +114,7 @@ def discount_conversion(feedback: DataFrame) -> DataFrame:
     return groups.withColumn("uplift", F.col("conversion") - _undiscounted("conversion"))
 
 
-def _undiscounted(column: str):
+def _undiscounted(column: str) -> Column:
     """The value of ``column`` at discount 0 for the same kind of customer."""
     value = F.expr(f"max(IF(given_discount = 0, {column}, NULL))")
     return value.over(Window.partitionBy("abandoner"))

@@ -3,6 +3,7 @@
 import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tillwise.operators.matrices import sparse_rows, weighted_sums
 from tillwise.schemas import VECTOR
+from tillwise.sources.files import qualified, task_file_system
 
 Encoder = Callable[[DataFrame], DataFrame]
 
@@ -52,55 +54,65 @@ class WordVectorEncoder:
 class TransformerEncoder:
     """A pretrained sentence transformer, exported as ``model.onnx`` and ``tokenizer.json``.
 
-    ``model_dir`` must be readable on every executor, for instance shipped with ``--archives``.
-    The vector is the mean of the token states. A text longer than ``window`` tokens is encoded
-    window by window, so all of it counts. Needs the ``transformer`` extra.
+    ``model_dir`` must lie on storage that all executors share. The vector is the mean of the token
+    states. A text longer than ``window`` tokens is encoded window by window, so all of it counts.
+    Needs the ``transformer`` extra.
     """
 
     model_dir: str
     window: int = 256
-    batch_size: int = 64
+    batch_size: int = 32
 
     def __call__(self, texts: DataFrame) -> DataFrame:
-        encode = predict_batch_udf(self._open, return_type=VECTOR, batch_size=self.batch_size)
-        tasks = texts.sparkSession.sparkContext.defaultParallelism
-        return texts.repartition(tasks, "text_id").select("text_id", encode("text").alias("vector"))
+        spark = texts.sparkSession
+        load = partial(_Transformer, qualified(spark, self.model_dir), self.window, self.batch_size)
+        encode = predict_batch_udf(load, return_type=VECTOR, batch_size=self.batch_size)
+        spread = texts.repartition(spark.sparkContext.defaultParallelism, "text_id")
+        # Texts of like length share a batch, which saves padding.
+        by_length = spread.sortWithinPartitions(F.length("text"))
+        return by_length.select("text_id", encode("text").alias("vector"))
 
-    def _open(self) -> Callable[[np.ndarray], np.ndarray]:
-        """Load the model. Spark calls this once per Python worker."""
+
+class _Transformer:
+    """The loaded model. Spark makes one per Python worker and keeps it between tasks."""
+
+    def __init__(self, model_dir: str, window: int, batch_size: int):
         import onnxruntime
         from tokenizers import Tokenizer
 
-        tokenizer = Tokenizer.from_file(f"{self.model_dir}/tokenizer.json")
-        tokenizer.no_padding()
-        tokenizer.no_truncation()
-        room = self.window - tokenizer.num_special_tokens_to_add(False)
+        system, path = task_file_system(model_dir)
+        with system.open_input_stream(f"{path}/tokenizer.json") as file:
+            self.tokenizer = Tokenizer.from_buffer(file.read())
+        self.tokenizer.no_padding()
+        self.tokenizer.no_truncation()
         options = onnxruntime.SessionOptions()
         options.intra_op_num_threads = 1
-        network = onnxruntime.InferenceSession(f"{self.model_dir}/model.onnx", options)
-
-        def windows_of(text: str) -> list[list[int]]:
-            tokens = tokenizer.encode(text, add_special_tokens=False)
-            tokens.truncate(room)
-            framed = tokenizer.post_process(tokens)
-            return [part.ids for part in [framed, *framed.overflowing]]
-
-        def state_sums(windows: list[list[int]]) -> np.ndarray:
-            ids = np.zeros((len(windows), max(1, *map(len, windows))), np.int64)
-            mask = np.zeros_like(ids)
-            for row, window in enumerate(windows):
-                ids[row, : len(window)], mask[row, : len(window)] = window, 1
-            known = {"input_ids": ids, "attention_mask": mask, "token_type_ids": 0 * ids}
-            states = network.run(None, {i.name: known[i.name] for i in network.get_inputs()})[0]
-            return (states * mask[:, :, None]).sum(axis=1)
-
-        def encode(texts: np.ndarray) -> np.ndarray:
-            parts = [(i, window) for i, text in enumerate(texts) for window in windows_of(text)]
-            owners, windows = map(list, zip(*parts))
-            starts = range(0, len(windows), self.batch_size)
-            sums = np.vstack([state_sums(windows[at : at + self.batch_size]) for at in starts])
-            totals = np.zeros((len(texts), sums.shape[1]))
-            np.add.at(totals, owners, sums)
-            return totals / np.maximum(np.bincount(owners, list(map(len, windows))), 1)[:, None]
-
-        return encode
+        with system.open_input_stream(f"{path}/model.onnx") as file:
+            self.network = onnxruntime.InferenceSession(file.read(), options)
+        self.room = window - self.tokenizer.num_special_tokens_to_add(False)
+        self.batch_size = batch_size
+
+    def __call__(self, texts: np.ndarray) -> np.ndarray:
+        parts = [(i, window) for i, text in enumerate(texts) for window in self._windows(text)]
+        owners, windows = map(list, zip(*parts))
+        starts = range(0, len(windows), self.batch_size)
+        sums = np.vstack([self._state_sums(windows[at : at + self.batch_size]) for at in starts])
+        totals = np.zeros((len(texts), sums.shape[1]))
+        np.add.at(totals, owners, sums)
+        return totals / np.maximum(np.bincount(owners, list(map(len, windows))), 1)[:, None]
+
+    def _windows(self, text: str) -> list[list[int]]:
+        tokens = self.tokenizer.encode(text, add_special_tokens=False)
+        # What doesn't fit is kept, as further windows in ``overflowing``.
+        tokens.truncate(self.room)
+        framed = self.tokenizer.post_process(tokens)
+        return [part.ids for part in [framed, *framed.overflowing]]
+
+    def _state_sums(self, windows: list[list[int]]) -> np.ndarray:
+        ids = np.zeros((len(windows), max(1, *map(len, windows))), np.int64)
+        mask = np.zeros_like(ids)
+        for row, window in enumerate(windows):
+            ids[row, : len(window)], mask[row, : len(window)] = window, 1
+        known = {"input_ids": ids, "attention_mask": mask, "token_type_ids": np.zeros_like(ids)}
+        inputs = {port.name: known[port.name] for port in self.network.get_inputs()}
+        return (self.network.run(None, inputs)[0] * mask[:, :, None]).sum(axis=1)

@@ -9,15 +9,16 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.mllib.linalg import Vectors, VectorUDT
 from pyspark.mllib.linalg.distributed import RowMatrix
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.functions.arrays import from_matrix, to_numpy
+from tillwise.functions.arrays import from_matrix
 from tillwise.functions.eigen import leading_eigenpairs
-from tillwise.operators.matrices import gram, sparse_rows, weighted_sums
+from tillwise.functions.vectors import squared_norm
+from tillwise.operators.gram import gram_operator
+from tillwise.operators.matrices import own_scores, sparse_rows, weighted_sums
 from tillwise.plans.ranking import dense_index
 from tillwise.plans.scratch import cached, materialize
 from tillwise.settings import GRAM_COLUMNS
@@ -55,14 +56,7 @@ def factorise(rows: DataFrame, factors: int = FACTORS) -> Factors:
 
 
 def _by_gram(rows: DataFrame, vocabulary: pa.Array, rank: int) -> Factors:
-    width = len(vocabulary)
-    matrix = np.zeros((width, width))
-    for batch in gram(rows, width, vocabulary, upper=True).toArrow().to_batches():
-        lengths = to_numpy(pc.list_value_length(batch["partners"]), np.int64)
-        positions = np.repeat(batch["position"].to_numpy(), lengths)
-        partners = batch["partners"].flatten().to_numpy()
-        matrix[positions, partners] = matrix[partners, positions] = batch["sums"].flatten()
-    energies, vectors = leading_eigenpairs(matrix, rank)
+    energies, vectors = leading_eigenpairs(gram_operator(rows, vocabulary), len(vocabulary), rank)
     items = pa.table({"stock_code": vocabulary, "vector": from_matrix(vectors)})
     values = np.sqrt(np.maximum(energies, 0))
     return Factors(values.tolist(), rows.sparkSession.createDataFrame(items))
@@ -70,7 +64,8 @@ def _by_gram(rows: DataFrame, vocabulary: pa.Array, rank: int) -> Factors:
 
 def _by_lanczos(rows: DataFrame, codes: DataFrame, width: int, rank: int) -> Factors:
     index = dense_index(codes, "stock_code", "position")
-    entries = entries_of(rows).join(index, "stock_code")
+    pairs = "inline(arrays_zip(keys, weights)) AS (stock_code, quantity)"
+    entries = rows.selectExpr("customer_id", pairs).join(index, "stock_code")
     as_vector = F.udf(lambda keys, weights: Vectors.sparse(width, zip(keys, weights)), VectorUDT())
     placed = sparse_rows(entries, "customer_id", "position", "quantity")
     with cached(placed.select(as_vector("keys", "weights"))) as vectors:
@@ -80,35 +75,20 @@ def _by_lanczos(rows: DataFrame, codes: DataFrame, width: int, rank: int) -> Fac
     return Factors(svd.s.toArray().tolist(), materialize(items.select("stock_code", "vector")))
 
 
-def entries_of(rows: DataFrame, *kept: str) -> DataFrame:
-    """Sparse purchase rows as one row per customer and code again."""
-    pairs = "inline(arrays_zip(keys, weights)) AS (stock_code, quantity)"
-    return rows.selectExpr("customer_id", pairs, *kept)
-
-
 def spectrum(rows: DataFrame, factors: Factors) -> DataFrame:
     """Per component: its singular value, and the share of M's energy explained up to it."""
-    components = ", ".join(
-        f"struct({i + 1} AS component, {value!r}D AS singular_value, {kept!r}D AS kept)"
-        for i, (value, kept) in enumerate(
-            zip(factors.singular_values, np.cumsum(np.square(factors.singular_values)).tolist())
-        )
-    )
-    kind = "array<struct<component:int,singular_value:double,kept:double>>"
-    energy = rows.selectExpr("sum(aggregate(weights, 0D, (total, w) -> total + w * w)) AS energy")
-    return energy.selectExpr("energy", f"inline(CAST(array({components}) AS {kind}))").selectExpr(
-        "component", "singular_value", "least(kept / energy, 1D) AS explained_share"
+    values = ", ".join(f"{value!r}D" for value in factors.singular_values)
+    totals = rows.agg(F.sum(squared_norm("weights")).alias("energy"))
+    listed = totals.withColumn("all", F.expr(f"CAST(array({values}) AS ARRAY<DOUBLE>)"))
+    explained = squared_norm("slice(all, 1, pos + 1)") / F.col("energy")
+    return listed.select("*", F.posexplode("all")).select(
+        F.expr("pos + 1 AS component"),
+        F.expr("col AS singular_value"),
+        F.least(explained, F.lit(1.0)).alias("explained_share"),
     )
 
 
 def reconstructed_entries(rows: DataFrame, factors: Factors) -> DataFrame:
     """Every bought pair with its quantity and the ``score`` that the factors give it."""
-    terms = (f"vector[{i}] * item[{i}]" for i in range(len(factors.singular_values)))
-    items = factors.items.withColumnRenamed("vector", "item")
-    pairs = entries_of(factors.project(rows), "vector").join(items, "stock_code")
-    return pairs.selectExpr(
-        "customer_id",
-        "stock_code",
-        "bigint(quantity) AS quantity",
-        f"{' + '.join(['0D', *terms])} AS score",
-    )
+    scored = own_scores(factors.project(rows), factors.items)
+    return scored.selectExpr("customer_id", "stock_code", "bigint(weight) AS quantity", "score")

@@ -6,26 +6,25 @@ in the coming weeks: buys nothing, or leaves most of their lines in incomplete s
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 from datetime import datetime, timedelta
 from typing import ClassVar, Self
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillwise.functions.arrays import to_matrix, to_numpy
-from tillwise.functions.times import SECONDS_PER_DAY, elapsed_seconds, moment
+from tillwise.functions.times import SECONDS_PER_DAY, elapsed_seconds, moment, periods
+from tillwise.models.weights import WeightVector
 from tillwise.operators.activity import line_activity
 from tillwise.operators.evaluation import SEED, with_holdout
 from tillwise.operators.labels import DEFAULT_RULES, LabelRules, customer_profiles, judged_sessions
 from tillwise.plans.scratch import materialize
 from tillwise.plans.training import Descent, fit_weights
 from tillwise.schemas import DOUBLE
-from tillwise.sources import files
 
 # What the model sees of a session, each scaled to about [-1, 1].
 SESSION_INPUTS = (
@@ -71,8 +70,8 @@ def labelled_series(
     lines: DataFrame, origin: datetime, rules: LabelRules = DEFAULT_RULES
 ) -> DataFrame:
     """The series before ``origin``, and whether the customer ``abandoned`` in the days after it."""
-    time, end = F.col("invoice_ts"), origin + timedelta(days=rules.inactive_days)
-    after = lines.where((time >= moment(origin)) & (time < moment(end)))
+    end = origin + timedelta(days=rules.inactive_days)
+    after = lines.where(periods("invoice_ts", [origin, end])[1])
     outcomes = customer_profiles(line_activity(after, rules.gap_minutes), rules.gap_minutes)
     label = f"int(incomplete_lines / line_count > {rules.target_share}) AS abandoned"
     known = session_series(lines, origin, rules)
@@ -99,8 +98,8 @@ class _Attention:
         appeal = np.exp(self.states @ self.queries)
         self.attention = appeal / self._per_customer(appeal)[self.owner]
         gathered = self._per_customer(self.attention[:, :, None] * self.states[:, None, :])
-        constant = np.ones(len(lengths))
-        self.summary = np.column_stack([gathered.reshape(len(lengths), -1), np.log(lengths), constant])
+        beside = [np.log(lengths), np.ones(len(lengths))]
+        self.summary = np.column_stack([gathered.reshape(len(lengths), -1), *beside])
         self.probability = 0.5 + 0.5 * np.tanh(self.summary @ self.readout / 2)
 
     def _per_customer(self, values: np.ndarray) -> np.ndarray:
@@ -116,8 +115,13 @@ class _Attention:
         by_appeal = self.attention * centred
         by_state = session_error * (self.attention @ values) + by_appeal @ self.queries.T
         by_sum = by_state * (1 - self.states**2)
-        parts = self.inputs.T @ by_sum, by_sum.sum(0), self.states.T @ by_appeal, error @ self.summary
-        return np.concatenate([part.ravel() for part in parts])
+        slopes = {
+            "encoder": self.inputs.T @ by_sum,
+            "bias": by_sum.sum(axis=0),
+            "queries": self.states.T @ by_appeal,
+            "readout": error @ self.summary,
+        }
+        return np.concatenate([slopes[layer].ravel() for layer in _SHAPES])
 
 
 def log_loss_gradient(weights: np.ndarray, _: np.ndarray, batch: pa.Table) -> np.ndarray:
@@ -133,17 +137,16 @@ def initial_weights(seed: int = SEED) -> np.ndarray:
     return np.random.default_rng(seed).normal(0, 0.2, size)
 
 
-@dataclass(frozen=True)
-class SequenceForecaster:
+class SequenceForecaster(WeightVector):
     """The weights of the attention model."""
 
     name: ClassVar[str] = "forecaster"
-    weights: np.ndarray
 
     @classmethod
     def fit(cls, examples: DataFrame, descent: Descent = Descent()) -> Self:
         """Fit on materialized rows of ``labelled_series``."""
-        return cls(fit_weights(examples, "customer_id", log_loss_gradient, initial_weights(), descent))
+        start = initial_weights()
+        return cls(fit_weights(examples, "customer_id", log_loss_gradient, start, descent))
 
     def score(self, series: DataFrame) -> DataFrame:
         """Swap each customer's ``series`` for their ``probability`` of abandoning."""
@@ -157,14 +160,6 @@ class SequenceForecaster:
         fields = [*series.drop("series").schema, T.StructField("probability", DOUBLE)]
         return series.mapInArrow(run, T.StructType(fields))
 
-    def save(self, folder: str) -> None:
-        content = {"weights": self.weights.tolist()}
-        files.create_json(SparkSession.active(), f"{folder}/weights.json", content)
-
-    @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> Self:
-        return cls(np.array(files.read_json(spark, f"{folder}/weights.json")["weights"]))
-
 
 def backtest(
     lines: DataFrame, as_of: datetime, rules: LabelRules = DEFAULT_RULES

@@ -12,15 +12,15 @@ from typing import ClassVar, Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.arrays import to_matrix, to_numpy
+from tillwise.models.weights import WeightVector
 from tillwise.operators.pricing import DISCOUNTS
 from tillwise.plans.scratch import materialize
 from tillwise.plans.skew import with_totals_before
 from tillwise.plans.training import Descent, fit_weights
-from tillwise.sources import files
 
 # The state. Callers send what they like, so each of their figures is squeezed into (-1, 1).
 STATE = (
@@ -89,9 +89,10 @@ def offer_steps(requests: DataFrame, feedback: DataFrame) -> DataFrame:
     )
     # An id holds no '.', so an anonymous request's episode cannot be mistaken for a customer's.
     episode = F.expr("coalesce(user_id, concat('.', request_id))")
-    offers = materialize(requests.join(outcomes, "request_id", "left").withColumn("episode", episode))
+    offers = requests.join(outcomes, "request_id", "left").withColumn("episode", episode)
     history = {"step": "int(given_discount IS NOT NULL)", "given_before": "given_discount"}
-    return with_totals_before(offers, "episode", ["received_ts", "request_id"], history).selectExpr(
+    in_time = ["received_ts", "request_id"]
+    return with_totals_before(materialize(offers), "episode", in_time, history).selectExpr(
         "request_id",
         "user_id",
         "episode",
@@ -122,12 +123,10 @@ def transitions(steps: DataFrame, objective: Objective) -> DataFrame:
     )
 
 
-@dataclass(frozen=True)
-class DiscountPolicy:
+class DiscountPolicy(WeightVector):
     """The weights of the policy and its critic."""
 
     name: ClassVar[str] = "discount_policy"
-    weights: np.ndarray
 
     @classmethod
     def fit(
@@ -165,11 +164,3 @@ class DiscountPolicy:
             "avg(reward) AS logged_reward",
             f"avg(reward * {own_choice} / logged_chance) AS policy_reward",
         )
-
-    def save(self, folder: str) -> None:
-        content = {"weights": self.weights.tolist()}
-        files.create_json(SparkSession.active(), f"{folder}/weights.json", content)
-
-    @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> Self:
-        return cls(np.array(files.read_json(spark, f"{folder}/weights.json")["weights"]))

@@ -1,6 +1,6 @@
-"""Product recommendations from the factors of the purchase matrix, with best sellers as fallback."""
+"""Recommendations from the factors of the purchase matrix, with best sellers as fallback."""
 
-from dataclasses import dataclass, fields
+from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
 from typing import ClassVar, Self
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.arrays import to_matrix, to_numpy, unit_rows
 from tillwise.functions.ids import clean_id
-from tillwise.functions.times import moment
+from tillwise.functions.times import periods
 from tillwise.functions.vectors import norm
 from tillwise.models.factors import FACTORS, Factors, factorise
 from tillwise.operators.catalog import product_catalog, with_descriptions
@@ -28,6 +28,7 @@ from tillwise.operators.matrices import sparse_rows, top_matches, top_new_rows,
 from tillwise.plans.parallel import together
 from tillwise.plans.scratch import materialize
 from tillwise.plans.skew import salted_join
+from tillwise.plans.summaries import summary_rows
 
 _SCHEMAS = {
     "customers": "customer_id string, vector array<double>",
@@ -82,13 +83,17 @@ class Recommender:
         return listed.select(*askers.columns, F.inline("products"))
 
     def save(self, folder: str) -> None:
-        tables = {field.name: getattr(self, field.name) for field in fields(self)}
-        writes = (partial(table.write.parquet, f"{folder}/{name}") for name, table in tables.items())
-        together(self.items.sparkSession, *writes)
+        def write(name: str) -> None:
+            getattr(self, name).write.parquet(f"{folder}/{name}")
+
+        together(self.items.sparkSession, *(partial(write, name) for name in _SCHEMAS))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Self:
-        return cls(**{k: spark.read.schema(v).parquet(f"{folder}/{k}") for k, v in _SCHEMAS.items()})
+        def read(name: str) -> DataFrame:
+            return spark.read.schema(_SCHEMAS[name]).parquet(f"{folder}/{name}")
+
+        return cls(**{name: read(name) for name in _SCHEMAS})
 
 
 def _described(ranked: DataFrame, catalog: DataFrame, kind: str, *owner: str) -> DataFrame:
@@ -139,15 +144,9 @@ def audiences(rows: DataFrame, factors: Factors, n: int = LIST_LENGTH) -> DataFr
     return top_new_rows(factors.project(rows), factors.items, n)
 
 
-def _split_at(lines: DataFrame, cutoff: datetime) -> tuple[DataFrame, DataFrame]:
-    """Lines before the cutoff and from it on. Undated lines are in neither."""
-    earlier = F.col("invoice_ts") < moment(cutoff)
-    return lines.where(earlier), lines.where(~earlier)
-
-
 def fold_in(lines: DataFrame, trained_until: datetime, n: int = LIST_LENGTH) -> DataFrame:
     """Lists for customers who first bought after training, from the item factors as they were."""
-    earlier, later = _split_at(lines, trained_until)
+    earlier, later = map(lines.where, periods("invoice_ts", [trained_until]))
     trained = purchase_rows(earlier)
     factors = factorise(trained)
     entries = (
@@ -161,25 +160,26 @@ def fold_in(lines: DataFrame, trained_until: datetime, n: int = LIST_LENGTH) ->
 
 def holdout_hit_rates(lines: DataFrame, cutoff: datetime, n: int = LIST_LENGTH) -> DataFrame:
     """Train before the cutoff, and count how often each method's list was bought from after it."""
-    earlier, later = _split_at(lines, cutoff)
+    earlier, later = map(lines.where, periods("invoice_ts", [cutoff]))
     trained = purchase_rows(earlier)
     factors = factorise(trained)
-    bought = interactions(later).groupBy("customer_id").agg(F.collect_list("stock_code").alias("b"))
+    bought = sparse_rows(interactions(later), *PAIR, "quantity")
     judged = factors.project(trained.join(bought, "customer_id", "semi"))
     personal = nested_lists(top_matches(judged.select("customer_id", "vector"), factors.items, n))
     lists = personal.join(bought, "customer_id").withColumn(
         "sellers", as_one_list(best_sellers(line_counts(earlier), n))
     )
 
-    def summary(method: str, listed: str) -> str:
-        hits = f"size(array_intersect({listed}.stock_code, b))"
-        return (
-            f"struct('{method}' AS method, count(*) AS customers, "
-            f"avg(double({hits} > 0)) AS hit_rate, avg({hits}) / {n} AS precision_at_{n})"
-        )
+    def summary(method: str, listed: str) -> dict[str, str]:
+        hits = f"size(array_intersect({listed}.stock_code, keys))"
+        return {
+            "method": f"'{method}'",
+            "customers": "count(*)",
+            "hit_rate": f"avg(double({hits} > 0))",
+            f"precision_at_{n}": f"avg({hits}) / {n}",
+        }
 
-    methods = f"array({summary('personalized', 'products')}, {summary('popular', 'sellers')})"
-    return lists.selectExpr(f"{methods} AS methods").selectExpr("inline(methods)")
+    return summary_rows(lists, [summary("personalized", "products"), summary("popular", "sellers")])
 
 
 def hybrid_lists(

@@ -20,6 +20,7 @@ from tillwise.operators.evaluation import SEED, with_folds
 from tillwise.plans.parallel import together
 from tillwise.plans.ranking import top_overall, with_position
 from tillwise.plans.scratch import materialize
+from tillwise.plans.summaries import summary_rows
 from tillwise.plans.training import training_layout
 
 INPUTS = (
@@ -39,7 +40,7 @@ _ABSENT = "-1e30"
 class Boosting:
     """Every level of every tree is one pass over the customers, so the defaults are modest."""
 
-    trees: int = 12
+    trees: int = 10
     depth: int = 4
     step: float = 0.3
     bins: int = 128
@@ -165,11 +166,14 @@ def permutation_importance(model: RiskClassifier, rows: DataFrame, seed: int = S
     def accuracy(trial: str) -> str:
         return f"avg(IF(trial = '{trial}', double(predicted = target), NULL))"
 
-    results = ", ".join(
-        f"struct('{name}' AS feature, {accuracy('none')} AS base_accuracy, "
-        f"{accuracy(name)} AS shuffled_accuracy)"
+    results = (
+        {
+            "feature": f"'{name}'",
+            "base_accuracy": accuracy("none"),
+            "shuffled_accuracy": accuracy(name),
+        }
         for name in INPUTS
     )
-    measured = model.score(swapped).selectExpr(f"array({results}) AS r").selectExpr("inline(r)")
+    measured = summary_rows(model.score(swapped), results)
     importance = measured.withColumn("importance", F.expr("base_accuracy - shuffled_accuracy"))
     return top_overall(importance, "importance", "feature", len(INPUTS))

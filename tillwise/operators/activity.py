@@ -12,8 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.functions.lines import is_cancelled, is_valid_purchase
-from tillwise.functions.numbers import clip
+from tillwise.functions.lines import IS_CANCELLED, IS_VALID_PURCHASE
 from tillwise.functions.times import time_slot
 from tillwise.operators.cleaning import identified_lines
 
@@ -36,7 +35,7 @@ MERGED_BY = {
     "last_purchase_ts": "max",
     "lowest_code": "min",
     "highest_code": "max",
-    "last_loaded_on": "max",
+    "loaded_on": "max",
 }
 
 
@@ -47,26 +46,23 @@ def slotted_lines(lines: DataFrame, gap_minutes: int = GAP_MINUTES) -> DataFrame
 
 def line_activity(lines: DataFrame, gap_minutes: int = GAP_MINUTES) -> DataFrame:
     """The slotted lines with the measures of a single line added."""
-    bought = is_valid_purchase()
     # Two different codes were bought if the lowest and highest 64-bit hash differ. Numbers keep
     # the merge in a hash aggregate, where text would force a sort of all lines.
-    code = F.when(bought & F.isnotnull("stock_code"), F.xxhash64("stock_code"))
-    measures = {
-        "line_count": F.expr("1L"),
-        "cancelled_lines": is_cancelled().cast("long"),
-        "sized_lines": F.expr("IF(quantity IS NULL, 0L, 1L)"),
-        "basket_units": clip(F.col("quantity"), 0, MAX_BASKET_UNITS),
-        "purchased_units": F.when(bought, F.col("quantity")).otherwise(0),
-        "spent": F.expr("quantity * unit_price"),
-        "started": F.col("invoice_ts"),
-        "ended": F.col("invoice_ts"),
-        "last_purchase_ts": F.when(bought, F.col("invoice_ts")),
-        "lowest_code": code,
-        "highest_code": code,
-    }
-    if "loaded_on" in lines.columns:
-        measures["last_loaded_on"] = F.col("loaded_on")
-    return slotted_lines(lines, gap_minutes).withColumns(measures)
+    code = f"IF({IS_VALID_PURCHASE} AND stock_code IS NOT NULL, xxhash64(stock_code), NULL)"
+    return slotted_lines(lines, gap_minutes).selectExpr(
+        "*",
+        "1L AS line_count",
+        f"bigint({IS_CANCELLED}) AS cancelled_lines",
+        "bigint(quantity IS NOT NULL) AS sized_lines",
+        f"least(greatest(quantity, 0), {MAX_BASKET_UNITS}) AS basket_units",
+        f"IF({IS_VALID_PURCHASE}, quantity, 0) AS purchased_units",
+        "quantity * unit_price AS spent",
+        "invoice_ts AS started",
+        "invoice_ts AS ended",
+        f"IF({IS_VALID_PURCHASE}, invoice_ts, NULL) AS last_purchase_ts",
+        f"{code} AS lowest_code",
+        f"{code} AS highest_code",
+    )
 
 
 def merge_activity(activity: DataFrame, keys: Sequence[str], *extra: Column) -> DataFrame:

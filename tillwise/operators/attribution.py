@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 CREDIT_HOURS = 24
+SALTS = 4
 
 
 def credited_outcomes(
-    requests: DataFrame, feedback: DataFrame, hours: int = CREDIT_HOURS, salts: int = 1
+    requests: DataFrame, feedback: DataFrame, hours: int = CREDIT_HOURS, salts: int = SALTS
 ) -> DataFrame:
     """Each distinct outcome that came at most ``hours`` after its request, with the delay.
 

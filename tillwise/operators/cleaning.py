@@ -4,37 +4,36 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.ids import clean_id
-from tillwise.functions.lines import has_customer, has_positive_quantity, has_product_code, is_clean
+from tillwise.functions.lines import HAS_CUSTOMER, HAS_PRODUCT_CODE, HAS_UNITS, IS_CLEAN
 
 
 def identified_lines(lines: DataFrame) -> DataFrame:
     """The lines that have a customer, with the id in its one spelling."""
-    return lines.where(has_customer()).withColumn("customer_id", clean_id("customer_id"))
+    return lines.where(HAS_CUSTOMER).withColumn("customer_id", clean_id("customer_id"))
 
 
 def clean_lines(lines: DataFrame) -> DataFrame:
     """The clean lines with all values unchanged, repeats included. Works on streams too."""
-    return lines.where(is_clean())
+    return lines.where(IS_CLEAN)
 
 
 def cleaning_counts() -> list[Column]:
     """Row counts before and after cleaning, for ``agg`` or ``observe`` on the raw lines."""
     return [
-        F.count("*").alias("original_rows"),
-        F.count_if(~is_clean()).alias("removed_rows"),
-        F.count_if(is_clean()).alias("final_rows"),
+        F.expr("count(*) AS original_rows"),
+        F.expr(f"count_if(NOT {IS_CLEAN}) AS removed_rows"),
+        F.expr(f"count_if({IS_CLEAN}) AS final_rows"),
     ]
 
 
 def cleaning_report(lines: DataFrame) -> DataFrame:
     """One row of counts. A removed line counts under the first rule it breaks."""
     original, removed, final = cleaning_counts()
-    known, positive = has_customer(), has_positive_quantity()
     return lines.agg(
         original,
-        F.count_if(~known).alias("no_customer"),
-        F.count_if(known & ~positive).alias("bad_quantity"),
-        F.count_if(known & positive & ~has_product_code()).alias("bad_code"),
+        F.expr(f"count_if(NOT {HAS_CUSTOMER}) AS no_customer"),
+        F.expr(f"count_if({HAS_CUSTOMER} AND NOT {HAS_UNITS}) AS bad_quantity"),
+        F.expr(f"count_if({HAS_CUSTOMER} AND {HAS_UNITS} AND NOT {HAS_PRODUCT_CODE}) AS bad_code"),
         removed,
         final,
     )
@@ -42,11 +41,10 @@ def cleaning_report(lines: DataFrame) -> DataFrame:
 
 def load_audit(files: DataFrame, records: DataFrame) -> DataFrame:
     """Per file, even an empty one: records rejected on reading, removed by cleaning, and kept."""
-    readable = F.isnull("fault")
     counts = records.groupBy("file_name").agg(
-        F.count("*").alias("records"),
-        F.count_if(~readable).alias("rejected"),
-        F.count_if(readable & ~is_clean()).alias("removed"),
-        F.count_if(readable & is_clean()).alias("kept"),
+        F.expr("count(*) AS records"),
+        F.expr("count(fault) AS rejected"),
+        F.expr(f"count_if(fault IS NULL AND NOT {IS_CLEAN}) AS removed"),
+        F.expr(f"count_if(fault IS NULL AND {IS_CLEAN}) AS kept"),
     )
     return files.select("file_name").join(counts, "file_name", "left").fillna(0)

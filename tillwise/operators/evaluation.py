@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.ids import random_bucket
 from tillwise.plans.skew import with_totals_before
+from tillwise.plans.summaries import summary_rows
 
 SEED = 42
 TEST_PERCENT = 20
@@ -31,9 +32,9 @@ def with_folds(rows: DataFrame, folds: int, seed: int = SEED) -> DataFrame:
     return rows.withColumn("fold", random_bucket("customer_id", folds, seed))
 
 
-def _confusion(predicted: str, label: str) -> list[str]:
+def _confusion(predicted: str, label: str) -> dict[str, str]:
     cells = {"tp": (1, 1), "fp": (1, 0), "fn": (0, 1), "tn": (0, 0)}
-    return [f"count_if({predicted} = {p} AND {label} = {y}) AS {k}" for k, (p, y) in cells.items()]
+    return {k: f"count_if({predicted} = {p} AND {label} = {y})" for k, (p, y) in cells.items()}
 
 
 def _with_ratios(counts: DataFrame) -> DataFrame:
@@ -48,22 +49,21 @@ def classification_metrics(
 
     A ratio without cases is 0.
     """
-    return _with_ratios(scored.groupBy(*by).agg(*map(F.expr, _confusion("predicted", label))))
+    counts = (F.expr(f"{term} AS {name}") for name, term in _confusion("predicted", label).items())
+    return _with_ratios(scored.groupBy(*by).agg(*counts))
 
 
 def recency_rule_metrics(features: DataFrame, cutoffs: Sequence[int] = (30, 60, 90)) -> DataFrame:
     """The same measures for the rule 'the last line is more than so many days old'."""
-
-    def counts(days: int) -> str:
-        cells = _confusion(f"IF(last_purchase_days > {days}, 1, 0)", "target")
-        return f"struct({days} AS cutoff_days, {', '.join(cells)})"
-
-    rules = features.selectExpr(f"array({', '.join(map(counts, cutoffs))}) AS rules")
-    return _with_ratios(rules.selectExpr("inline(rules)"))
+    rules = (
+        {"cutoff_days": str(days)} | _confusion(f"IF(last_purchase_days > {days}, 1, 0)", "target")
+        for days in cutoffs
+    )
+    return _with_ratios(summary_rows(features, rules))
 
 
 def area_under_roc(scored: DataFrame, by: str, label: str = "target") -> DataFrame:
-    """Per value of ``by``, the exact chance that a positive outscores a negative; ties count half."""
+    """Per value of ``by``, the chance that a positive outscores a negative. Ties count half."""
     steps = scored.groupBy(by, "probability").agg(
         F.expr(f"count_if({label} = 1) AS positives"), F.expr(f"count_if({label} = 0) AS negatives")
     )

@@ -1,14 +1,13 @@
 """Six measures and a target per customer: the table that the risk and discount models read."""
 
-from collections.abc import Sequence
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.functions.ids import clean_id
-from tillwise.functions.lines import is_valid_purchase
-from tillwise.functions.times import elapsed_days, moment
+from tillwise.functions.lines import IS_VALID_PURCHASE
+from tillwise.functions.times import elapsed_days, moment, periods
 from tillwise.operators.activity import line_activity, merge_activity
 from tillwise.operators.cleaning import identified_lines
 from tillwise.operators.labels import (
@@ -18,9 +17,9 @@ from tillwise.operators.labels import (
     customer_profiles,
     horizon,
     is_inactive,
+    merged_profiles,
 )
 from tillwise.operators.sessions import CUSTOMER, SLOT_KEY
-from tillwise.plans.scratch import materialize
 from tillwise.schemas import AMOUNT, CUSTOMER_FEATURES, TRAINING_SET
 
 MEASURES = tuple(CUSTOMER_FEATURES.names[1:-1])
@@ -29,12 +28,15 @@ MEASURES = tuple(CUSTOMER_FEATURES.names[1:-1])
 INVOICE_GRAIN = [*SLOT_KEY, "invoice_no"]
 
 
-def purchase_profiles(
-    activity: DataFrame, rules: LabelRules, owner: Sequence[str] = CUSTOMER
-) -> DataFrame:
-    """Customer profiles with ``total_purchases``, the number of distinct invoices."""
-    invoices = activity.groupBy(*owner).agg(F.count_distinct("invoice_no").alias("total_purchases"))
-    return customer_profiles(activity, rules.gap_minutes, owner).join(invoices, list(owner))
+def purchase_profiles(activity: DataFrame, rules: LabelRules) -> DataFrame:
+    """Per customer: all their activity, their distinct invoices and their ``incomplete_lines``.
+
+    Only that last count needs sessions, so only narrow rows go through the window.
+    """
+    invoices = merge_activity(activity, ["customer_id", "invoice_no"])
+    totals = merge_activity(invoices, CUSTOMER, F.expr("count(invoice_no) AS total_purchases"))
+    sessions = customer_profiles(activity, rules.gap_minutes)
+    return totals.join(sessions.select("customer_id", "incomplete_lines"), "customer_id")
 
 
 def with_features(
@@ -81,22 +83,37 @@ def monthly_snapshots(lines: DataFrame, rules: LabelRules = DEFAULT_RULES) -> Da
     """Features as they were known on the first of each month in which lines were loaded.
 
     A line is known from the first month start by which it was both sold and loaded. Lines are
-    merged under that date once, and only the merged rows are repeated for the later months.
+    merged under that date, and repeated for the later months only after the shuffle by customer.
     """
-    months = lines.agg(F.expr("collect_set(trunc(loaded_on, 'MM'))")).scalar()
+    first_days = lines.selectExpr("trunc(loaded_on, 'MM')").distinct().collect()
+    months = F.array([moment(day) for (day,) in first_days]).cast("array<date>")
+    owner = ["customer_id", "as_of"]
+
+    def per_month(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("as_of", F.explode(months)).where("as_of >= known_from")
+
     eve = "greatest(date_sub(loaded_on, 1), CAST(invoice_ts AS DATE))"
     activity = line_activity(lines.where("invoice_ts IS NOT NULL"), rules.gap_minutes)
     activity = activity.withColumn("known_from", F.expr(f"date_add(last_day({eve}), 1)"))
-    merged = materialize(merge_activity(activity, [*INVOICE_GRAIN, "known_from"]))
-    known = merged.withColumn("months", months).withColumn(
-        "as_of", F.expr("explode(filter(months, month -> month >= known_from))")
-    )
 
-    month_ends = known.groupBy("as_of").agg(F.max("ended").alias("ended"))
-    horizons = month_ends.agg(F.expr("map_from_entries(collect_list(struct(as_of, ended)))"))
+    slots = merge_activity(activity, [*SLOT_KEY, "known_from"]).repartition("customer_id")
+    sessions = merged_profiles(per_month(slots), rules.gap_minutes, owner)
+
+    # An invoice whose lines become known in different months is counted in the first of them.
+    parts = merge_activity(activity, ["customer_id", "invoice_no", "known_from"])
+    of_invoice = Window.partitionBy("customer_id", "invoice_no").orderBy("known_from")
+    additions = merge_activity(
+        parts.withColumn("part", F.row_number().over(of_invoice)),
+        ["customer_id", "known_from"],
+        F.expr("count_if(part = 1 AND invoice_no IS NOT NULL) AS invoices"),
+    ).repartition("customer_id")
+    totals = merge_activity(per_month(additions), owner, F.expr("sum(invoices) AS total_purchases"))
+    profiles = totals.join(sessions.select(*owner, "incomplete_lines"), owner)
+
+    ends = merge_activity(per_month(merge_activity(activity, ["known_from"])), ["as_of"])
+    horizons = ends.selectExpr("map_from_entries(collect_list(struct(as_of, ended)))").scalar()
     as_of = F.col("as_of")
-    profiles = purchase_profiles(known, rules, ["as_of", "customer_id"])
-    features = with_features(profiles, as_of.cast("timestamp_ntz"), horizons.scalar()[as_of], rules)
+    features = with_features(profiles, as_of.cast("timestamp_ntz"), horizons[as_of], rules)
     return features.select("as_of", *CUSTOMER_FEATURES.names)
 
 
@@ -107,9 +124,9 @@ def lapse_examples(
 
     To lapse is to make no valid purchase within the next ``rules.inactive_days`` days.
     """
-    time = F.col("invoice_ts")
-    start, end = moment(cutoff), moment(cutoff + timedelta(days=rules.inactive_days))
-    later = identified_lines(lines).where(is_valid_purchase() & (time >= start) & (time < end))
-    returned = later.select("customer_id").distinct().withColumn("lapsed", F.lit(0))
-    known = customer_features(lines.where(time < start), cutoff, rules)
+    end = cutoff + timedelta(days=rules.inactive_days)
+    earlier, later, _ = map(lines.where, periods("invoice_ts", [cutoff, end]))
+    buyers = identified_lines(later).where(IS_VALID_PURCHASE).select("customer_id").distinct()
+    returned = buyers.withColumn("lapsed", F.lit(0))
+    known = customer_features(earlier, cutoff, rules)
     return known.join(returned, "customer_id", "left").fillna(1, "lapsed")

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.functions.lines import is_cancelled
+from tillwise.functions.lines import IS_CANCELLED
 from tillwise.operators.cleaning import clean_lines, identified_lines
-from tillwise.operators.matrices import gram, sparse_rows
+from tillwise.operators.gram import strongest_partners
+from tillwise.operators.matrices import sparse_rows
 from tillwise.plans.parallel import together
-from tillwise.plans.ranking import dense_index, top_overall, top_per_group, with_position
+from tillwise.plans.ranking import dense_index, top_overall, with_position
 from tillwise.plans.scratch import materialize
 
 PAIR = ["customer_id", "stock_code"]
@@ -66,7 +67,7 @@ def bought_together(lines: DataFrame, n: int = LIST_LENGTH) -> DataFrame:
     no basket is ever expanded into rows of pairs.
     """
     basket = ["invoice_no", "customer_id"]
-    sold = purchases(lines).where(F.isnotnull("invoice_no") & ~is_cancelled())
+    sold = purchases(lines).where(f"invoice_no IS NOT NULL AND NOT {IS_CANCELLED}")
     items = dense_index(sold, "stock_code", "position")
     baskets = (
         sold.join(items, "stock_code")
@@ -74,21 +75,16 @@ def bought_together(lines: DataFrame, n: int = LIST_LENGTH) -> DataFrame:
         .agg(F.collect_set("position").alias("keys"))
         .withColumn("weights", F.expr("array_repeat(1D, size(keys))"))
     )
-    # A code's count with itself is the largest in its row, and is the number of its baskets.
-    counts = gram(baskets, items.count()).withColumn("sorted", F.sort_array("sums", asc=False))
-    contenders = counts.selectExpr(
-        "position",
-        "sorted[0] AS own_baskets",
-        f"coalesce(get(sorted, {n}), 0) AS needed",
-        "inline(arrays_zip(partners, sums)) AS (partner, baskets)",
-    ).where("partner != position AND baskets >= needed")
+    best = strongest_partners(baskets, items.count(), n)
     partners = items.selectExpr("position AS partner", "stock_code AS partner_code")
-    named = contenders.join(partners, "partner").join(items, "position")
-    best = top_per_group(named, ["stock_code"], [F.desc("baskets"), "partner_code"], n)
-    return best.selectExpr(
-        "stock_code",
-        "rank",
-        "partner_code",
-        "bigint(baskets) AS baskets",
-        "baskets / own_baskets AS confidence",
+    return (
+        best.join(partners, "partner")
+        .join(items, "position")
+        .selectExpr(
+            "stock_code",
+            "rank",
+            "partner_code",
+            "bigint(shared) AS baskets",
+            "shared / own AS confidence",
+        )
     )

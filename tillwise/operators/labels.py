@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwise.functions.lines import has_customer, is_cancelled
+from tillwise.functions.lines import HAS_CUSTOMER, IS_CANCELLED
 from tillwise.functions.times import elapsed_days
 from tillwise.operators.activity import GAP_MINUTES, line_activity, merge_activity, slotted_lines
 from tillwise.operators.sessions import CUSTOMER, SLOT_KEY, session_number, session_slots
@@ -37,7 +37,7 @@ _COMPLETED = "coalesce(started IS NOT NULL AND lowest_code != highest_code, fals
 
 def horizon(lines: DataFrame) -> Column:
     """The end of the data, as a scalar subquery. Anonymous lines never move it."""
-    return lines.where(has_customer()).agg(F.max("invoice_ts")).scalar()
+    return lines.where(HAS_CUSTOMER).agg(F.max("invoice_ts")).scalar()
 
 
 def is_inactive(end_of_data: Column, inactive_days: Column | int) -> Column:
@@ -62,11 +62,14 @@ def _profiles(slots: DataFrame, owner: Sequence[str]) -> DataFrame:
     )
 
 
-def customer_profiles(
-    activity: DataFrame, gap_minutes: int = GAP_MINUTES, owner: Sequence[str] = CUSTOMER
-) -> DataFrame:
-    """All of each owner's activity, with counts of sessions and of lines in incomplete ones."""
-    return _profiles(session_slots(activity, gap_minutes, owner), owner)
+def merged_profiles(slots: DataFrame, gap_minutes: int, owner: Sequence[str]) -> DataFrame:
+    """One profile per owner, from activity that is merged to slots or to parts of slots."""
+    return _profiles(slots.withColumn("session_id", session_number(gap_minutes, owner)), owner)
+
+
+def customer_profiles(activity: DataFrame, gap_minutes: int = GAP_MINUTES) -> DataFrame:
+    """All of each customer's activity, with counts of sessions and of lines in incomplete ones."""
+    return merged_profiles(merge_activity(activity, SLOT_KEY), gap_minutes, CUSTOMER)
 
 
 def judged_sessions(lines: DataFrame, gap_minutes: int = GAP_MINUTES) -> DataFrame:
@@ -112,9 +115,9 @@ def _with_labels(rows: DataFrame, lines: DataFrame, rules: LabelRules) -> DataFr
 
 
 def label_lines(lines: DataFrame, rules: LabelRules = DEFAULT_RULES) -> DataFrame:
-    """Every identified line with ``is_cancelled``, ``completed``, ``inactive`` and ``abandoned``."""
-    return _with_labels(slotted_lines(lines, rules.gap_minutes), lines, rules).select(
-        *LINE.names, is_cancelled().alias("is_cancelled"), "completed", "inactive", "abandoned"
+    """Every identified line with its ``abandoned`` label and the three flags behind it."""
+    return _with_labels(slotted_lines(lines, rules.gap_minutes), lines, rules).selectExpr(
+        *LINE.names, f"{IS_CANCELLED} AS is_cancelled", "completed", "inactive", "abandoned"
     )
 
 
@@ -175,7 +178,9 @@ def threshold_sweep(
     slots = merge_activity(line_activity(lines, min(gaps)), SLOT_KEY)
     numbered = slots.withColumns({f"session_{gap}": session_number(gap) for gap in gaps})
     per_gap = ", ".join(f"{gap}, session_{gap}" for gap in gaps)
-    stacked = numbered.selectExpr("*", f"stack({len(gaps)}, {per_gap}) AS (gap_minutes, session_id)")
+    stacked = numbered.selectExpr(
+        "*", f"stack({len(gaps)}, {per_gap}) AS (gap_minutes, session_id)"
+    )
     profiles = _profiles(stacked, ["customer_id", "gap_minutes"]).withColumn(
         "inactive_days", F.explode(F.lit(list(inactive_days)))
     )

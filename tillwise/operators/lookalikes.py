@@ -21,6 +21,7 @@ from tillwise.functions.arrays import (
     to_sparse,
     transposed,
 )
+from tillwise.functions.vectors import squared_norm
 from tillwise.operators.interactions import LIST_LENGTH
 from tillwise.operators.matrices import Batches, match_schema, match_table, merge_matches
 from tillwise.plans.blocks import SideTable
@@ -86,10 +87,10 @@ def neighbourhood_lookalikes(rows: DataFrame, n: int, filings: int, run_length:
             yield from _nearest(members, members, n).to_batches()
 
     entries = "zip_with(keys, weights, (key, w) -> named_struct('w', w, 'code', xxhash64(key)))"
-    filed = rows.selectExpr(
+    filed = rows.select(
         "*",
-        f"slice(sort_array({entries}, false), 1, {filings}) AS heaviest",
-        "aggregate(weights, 0D, (total, w) -> total + w * w) AS energy",
+        F.expr(f"slice(sort_array({entries}, false), 1, {filings}) AS heaviest"),
+        squared_norm("weights").alias("energy"),
     ).selectExpr("*", "posexplode(heaviest) AS (place, lead)")
     keyed = filed.selectExpr(
         *rows.columns,

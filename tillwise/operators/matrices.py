@@ -5,8 +5,7 @@ holds each key once, so the vocabulary bounds its length, not the number of line
 *Vectors* are a DataFrame with a key first and a ``vector`` array.
 """
 
-from collections.abc import Callable, Iterable, Iterator
-from itertools import groupby, islice
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -19,10 +18,8 @@ from tillwise.functions.arrays import (
     Sparse,
     best_in_tiles,
     from_matrix,
-    gram_terms,
     regrouped,
     row_tiles,
-    sum_by_cell,
     tile_of,
     times_dense,
     to_matrix,
@@ -38,10 +35,8 @@ from tillwise.schemas import DOUBLE, INT, VECTOR
 SCORE_STEPS = float(2**30)
 
 _ROWS_PER_CHUNK = 50_000
-_CELLS_PER_TASK = 12_000_000
 
 Batches = Iterator[pa.RecordBatch]
-Cells = tuple[np.ndarray, np.ndarray]
 
 
 def sparse_rows(entries: DataFrame, row: str, key: str, weight: str) -> DataFrame:
@@ -71,6 +66,26 @@ def weighted_sums(rows: DataFrame, vectors: DataFrame) -> DataFrame:
     return parts.select(*rows.columns, vector_total("parts").alias("vector"))
 
 
+def own_scores(rows: DataFrame, vectors: DataFrame) -> DataFrame:
+    """Each entry of sparse rows with a ``vector``: its ``weight``, and as ``score`` the dot product
+    of the row's vector and its key's."""
+    measures = [T.StructField(name, DOUBLE) for name in ("weight", "score")]
+    schema = T.StructType([rows.schema[0], vectors.schema[0], *measures]).toNullable()
+
+    def score(batches: Batches, block: pa.Table) -> Iterator[pa.Table]:
+        dense = to_matrix(block["vector"])
+        for batch in batches:
+            entries, own = to_sparse(batch, block[0]), to_matrix(batch["vector"])
+            scores = np.empty_like(entries.values)
+            for tile in row_tiles(len(scores), dense.shape[1]):
+                part = entries.take(tile)
+                scores[tile] = np.einsum("ij,ij->i", own[part.rows], dense[part.columns])
+            ids = [batch[0].take(entries.rows), block[0].take(entries.columns)]
+            yield pa.table([*ids, entries.values, scores], names=schema.names)
+
+    return SideTable(vectors).apply(rows, score, schema)
+
+
 def match_schema(owner: T.StructField, match: T.StructField) -> T.StructType:
     """The columns of a ranked list: whose it is, ``rank``, what matched, and ``score``."""
     kinds = {owner.name: owner.dataType, "rank": INT, match.name: match.dataType, "score": DOUBLE}
@@ -90,7 +105,7 @@ def merge_matches(partial: DataFrame, n: int) -> DataFrame:
 
 def _best_products(left: np.ndarray, right: np.ndarray, n: int, barred: Sparse | None) -> Ranked:
     def tiles() -> Iterator[tuple[slice, np.ndarray]]:
-        for tile in row_tiles(len(left), len(right)):
+        for tile in row_tiles(len(left), len(right), min_rows=min(right.shape[1], 256)):
             scores = (left[tile] * SCORE_STEPS) @ right.T
             if barred is not None:
                 cells = tile_of(barred, tile)
@@ -142,67 +157,3 @@ def top_new_rows(rows: DataFrame, vectors: DataFrame, n: int) -> DataFrame:
             yield match_table(best, block, chunk, schema.names)
 
     return merge_matches(SideTable(vectors).apply(rows, search, schema), n)
-
-
-def _summed(terms: Iterable[Cells]) -> Iterator[Cells]:
-    """Add up the terms of one task, and let go of the sums early only if they outgrow it."""
-    held, size = [], 0
-    for cells, values in terms:
-        held.append(sum_by_cell(cells, values))
-        size += len(held[-1][0])
-        if size > 2 * _CELLS_PER_TASK:
-            held = [sum_by_cell(*map(np.concatenate, zip(*held)))]
-            size = len(held[0][0])
-            if size > 1.5 * _CELLS_PER_TASK:
-                yield held.pop()
-                size = 0
-    yield from held
-
-
-def _gram_batch(cells: np.ndarray, sums: np.ndarray, width: int) -> pa.RecordBatch:
-    positions, partners = np.divmod(cells, width)
-    offsets = np.flatnonzero(np.diff(positions, prepend=-1, append=-2)).astype(np.int32)
-    return pa.record_batch(
-        {
-            "position": positions[offsets[:-1]],
-            "partners": pa.ListArray.from_arrays(offsets, partners.astype(np.int32)),
-            "sums": pa.ListArray.from_arrays(offsets, sums),
-        }
-    )
-
-
-def gram(
-    rows: DataFrame, width: int, vocabulary: pa.Array | None = None, upper: bool = False
-) -> DataFrame:
-    """MᵀM for sparse rows M, as one row of ``partners`` and ``sums`` per column ``position``.
-
-    Keys are positions below ``width``, or are looked up in a short ``vocabulary``. Each task adds
-    up its own rows' products before the shuffle, so what is shuffled depends on the width and the
-    number of tasks, not on the number of rows.
-    """
-
-    def per_task(batches: Batches) -> Batches:
-        chunks = (to_sparse(chunk, vocabulary) for chunk in regrouped(batches, _ROWS_PER_CHUNK))
-        for cells, sums in _summed(term for m in chunks for term in gram_terms(m, width, upper)):
-            yield _gram_batch(cells, sums, width)
-
-    def totals(batches: Batches) -> Iterator[Cells]:
-        parts = (part for b in batches for part in zip(b[0].to_pylist(), b[1], b[2]))
-        for position, group in groupby(parts, key=lambda part: part[0]):
-            total = np.zeros(width)
-            for _, partners, sums in group:
-                total[partners.values.to_numpy()] += sums.values.to_numpy()
-            filled = np.flatnonzero(total != 0)
-            yield position * width + filled, total[filled]
-
-    def merge(batches: Batches) -> Batches:
-        merged = totals(batches)
-        while some := list(islice(merged, 64)):
-            yield _gram_batch(*map(np.concatenate, zip(*some)), width)
-
-    spark = rows.sparkSession
-    shuffle_width = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    tasks = max(spark.sparkContext.defaultParallelism, shuffle_width)
-    schema = "position long, partners array<int>, sums array<double>"
-    partial = rows.select("keys", "weights").coalesce(tasks).mapInArrow(per_task, schema)
-    return partial.repartition("position").sortWithinPartitions("position").mapInArrow(merge, schema)

@@ -2,10 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.functions.lines import is_valid_purchase
+from tillwise.functions.lines import IS_VALID_PURCHASE
 from tillwise.operators.cleaning import identified_lines
 from tillwise.operators.features import MEASURES
 from tillwise.operators.interactions import purchases
@@ -13,6 +13,7 @@ from tillwise.operators.labels import DEFAULT_RULES
 from tillwise.operators.requests import SENT_FEATURES
 from tillwise.plans.scratch import materialize
 from tillwise.plans.skew import salted_join, with_totals_before
+from tillwise.plans.summaries import summary_rows
 
 # Sketches of 2^14 registers estimate distinct counts with a standard error of about 0.8 %.
 SKETCH_BITS = 14
@@ -42,14 +43,16 @@ def feature_quantiles(
 ) -> DataFrame:
     """Percentiles of every measure from one pass of sketches, off by 1/accuracy in rank at most."""
     shares = ", ".join(f"{percentile / 100}D" for percentile in percentiles)
-    sketches = ", ".join(
-        f"struct('{name}' AS feature, count({name}) AS customers, "
-        f"percentile_approx(double({name}), array({shares}), {accuracy}) AS quantiles)"
+    sketches = (
+        {
+            "feature": f"'{name}'",
+            "customers": f"count({name})",
+            "quantiles": f"percentile_approx(double({name}), array({shares}), {accuracy})",
+        }
         for name in MEASURES
     )
     return (
-        features.selectExpr(f"array({sketches}) AS measures")
-        .selectExpr("inline(measures)")
+        summary_rows(features, sketches)
         .select("*", F.posexplode(F.lit(list(percentiles))).alias("place", "percentile"))
         .selectExpr("feature", "percentile", "customers", "quantiles[place] AS quantile")
     )
@@ -73,7 +76,7 @@ def active_customers(lines: DataFrame, days: int = DEFAULT_RULES.inactive_days)
 
     Lines are sketched once per day. Only the sketches are repeated for the days they reach.
     """
-    bought = identified_lines(lines).where(is_valid_purchase() & F.isnotnull("invoice_ts"))
+    bought = identified_lines(lines).where(f"{IS_VALID_PURCHASE} AND invoice_ts IS NOT NULL")
     daily = bought.groupBy(F.to_date("invoice_ts").alias("day")).agg(
         F.count("*").alias("lines"), _customer_sketch().alias("buyers")
     )
@@ -109,7 +112,8 @@ def retargeting_segments(features: DataFrame, grades: int = 5) -> DataFrame:
     )
 
     def grade(name: str) -> str:
-        reached = (f"IF({name} >= {r.start:f}BD, {r.grade}, 1)" for r in starts if r.measure == name)
+        own = (row for row in starts if row.measure == name)
+        reached = (f"IF({name} >= {row.start:f}BD, {row.grade}, 1)" for row in own)
         return f"array_max(array({', '.join(['1', *reached])})) AS {name}_score"
 
     scores = [f"{name}_score" for name in values]
@@ -124,14 +128,14 @@ def feature_drift(requests: DataFrame, features: DataFrame) -> DataFrame:
         "customer_id AS user_id", *(f"double({name}) AS stored_{name}" for name in SENT_FEATURES)
     )
     pairs = salted_join(requests, stored, "user_id", spread_by="request_id", how="inner")
-    summaries = ", ".join(
-        f"""struct(
-            '{name}' AS feature,
-            count(stored_{name}) AS requests,
-            avg(IF(stored_{name} IS NULL, NULL, {name})) AS mean_sent,
-            avg(stored_{name}) AS mean_stored,
-            avg(abs({name} - stored_{name})) AS mean_abs_diff
-        )"""
+    comparisons = (
+        {
+            "feature": f"'{name}'",
+            "requests": f"count(stored_{name})",
+            "mean_sent": f"avg(IF(stored_{name} IS NULL, NULL, {name}))",
+            "mean_stored": f"avg(stored_{name})",
+            "mean_abs_diff": f"avg(abs({name} - stored_{name}))",
+        }
         for name in SENT_FEATURES
     )
-    return pairs.selectExpr(f"array({summaries}) AS features").selectExpr("inline(features)")
+    return summary_rows(pairs, comparisons)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.errors import DataQualityError
+from tillwise.functions.ids import row_fingerprint
 from tillwise.schemas import LINE
 
 # What breaks each rule. Blank text isn't missing, and an unknown quantity isn't invalid.
@@ -45,12 +46,16 @@ def require_passed(report: Mapping[str, int]) -> None:
 
 
 def daily_quality(lines: DataFrame, late_after_days: int = 1) -> DataFrame:
-    """Per day of loading: defects, exact repeats, and lines that came late."""
+    """Per day of loading: defects, exact repeats, and lines that came late.
+
+    Repeats are found by fingerprint, so the shuffle carries no text.
+    """
     late = f"datediff(loaded_on, CAST(invoice_ts AS DATE)) > {late_after_days}"
-    distinct = lines.groupBy(lines.columns).agg(F.count("*").alias("copies"))
+    flags = [F.expr(f"{test} AS {name}") for name, test in (RULES | {"late_rows": late}).items()]
+    distinct = lines.groupBy("loaded_on", *flags, *row_fingerprint(lines.columns)).count()
     return distinct.groupBy("loaded_on").agg(
-        F.expr("sum(copies) AS total_rows"),
-        *(F.expr(f"sum(IF({broken}, copies, 0)) AS {rule}") for rule, broken in RULES.items()),
-        F.expr("sum(copies - 1) AS repeated_rows"),
-        F.expr(f"sum(IF({late}, copies, 0)) AS late_rows"),
+        F.expr("sum(count) AS total_rows"),
+        *(F.expr(f"sum(IF({rule}, count, 0)) AS {rule}") for rule in RULES),
+        F.expr("sum(count - 1) AS repeated_rows"),
+        F.expr("sum(IF(late_rows, count, 0)) AS late_rows"),
     )

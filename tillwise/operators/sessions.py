@@ -2,11 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwise.functions.lines import is_valid_purchase
+from tillwise.functions.lines import IS_VALID_PURCHASE
 from tillwise.functions.times import elapsed_seconds, time_slot
+from tillwise.functions.windows import before, so_far
 from tillwise.operators.activity import GAP_MINUTES, line_activity, merge_activity
 from tillwise.operators.cleaning import identified_lines
 from tillwise.plans.skew import PIECE, earlier_pieces, ordered_pieces
@@ -24,23 +25,17 @@ def opens_session(previous: Column, current: Column, gap_minutes: int) -> Column
     return F.coalesce(pause > F.expr(f"INTERVAL {gap_minutes} MINUTES"), F.lit(True))
 
 
-def _so_far(window: WindowSpec) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-
-
 def session_number(gap_minutes: int, owner: Sequence[str] = CUSTOMER) -> Column:
-    """For merged slots no wider than the gap: the number of their session, from 1 per owner."""
-    in_time = Window.partitionBy(*owner).orderBy(F.asc_nulls_last("slot"))
-    opens = opens_session(F.lag("ended").over(in_time), F.col("started"), gap_minutes)
-    return F.count_if(opens).over(_so_far(in_time))
+    """For rows of activity that each lie within one session: its number, from 1 per owner."""
+    in_time = Window.partitionBy(*owner).orderBy(F.asc_nulls_last("started"))
+    reached = F.max("ended").over(before(in_time))
+    opens = opens_session(reached, F.col("started"), gap_minutes)
+    return F.count_if(opens).over(so_far(in_time))
 
 
-def session_slots(
-    activity: DataFrame, gap_minutes: int = GAP_MINUTES, owner: Sequence[str] = CUSTOMER
-) -> DataFrame:
-    """Activity per owner and slot, with the slot's ``session_id``."""
-    slots = merge_activity(activity, [*owner, "slot"])
-    return slots.withColumn("session_id", session_number(gap_minutes, owner))
+def session_slots(activity: DataFrame, gap_minutes: int = GAP_MINUTES) -> DataFrame:
+    """Activity per customer and slot, with the slot's ``session_id``."""
+    return merge_activity(activity, SLOT_KEY).withColumn("session_id", session_number(gap_minutes))
 
 
 def customer_sessions(
@@ -50,7 +45,7 @@ def customer_sessions(
     session = ["customer_id", "session_id"]
     activity = line_activity(lines.where("invoice_ts IS NOT NULL"), gap_minutes)
     slots = session_slots(activity, gap_minutes).select(*SLOT_KEY, "session_id")
-    bought = F.when(is_valid_purchase(), F.col("stock_code"))
+    bought = F.expr(f"IF({IS_VALID_PURCHASE}, stock_code, NULL)")
     per_code = merge_activity(
         activity.withColumn("bought", bought).join(slots, SLOT_KEY), [*session, "bought"]
     )
@@ -109,7 +104,7 @@ def customer_timeline(lines: DataFrame, gap_minutes: int = GAP_MINUTES) -> DataF
     )
     previous, current = F.col("previous_ts"), F.col("invoice_ts")
     opens = opens_session(previous, current, gap_minutes)
-    opened = F.count_if(opens).over(_so_far(in_order))
+    opened = F.count_if(opens).over(so_far(in_order))
     return numbered.select(
         "customer_id",
         "line_no",

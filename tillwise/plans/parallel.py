@@ -1,11 +1,11 @@
-"""Independent Spark actions, submitted side by side."""
+"""Keeping the cores busy."""
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def together(spark: SparkSession, *actions: Callable[[], Any]) -> list:
@@ -13,3 +13,9 @@ def together(spark: SparkSession, *actions: Callable[[], Any]) -> list:
     with ThreadPoolExecutor(len(actions)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]
+
+
+def on_all_cores(scan: DataFrame, key: str) -> DataFrame:
+    """Before costly work per row: spread a scan that has fewer tasks than half the cores."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores, key) if 2 * scan.rdd.getNumPartitions() < cores else scan

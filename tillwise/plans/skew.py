@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tillwise.functions.windows import before
 from tillwise.plans.ranking import Order
 from tillwise.plans.scratch import materialize
 from tillwise.settings import HOT_KEY_ROWS
@@ -56,7 +57,7 @@ def salted_join(
 
 def earlier_pieces(key: str) -> WindowSpec:
     """For a table with one row per piece: the pieces of the same key that come before."""
-    return Window.partitionBy(key).orderBy(PIECE).rowsBetween(Window.unboundedPreceding, -1)
+    return before(Window.partitionBy(key).orderBy(PIECE))
 
 
 def ordered_pieces(
@@ -92,9 +93,8 @@ def with_totals_before(rows: DataFrame, key: str, order: Order, terms: dict[str,
         carried = [F.sum(name).over(earlier).alias(f"_carried_{name}") for name in terms]
         return split.groupBy(key, PIECE).agg(*sums).select(key, PIECE, *carried)
 
-    within = Window.partitionBy(key, PIECE).orderBy(*order)
-    before = within.rowsBetween(Window.unboundedPreceding, -1)
-    local = [F.expr(f"sum({term})").over(before).alias(name) for name, term in terms.items()]
+    in_piece = before(Window.partitionBy(key, PIECE).orderBy(*order))
+    local = [F.expr(f"sum({term})").over(in_piece).alias(name) for name, term in terms.items()]
     totals = [f"coalesce(_carried_{name}, 0) + coalesce({name}, 0) AS {name}" for name in terms]
     pieces = ordered_pieces(rows, key, order, carry)
     return pieces.select("*", *local).selectExpr(*rows.columns, *totals)

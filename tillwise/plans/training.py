@@ -66,7 +66,7 @@ def _local_descent(gradient: Gradient, start: np.ndarray, batch_size: int, rate:
             scale = np.sqrt(square / (1 - 0.99**step)) + 1e-8
             weights -= rate * mean / (1 - 0.9**step) / scale
             seen += batch.num_rows
-        index = np.arange(len(weights))
-        yield pa.record_batch({"index": index, "weight": weights, "seen": np.full_like(index, seen)})
+        size = len(weights)
+        yield pa.record_batch({"index": range(size), "weight": weights, "seen": [seen] * size})
 
     return run

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.jobs.incremental import FeatureStore, loads_by_date
 from tillwise.jobs.preprocess import backfill_snapshots, preprocess_workbooks
-from tillwise.operators import features, labels, profiling, sessions
+from tillwise.operators import behaviour, features, labels, profiling, sessions
 from tillwise.operators.evaluation import with_holdout
 from tillwise.operators.requests import accepted_requests
-from tillwise.plans.scratch import scratch_folder
+from tillwise.plans.parallel import together
+from tillwise.plans.scratch import materialize, scratch_folder
 from tillwise.queries.shop import AS_OF, LOAD_BOUNDARIES, Shop
 from tillwise.schemas import CUSTOMER_FEATURES
 from tillwise.sources.archives import unpack
@@ -45,6 +46,16 @@ def abandonment_by_country_month(spark: SparkSession, data_dir: str) -> DataFram
     return labels.abandonment_by_country_month(Shop(spark, data_dir).lines())
 
 
+def abandonment_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which products are most often cancelled or left in sessions that go nowhere."""
+    return behaviour.product_abandonment(label_abandonment(spark, data_dir))
+
+
+def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each month's new customers buy again in each later month."""
+    return behaviour.cohort_retention(Shop(spark, data_dir).lines())
+
+
 def label_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the session gap and the inactivity limit change the labels."""
     return labels.threshold_sweep(Shop(spark, data_dir).lines())
@@ -68,7 +79,7 @@ def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 def lookup_customer_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature rows of the customers who have asked for an offer."""
     shop = Shop(spark, data_dir)
-    askers = accepted_requests(shop.table("offer_requests"))
+    askers = accepted_requests(shop.requests())
     return features.lookup_customers(shop.features(), askers, "user_id")
 
 
@@ -112,4 +123,5 @@ def approx_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 def request_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the features that callers send differ from the stored ones."""
     shop = Shop(spark, data_dir)
-    return profiling.feature_drift(shop.accepted_requests(), shop.features())
+    sent, stored = together(spark, shop.accepted_requests, lambda: materialize(shop.features()))
+    return profiling.feature_drift(sent, stored)

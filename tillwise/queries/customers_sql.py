@@ -117,6 +117,31 @@ FROM ({_LABELLED})
 GROUP BY 1, 2
 """
 
+ABANDONMENT_BY_PRODUCT = f"""
+SELECT stock_code, count(*) AS line_count,
+       count(*) FILTER (is_cancelled) / count(*) AS cancellation_rate,
+       count(*) FILTER (NOT completed) / count(*) AS incomplete_rate,
+       count(*) FILTER (abandoned) / count(*) AS abandonment_rate
+FROM ({_LABELLED})
+WHERE stock_code IS NOT NULL
+GROUP BY stock_code
+"""
+
+COHORT_RETENTION = f"""
+WITH sales AS (
+    SELECT customer_id, invoice_ts,
+           date_trunc('month', min(invoice_ts) OVER (PARTITION BY customer_id))::DATE AS cohort
+    FROM ({_timeline()})
+    WHERE is_purchase AND invoice_ts IS NOT NULL
+), sizes AS (
+    SELECT cohort, count(DISTINCT customer_id) AS members FROM sales GROUP BY cohort
+)
+SELECT cohort, date_diff('month', cohort, invoice_ts::DATE)::INT AS months_later,
+       count(DISTINCT customer_id) AS customers, customers / max(members) AS retention
+FROM sales JOIN sizes USING (cohort)
+GROUP BY 1, 2
+"""
+
 LABEL_THRESHOLD_SWEEP = " UNION ALL ".join(
     f"""
     SELECT {gap} AS gap_minutes, {days} AS inactive_days,

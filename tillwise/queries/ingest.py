@@ -1,10 +1,13 @@
 """Loading files, cleaning lines and watching their quality."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.jobs import ingest
+from tillwise.jobs.reports import Report
 from tillwise.operators import cleaning, quality
-from tillwise.plans.parallel import together
+from tillwise.plans.parallel import on_all_cores, together
 from tillwise.plans.scratch import scratch_folder
 from tillwise.queries.shop import Shop
 from tillwise.sources.archives import read_files, unpack, with_archived_names
@@ -56,10 +59,11 @@ def read_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def workbook_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which workbooks are unreadable, repeat a header or lack required columns."""
-    return check_headers(Shop(spark, data_dir).table("workbooks"))
+    return check_headers(on_all_cores(Shop(spark, data_dir).table("workbooks"), "file_name"))
 
 
-def _united(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+def union_line_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines of the table, the CSV files and the workbooks as one stored table."""
     csv_dir, workbook_dir = together(
         spark,
         lambda: _folder_of(spark, data_dir, "csv_exports"),
@@ -67,12 +71,23 @@ def _united(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     )
     lines_path, output = Shop(spark, data_dir).path("invoice_lines"), scratch_folder(spark, "union")
     ingest.unite_sources(spark, lines_path, csv_dir, workbook_dir, output)
-    return with_archived_names(read_table(spark, f"{output}/{table}"))
+    return with_archived_names(read_table(spark, f"{output}/lines"))
 
 
-def union_line_sources(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lines of the table, the CSV files and the workbooks as one stored table."""
-    return _united(spark, data_dir, "lines")
+def quarantined_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What loading the CSV files and workbooks sets aside: the file, the reason and the text."""
+
+    def quarantine_of(archive: str, load: Callable[..., Report]) -> DataFrame:
+        output = scratch_folder(spark, "quarantine")
+        load(spark, _folder_of(spark, data_dir, archive), output)
+        return read_table(spark, f"{output}/quarantine")
+
+    of_files, of_workbooks = together(
+        spark,
+        lambda: quarantine_of("csv_exports", ingest.load_transactions),
+        lambda: quarantine_of("workbooks", ingest.load_workbooks),
+    )
+    return with_archived_names(of_files.union(of_workbooks))
 
 
 def cleaning_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.functions.vectors import norm
+from tillwise.functions.vectors import squared_norm
 from tillwise.jobs import serving, training
 from tillwise.models.bandit import SIZE, Bandit
 from tillwise.models.embeddings import ProductEmbeddings
@@ -34,7 +34,7 @@ def publish_models_job(spark: SparkSession, data_dir: str) -> DataFrame:
         "mean_probability": scored.agg(F.avg("probability")),
         "factor_customers": recommender.customers.agg(F.count("*")),
         "factor_items": recommender.items.agg(F.count("*")),
-        "factor_energy": recommender.customers.agg(F.zeroifnull(F.sum(norm("vector") ** 2))),
+        "factor_energy": recommender.customers.agg(F.zeroifnull(F.sum(squared_norm("vector")))),
         "catalog_codes": described.agg(F.count("*")),
         "bandit_customers": bandit.state.agg(F.count("*")),
         "bandit_trace": bandit.state.agg(F.zeroifnull(F.sum(trace))),

@@ -81,7 +81,9 @@ def recommend_for_requests(spark: SparkSession, data_dir: str) -> DataFrame:
         spark, lambda: Recommender.fit(shop.lines(), shop.table("products")), shop.accepted_requests
     )
     lists = model.recommend(requests.select("request_id", "user_id"), "user_id", "request_id")
-    return lists.select("request_id", "rank", "user_id", "stock_code", "description", "score", "type")
+    return lists.select(
+        "request_id", "rank", "user_id", "stock_code", "description", "score", "type"
+    )
 
 
 def cold_start_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:

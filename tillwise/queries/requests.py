@@ -8,5 +8,5 @@ from tillwise.queries.shop import Shop
 
 def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request's user and typed features, or why it is turned down."""
-    checked = requests.validate_requests(Shop(spark, data_dir).table("offer_requests"))
+    checked = requests.validate_requests(Shop(spark, data_dir).requests())
     return checked.select("request_id", "user_id", "error", "missing", *requests.SENT_FEATURES)

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.jobs import training
-from tillwise.jobs.serving import score_delivery
 from tillwise.jobs.reports import as_dicts, report
+from tillwise.jobs.serving import score_delivery
 from tillwise.models.registry import ModelRegistry
 from tillwise.models.risk import (
     RateRegressor,
@@ -85,6 +85,14 @@ def classifier_feature_importance(spark: SparkSession, data_dir: str) -> DataFra
     return permutation_importance(*_classifier_and_holdout(Shop(spark, data_dir)))
 
 
+def classifier_holdout_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The classifier's accuracy, precision, recall, F1 and ROC area on the held-out customers."""
+    model, held_out = _classifier_and_holdout(Shop(spark, data_dir))
+    scored = model.score(held_out)
+    metrics = evaluation.classification_metrics(scored, by=["is_test"])
+    return metrics.join(evaluation.area_under_roc(scored, by="is_test"), "is_test").drop("is_test")
+
+
 def classifier_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether a stated risk can be taken at its word, by tenths of probability on held-out rows."""
     model, held_out = _classifier_and_holdout(Shop(spark, data_dir))
@@ -99,7 +107,7 @@ def future_inactivity_classifier(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def sequence_abandonment_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each customer's chance of abandoning in the next 60 days, by attention over their sessions."""
+    """Each customer's chance of abandoning in the next 60 days, from their series of sessions."""
     lines, output = Shop(spark, data_dir).path("invoice_lines"), scratch_folder(spark, "forecast")
     training.forecast_abandonment(spark, lines, f"{output}/models", f"{output}/forecast", AS_OF)
     return read_table(spark, f"{output}/forecast")

@@ -12,7 +12,7 @@ from tillwise.models.registry import ModelRegistry
 from tillwise.models.risk import Boosting, RiskClassifier
 from tillwise.operators.features import customer_features
 from tillwise.operators.requests import accepted_requests
-from tillwise.plans.parallel import together
+from tillwise.plans.parallel import on_all_cores, together
 from tillwise.plans.scratch import materialize, scratch_folder
 from tillwise.schemas import SHOP_TABLES, TRAINING_SET
 from tillwise.sources.csv_files import read_csv
@@ -49,9 +49,12 @@ class Shop:
     def features(self) -> DataFrame:
         return customer_features(self.lines(), AS_OF)
 
+    def requests(self) -> DataFrame:
+        return on_all_cores(self.table("offer_requests"), "request_id")
+
     def accepted_requests(self) -> DataFrame:
         """Parsed once, however often they are read."""
-        return materialize(accepted_requests(self.table("offer_requests")))
+        return materialize(accepted_requests(self.requests()))
 
     def saved_bandit(self) -> SavedBandit:
         return saved_state(self.table("bandit_states"), self.table("bandit_versions"))

@@ -1,4 +1,4 @@
-"""Size limits that choose between plans. They are read from the session and never change results."""
+"""Size limits, read from the session, that choose between plans with the same result."""
 
 from dataclasses import dataclass
 
@@ -17,7 +17,7 @@ class Limit:
 
 
 # A key with more rows than this is spread over several tasks.
-HOT_KEY_ROWS = Limit("spark.tillwise.hotKeyRows", 200_000)
+HOT_KEY_ROWS = Limit("spark.tillwise.hotKeyRows", 100_000)
 
 # A table of vectors up to this size is broadcast; a larger one is joined block by block.
 BLOCK_BYTES = Limit("spark.tillwise.blockBytes", 64 * 1024 * 1024)
@@ -27,3 +27,6 @@ GRAM_COLUMNS = Limit("spark.tillwise.gramColumns", 8192)
 
 # A stream takes at most this many bytes of input per batch.
 BATCH_BYTES = Limit("spark.tillwise.batchBytes", 64 * 1024**3)
+
+# A CSV file larger than this is read in blocks by many tasks.
+WHOLE_FILE_BYTES = Limit("spark.tillwise.wholeFileBytes", 512 * 1024 * 1024)

@@ -5,12 +5,11 @@ from collections.abc import Iterator
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.plans.scratch import scratch_folder
-from tillwise.sources import files
+from tillwise.sources.files import qualified, task_file_system
 from tillwise.sources.versions import current_paths
 
 
@@ -29,12 +28,6 @@ def read_files(spark: SparkSession, folder: str) -> DataFrame:
     return found.select(source_file_name().alias("file_name"), "content")
 
 
-def _open_folder(uri: str) -> tuple[FileSystem, str]:
-    if uri.startswith("file:"):
-        return LocalFileSystem(), uri.removeprefix("file:")
-    return FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
-
-
 def _safe_name(name: str) -> str:
     """Escape path syntax, and a leading '.' or '_', which would hide the file from Spark."""
     return re.sub(r"^[._]", lambda first: f"%{ord(first[0]):02X}", quote(name, safe=""))
@@ -48,10 +41,10 @@ def unpack(archive: DataFrame) -> str:
     """
     spark = archive.sparkSession
     folder = scratch_folder(spark, "files")
-    uri = files.qualified(spark, folder)
+    uri = qualified(spark, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, path = _open_folder(uri)
+        system, path = task_file_system(uri)
         for batch in batches:
             for name, content in zip(batch["file_name"].to_pylist(), batch["content"]):
                 with system.open_output_stream(f"{path}/{_safe_name(name)}", None) as file:

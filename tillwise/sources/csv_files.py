@@ -1,11 +1,16 @@
 """Header CSV that keeps text exactly: outer spaces, quotes, backslashes and line breaks."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tillwise.operators.columns import normalize_columns, require_columns
+from tillwise.plans.ranking import with_position
 from tillwise.schemas import FILE_HEADERS, LINE
+from tillwise.settings import WHOLE_FILE_BYTES
+from tillwise.sources import files
 from tillwise.sources.archives import source_file_name
+from tillwise.sources.csv_blocks import record_texts
 from tillwise.sources.records import SHAPES, parsed, typed_records
 from tillwise.sources.versions import current_paths, replacing
 
@@ -20,6 +25,9 @@ DIALECT = {
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
 }
 
+_ANY_LINE_ENDING = {name: value for name, value in DIALECT.items() if name != "lineSep"}
+_AS_TEXT = ", ".join(f"{name} string" for name in [*LINE.names, "_broken"])
+
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
     """Read files such as ``write_csv`` makes. A wrong header or a bad record fails the job."""
@@ -29,8 +37,8 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | str) -> Data
         # With a null marker that never occurs, a quoted empty text stays apart from no value.
         "nullValue": "\0",
     }
-    options = {name: value for name, value in DIALECT.items() if name != "lineSep"} | strict
-    return spark.read.schema(schema).options(**options).csv(current_paths(spark, path))
+    reader = spark.read.schema(schema).options(**_ANY_LINE_ENDING, **strict)
+    return reader.csv(current_paths(spark, path))
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
@@ -39,31 +47,65 @@ def write_csv(rows: DataFrame, path: str) -> None:
         rows.write.options(**DIALECT).csv(folder)
 
 
+def _fields_of_whole_files(spark: SparkSession, paths: list[str], which: str) -> DataFrame:
+    """With LF as the record separator, a CRLF ending leaves its CR behind in the last field."""
+    return (
+        spark.read.schema(_AS_TEXT)
+        .options(**DIALECT, columnNameOfCorruptRecord="_broken")
+        .csv(paths)
+        .where(which)
+        .withColumn("file_name", source_file_name())
+        .where(r"NOT (_broken IS NOT NULL AND invoice_no <=> '\r' AND stock_code IS NULL)")
+        .withColumn("country", _without_final_cr("country"))
+    )
+
+
+def _fields_of_split_files(spark: SparkSession, paths: list[str], which: str) -> DataFrame:
+    text = spark.read.text(paths, lineSep="\n").where(which)
+    records = record_texts(text.withColumn("file_name", source_file_name()))
+    options = {"escape": DIALECT["escape"], "columnNameOfCorruptRecord": "_broken"}
+    filled = records.withColumn("value", _without_final_cr("value")).dropna(subset="value")
+    # As a generator the parser runs once per record, whatever filters follow.
+    return filled.select("file_name", F.inline(F.array(F.from_csv("value", _AS_TEXT, options))))
+
+
+def _without_final_cr(column: str) -> Column:
+    return F.expr(rf"nullif(regexp_replace({column}, r'\r\z', ''), '')")
+
+
 def read_transactions(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per record of a folder of transaction files.
+    """One row per record of a folder of transaction files, however few and large they are.
 
     Beside ``file_name`` and the typed columns, ``fault`` says why a record is unusable, if it is,
-    and ``record`` holds its text. Records may end in LF or CRLF, even within one file.
+    and ``record`` then holds its text. Records may end in LF or CRLF, even within one file.
     """
-    as_text = ", ".join(f"{name} string" for name in [*LINE.names, "_broken"])
-    reader = spark.read.schema(as_text).options(**DIALECT, columnNameOfCorruptRecord="_broken")
-    # With LF as the record separator, a CRLF ending leaves its CR behind in the last field.
-    empty_line = r"_broken <=> '' AND invoice_no <=> '\r'"
-    fields = (
-        reader.csv(current_paths(spark, folder))
-        .withColumn("file_name", source_file_name())
-        .where(f"NOT ({empty_line})")
-        .withColumn("country", F.expr(r"nullif(regexp_replace(country, r'\r\z', ''), '')"))
-        .selectExpr(
-            "file_name",
-            *LINE.names,
-            "IF(_broken IS NULL, NULL, 'field_count') AS fault",
-            f"coalesce(_broken, to_json(array({', '.join(LINE.names)}))) AS record",
-        )
+    paths, limit = current_paths(spark, folder), WHOLE_FILE_BYTES.of(spark)
+    fields = _fields_of_whole_files(spark, paths, f"_metadata.file_size <= {limit}")
+    if any(files.total_bytes(spark, path) > limit for path in paths):
+        large = _fields_of_split_files(spark, paths, f"_metadata.file_size > {limit}")
+        fields = fields.unionByName(large)
+    judged = fields.selectExpr(
+        "file_name",
+        *LINE.names,
+        "IF(_broken IS NULL, NULL, 'field_count') AS fault",
+        f"coalesce(_broken, to_json(array({', '.join(LINE.names)}))) AS record",
     )
-    return typed_records(fields, {name: parsed(name) for name in SHAPES})
+    return typed_records(judged, {name: parsed(name) for name in SHAPES})
 
 
 def write_transactions(lines: DataFrame, folder: str) -> None:
     """Write invoice lines in the format that ``read_transactions`` reads."""
     write_csv(lines.select(LINE.names).toDF(*FILE_HEADERS), folder)
+
+
+def read_product_list(spark: SparkSession, path: str) -> DataFrame:
+    """A product list from header CSV with StockCode and Description among its columns.
+
+    ``row_no`` follows the names of the files and the order of their rows.
+    """
+    listed = spark.read.options(**_ANY_LINE_ENDING).csv(path)
+    placed = listed.selectExpr("*", "_metadata.file_path", "monotonically_increasing_id() AS _row")
+    named = require_columns(normalize_columns(placed), ["StockCode", "Description"])
+    return with_position(named, ["file_path", "_row"], "row_no").selectExpr(
+        "row_no", "StockCode AS stock_code", "Description AS description"
+    )

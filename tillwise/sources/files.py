@@ -1,8 +1,10 @@
 """Small-file operations on whatever file system Spark itself can reach."""
 
 import json
+import re
 import uuid
 
+from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark.sql import SparkSession
 
 from tillwise.errors import StorageError
@@ -24,6 +26,20 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
+def total_bytes(spark: SparkSession, path: str) -> int:
+    """The size of everything that a path, or a pattern of paths, names."""
+    system, location = _locate(spark, path)
+    matches = system.globStatus(location) or []
+    return sum(system.getContentSummary(match.getPath()).getLength() for match in matches)
+
+
+def task_file_system(uri: str) -> tuple[FileSystem, str]:
+    """For code that runs inside a task: the file system of a qualified path, and the path on it."""
+    if uri.startswith("file:"):
+        return LocalFileSystem(), uri.removeprefix("file:")
+    return FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
+
+
 def subfolders(spark: SparkSession, path: str) -> list[str]:
     system, location = _locate(spark, path)
     entries = system.listStatus(location)

@@ -29,7 +29,7 @@ def typed_records(fields: DataFrame, values: dict[str, Column]) -> DataFrame:
     """
     texts = [F.col(name).alias(f"_text_{name}") for name in values]
     both = fields.select("*", *texts).withColumns(values)
-    lost = (f"WHEN _text_{name} IS NOT NULL AND {name} IS NULL THEN 'bad_{name}'" for name in values)
+    lost = (f"WHEN _text_{c} IS NOT NULL AND {c} IS NULL THEN 'bad_{c}'" for c in values)
     fault = F.expr(f"coalesce(fault, CASE {' '.join(lost)} END)")
     evidence = F.expr("IF(fault IS NULL, NULL, record)")
     return both.withColumn("fault", fault).withColumn("record", evidence).select(fields.columns)

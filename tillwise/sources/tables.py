@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillwise.errors import StorageError
+from tillwise.operators.columns import require_columns
 from tillwise.plans.ranking import top_per_group
+from tillwise.schemas import INT
 from tillwise.sources import files
 from tillwise.sources.versions import VersionedFolder
 
@@ -15,7 +17,7 @@ from tillwise.sources.versions import VersionedFolder
 Load = str | int | None
 
 MAX_PENDING_UPSERTS = 32
-_CHANGE_FIELDS = [T.StructField("_commit", T.IntegerType()), T.StructField("_gone", T.BooleanType())]
+_CHANGE_FIELDS = [T.StructField("_commit", INT), T.StructField("_gone", T.BooleanType())]
 
 
 class Table:
@@ -115,12 +117,16 @@ class Table:
 
 
 def read_table(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """Read a versioned table, or plain Parquet with the declared ``schema``."""
+    """Read a versioned table or, given its ``schema``, plain Parquet too.
+
+    A table that lacks a declared column fails here, where Spark would fill it with nulls.
+    """
     table = Table(spark, path)
     if schema is None:
         return table.read()
     if table.exists:
-        return table.read().to(schema)
+        return require_columns(table.read(), schema.names).to(schema)
+    require_columns(spark.read.parquet(path), schema.names)
     return spark.read.schema(schema).parquet(path)
 
 

@@ -53,7 +53,8 @@ def _decode(
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for name, content in zip(batch["file_name"].to_pylist(), batch["content"]):
-                yield pa.RecordBatch.from_pylist(rows_of(name, first_sheet(content.as_py())), schema)
+                sheet = first_sheet(content.as_py())
+                yield pa.RecordBatch.from_pylist(rows_of(name, sheet), schema)
 
     return workbooks.select("file_name", "content").mapInArrow(decode, from_arrow_schema(schema))
 

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillwise.functions.lines import is_valid_purchase
+from tillwise.functions.lines import IS_VALID_PURCHASE
+from tillwise.functions.windows import before
 from tillwise.operators.activity import GAP_MINUTES, slotted_lines
 from tillwise.operators.cleaning import clean_lines, cleaning_counts
 from tillwise.operators.interactions import best_sellers, line_counts
@@ -45,7 +46,7 @@ def _spans(lines: DataFrame, gap_minutes: int) -> DataFrame:
         F.min("invoice_ts").alias("started"),
         F.max("invoice_ts").alias("ended"),
         F.count("*").alias("line_count"),
-        F.collect_set(F.when(is_valid_purchase(), F.col("stock_code"))).alias("codes"),
+        F.expr(f"collect_set(IF({IS_VALID_PURCHASE}, stock_code, NULL)) AS codes"),
     )
     return spans.drop("slot")
 
@@ -75,7 +76,7 @@ def merge_sessions(
     spans = materialize(spans)
 
     in_time = Window.partitionBy("customer_id").orderBy("started")
-    reached = F.max("ended").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
+    reached = F.max("ended").over(before(in_time))
     opening = F.when(opens_session(reached, F.col("started"), gap_minutes), F.col("started"))
     starts = (
         spans.groupBy(SESSION_KEY)

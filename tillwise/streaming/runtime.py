@@ -13,6 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillwise.jobs.reports import Report, report
 from tillwise.settings import BATCH_BYTES
+from tillwise.sources import files
 from tillwise.sources.tables import Table
 
 BatchWriter = Callable[[DataFrame, int], None]
@@ -25,6 +26,14 @@ _STATE_STORE = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# A mounted folder renames atomically by itself. Spark's default way starts shell commands to do so.
+_ON_MOUNTED_FOLDER = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing."
+        "FileSystemBasedCheckpointFileManager"
+    )
+}
+
 
 def read_stream(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
     """The files of a folder as they arrive. A backlog is worked off in batches of bounded size."""
@@ -49,9 +58,12 @@ def _start(
 ) -> StreamingQuery:
     """Run every ``interval``, or without one until all that has arrived is done."""
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    cores = spark.sparkContext.defaultParallelism
+    defaults = _STATE_STORE | {"spark.sql.shuffle.partitions": str(cores)}
+    if files.qualified(spark, output_dir).startswith("file:"):
+        defaults |= _ON_MOUNTED_FOLDER
     # A query copies the session's settings when it starts, so they can be put back at once.
-    with _unless_set(spark, _STATE_STORE | partitions):
+    with _unless_set(spark, defaults):
         return writer.trigger(**trigger).start(checkpointLocation=f"{output_dir}/checkpoint")
 
 

@@ -4,7 +4,16 @@ from datetime import date, datetime
 
 import pytest
 
-from tests.support import assert_same_rows, dicts, frame, line, stopping_at, tuples, write_rows
+from tests.support import (
+    assert_same_rows,
+    dicts,
+    frame,
+    limits,
+    line,
+    stopping_at,
+    tuples,
+    write_rows,
+)
 from tillwise.errors import StorageError
 from tillwise.jobs.incremental import FeatureStore, InteractionStore, loads_by_date
 from tillwise.jobs.preprocess import backfill_snapshots
@@ -13,6 +22,7 @@ from tillwise.operators.features import customer_features
 from tillwise.queries.customers_sql import INCREMENTAL_CUSTOMER_FEATURES
 from tillwise.queries.recommendations_sql import INCREMENTAL_INTERACTIONS
 from tillwise.queries.shop import AS_OF, LOAD_BOUNDARIES
+from tillwise.settings import BLOCK_BYTES, HOT_KEY_ROWS
 from tillwise.sources import tables
 from tillwise.sources.tables import Table, read_table
 from tillwise.sources.versions import VersionedFolder
@@ -73,7 +83,8 @@ def test_feature_store_resumes_with_the_first_unfinished_load(spark, odd_shop, t
     apply(1)
     with stopping_at(f"{tmp_path}/features"):
         apply(2)
-    assert apply(3) == [False, True, True]
+    with limits(spark, {BLOCK_BYTES: 1, HOT_KEY_ROWS: 25}):
+        assert apply(3) == [False, True, True]
     assert apply(3) == [False] * 3
     stored = FeatureStore(spark, str(tmp_path)).read()
     assert_same_rows(dicts(stored), odd_shop.sql(INCREMENTAL_CUSTOMER_FEATURES))

@@ -18,6 +18,9 @@ from tillwise.operators.cleaning import identified_lines
 from tillwise.operators.features import INVOICE_GRAIN, purchase_profiles, with_features
 from tillwise.operators.interactions import PAIR, purchases
 from tillwise.operators.labels import DEFAULT_RULES, LabelRules
+from tillwise.plans.scratch import materialize
+from tillwise.plans.sizes import broadcast_if_small
+from tillwise.plans.skew import touched_rows
 from tillwise.schemas import CUSTOMER_FEATURES, INVOICE_LINES
 from tillwise.sources.tables import Table, read_table
 
@@ -54,8 +57,9 @@ class FeatureStore:
         if not self.features.exists:
             self.features.replace(judged(purchase_profiles(history, self.rules)), load)
             return True
-        touched = identified_lines(lines).select("customer_id").distinct()
-        redone = judged(purchase_profiles(history.join(touched, "customer_id", "semi"), self.rules))
+        touched = materialize(identified_lines(lines).select("customer_id").distinct())
+        theirs = touched_rows(history, touched, "customer_id", F.struct("slot", "invoice_no"))
+        redone = judged(purchase_profiles(theirs, self.rules))
         ageing = F.struct("last_purchase_days", "abandonment_rate")
         others = self.features.read().join(touched, "customer_id", "anti")
         aged = judged(others.withColumn("before", ageing)).where(ageing != F.col("before"))
@@ -82,7 +86,9 @@ class InteractionStore:
             F.max("loaded_on").alias("last_loaded_on"),
         )
         if self.pairs.exists:
-            totals = totals.alias("new").join(self.read().alias("old"), PAIR, "left").selectExpr(
+            new = materialize(totals)
+            old = self.read().join(broadcast_if_small(new.select(PAIR)), PAIR, "semi")
+            totals = new.alias("new").join(old.alias("old"), PAIR, "left").selectExpr(
                 *PAIR,
                 "new.quantity + coalesce(old.quantity, 0) AS quantity",
                 "new.line_count + coalesce(old.line_count, 0) AS line_count",

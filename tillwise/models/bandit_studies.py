@@ -51,7 +51,7 @@ def point_in_time(bandit: Bandit, requests: DataFrame, feedback: DataFrame) -> D
     )
     timeline = materialize(asked.unionByName(told, allowMissingColumns=True))
     terms = {name: f"IF(request_id IS NULL, {term}, 0)" for name, term in TERMS.items()}
-    order = ["time", F.asc_nulls_first("feedback_id")]
+    order = ["time", F.asc_nulls_first("feedback_id"), "request_id"]
     known = with_totals_before(timeline, "user_id", order, terms).where("request_id IS NOT NULL")
     states = add_sums(bandit.with_state(known, "user_id", spread_by="request_id"))
     return with_decision(states, bandit.alpha, bandit.discounts).selectExpr(

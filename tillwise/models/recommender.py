@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.arrays import to_matrix, to_numpy, unit_rows
 from tillwise.functions.ids import clean_id
+from tillwise.functions.lines import IS_CLEAN
 from tillwise.functions.times import periods
 from tillwise.functions.vectors import norm
 from tillwise.models.factors import FACTORS, Factors, factorise
 from tillwise.operators.catalog import product_catalog, with_descriptions
+from tillwise.operators.cleaning import identified_lines
 from tillwise.operators.interactions import (
     LIST_LENGTH,
     PAIR,
@@ -54,14 +56,15 @@ class Recommender:
         rows = purchase_rows(lines)
         found = factorise(rows, factors)
         customers = found.project(rows).select("customer_id", "vector")
-        return cls(customers, found.items, product_catalog(products), line_counts(lines))
+        catalog = materialize(product_catalog(products))
+        return cls(customers, found.items, catalog, line_counts(lines))
 
     def personal_lists(self, only: DataFrame | None = None, n: int = LIST_LENGTH) -> DataFrame:
         """The best-scoring products, bought ones included, of all known customers or of those
-        whose ``customer_id`` is in ``only``."""
+        whose ``customer_id`` is listed, once, in ``only``."""
         customers = self.customers
         if only is not None:
-            customers = customers.join(only.select("customer_id").distinct(), "customer_id", "semi")
+            customers = customers.join(only, "customer_id", "semi")
         best = top_matches(customers, self.items, n)
         return _described(best, self.catalog, "personalized", "customer_id")
 
@@ -76,7 +79,7 @@ class Recommender:
         A user is scored once, however many rows name them. ``spread_by`` tells those rows apart.
         """
         keyed = askers.withColumn("_user", clean_id(user))
-        personal = self.personal_lists(keyed.selectExpr("_user AS customer_id"), n)
+        personal = self.personal_lists(keyed.selectExpr("_user AS customer_id").distinct(), n)
         lists = nested_lists(personal).withColumnRenamed("customer_id", "_user")
         products = F.coalesce("products", as_one_list(self.popular_list(n)))
         listed = salted_join(keyed, lists, "_user", spread_by).withColumn("products", products)
@@ -123,13 +126,10 @@ def as_one_list(entries: DataFrame) -> Column:
     return entries.agg(_in_rank_order(entries)).scalar()
 
 
-def cold_start(customers: DataFrame, known: DataFrame, popular: DataFrame) -> DataFrame:
-    """The ``popular`` list for each distinct ``customer_id`` that isn't among the ``known``."""
-
-    def marked(rows: DataFrame, is_known: bool) -> DataFrame:
-        return rows.select(clean_id("customer_id"), F.lit(is_known)).toDF("customer_id", "known")
-
-    seen = marked(customers, False).union(marked(known, True)).where("customer_id IS NOT NULL")
+def cold_start(lines: DataFrame, visitors: DataFrame, popular: DataFrame) -> DataFrame:
+    """The ``popular`` list for each ``customer_id`` of either table that has no clean line."""
+    buyers = lines.selectExpr("customer_id", f"{IS_CLEAN} AS known")
+    seen = identified_lines(buyers.union(visitors.selectExpr("customer_id", "false AS known")))
     cold = seen.groupBy("customer_id").agg(F.bool_or("known").alias("known")).where("NOT known")
     return cold.withColumn("list", as_one_list(popular)).select("customer_id", F.inline("list"))
 

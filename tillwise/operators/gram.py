@@ -14,13 +14,13 @@ from pyspark.sql import DataFrame
 
 from tillwise.functions.arrays import (
     TILE_CELLS,
+    Batches,
     best_in_tiles,
     gram_terms,
     regrouped,
     sum_by_cell,
     to_sparse,
 )
-from tillwise.operators.matrices import Batches
 
 _ROWS_PER_CHUNK = 50_000
 _CELLS_PER_TASK = 24_000_000

@@ -10,6 +10,7 @@ from tillwise.operators.matrices import sparse_rows
 from tillwise.plans.parallel import together
 from tillwise.plans.ranking import dense_index, top_overall, with_position
 from tillwise.plans.scratch import materialize
+from tillwise.plans.sizes import broadcast_if_small
 
 PAIR = ["customer_id", "stock_code"]
 
@@ -38,7 +39,7 @@ def indexed_interactions(lines: DataFrame) -> DataFrame:
     customers, items = together(
         lines.sparkSession,
         lambda: dense_index(entries, "customer_id", "customer_index"),
-        lambda: dense_index(entries, "stock_code", "item_index"),
+        lambda: broadcast_if_small(dense_index(entries, "stock_code", "item_index")),
     )
     indexed = entries.join(items, "stock_code").join(customers, "customer_id")
     return indexed.select(*PAIR, "customer_index", "item_index", "quantity")
@@ -68,7 +69,7 @@ def bought_together(lines: DataFrame, n: int = LIST_LENGTH) -> DataFrame:
     """
     basket = ["invoice_no", "customer_id"]
     sold = purchases(lines).where(f"invoice_no IS NOT NULL AND NOT {IS_CANCELLED}")
-    items = dense_index(sold, "stock_code", "position")
+    items = broadcast_if_small(dense_index(sold, "stock_code", "position"))
     baskets = (
         sold.join(items, "stock_code")
         .groupBy(basket)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillwise.functions.arrays import (
+    Batches,
     Sparse,
     best_in_tiles,
     regrouped,
@@ -22,8 +23,9 @@ from tillwise.functions.arrays import (
     transposed,
 )
 from tillwise.functions.vectors import squared_norm
+from tillwise.operators.evaluation import SEED
 from tillwise.operators.interactions import LIST_LENGTH
-from tillwise.operators.matrices import Batches, match_schema, match_table, merge_matches
+from tillwise.operators.matrices import match_schema, match_table, merge_matches
 from tillwise.plans.blocks import SideTable
 from tillwise.plans.parallel import together
 from tillwise.plans.scratch import materialize
@@ -117,7 +119,7 @@ def lookalikes(rows: DataFrame, n: int = LIST_LENGTH, quality: float = 0.94) ->
     their summed similarity. If no width does, everyone is searched exactly.
     """
     share = min(1.0, AUDITED_CUSTOMERS / max(rows.count(), 1))
-    audited = rows.where(f"pmod(xxhash64(customer_id), {1 << 40}) < {share * (1 << 40)}D")
+    audited = materialize(rows.sample(share, seed=SEED))
 
     def search(width: tuple[int, int]) -> DataFrame:
         return materialize(neighbourhood_lookalikes(rows, n, *width))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillwise.functions.arrays import (
+    Batches,
     Ranked,
     Sparse,
     best_in_tiles,
@@ -36,8 +37,6 @@ SCORE_STEPS = float(2**30)
 
 _ROWS_PER_CHUNK = 50_000
 
-Batches = Iterator[pa.RecordBatch]
-
 
 def sparse_rows(entries: DataFrame, row: str, key: str, weight: str) -> DataFrame:
     """Gather entries, which must be unique per row and key, into sparse rows."""

@@ -1,36 +1,18 @@
 """Matrix-style work between a large table and a side table, without a row for every pair."""
 
-import math
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
-from tillwise.settings import BLOCK_BYTES
+from tillwise.plans.sizes import blocks_needed
 
 # Gets a share of the large table and one block of the side table, sorted by its first column.
 Kernel = Callable[[Iterator[pa.RecordBatch], pa.Table], Iterator[pa.Table]]
 
 
-def _row_bytes(schema: T.StructType) -> str:
-    def width(value: str, kind: T.DataType) -> str:
-        if isinstance(kind, T.StringType):
-            return f"4 + coalesce(octet_length({value}), 0)"
-        if isinstance(kind, T.ArrayType):
-            texts = isinstance(kind.elementType, T.StringType)
-            content = f"octet_length(concat_ws('', {value}))" if texts else "0"
-            return f"8 * coalesce(array_size({value}), 0) + {content}"
-        return "8"
-
-    return " + ".join(width(field.name, field.dataType) for field in schema)
-
-
-def _blocks_needed(table: DataFrame) -> int:
-    size = table.selectExpr(f"sum({_row_bytes(table.schema)})").first()[0]
-    return math.ceil((size or 0) / BLOCK_BYTES.of(table.sparkSession))
-
-
 class SideTable:
     """A table that every row of another must meet. It is measured first, and so read twice.
 
@@ -40,7 +22,7 @@ class SideTable:
 
     def __init__(self, table: DataFrame):
         self._table = table
-        self._blocks = _blocks_needed(table)
+        self._blocks = blocks_needed(table)
 
     @property
     def is_split(self) -> bool:
@@ -71,7 +53,7 @@ class SideTable:
                 f"explode(sequence(0, {other_count - 1})) AS {other}",
             ).groupBy("_shard", "_block")
 
-        nothing = rows.sparkSession.createDataFrame([], schema).toArrow()
+        nothing = to_arrow_schema(schema).empty_table()
 
         def run(share: pa.Table, block: pa.Table) -> pa.Table:
             if not (share.num_rows and block.num_rows):
@@ -80,7 +62,7 @@ class SideTable:
             block = block.sort_by(block.column_names[0]).combine_chunks()
             return pa.concat_tables(kernel(iter(share.to_batches()), block))
 
-        shards = max(1, _blocks_needed(rows))
+        shards = max(1, blocks_needed(rows))
         left = placed(rows, "_shard", shards, "_block", self._blocks)
         right = placed(self._table, "_block", self._blocks, "_shard", shards)
         return left.cogroup(right).applyInArrow(run, schema)

@@ -12,12 +12,16 @@ from tillwise.sources import files
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 
+def is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.split("[")[0] == "local"
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's checkpoint folder. Only a local session may leave it unset."""
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
     if folder is None:
-        if context.master.split("[")[0] != "local":
+        if not is_local(spark):
             raise StorageError(f"Set {CHECKPOINT_DIR} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="tillwise-")
     if context.getCheckpointDir() is None:

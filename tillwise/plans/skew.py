@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tillwise.functions.windows import before
 from tillwise.plans.ranking import Order
 from tillwise.plans.scratch import materialize
+from tillwise.plans.sizes import blocks_needed
 from tillwise.settings import HOT_KEY_ROWS
 
 PIECE = "_piece"
@@ -38,7 +39,7 @@ def find_hot_keys(rows: DataFrame, key: str) -> HotKeys:
 
 
 def salted_join(
-    facts: DataFrame, lookup: DataFrame, key: str, spread_by: str, how: str = "left"
+    facts: DataFrame, lookup: DataFrame, key: str, spread_by: Column | str, how: str = "left"
 ) -> DataFrame:
     """Left or inner join to a table with one row per key.
 
@@ -55,6 +56,18 @@ def salted_join(
     return salted.join(lookup.withColumn("_salt", every_salt), [key, "_salt"], how).drop("_salt")
 
 
+def touched_rows(
+    stored: DataFrame, touched: DataFrame, key: str, spread_by: Column | str
+) -> DataFrame:
+    """Inner join of a large stored table to a materialized one with a row per key of a new load.
+
+    For a small load the stored table is filtered where it lies, and never shuffled.
+    """
+    if blocks_needed(touched) <= 1:
+        return stored.join(F.broadcast(touched), key)
+    return salted_join(stored, touched, key, spread_by, "inner")
+
+
 def earlier_pieces(key: str) -> WindowSpec:
     """For a table with one row per piece: the pieces of the same key that come before."""
     return before(Window.partitionBy(key).orderBy(PIECE))
@@ -65,15 +78,18 @@ def ordered_pieces(
 ) -> DataFrame:
     """Prepare ``rows`` for a window over ``(key, PIECE)`` in place of one over ``key``.
 
-    A hot key is cut into consecutive ranges of ``order``; even equal rows are divided. ``carry``
-    gets the rows of those ranges and returns, per key and piece, what the piece must know about
-    the earlier ones. Its columns are added to the rows, and are null for keys that stay whole.
+    A hot key is cut into consecutive ranges of ``order``. Only exact copies may tie in it, and
+    even they are divided. ``carry`` gets the rows of those ranges and returns, per key and piece,
+    what the piece must know about the earlier ones. Its columns are added to the rows, and are
+    null for keys that stay whole.
     """
     hot = find_hot_keys(rows, key)
     whole = rows.where(~hot.contains).withColumn(PIECE, F.lit(0))
     if hot.pieces:
         count = min(sum(hot.pieces), MAX_PIECES)
-        tied = rows.where(hot.contains).withColumn("_tie", F.monotonically_increasing_id())
+        # Sorted first, so that a task that runs again sends each row to the same range.
+        tied = rows.where(hot.contains).sortWithinPartitions(key, *order)
+        tied = tied.withColumn("_tie", F.monotonically_increasing_id())
         ranges = tied.repartitionByRange(count, key, *order, "_tie").drop("_tie")
         split = materialize(ranges.withColumn(PIECE, F.spark_partition_id()))
     else:

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.jobs import ingest
@@ -10,7 +11,7 @@ from tillwise.operators import cleaning, quality
 from tillwise.plans.parallel import on_all_cores, together
 from tillwise.plans.scratch import scratch_folder
 from tillwise.queries.shop import Shop
-from tillwise.sources.archives import read_files, unpack, with_archived_names
+from tillwise.sources.archives import read_files, unescape_names, unpack
 from tillwise.sources.csv_files import read_transactions
 from tillwise.sources.records import accepted
 from tillwise.sources.tables import read_table
@@ -25,7 +26,7 @@ def read_transaction_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed lines of the transaction CSV files. Bad records go to quarantine."""
     output = scratch_folder(spark, "transactions")
     ingest.load_transactions(spark, _folder_of(spark, data_dir, "csv_exports"), output)
-    return with_archived_names(read_table(spark, f"{output}/lines"))
+    return unescape_names(read_table(spark, f"{output}/lines"))
 
 
 def clean_transactions_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,23 +39,22 @@ def clean_transactions_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def data_quality_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Defect counts of the CSV files before and after cleaning."""
     audit = ingest.audit_quality(spark, _folder_of(spark, data_dir, "csv_exports"))
-    counts = ", ".join(f"{name} long" for name in ["total_rows", *quality.RULES, "defective_rows"])
     stages = [{"stage": stage, **audit[stage]} for stage in ("raw", "clean")]
-    return spark.createDataFrame(stages, f"stage string, {counts}, passed boolean")
+    return spark.createDataFrame(pa.Table.from_pylist(stages))
 
 
 def csv_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every CSV file, how many records are rejected, removed by cleaning, or kept."""
     folder = _folder_of(spark, data_dir, "csv_exports")
     audit = cleaning.load_audit(read_files(spark, folder), read_transactions(spark, folder))
-    return with_archived_names(audit)
+    return unescape_names(audit)
 
 
 def read_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed lines of the workbooks. Unreadable files and bad rows go to quarantine."""
     output = scratch_folder(spark, "workbooks")
     ingest.load_workbooks(spark, _folder_of(spark, data_dir, "workbooks"), output)
-    return with_archived_names(read_table(spark, f"{output}/lines"))
+    return unescape_names(read_table(spark, f"{output}/lines"))
 
 
 def workbook_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,7 +71,7 @@ def union_line_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     lines_path, output = Shop(spark, data_dir).path("invoice_lines"), scratch_folder(spark, "union")
     ingest.unite_sources(spark, lines_path, csv_dir, workbook_dir, output)
-    return with_archived_names(read_table(spark, f"{output}/lines"))
+    return unescape_names(read_table(spark, f"{output}/lines"))
 
 
 def quarantined_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,7 +87,7 @@ def quarantined_records(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: quarantine_of("csv_exports", ingest.load_transactions),
         lambda: quarantine_of("workbooks", ingest.load_workbooks),
     )
-    return with_archived_names(of_files.union(of_workbooks))
+    return unescape_names(of_files.union(of_workbooks))
 
 
 def cleaning_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,6 @@ from tillwise.models.recommender import Recommender
 from tillwise.models.registry import ModelRegistry
 from tillwise.operators import interactions
 from tillwise.operators.catalog import product_catalog
-from tillwise.operators.cleaning import clean_lines
 from tillwise.operators.lookalikes import lookalikes
 from tillwise.plans.parallel import together
 from tillwise.plans.scratch import materialize, scratch_folder
@@ -90,10 +89,9 @@ def cold_start_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five best sellers for every customer whom the recommender doesn't know."""
     shop = Shop(spark, data_dir)
     lines = shop.lines()
-    customers = lines.select("customer_id").union(shop.feedback().select("customer_id"))
     catalog = product_catalog(shop.table("products"))
     popular = recommender.popular_list(interactions.line_counts(lines), catalog)
-    return recommender.cold_start(customers, clean_lines(lines), popular)
+    return recommender.cold_start(lines, shop.feedback(), popular)
 
 
 def recommend_unbought_items(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ class Limit:
 # A key with more rows than this is spread over several tasks.
 HOT_KEY_ROWS = Limit("spark.tillwise.hotKeyRows", 100_000)
 
-# A table of vectors up to this size is broadcast; a larger one is joined block by block.
+# A measured table up to this size is broadcast; a larger one is shuffled, or joined in blocks.
 BLOCK_BYTES = Limit("spark.tillwise.blockBytes", 64 * 1024 * 1024)
 
 # Up to this many products the SVD takes one pass over the data; beyond, it iterates.
@@ -28,5 +28,5 @@ GRAM_COLUMNS = Limit("spark.tillwise.gramColumns", 8192)
 # A stream takes at most this many bytes of input per batch.
 BATCH_BYTES = Limit("spark.tillwise.batchBytes", 64 * 1024**3)
 
-# A CSV file larger than this is read in blocks by many tasks.
+# A CSV file up to this size is always read by one task; a larger one may be split.
 WHOLE_FILE_BYTES = Limit("spark.tillwise.wholeFileBytes", 512 * 1024 * 1024)

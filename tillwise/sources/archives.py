@@ -1,11 +1,12 @@
 """Between folders of files and archive tables, which hold one ``(file_name, content)`` per row."""
 
 import re
+import uuid
 from collections.abc import Iterator
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.plans.scratch import scratch_folder
@@ -13,19 +14,17 @@ from tillwise.sources.files import qualified, task_file_system
 from tillwise.sources.versions import current_paths
 
 
-def _unescaped(name: str) -> Column:
-    return F.expr(f"url_decode(replace({name}, '+', '%2B'))")
-
-
-def source_file_name() -> Column:
-    """The name of the file that a row was read from, without Spark's URL escapes."""
-    return _unescaped("_metadata.file_name")
+def unescape_names(rows: DataFrame) -> DataFrame:
+    """Undo URL escapes in ``file_name``. Both Spark's file metadata and ``unpack`` add them."""
+    decoded = "url_decode(replace(file_name, '+', '%2B'))"
+    name = F.expr(f"IF(contains(file_name, '%'), {decoded}, file_name)")
+    return rows.withColumn("file_name", name)
 
 
 def read_files(spark: SparkSession, folder: str) -> DataFrame:
     """A folder as an archive table. Contents are read only if they are selected."""
     found = spark.read.format("binaryFile").load(current_paths(spark, folder))
-    return found.select(source_file_name().alias("file_name"), "content")
+    return unescape_names(found.select("_metadata.file_name", "content"))
 
 
 def _safe_name(name: str) -> str:
@@ -36,8 +35,8 @@ def _safe_name(name: str) -> str:
 def unpack(archive: DataFrame) -> str:
     """Have the executors write an archive's files into a new shared folder, and return it.
 
-    A task that runs again writes the same bytes again. Unusual characters in names are escaped;
-    ``with_archived_names`` undoes that.
+    Files appear whole, so a task may run again or twice at once. Unusual characters in names are
+    escaped; ``unescape_names`` undoes that.
     """
     spark = archive.sparkSession
     folder = scratch_folder(spark, "files")
@@ -47,15 +46,12 @@ def unpack(archive: DataFrame) -> str:
         system, path = task_file_system(uri)
         for batch in batches:
             for name, content in zip(batch["file_name"].to_pylist(), batch["content"]):
-                with system.open_output_stream(f"{path}/{_safe_name(name)}", None) as file:
+                draft = f"{path}/.{uuid.uuid4().hex}"
+                with system.open_output_stream(draft) as file:
                     file.write(content.as_buffer())
+                system.move(draft, f"{path}/{_safe_name(name)}")
             yield batch.select(["file_name"])
 
     written = archive.select("file_name", "content").mapInArrow(write, "file_name string")
     written.write.format("noop").mode("append").save()
     return folder
-
-
-def with_archived_names(rows: DataFrame) -> DataFrame:
-    """Give rows that were read from an unpacked archive the file names it had."""
-    return rows.withColumn("file_name", _unescaped("file_name"))

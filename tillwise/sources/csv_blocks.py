@@ -2,62 +2,95 @@
 
 A quoted field may hold line breaks, so Spark's own reader will not split such a file: a task that
 starts in the middle cannot know whether it is inside quotes. Here the file is read as plain lines,
-in blocks. Each line says how it would end if entered outside quotes and if entered inside, and two
-scans, over a block's lines and over a file's blocks, settle which it is.
+in blocks. A first pass finds how each block would end if entered outside quotes and if entered
+inside, which settles how each is entered. After that, only the lines of multi-line records are
+shuffled.
 """
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from collections.abc import Iterator
+from functools import partial
+from itertools import pairwise
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillwise.functions.arrays import Batches, to_numpy
 from tillwise.functions.windows import so_far
 
 _QUOTED = '"(?:[^"]++|"")*+'
 _ENDS_IN_QUOTES = rf'\A(?:(?:{_QUOTED}"|(?!"))[^,]*+,)*+{_QUOTED}\z'
 
-_FILE = ["path", "file_name"]
-_BLOCK = [*_FILE, "block"]
-
-
-def _in_block() -> WindowSpec:
-    return Window.partitionBy(*_BLOCK).orderBy("place")
-
-
-def _chained(steps: DataFrame, window: WindowSpec) -> DataFrame:
-    """Turn each step's ``from_outside`` and ``from_inside`` into those of all steps up to it.
-
-    A step keeps the state, flips it, or settles it whatever it was. So the outcome is the last
-    settled state, or else the one at the start, flipped as often as has happened since.
-    """
-    flipped = F.expr("count_if(from_outside AND NOT from_inside)").over(so_far(window)) % 2 == 1
-    settled = F.expr("last(IF(from_outside = from_inside, from_outside != flipped, NULL), true)")
-    outcomes = {
-        "from_outside": F.expr("coalesce(settled, false) != flipped"),
-        "from_inside": F.expr("coalesce(settled, true) != flipped"),
-    }
-    counted = steps.withColumn("flipped", flipped)
-    return counted.withColumn("settled", settled.over(so_far(window))).withColumns(outcomes)
-
-
-def _block_entries(lines: DataFrame) -> DataFrame:
-    """Per block, whether it is ``entered_inside`` quotes. Lines that change nothing are merged
-    into one, so next to nothing is shuffled."""
-    place = F.expr("IF(from_inside AND NOT from_outside, -1, place) AS place")
-    steps = lines.select(*_BLOCK, place, "from_outside", "from_inside").distinct()
-    blocks = _chained(steps, _in_block()).groupBy(_BLOCK).agg(
-        *(F.max_by(name, "place").alias(name) for name in ("from_outside", "from_inside"))
-    )
-    in_file = Window.partitionBy(*_FILE).orderBy("block")
-    entered = F.lag("from_outside", 1, False).over(in_file).alias("entered_inside")
-    return _chained(blocks, in_file).select(*_BLOCK, entered)
+_MARKED = """file long, block long, place long, file_name string, value string,
+    continues boolean, goes_on boolean"""
+
+# The hash of a file's path, and an offset in the file.
+Block = tuple[int, int]
+
+
+def _by_block(batches: Batches) -> Iterator[tuple[Block, pa.RecordBatch]]:
+    for batch in batches:
+        blocks = np.column_stack([batch["file"], batch["block"]])
+        changes = np.flatnonzero((blocks[1:] != blocks[:-1]).any(axis=1)) + 1
+        for start, end in pairwise([0, *changes, len(blocks)]):
+            yield tuple(blocks[start].tolist()), batch[start:end]
+
+
+def _inside_quotes(lines: pa.RecordBatch, at_first: bool) -> np.ndarray:
+    """Whether a quote is open before each of the lines, and after the last."""
+    ends = [to_numpy(lines[name], bool) for name in ("from_outside", "from_inside")]
+    turning = np.flatnonzero(ends[0] | ~ends[1])
+    states = [at_first]
+    for line in turning:
+        states.append(bool(ends[states[-1]][line]))
+    return np.repeat(states, np.diff(turning, prepend=-1, append=lines.num_rows))
+
+
+def _block_endings(batches: Batches) -> Batches:
+    endings = {}
+    for block, lines in _by_block(batches):
+        entries = endings.get(block, (False, True))
+        endings[block] = [bool(_inside_quotes(lines, entry)[-1]) for entry in entries]
+    if endings:
+        yield pa.record_batch({"block": list(endings), "endings": list(endings.values())})
+
+
+def _entered_inside(lines: DataFrame) -> set[Block]:
+    """The blocks that begin inside quotes. One short row per block is collected to find them."""
+    flags = lines.select("file", "block", "from_outside", "from_inside")
+    blocks = flags.mapInArrow(_block_endings, "block array<long>, endings array<boolean>").collect()
+    entered, open_in = set(), {}
+    for (file, offset), endings in sorted(blocks):
+        if inside := open_in.get(file, False):
+            entered.add((file, offset))
+        open_in[file] = endings[inside]
+    return entered
+
+
+def _marked(entered_inside: set[Block], whole: bool, batches: Batches) -> Batches:
+    """The lines after the header that are whole records, or else those that are parts of one."""
+    reached = {}
+    for block, lines in _by_block(batches):
+        if block[1] == 0 and block not in reached:
+            lines = lines[1:]
+        inside = _inside_quotes(lines, reached.get(block, block in entered_inside))
+        reached[block] = bool(inside[-1])
+        continues, goes_on = inside[:-1], inside[1:]
+        yield (
+            lines.drop_columns(["from_outside", "from_inside"])
+            .append_column("continues", pa.array(continues))
+            .append_column("goes_on", pa.array(goes_on))
+            .filter((continues | goes_on) != whole)
+        )
 
 
 def _joined(parts: DataFrame, group: list[str], order: str) -> DataFrame:
     """Within each group, join every part that ``continues`` a record to the parts before it."""
     in_order = Window.partitionBy(group).orderBy(order)
-    record = F.expr("count_if(NOT continues)").over(so_far(in_order))
     texts = f"sort_array(collect_list(struct({order}, value))).value"
     return (
-        parts.withColumn("record", record)
+        parts.withColumn("record", F.expr("count_if(NOT continues)").over(so_far(in_order)))
         .groupBy(*group, "record")
         .agg(
             F.expr(rf"array_join({texts}, '\n') AS value"),
@@ -71,24 +104,20 @@ def record_texts(text: DataFrame) -> DataFrame:
     """``file_name`` and ``value`` of each record after the header, from a scan of lines."""
     quoted = """contains(value, '"')"""
     lines = text.selectExpr(
-        "_metadata.file_path AS path",
-        "file_name",
+        "xxhash64(_metadata.file_path) AS file",
         "_metadata.file_block_start AS block",
         "monotonically_increasing_id() AS place",
+        "_metadata.file_name",
         "value",
         f"{quoted} AND value RLIKE r'{_ENDS_IN_QUOTES}' AS from_outside",
         f"""NOT {quoted} OR concat('"', value) RLIKE r'{_ENDS_IN_QUOTES}' AS from_inside""",
     )
-    placed = (
-        _chained(lines.join(_block_entries(lines), _BLOCK), _in_block())
-        .withColumn("goes_on", F.expr("IF(entered_inside, from_inside, from_outside)"))
-        .withColumn("before", F.lag("goes_on").over(_in_block()))
-        .where("block > 0 OR before IS NOT NULL")
-        .withColumn("continues", F.coalesce("before", "entered_inside"))
-    )
+    entered_inside = _entered_inside(lines)
+    records = lines.mapInArrow(partial(_marked, entered_inside, True), _MARKED)
+    fragments = lines.mapInArrow(partial(_marked, entered_inside, False), _MARKED)
     # At most two parts per block stay unfinished, and only those meet across their file.
-    parts = _joined(placed.where("continues OR goes_on"), _BLOCK, "place").selectExpr(
+    parts = _joined(fragments, ["file", "file_name", "block"], "place").selectExpr(
         "*", "IF(continues OR goes_on, -1, block) AS scope", "struct(block, record) AS position"
     )
-    broken = _joined(parts, [*_FILE, "scope"], "position").select("file_name", "value")
-    return placed.where("NOT (continues OR goes_on)").select("file_name", "value").union(broken)
+    joined = _joined(parts, ["file", "file_name", "scope"], "position")
+    return records.select("file_name", "value").union(joined.select("file_name", "value"))

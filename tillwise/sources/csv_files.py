@@ -9,7 +9,7 @@ from tillwise.plans.ranking import with_position
 from tillwise.schemas import FILE_HEADERS, LINE
 from tillwise.settings import WHOLE_FILE_BYTES
 from tillwise.sources import files
-from tillwise.sources.archives import source_file_name
+from tillwise.sources.archives import unescape_names
 from tillwise.sources.csv_blocks import record_texts
 from tillwise.sources.records import SHAPES, parsed, typed_records
 from tillwise.sources.versions import current_paths, replacing
@@ -54,15 +54,14 @@ def _fields_of_whole_files(spark: SparkSession, paths: list[str], which: str) ->
         .options(**DIALECT, columnNameOfCorruptRecord="_broken")
         .csv(paths)
         .where(which)
-        .withColumn("file_name", source_file_name())
+        .select("_metadata.file_name", "*")
         .where(r"NOT (_broken IS NOT NULL AND invoice_no <=> '\r' AND stock_code IS NULL)")
         .withColumn("country", _without_final_cr("country"))
     )
 
 
 def _fields_of_split_files(spark: SparkSession, paths: list[str], which: str) -> DataFrame:
-    text = spark.read.text(paths, lineSep="\n").where(which)
-    records = record_texts(text.withColumn("file_name", source_file_name()))
+    records = record_texts(spark.read.text(paths, lineSep="\n").where(which))
     options = {"escape": DIALECT["escape"], "columnNameOfCorruptRecord": "_broken"}
     filled = records.withColumn("value", _without_final_cr("value")).dropna(subset="value")
     # As a generator the parser runs once per record, whatever filters follow.
@@ -79,12 +78,15 @@ def read_transactions(spark: SparkSession, folder: str) -> DataFrame:
     Beside ``file_name`` and the typed columns, ``fault`` says why a record is unusable, if it is,
     and ``record`` then holds its text. Records may end in LF or CRLF, even within one file.
     """
-    paths, limit = current_paths(spark, folder), WHOLE_FILE_BYTES.of(spark)
+    paths = current_paths(spark, folder)
+    total = sum(files.total_bytes(spark, path) for path in paths)
+    # Splitting costs extra passes. It is kept for files that exceed one core's fair share.
+    limit = max(WHOLE_FILE_BYTES.of(spark), total // spark.sparkContext.defaultParallelism)
     fields = _fields_of_whole_files(spark, paths, f"_metadata.file_size <= {limit}")
-    if any(files.total_bytes(spark, path) > limit for path in paths):
+    if total > limit:
         large = _fields_of_split_files(spark, paths, f"_metadata.file_size > {limit}")
         fields = fields.unionByName(large)
-    judged = fields.selectExpr(
+    judged = unescape_names(fields).selectExpr(
         "file_name",
         *LINE.names,
         "IF(_broken IS NULL, NULL, 'field_count') AS fault",

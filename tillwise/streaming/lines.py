@@ -11,6 +11,7 @@ from tillwise.operators.cleaning import clean_lines, cleaning_counts
 from tillwise.operators.interactions import best_sellers, line_counts
 from tillwise.operators.sessions import MIN_ITEMS, SLOT_KEY, opens_session
 from tillwise.plans.scratch import materialize
+from tillwise.plans.skew import touched_rows
 from tillwise.schemas import INVOICE_LINES
 from tillwise.sources.tables import Table, read_table
 from tillwise.streaming.runtime import read_stream, start_appending, start_batches, upsert_batch
@@ -57,8 +58,8 @@ def _within_reach(sessions: DataFrame, spans: DataFrame, gap_minutes: int) -> Da
     reach = spans.groupBy("customer_id").agg(
         F.expr(f"min(started) - {gap} AS earliest"), F.expr(f"max(ended) + {gap} AS latest")
     )
-    near = sessions.join(reach, "customer_id").where("ended >= earliest AND started <= latest")
-    return near.select(sessions.columns)
+    theirs = touched_rows(sessions, materialize(reach), "customer_id", spread_by="started")
+    return theirs.where("ended >= earliest AND started <= latest").select(sessions.columns)
 
 
 def merge_sessions(
@@ -69,11 +70,10 @@ def merge_sessions(
     A stored session keeps its set of codes, so late lines merge in without any older line being
     read again. Only the start and end times go through the window by customer.
     """
-    spans = _spans(lines, gap_minutes).withColumn("stored", F.lit(False))
+    spans = materialize(_spans(lines, gap_minutes)).withColumn("stored", F.lit(False))
     if stored is not None:
-        near = _within_reach(stored, spans, gap_minutes)
+        near = materialize(_within_reach(stored, spans, gap_minutes))
         spans = spans.unionByName(near.withColumn("stored", F.lit(True)))
-    spans = materialize(spans)
 
     in_time = Window.partitionBy("customer_id").orderBy("started")
     reached = F.max("ended").over(before(in_time))

@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillwise.jobs.reports import Report, report
+from tillwise.plans.scratch import is_local
 from tillwise.settings import BATCH_BYTES
 from tillwise.sources import files
 from tillwise.sources.tables import Table
@@ -58,8 +59,9 @@ def _start(
 ) -> StreamingQuery:
     """Run every ``interval``, or without one until all that has arrived is done."""
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    cores = spark.sparkContext.defaultParallelism
-    defaults = _STATE_STORE | {"spark.sql.shuffle.partitions": str(cores)}
+    defaults = dict(_STATE_STORE)
+    if is_local(spark):
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     if files.qualified(spark, output_dir).startswith("file:"):
         defaults |= _ON_MOUNTED_FOLDER
     # A query copies the session's settings when it starts, so they can be put back at once.

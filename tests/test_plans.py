@@ -98,9 +98,11 @@ def test_a_side_table_is_broadcast_only_if_it_fits(spark):
         assert SideTable(vectors).is_split
 
 
-def test_gram_is_exact_when_tasks_must_let_go_early(spark, monkeypatch):
+@pytest.mark.parametrize("dense_cells", [0, 60 * 60])
+def test_gram_is_exact_however_tasks_hold_their_sums(spark, monkeypatch, dense_cells):
     monkeypatch.setattr(gram, "_ROWS_PER_CHUNK", 3)
-    monkeypatch.setattr(gram, "_CELLS_PER_TASK", 150)
+    monkeypatch.setattr(gram, "_LISTED_CELLS", 150)
+    monkeypatch.setattr(gram, "_DENSE_CELLS", dense_cells)
     numbers = np.random.default_rng(2)
     dense = numbers.integers(1, 5, (300, 60)) * (numbers.random((300, 60)) < 0.06)
     rows = [(np.flatnonzero(row).tolist(), (1.0 * row[row > 0]).tolist()) for row in dense]

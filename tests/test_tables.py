@@ -25,7 +25,7 @@ from tillwise.queries.shop import AS_OF, LOAD_BOUNDARIES
 from tillwise.settings import BLOCK_BYTES, HOT_KEY_ROWS
 from tillwise.sources import tables
 from tillwise.sources.tables import Table, read_table
-from tillwise.sources.versions import VersionedFolder
+from tillwise.sources.versions import VersionedFolder, unused_paths
 
 
 def _rows(spark, **values: int):
@@ -71,6 +71,8 @@ def test_an_unfinished_write_is_invisible_and_nothing_is_deleted(spark, tmp_path
     table.replace(_rows(spark, a=3))
     assert tuples(table.read()) == [("a", 3)] and tuples(before) == [("a", 1)]
     assert (tmp_path / "notes.txt").read_text() == "kept"
+    unused = spark.read.parquet(*unused_paths(spark, str(tmp_path)))
+    assert tuples(unused) == [("a", 1), ("a", 2)]
 
 
 def test_feature_store_resumes_with_the_first_unfinished_load(spark, odd_shop, tmp_path):

@@ -22,6 +22,7 @@ from tillwise.queries.index import QUERIES
 from tillwise.schemas import TOKEN_VECTORS
 from tillwise.session import build_session
 from tillwise.sources.tables import read_table, write_table
+from tillwise.sources.versions import unused_paths
 from tillwise.streaming import lines, offers
 from tillwise.streaming.runtime import batch_reports
 
@@ -32,6 +33,11 @@ def query(spark: SparkSession, name: str, data_dir: str, output_dir: str) -> Rep
     return report(name, rows=stored.count(), columns=stored.columns)
 
 
+def list_unused(spark: SparkSession, folder: str) -> Report:
+    """List the replaced or unfinished subfolders of an output, which may be removed."""
+    return report("list_unused", unused=unused_paths(spark, folder))
+
+
 JOBS = (
     ingest.load_transactions,
     ingest.load_workbooks,
@@ -71,6 +77,7 @@ JOBS = (
     offers.stream_bandit_state,
     offers.stream_offer_outcomes,
     query,
+    list_unused,
 )
 
 

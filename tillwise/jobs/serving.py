@@ -49,7 +49,7 @@ def serve_offers(
     features = read_csv(spark, features_dir, schemas.CUSTOMER_FEATURES)
     offers = models.answer(checked, features, read_table(spark, prices_path, schemas.PRICES))
     with replacing(spark, output_dir) as folder:
-        offers.write.json(folder)
+        offers.write.json(folder, ignoreNullFields=False)
     [counts] = as_dicts(checked.selectExpr("count(*) AS requests", "count(error) AS rejected"))
     return report("serve_offers", version=registry.resolve(version), **counts)
 
@@ -88,16 +88,16 @@ def score_delivery(
 def build_win_back_list(
     spark: SparkSession,
     lines_path: str,
+    features_dir: str,
     prices_path: str,
     model_dir: str,
     output_dir: str,
-    as_of: datetime,
 ) -> Report:
     """Write, as header CSV, every inactive customer with a discount and their best product."""
     registry = ModelRegistry(spark, model_dir)
     recommender, bandit = registry.load(Recommender, Bandit)
-    lines = read_table(spark, lines_path, schemas.LINE)
+    inactive = inactive_customers(read_table(spark, lines_path, schemas.LINE))
+    features = read_csv(spark, features_dir, schemas.CUSTOMER_FEATURES)
     prices = read_table(spark, prices_path, schemas.PRICES)
-    inactive, features = inactive_customers(lines), customer_features(lines, as_of)
     write_csv(win_back_offers(inactive, features, recommender, bandit, prices), output_dir)
     return report("build_win_back_list", version=registry.resolve())

@@ -19,8 +19,10 @@ from tillwise.functions.eigen import leading_eigenpairs
 from tillwise.functions.vectors import squared_norm
 from tillwise.operators.gram import gram_operator
 from tillwise.operators.matrices import own_scores, sparse_rows, weighted_sums
+from tillwise.plans.parallel import together
 from tillwise.plans.ranking import dense_index
 from tillwise.plans.scratch import cached, materialize
+from tillwise.plans.sizes import broadcast_if_small
 from tillwise.settings import GRAM_COLUMNS
 
 FACTORS = 50
@@ -46,12 +48,14 @@ def factorise(rows: DataFrame, factors: int = FACTORS) -> Factors:
     spark = rows.sparkSession
     limit = GRAM_COLUMNS.of(spark)
     codes = rows.select(F.explode("keys").alias("stock_code")).distinct()
-    vocabulary = codes.limit(limit + 1).toArrow()[0].combine_chunks().sort()
+    # One code more than the limit is enough to tell that the catalog is too wide to list.
+    listed, height = together(spark, codes.limit(limit + 1).toArrow, rows.count)
+    vocabulary = listed[0].combine_chunks().sort()
     if len(vocabulary) == 0:
         return Factors([], spark.createDataFrame([], "stock_code string, vector array<double>"))
     is_narrow = len(vocabulary) <= limit
     width = len(vocabulary) if is_narrow else codes.count()
-    rank = max(1, min(factors, rows.count() - 1, width - 1))
+    rank = max(1, min(factors, height - 1, width - 1))
     return _by_gram(rows, vocabulary, rank) if is_narrow else _by_lanczos(rows, codes, width, rank)
 
 
@@ -63,7 +67,7 @@ def _by_gram(rows: DataFrame, vocabulary: pa.Array, rank: int) -> Factors:
 
 
 def _by_lanczos(rows: DataFrame, codes: DataFrame, width: int, rank: int) -> Factors:
-    index = dense_index(codes, "stock_code", "position")
+    index = broadcast_if_small(dense_index(codes, "stock_code", "position"))
     pairs = "inline(arrays_zip(keys, weights)) AS (stock_code, quantity)"
     entries = rows.selectExpr("customer_id", pairs).join(index, "stock_code")
     as_vector = F.udf(lambda keys, weights: Vectors.sparse(width, zip(keys, weights)), VectorUDT())

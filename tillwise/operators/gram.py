@@ -6,7 +6,7 @@ of rows, and no row is ever expanded into a table of pairs.
 """
 
 from collections.abc import Callable, Iterable, Iterator
-from itertools import chain, groupby, islice
+from itertools import chain, groupby, islice, starmap
 
 import numpy as np
 import pyarrow as pa
@@ -23,22 +23,36 @@ from tillwise.functions.arrays import (
 )
 
 _ROWS_PER_CHUNK = 50_000
-_CELLS_PER_TASK = 24_000_000
+_STRIP_CELLS = 1_000_000
+
+# How many cells a task holds at most: as a full matrix, or else as a list.
+_DENSE_CELLS = 8192**2
+_LISTED_CELLS = 8_000_000
 
 # Flat cell numbers and their values.
 Cells = tuple[np.ndarray, np.ndarray]
 
 
-def _combined(parts: Iterable[Cells]) -> Iterator[Cells]:
-    """Add up the parts of one task, and let go of the sums early only if they outgrow it."""
+def _dense_sums(terms: Iterable[Cells], size: int) -> Iterator[Cells]:
+    total = np.zeros(size)
+    for cells, values in terms:
+        np.add.at(total, cells, values)
+    for start in range(0, size, TILE_CELLS):
+        filled = start + np.flatnonzero(total[start : start + TILE_CELLS] != 0)
+        if len(filled):
+            yield filled, total[filled]
+
+
+def _listed_sums(terms: Iterable[Cells]) -> Iterator[Cells]:
+    """For a matrix too wide to hold: sums are let go early if their list outgrows the task."""
     held, size = [], 0
-    for part in parts:
-        held.append(part)
-        size += len(part[0])
-        if size > _CELLS_PER_TASK:
+    for term in terms:
+        held.append(sum_by_cell(*term))
+        size += len(held[-1][0])
+        if size > _LISTED_CELLS:
             held = [sum_by_cell(*map(np.concatenate, zip(*held)))]
             size = len(held[0][0])
-            if size > 0.75 * _CELLS_PER_TASK:
+            if size > 0.75 * _LISTED_CELLS:
                 yield held.pop()
                 size = 0
     yield from held
@@ -64,13 +78,23 @@ def _map_strips(
     schema: str,
 ) -> DataFrame:
     """Sum the terms of all rows. ``result_of`` gets each strip's first position and its cells."""
-    height = max(1, TILE_CELLS // max(width, 1))
+    spark = rows.sparkSession
+    shuffle_width = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(spark.sparkContext.defaultParallelism, shuffle_width)
+    height = max(1, min(width // (2 * tasks), _STRIP_CELLS // max(width, 1)))
 
     def add_own_rows(batches: Batches) -> Batches:
         chunks = regrouped(batches, _ROWS_PER_CHUNK)
         first = list(islice(chunks, 2))
-        parts = (sum_by_cell(*term) for chunk in chain(first, chunks) for term in terms_of(chunk))
-        for cells, sums in _combined(parts) if len(first) > 1 else parts:
+        terms = chain.from_iterable(map(terms_of, chain(first, chunks)))
+        if len(first) < 2:
+            # One chunk's terms come in the order of their rows, so there is nothing to hold.
+            totals = starmap(sum_by_cell, terms)
+        elif width**2 <= _DENSE_CELLS:
+            totals = _dense_sums(terms, width**2)
+        else:
+            totals = _listed_sums(terms)
+        for cells, sums in totals:
             yield _packed(cells, sums, height * width)
 
     def add_tasks(batches: Batches) -> Batches:
@@ -83,11 +107,9 @@ def _map_strips(
             start = strip * height
             yield result_of(start, total.reshape(height, width)[: width - start])
 
-    spark = rows.sparkSession
-    shuffle_width = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return (
         rows.select("keys", "weights")
-        .coalesce(max(spark.sparkContext.defaultParallelism, shuffle_width))
+        .coalesce(tasks)
         .mapInArrow(add_own_rows, "strip long, places binary, sums binary")
         .repartition("strip")
         .sortWithinPartitions("strip")

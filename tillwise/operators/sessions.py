@@ -38,25 +38,56 @@ def session_slots(activity: DataFrame, gap_minutes: int = GAP_MINUTES) -> DataFr
     return merge_activity(activity, SLOT_KEY).withColumn("session_id", session_number(gap_minutes))
 
 
+def session_spans(lines: DataFrame, gap_minutes: int = GAP_MINUTES) -> DataFrame:
+    """Dated lines merged per customer and slot, with the set of ``codes`` bought.
+
+    The catalog bounds such a set, however many lines are behind it.
+    """
+    activity = line_activity(lines.where("invoice_ts IS NOT NULL"), gap_minutes)
+    codes = F.expr(f"collect_set(IF({IS_VALID_PURCHASE}, stock_code, NULL)) AS codes")
+    return merge_activity(activity, SLOT_KEY, codes).selectExpr(
+        *SLOT_KEY, "started", "ended", "line_count", "purchased_units AS total_quantity", "codes"
+    )
+
+
+def merge_spans(spans: DataFrame, session: str) -> DataFrame:
+    """Merge a customer's spans that agree in ``session`` into one span."""
+    per_code = spans.selectExpr("*", "posexplode_outer(codes) AS (place, code)")
+    return per_code.groupBy("customer_id", session).agg(
+        F.expr("min(started) AS started"),
+        F.expr("max(ended) AS ended"),
+        F.expr("sum(IF(place > 0, 0, line_count)) AS line_count"),
+        F.expr("sum(IF(place > 0, 0, total_quantity)) AS total_quantity"),
+        F.expr("collect_set(code) AS codes"),
+    )
+
+
+def with_completion(sessions: DataFrame, min_items: int = MIN_ITEMS) -> DataFrame:
+    """From each session's ``codes``, add its ``item_count`` and whether it is ``completed``."""
+    return sessions.selectExpr(
+        "*", "bigint(size(codes)) AS item_count", f"size(codes) >= {min_items} AS completed"
+    )
+
+
 def customer_sessions(
     lines: DataFrame, gap_minutes: int = GAP_MINUTES, min_items: int = MIN_ITEMS
 ) -> DataFrame:
-    """One row per session of dated lines: its span, its size and whether it was completed."""
-    session = ["customer_id", "session_id"]
-    activity = line_activity(lines.where("invoice_ts IS NOT NULL"), gap_minutes)
-    slots = session_slots(activity, gap_minutes).select(*SLOT_KEY, "session_id")
-    bought = F.expr(f"IF({IS_VALID_PURCHASE}, stock_code, NULL)")
-    per_code = merge_activity(
-        activity.withColumn("bought", bought).join(slots, SLOT_KEY), [*session, "bought"]
-    )
-    return merge_activity(per_code, session, F.count("bought").alias("item_count")).selectExpr(
-        *session,
+    """One row per session of dated lines: its span, its size and whether it was completed.
+
+    Only times go through the window by customer. The codes stay spread by slot.
+    """
+    spans = session_spans(lines, gap_minutes)
+    numbers = spans.select(*SLOT_KEY, session_number(gap_minutes).alias("session_id"))
+    sessions = merge_spans(spans.join(numbers, SLOT_KEY), "session_id")
+    return with_completion(sessions, min_items).select(
+        "customer_id",
+        "session_id",
         "started",
         "ended",
         "line_count",
         "item_count",
-        "purchased_units AS total_quantity",
-        f"item_count >= {min_items} AS completed",
+        "total_quantity",
+        "completed",
     )
 
 

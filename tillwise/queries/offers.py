@@ -10,8 +10,9 @@ from tillwise.models.embeddings import ProductEmbeddings
 from tillwise.models.recommender import Recommender
 from tillwise.models.registry import ModelRegistry
 from tillwise.models.risk import RiskClassifier
+from tillwise.plans.parallel import together
 from tillwise.plans.scratch import scratch_folder
-from tillwise.queries.shop import AS_OF, Shop
+from tillwise.queries.shop import Shop
 from tillwise.schemas import TRAINING_SET
 from tillwise.sources.csv_files import read_csv
 
@@ -55,7 +56,7 @@ def serve_offers_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def win_back_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The written retargeting list: each inactive customer, a discount and their best product."""
     shop, output = Shop(spark, data_dir), scratch_folder(spark, "win-back")
-    lines, models = shop.path("invoice_lines"), shop.imported_bandit()
-    training.train_recommender(spark, lines, shop.path("products"), models)
-    serving.build_win_back_list(spark, lines, shop.path("prices"), models, output, AS_OF)
+    (features_dir, _), models = together(spark, shop.feature_files, shop.bandit_and_recommender)
+    lines_path, prices_path = shop.path("invoice_lines"), shop.path("prices")
+    serving.build_win_back_list(spark, lines_path, features_dir, prices_path, models, output)
     return read_csv(spark, output, serving.WIN_BACK_COLUMNS)

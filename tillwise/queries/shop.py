@@ -74,6 +74,12 @@ class Shop:
         import_bandit(self.spark, self.path("bandit_states"), self.path("bandit_versions"), models)
         return models
 
+    def bandit_and_recommender(self) -> str:
+        """The same, with a newly trained recommender beside it."""
+        models = self.imported_bandit()
+        train_recommender(self.spark, self.path("invoice_lines"), self.path("products"), models)
+        return models
+
     def serving_files(self) -> tuple[str, str]:
         """Train and publish what offers need, and return the folders of features and models."""
 
@@ -82,11 +88,8 @@ class Shop:
             model, _ = fit_classifier(read_csv(self.spark, training_dir, TRAINING_SET), Boosting())
             return features_dir, model
 
-        def others() -> str:
-            models = self.imported_bandit()
-            train_recommender(self.spark, self.path("invoice_lines"), self.path("products"), models)
-            return models
-
-        (features_dir, model), models = together(self.spark, classifier, others)
+        (features_dir, model), models = together(
+            self.spark, classifier, self.bandit_and_recommender
+        )
         ModelRegistry(self.spark, models).publish(model)
         return features_dir, models

@@ -5,6 +5,7 @@ current. Readers follow the newest record, so they see the old output or the new
 one, and a job that stops midway leaves the old output in place. A folder has one writer at a time.
 """
 
+import re
 import uuid
 from bisect import bisect_left
 from collections.abc import Iterator
@@ -14,6 +15,8 @@ from pyspark.sql import SparkSession
 
 from tillwise.sources import files
 
+_SUBFOLDER = re.compile(r"v([0-9]+)-[0-9a-f]{8}")
+
 
 class VersionedFolder:
     """The commit records of one folder, as of the moment it was opened."""
@@ -72,3 +75,17 @@ def current_paths(spark: SparkSession, root: str) -> list[str]:
     """Where the current content of ``root`` lies. A plain folder is its own content."""
     folder = VersionedFolder(spark, root)
     return [folder.path(name) for name in folder.head["pieces"]] if folder.commits else [root]
+
+
+def unused_paths(spark: SparkSession, root: str) -> list[str]:
+    """Subfolders that the current content of ``root`` doesn't need: replaced or never finished.
+
+    What a running job is still writing is left out, and so is all of a model folder, whose earlier
+    versions stay loadable.
+    """
+    folder = VersionedFolder(spark, root)
+    if "pieces" not in folder.head:
+        return []
+    used = {name.split("/")[0] for name in folder.head["pieces"] + folder.head.get("upserts", [])}
+    named = filter(None, map(_SUBFOLDER.fullmatch, files.subfolders(spark, root)))
+    return [folder.path(m[0]) for m in named if int(m[1]) <= folder.commits and m[0] not in used]

@@ -4,12 +4,17 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillwise.functions.lines import IS_VALID_PURCHASE
 from tillwise.functions.windows import before
-from tillwise.operators.activity import GAP_MINUTES, slotted_lines
+from tillwise.operators.activity import GAP_MINUTES
 from tillwise.operators.cleaning import clean_lines, cleaning_counts
 from tillwise.operators.interactions import best_sellers, line_counts
-from tillwise.operators.sessions import MIN_ITEMS, SLOT_KEY, opens_session
+from tillwise.operators.sessions import (
+    MIN_ITEMS,
+    merge_spans,
+    opens_session,
+    session_spans,
+    with_completion,
+)
 from tillwise.plans.scratch import materialize
 from tillwise.plans.skew import touched_rows
 from tillwise.schemas import INVOICE_LINES
@@ -40,18 +45,6 @@ def stream_popularity(
     return start_batches(counts, write, output_dir, interval)
 
 
-def _spans(lines: DataFrame, gap_minutes: int) -> DataFrame:
-    """New lines merged per slot, in the shape of stored sessions."""
-    dated = slotted_lines(lines.where("invoice_ts IS NOT NULL"), gap_minutes)
-    spans = dated.groupBy(SLOT_KEY).agg(
-        F.min("invoice_ts").alias("started"),
-        F.max("invoice_ts").alias("ended"),
-        F.count("*").alias("line_count"),
-        F.expr(f"collect_set(IF({IS_VALID_PURCHASE}, stock_code, NULL)) AS codes"),
-    )
-    return spans.drop("slot")
-
-
 def _within_reach(sessions: DataFrame, spans: DataFrame, gap_minutes: int) -> DataFrame:
     """The stored sessions that the new spans could extend or join."""
     gap = f"INTERVAL {gap_minutes} MINUTES"
@@ -70,7 +63,8 @@ def merge_sessions(
     A stored session keeps its set of codes, so late lines merge in without any older line being
     read again. Only the start and end times go through the window by customer.
     """
-    spans = materialize(_spans(lines, gap_minutes)).withColumn("stored", F.lit(False))
+    spans = materialize(session_spans(lines, gap_minutes).drop("slot"))
+    spans = spans.withColumn("stored", F.lit(False))
     if stored is not None:
         near = materialize(_within_reach(stored, spans, gap_minutes))
         spans = spans.unionByName(near.withColumn("stored", F.lit(True)))
@@ -83,16 +77,8 @@ def merge_sessions(
         .agg(F.max("ended").alias("ended"), F.bool_or("stored").alias("stored"))
         .withColumn("session_start", F.max(opening).over(in_time))
     )
-    sessions = (
-        spans.join(starts.select(*SESSION_KEY, "session_start"), SESSION_KEY)
-        .selectExpr("*", "posexplode_outer(codes) AS (place, code)")
-        .groupBy("customer_id", F.col("session_start").alias("started"))
-        .agg(
-            F.max("ended").alias("ended"),
-            F.expr("sum(IF(place > 0, 0, line_count)) AS line_count"),
-            F.collect_set("code").alias("codes"),
-        )
-    )
+    placed = spans.join(starts.select(*SESSION_KEY, "session_start"), SESSION_KEY)
+    sessions = merge_spans(placed, "session_start").drop("session_start")
     return sessions, starts.where("stored AND started != session_start")
 
 
@@ -112,10 +98,5 @@ def stream_sessions(
 
 def read_sessions(spark: SparkSession, output_dir: str, min_items: int = MIN_ITEMS) -> DataFrame:
     """The sessions that ``stream_sessions`` has tracked so far, the open ones included."""
-    return read_table(spark, f"{output_dir}/sessions").selectExpr(
-        *SESSION_KEY,
-        "ended",
-        "line_count",
-        "bigint(size(codes)) AS item_count",
-        f"size(codes) >= {min_items} AS completed",
-    )
+    sessions = with_completion(read_table(spark, f"{output_dir}/sessions"), min_items)
+    return sessions.select(*SESSION_KEY, "ended", "line_count", "item_count", "completed")

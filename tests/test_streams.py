@@ -95,7 +95,9 @@ def test_offers_need_their_models_before_the_stream_starts(spark, tmp_path):
 
 def test_each_batch_reports_what_cleaning_removed(spark, tmp_path):
     write_rows(tmp_path / "in" / "a.parquet", [line(), line(), line(None)])
+    settings = spark.conf.getAll
     [figures] = batch_reports(lines.stream_clean_lines(spark, f"{tmp_path}/in", str(tmp_path)))
+    assert spark.conf.getAll == settings
     assert figures["cleaning"] == {"original_rows": 3, "removed_rows": 1, "final_rows": 2}
 
 

@@ -6,7 +6,7 @@ of rows, and no row is ever expanded into a table of pairs.
 """
 
 from collections.abc import Callable, Iterable, Iterator
-from itertools import chain, groupby, islice, starmap
+from itertools import chain, islice, starmap
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +23,7 @@ from tillwise.functions.arrays import (
 )
 
 _ROWS_PER_CHUNK = 50_000
-_STRIP_CELLS = 1_000_000
+_MIN_STRIP_ROWS, _MAX_STRIP_CELLS = 32, 1_000_000
 
 # How many cells a task holds at most: as a full matrix, or else as a list.
 _DENSE_CELLS = 8192**2
@@ -81,7 +81,8 @@ def _map_strips(
     spark = rows.sparkSession
     shuffle_width = int(spark.conf.get("spark.sql.shuffle.partitions"))
     tasks = max(spark.sparkContext.defaultParallelism, shuffle_width)
-    height = max(1, min(width // (2 * tasks), _STRIP_CELLS // max(width, 1)))
+    wanted = max(_MIN_STRIP_ROWS, width // (2 * spark.sparkContext.defaultParallelism))
+    height = max(1, min(wanted, _MAX_STRIP_CELLS // max(width, 1)))
 
     def add_own_rows(batches: Batches) -> Batches:
         chunks = regrouped(batches, _ROWS_PER_CHUNK)
@@ -97,23 +98,23 @@ def _map_strips(
         for cells, sums in totals:
             yield _packed(cells, sums, height * width)
 
-    def add_tasks(batches: Batches) -> Batches:
-        parts = (part for b in batches for part in zip(b["strip"].to_pylist(), b[1], b[2]))
-        for strip, group in groupby(parts, key=lambda part: part[0]):
-            total = np.zeros(height * width)
-            for _, places, sums in group:
+    def add_tasks(
+        strip: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(height * width)
+        for batch in batches:
+            for places, sums in zip(batch["places"], batch["sums"]):
                 cells = np.frombuffer(places.as_buffer(), np.int32)
                 np.add.at(total, cells, np.frombuffer(sums.as_buffer()))
-            start = strip * height
-            yield result_of(start, total.reshape(height, width)[: width - start])
+        start = strip[0].as_py() * height
+        yield result_of(start, total.reshape(height, width)[: width - start])
 
     return (
         rows.select("keys", "weights")
         .coalesce(tasks)
         .mapInArrow(add_own_rows, "strip long, places binary, sums binary")
-        .repartition("strip")
-        .sortWithinPartitions("strip")
-        .mapInArrow(add_tasks, schema)
+        .groupBy("strip")
+        .applyInArrow(add_tasks, schema)
     )
 
 
@@ -133,11 +134,8 @@ def gram_operator(rows: DataFrame, vocabulary: pa.Array) -> Callable[[np.ndarray
     def terms(chunk: pa.Table) -> Iterator[Cells]:
         return gram_terms(to_sparse(chunk, vocabulary), width, upper=True)
 
-    collected = _map_strips(rows, width, terms, from_diagonal, "start long, tail binary").toArrow()
-    triangle = {
-        start: np.frombuffer(tail.as_buffer()).reshape(-1, width - start)
-        for start, tail in zip(collected["start"].to_pylist(), collected["tail"])
-    }
+    strips = _map_strips(rows, width, terms, from_diagonal, "start long, tail binary").collect()
+    triangle = {start: np.frombuffer(tail).reshape(-1, width - start) for start, tail in strips}
 
     def multiply(vectors: np.ndarray) -> np.ndarray:
         product = np.zeros_like(vectors)

@@ -42,16 +42,30 @@ def read_stream(spark: SparkSession, folder: str, schema: T.StructType) -> DataF
     return reader.parquet(folder)
 
 
+def _stream_settings(spark: SparkSession, output_dir: str) -> dict[str, str]:
+    defaults = dict(_STATE_STORE)
+    if files.qualified(spark, output_dir).startswith("file:"):
+        defaults |= _ON_MOUNTED_FOLDER
+    settings = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
+    if is_local(spark):
+        # Each partition has its own state store, and one machine has no use for more than cores.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    return settings
+
+
 @contextmanager
-def _unless_set(spark: SparkSession, defaults: dict[str, str]) -> Iterator[None]:
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, defaults[key])
+def _in_force(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    earlier = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        for key, value in earlier.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def _start(
@@ -59,13 +73,8 @@ def _start(
 ) -> StreamingQuery:
     """Run every ``interval``, or without one until all that has arrived is done."""
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    defaults = dict(_STATE_STORE)
-    if is_local(spark):
-        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    if files.qualified(spark, output_dir).startswith("file:"):
-        defaults |= _ON_MOUNTED_FOLDER
     # A query copies the session's settings when it starts, so they can be put back at once.
-    with _unless_set(spark, defaults):
+    with _in_force(spark, _stream_settings(spark, output_dir)):
         return writer.trigger(**trigger).start(checkpointLocation=f"{output_dir}/checkpoint")
 
 

@@ -18,10 +18,11 @@ from tillwise.operators import gram
 from tillwise.operators.labels import label_lines
 from tillwise.plans.blocks import SideTable
 from tillwise.plans.ranking import with_position
-from tillwise.plans.scratch import shared_folder
+from tillwise.plans.scratch import materialize, scratch_folder, shared_folder
 from tillwise.plans.skew import PIECE, ordered_pieces, salted_join, with_totals_before
 from tillwise.queries.index import QUERIES
 from tillwise.settings import BLOCK_BYTES
+from tillwise.sources import files
 
 
 def _plan(rows) -> str:
@@ -100,14 +101,16 @@ def test_a_side_table_is_broadcast_only_if_it_fits(spark):
 
 @pytest.mark.parametrize("dense_cells", [0, 60 * 60])
 def test_gram_is_exact_however_tasks_hold_their_sums(spark, monkeypatch, dense_cells):
-    monkeypatch.setattr(gram, "_ROWS_PER_CHUNK", 3)
+    monkeypatch.setattr(gram, "_CHUNK_BYTES", 300)
     monkeypatch.setattr(gram, "_LISTED_CELLS", 150)
     monkeypatch.setattr(gram, "_DENSE_CELLS", dense_cells)
     numbers = np.random.default_rng(2)
     dense = numbers.integers(1, 5, (300, 60)) * (numbers.random((300, 60)) < 0.06)
     rows = [(np.flatnonzero(row).tolist(), (1.0 * row[row > 0]).tolist()) for row in dense]
     table = spark.createDataFrame(rows, "keys array<long>, weights array<double>")
-    assert (gram.gram_operator(table, pa.array(range(60)))(np.eye(60)) == dense.T @ dense).all()
+    with limits(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 3}):
+        multiply = gram.gram_operator(table, pa.array(range(60)))
+    assert (multiply(np.eye(60)) == dense.T @ dense).all()
 
 
 @pytest.mark.parametrize(
@@ -130,6 +133,15 @@ def test_leading_eigenpairs(spectrum):
     assert np.allclose(matrix @ vectors, vectors * values, atol=tolerance)
 
 
+def test_intermediate_results_go_to_the_shared_folder(spark, skewed):
+    kept = materialize(skewed)
+    shared = files.qualified(spark, shared_folder(spark))
+    checkpoints = spark.sparkContext.getCheckpointDir()
+    assert checkpoints.startswith(shared) and files.subfolders(spark, checkpoints)
+    assert files.qualified(spark, scratch_folder(spark, "test")).startswith(shared)
+    assert kept.count() == 3000
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(StorageError, match="spark.checkpoint.dir"):
@@ -153,6 +165,14 @@ def test_core_plans_stay_in_the_jvm_and_join_by_key(spark, odd_shop, shuffled_jo
     assert not re.search("Python|Arrow|Cartesian|NestedLoop|BroadcastExchange", plan)
 
 
+@pytest.mark.parametrize("name", ["request_discounts", "point_in_time_discounts", "bandit_replay"])
+def test_bandit_scoring_is_short_enough_for_the_jvm_to_compile(spark, odd_shop, capsys, name):
+    scored = QUERIES[name](spark, odd_shop.data_dir)
+    scored.collect()
+    scored.explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
+
+
 def test_features_prune_columns_and_merge_lines_before_any_window(odd_shop):
     plan = _plan(odd_shop.features())
     assert "PushedFilters: [IsNotNull(customer_id)]" in plan

@@ -82,6 +82,19 @@ def regrouped(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.Table
         yield held
 
 
+def gathered(batches: Iterable[pa.RecordBatch], min_bytes: int) -> Iterator[pa.Table]:
+    """The same rows in tables that have just reached ``min_bytes``, the last one aside."""
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        size += batch.nbytes
+        if size >= min_bytes:
+            yield pa.Table.from_batches(held)
+            held, size = [], 0
+    if held:
+        yield pa.Table.from_batches(held)
+
+
 def times_dense(left: Sparse, height: int, right: np.ndarray) -> np.ndarray:
     product = np.empty((height, right.shape[1]))
     bounds = np.searchsorted(left.rows, np.arange(height + 1)).tolist()

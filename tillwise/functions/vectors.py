@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_NAN = "double('NaN')"
+
 
 def squared_norm(vector: str) -> Column:
     return F.expr(f"aggregate({vector}, 0D, (total, x) -> total + x * x)")
@@ -30,22 +32,27 @@ def with_inverse_forms(rows: DataFrame, matrix: str, x: str, y: str, size: int)
 
     A must be symmetric and positive definite. It is bordered with x and y, and its own rows are
     eliminated one projection at a time; the corner that is left holds both forms. No inverse is
-    formed, and everything stays in generated JVM code.
+    formed, and everything stays in generated JVM code. A null or NaN input gives null.
     """
-    cells = {(i, j): f"{matrix}[{i * size + j}]" for i in range(size) for j in range(i, size)}
-    cells |= {(i, size): f"{x}[{i}]" for i in range(size)}
-    cells |= {(i, size + 1): f"{y}[{i}]" for i in range(size)}
+    cells = {(i, j): f"get({matrix}, {i * size + j})" for i in range(size) for j in range(i, size)}
+    cells |= {(i, size): f"get({x}, {i})" for i in range(size)}
+    cells |= {(i, size + 1): f"get({y}, {i})" for i in range(size)}
     cells |= {(size, size): "0D", (size, size + 1): "0D"}
 
     kept = [f"`{name}`" for name in rows.columns]
-    rows = rows.selectExpr(*kept, *(f"{value} AS _m{i}_{j}" for (i, j), value in cells.items()))
+    # Nulls travel as NaN. Without null checks the generated method is short enough to be compiled.
+    start = (f"coalesce({value}, {_NAN}) AS _m{i}_{j}" for (i, j), value in cells.items())
+    rows = rows.selectExpr(*kept, *start)
     for p in range(size):
+        reciprocal = f"coalesce(try_divide(1D, _m{p}_{p}), {_NAN})"
         remaining = (
-            f"_m{i}_{j} - try_divide(_m{p}_{i} * _m{p}_{j}, _m{p}_{p}) AS _m{i}_{j}"
+            f"_m{i}_{j} - _m{p}_{i} * {reciprocal} * _m{p}_{j} AS _m{i}_{j}"
             for i, j in cells
             if i > p
         )
         rows = rows.selectExpr(*kept, *remaining)
     return rows.selectExpr(
-        *kept, f"0D - _m{size}_{size} AS x_inv_x", f"0D - _m{size}_{size + 1} AS x_inv_y"
+        *kept,
+        f"nanvl(0D - _m{size}_{size}, NULL) AS x_inv_x",
+        f"nanvl(0D - _m{size}_{size + 1}, NULL) AS x_inv_y",
     )

@@ -10,6 +10,7 @@ Updates are plain sums. Training is therefore one aggregation, in any order, bat
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from itertools import product
 from typing import ClassVar, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -80,18 +81,15 @@ def with_blank_state(rows: DataFrame) -> DataFrame:
 
 def add_sums(rows: DataFrame) -> DataFrame:
     """Fold the sums of ``TERMS`` into ``a`` and ``b``. Missing sums count as zero."""
-    a = (
-        f"a[{i * SIZE + j}] + coalesce(xx_{min(i, j)}_{max(i, j)}, 0D)"
-        for i in range(SIZE)
-        for j in range(SIZE)
-    )
-    b = (f"b[{i}] + coalesce(xy_{i}, 0D)" for i in range(SIZE))
+    cells = product(range(SIZE), repeat=2)
+    outer = ", ".join(f"coalesce(xx_{min(cell)}_{max(cell)}, 0D)" for cell in cells)
+    reward = ", ".join(f"coalesce(xy_{i}, 0D)" for i in range(SIZE))
     kept = [name for name in rows.columns if name not in {*TERMS, "a", "b"}]
     return with_blank_state(rows).selectExpr(
         *kept,
         "coalesce(updates, 0) AS updates",
-        f"array({', '.join(a)}) AS a",
-        f"array({', '.join(b)}) AS b",
+        f"zip_with(a, array({outer}), (old, new) -> old + new) AS a",
+        f"zip_with(b, array({reward}), (old, new) -> old + new) AS b",
     )
 
 

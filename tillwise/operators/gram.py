@@ -16,13 +16,13 @@ from tillwise.functions.arrays import (
     TILE_CELLS,
     Batches,
     best_in_tiles,
+    gathered,
     gram_terms,
-    regrouped,
     sum_by_cell,
     to_sparse,
 )
 
-_ROWS_PER_CHUNK = 50_000
+_CHUNK_BYTES = 32 * 1024 * 1024
 _MIN_STRIP_ROWS, _MAX_STRIP_CELLS = 32, 1_000_000
 
 # How many cells a task holds at most: as a full matrix, or else as a list.
@@ -85,7 +85,7 @@ def _map_strips(
     height = max(1, min(wanted, _MAX_STRIP_CELLS // max(width, 1)))
 
     def add_own_rows(batches: Batches) -> Batches:
-        chunks = regrouped(batches, _ROWS_PER_CHUNK)
+        chunks = gathered(batches, _CHUNK_BYTES)
         first = list(islice(chunks, 2))
         terms = chain.from_iterable(map(terms_of, chain(first, chunks)))
         if len(first) < 2:

@@ -69,14 +69,15 @@ def bought_together(lines: DataFrame, n: int = LIST_LENGTH) -> DataFrame:
     """
     basket = ["invoice_no", "customer_id"]
     sold = purchases(lines).where(f"invoice_no IS NOT NULL AND NOT {IS_CANCELLED}")
-    items = broadcast_if_small(dense_index(sold, "stock_code", "position"))
+    index = dense_index(sold, "stock_code", "position")
+    items = broadcast_if_small(index)
     baskets = (
         sold.join(items, "stock_code")
         .groupBy(basket)
         .agg(F.collect_set("position").alias("keys"))
         .withColumn("weights", F.expr("array_repeat(1D, size(keys))"))
     )
-    best = strongest_partners(baskets, items.count(), n)
+    best = strongest_partners(baskets, index.count(), n)
     partners = items.selectExpr("position AS partner", "stock_code AS partner_code")
     return (
         best.join(partners, "partner")

@@ -19,7 +19,7 @@ from tillwise.functions.arrays import (
     Sparse,
     best_in_tiles,
     from_matrix,
-    regrouped,
+    gathered,
     row_tiles,
     tile_of,
     times_dense,
@@ -35,7 +35,7 @@ from tillwise.schemas import DOUBLE, INT, VECTOR
 # Scores are compared in steps of one over this, so that rounding noise doesn't decide a tie.
 SCORE_STEPS = float(2**30)
 
-_ROWS_PER_CHUNK = 50_000
+_CHUNK_BYTES = 32 * 1024 * 1024
 
 
 def sparse_rows(entries: DataFrame, row: str, key: str, weight: str) -> DataFrame:
@@ -149,7 +149,7 @@ def top_new_rows(rows: DataFrame, vectors: DataFrame, n: int) -> DataFrame:
 
     def search(batches: Batches, block: pa.Table) -> Iterator[pa.Table]:
         dense = to_matrix(block["vector"])
-        for unsorted in regrouped(batches, _ROWS_PER_CHUNK):
+        for unsorted in gathered(batches, _CHUNK_BYTES):
             chunk = unsorted.sort_by(unsorted.column_names[0])
             barred = transposed(to_sparse(chunk, block[0]))
             best = _best_products(dense, to_matrix(chunk["vector"]), n, barred)

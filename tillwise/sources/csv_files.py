@@ -26,7 +26,7 @@ DIALECT = {
 }
 
 _ANY_LINE_ENDING = {name: value for name, value in DIALECT.items() if name != "lineSep"}
-_AS_TEXT = ", ".join(f"{name} string" for name in [*LINE.names, "_broken"])
+_AS_TEXT = ", ".join(f"{name} string" for name in [*FILE_HEADERS, "_broken"])
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
@@ -55,8 +55,8 @@ def _fields_of_whole_files(spark: SparkSession, paths: list[str], which: str) ->
         .csv(paths)
         .where(which)
         .select("_metadata.file_name", "*")
-        .where(r"NOT (_broken IS NOT NULL AND invoice_no <=> '\r' AND stock_code IS NULL)")
-        .withColumn("country", _without_final_cr("country"))
+        .where(r"NOT (_broken IS NOT NULL AND InvoiceNo <=> '\r' AND StockCode IS NULL)")
+        .withColumn("Country", _without_final_cr("Country"))
     )
 
 
@@ -86,13 +86,14 @@ def read_transactions(spark: SparkSession, folder: str) -> DataFrame:
     if total > limit:
         large = _fields_of_split_files(spark, paths, f"_metadata.file_size > {limit}")
         fields = fields.unionByName(large)
-    judged = unescape_names(fields).selectExpr(
+    named = unescape_names(fields.toDF("file_name", *LINE.names, "_broken"))
+    checked = named.selectExpr(
         "file_name",
         *LINE.names,
         "IF(_broken IS NULL, NULL, 'field_count') AS fault",
         f"coalesce(_broken, to_json(array({', '.join(LINE.names)}))) AS record",
     )
-    return typed_records(judged, {name: parsed(name) for name in SHAPES})
+    return typed_records(checked, {name: parsed(name) for name in SHAPES})
 
 
 def write_transactions(lines: DataFrame, folder: str) -> None:

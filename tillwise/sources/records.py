@@ -27,8 +27,10 @@ def typed_records(fields: DataFrame, values: dict[str, Column]) -> DataFrame:
     A record without a ``fault`` so far gets ``bad_<column>`` for the first value that was lost.
     Only faulty records keep their text in ``record``.
     """
-    texts = [F.col(name).alias(f"_text_{name}") for name in values]
-    both = fields.select("*", *texts).withColumns(values)
+    # As a generator the casts run once per record. Filters that follow would each repeat them.
+    typed = F.struct(*(value.alias(name) for name, value in values.items()))
+    kept = [f"{name} AS _text_{name}" if name in values else name for name in fields.columns]
+    both = fields.withColumn("_typed", F.explode(F.array(typed))).selectExpr(*kept, "_typed.*")
     lost = (f"WHEN _text_{c} IS NOT NULL AND {c} IS NULL THEN 'bad_{c}'" for c in values)
     fault = F.expr(f"coalesce(fault, CASE {' '.join(lost)} END)")
     evidence = F.expr("IF(fault IS NULL, NULL, record)")

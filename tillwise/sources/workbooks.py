@@ -107,13 +107,13 @@ def workbook_records(rows: DataFrame) -> DataFrame:
     """Type decoded rows. Unreadable files and rows with an ill-typed value carry a ``fault``."""
     fields = rows.where("headers IS NULL").selectExpr(
         "file_name",
-        *(f"cells[{i}] AS {name}" for i, name in enumerate(LINE.names)),
+        *(f"get(cells, {i}) AS {name}" for i, name in enumerate(LINE.names)),
         "IF(cells IS NULL, 'unreadable_file', NULL) AS fault",
         "to_json(cells) AS record",
         "numeric",
     )
     values = {
-        name: F.when(F.expr(f"numeric[{i}]"), _from_number(name)).otherwise(parsed(name))
+        name: F.when(F.expr(f"get(numeric, {i})"), _from_number(name)).otherwise(parsed(name))
         for i, name in enumerate(LINE.names)
     }
     return typed_records(fields, values).drop("numeric")

@@ -4,9 +4,10 @@ import json
 
 import pytest
 
-from tests.support import assert_same_rows, dicts
+from tests.support import assert_same_rows, dicts, line, write_rows
 from tillwise.cli import JOBS, main
 from tillwise.jobs.serving import read_offers
+from tillwise.sources.archives import unpack
 from tillwise.sources.tables import read_table
 
 
@@ -61,6 +62,19 @@ def test_a_load_is_applied_once(odd_shop, run, tmp_path, job):
     assert [run(job, **options)["applied"] for _ in range(2)] == [True, False]
 
 
+def test_workbooks_are_checked_before_a_load(odd_shop, run, tmp_path):
+    folder = unpack(odd_shop.table("workbooks"))
+    figures = run("check-workbooks", input_dir=folder, output_dir=tmp_path)
+    assert (figures["files"], figures["unreadable"], figures["with_missing_columns"]) == (3, 1, 0)
+    assert run("list-unused", folder=tmp_path) == {"unused": []}
+
+
+def test_a_stream_prints_each_batch(run, tmp_path):
+    write_rows(tmp_path / "in" / "a.parquet", [line(), line(None)])
+    figures = run("stream-clean-lines", input_dir=tmp_path / "in", output_dir=tmp_path / "out")
+    assert figures["cleaning"]["final_rows"] == 1
+
+
 def test_an_analysis_is_stored(spark, odd_shop, run, tmp_path):
     figures = run("query", "cleaning_report", data_dir=odd_shop.data_dir, output_dir=tmp_path)
     assert figures["rows"] == 1

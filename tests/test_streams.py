@@ -101,6 +101,20 @@ def test_each_batch_reports_what_cleaning_removed(spark, tmp_path):
     assert figures["cleaning"] == {"original_rows": 3, "removed_rows": 1, "final_rows": 2}
 
 
+def test_a_running_stream_publishes_after_each_arrival(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    query = lines.stream_popularity(spark, f"{tmp_path}/in", str(tmp_path), "100 milliseconds")
+    try:
+        for count, code in enumerate(["10001", "10002"], start=1):
+            draft = Path(write_rows(tmp_path / "draft", [line(code=code)] * count))
+            draft.rename(tmp_path / "in" / f"{code}.parquet")
+            query.processAllAvailable()
+            best = read_table(spark, f"{tmp_path}/best_sellers").where("rank = 1")
+            assert tuples(best) == [(code, count, 1)]
+    finally:
+        query.stop()
+
+
 def test_a_late_line_joins_two_sessions_even_after_a_failed_write(spark, tmp_path):
     def deliver(name: str, *rows: tuple) -> list[tuple]:
         write_rows(tmp_path / "in" / name, rows)

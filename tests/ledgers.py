@@ -1,9 +1,12 @@
-"""Building small workbooks and transaction files. All their content is made up for the tests."""
+"""Workbooks and transaction files made up for the tests, and a second way to read workbooks."""
 
 import csv
 import io
+import re
 import zipfile
 from collections.abc import Sequence
+from decimal import Decimal
+from html import unescape
 from xml.sax.saxutils import escape
 
 from tillwise.schemas import FILE_HEADERS
@@ -69,3 +72,22 @@ def workbook(rows: Sequence[Sequence], inline: bool = False) -> bytes:
         for name, text in parts.items():
             package.writestr(name, text)
     return content.getvalue()
+
+
+def first_tab(content: bytes) -> list[dict[str, str | Decimal]]:
+    """The filled rows of a plainly written workbook by column letter, found by pattern alone."""
+    package = zipfile.ZipFile(io.BytesIO(content))
+    parts = {name: package.read(name).decode() for name in package.namelist()}
+    link = re.search('r:id="(.*?)"', parts["xl/workbook.xml"])[1]
+    sheet = re.search(f'Id="{link}".*?(worksheets/.*?)"', parts["xl/_rels/workbook.xml.rels"])[1]
+    shared = re.findall("<si>(.*?)</si>", parts.get("xl/sharedStrings.xml", ""), re.DOTALL)
+    cells = re.findall('<c r="([A-Z]+)([0-9]+)"(.*?)>(.*?)</c>', parts[f"xl/{sheet}"], re.DOTALL)
+
+    def plain(markup: str) -> str:
+        return unescape(re.sub("<.*?>", "", markup))
+
+    rows = {}
+    for column, row, attributes, inner in cells:
+        text = plain(shared[int(plain(inner))] if 't="s"' in attributes else inner)
+        rows.setdefault(row, {})[column] = text if "t=" in attributes else Decimal(text)
+    return list(rows.values())

@@ -4,15 +4,16 @@ import csv
 import io
 import random
 import re
+import zipfile
 from collections import Counter
-from datetime import datetime
+from datetime import datetime, timedelta
 from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
 
-from tests.ledgers import transaction_file, workbook
+from tests.ledgers import first_tab, transaction_file, workbook
 from tests.odd_shop import CSV_LINES, LEDGER_LINES
-from tests.support import assert_same_rows, by_key, dicts, frame, limits, tuples
+from tests.support import assert_same_rows, dicts, frame, limits, tuples
 from tillwise.errors import DataQualityError, MissingColumnsError
 from tillwise.jobs import ingest
 from tillwise.jobs.preprocess import preprocess_workbooks
@@ -98,6 +99,33 @@ def test_files_give_back_the_lines_they_were_made_from(odd_shop):
         assert_same_rows(_values(odd_shop.run(name)), expected)
 
 
+def _cell_text(header: str, value: str | Decimal) -> str:
+    """A cell as a transaction file would hold it."""
+    if isinstance(value, str) or header in ("Quantity", "UnitPrice"):
+        return str(value)
+    if header == "InvoiceDate":
+        return str(datetime(1899, 12, 30) + timedelta(seconds=round(value * 86_400)))
+    return str(int(value))
+
+
+def test_workbook_lines_and_headers(any_shop):
+    lines, checks = [], []
+    for name, content in (row.values() for row in any_shop.sql("FROM workbooks")):
+        if not zipfile.is_zipfile(io.BytesIO(content)):
+            checks.append((name, False, None, None, None))
+            continue
+        top, *rows = first_tab(content)
+        columns = {}
+        for letter, header in top.items():
+            columns.setdefault("".join(header.split()), letter)
+        missing = [header for header in FILE_HEADERS if header not in columns]
+        checks.append((name, True, list(columns), len(top) - len(columns), missing))
+        records = ([_cell_text(h, r.get(columns.get(h), "")) for h in FILE_HEADERS] for r in rows)
+        lines += [(name, *line) for line in map(_parse, filter(any, records)) if line]
+    assert_same_rows(_values(any_shop.run("read_workbooks")), lines)
+    assert_same_rows(_values(any_shop.run("workbook_header_check")), checks)
+
+
 def test_united_sources(any_shop):
     sources = {
         "table": any_shop.sql("FROM invoice_lines"),
@@ -269,14 +297,6 @@ def test_header_check(spark):
     ]
 
 
-def test_header_check_foretells_the_load(any_shop):
-    checked = by_key(any_shop.run("workbook_header_check"), "file_name")
-    assert set(checked) == {row["file_name"] for row in any_shop.sql("FROM workbooks")}
-    for row in any_shop.run("read_workbooks"):
-        missing = checked[row["file_name"]]["missing_columns"]
-        assert all(row[LINE.names[FILE_HEADERS.index(header)]] is None for header in missing)
-
-
 def test_product_list_keeps_its_order_and_the_leftmost_of_equal_headers(spark, tmp_path):
     listing = tmp_path / "products.csv"
     listing.write_text(" Stock Code,No.,Description,StockCode\r\n7.0,1,OLD,8\r\n7,2,NEW,9\r\n")

@@ -69,6 +69,15 @@ def test_risk_takes_spend_from_the_request_then_the_features(spark, any_shop):
         assert offer["abandonment_probability"] == pytest.approx(row["probability"])
 
 
+def test_risk_is_higher_for_those_long_absent(shop):
+    offers = by_key(shop.run("serve_offers_job"), "request_id")
+    risks = {True: [], False: []}
+    for request in shop.sql(ACCEPTED_REQUESTS):
+        offer = offers[request["request_id"]]
+        risks[request["last_purchase_days"] > 60].append(offer["abandonment_probability"])
+    assert fmean(risks[True]) > fmean(risks[False]) + 0.3
+
+
 def test_streamed_offers_equal_the_batch(any_shop):
     assert_same_rows(any_shop.run("stream_offers"), any_shop.run("serve_offers_job"))
 

@@ -46,6 +46,11 @@ def subfolders(spark: SparkSession, path: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    system, location = _locate(spark, path)
+    system.mkdirs(location)
+
+
 def temporary_subfolder(spark: SparkSession, parent: str, prefix: str) -> str:
     """Make a new, uniquely named folder that is removed when the application ends."""
     path = f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}"

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.llm.frames import SPANS, annotate, utf8
-from tillwise.llm.ragged import Ragged
+from tillwise.llm.ragged import Ragged, distinct_pairs
 from tillwise.llm.words import NON_ALPHANUMERIC, split_words
 from tillwise.llm.wu_manber import WuManber
 from tillwise.plans.scratch import materialize
@@ -62,11 +62,6 @@ def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[tuple[list, list
     yield ids, texts
 
 
-def _distinct_pairs(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    base = int(right.max(initial=0)) + 1
-    return np.divmod(np.unique(left.astype(np.int64) * base + right), base)
-
-
 class _Items:
     """One block of the benchmark, ready for searching.
 
@@ -85,7 +80,7 @@ class _Items:
             starts = symbols.windows(width)
             windows = np.lib.stride_tricks.sliding_window_view(symbols.values, width)
             patterns, which = np.unique(windows[starts.values], axis=0, return_inverse=True)
-            which, sources = _distinct_pairs(which.ravel(), items[starts.owners()])
+            which, sources, _ = distinct_pairs(which.ravel(), items[starts.owners()])
             items_of = Ragged.by_owner(sources, which, len(patterns))
             self._tables.append((WuManber(patterns), items_of))
 
@@ -99,9 +94,9 @@ class _Items:
         for table, items_of in self._tables:
             for starts, patterns in table.occurrences(symbols):
                 hit.values[starts[:, None] + np.arange(table.length)] = True
-                rows, patterns = _distinct_pairs(symbols.owner_of(starts), patterns)
+                rows, patterns, _ = distinct_pairs(symbols.owner_of(starts), patterns)
                 items = items_of.take(patterns)
-                for row, item in zip(*_distinct_pairs(rows[items.owners()], items.values)):
+                for row, item, _ in zip(*distinct_pairs(rows[items.owners()], items.values)):
                     found[row].add(self._ids[item])
         return {
             "n_words": symbols.lengths,

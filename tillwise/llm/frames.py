@@ -28,7 +28,13 @@ def utf8(column: str) -> Column:
     return F.coalesce(F.col(column).cast("string").cast("binary"), F.lit(b""))
 
 
-def _spare_name() -> str:
+def document_key() -> Column:
+    """Tells documents apart even if ids are null or reused. Only repeated rows share a key."""
+    return F.concat_ws(":", F.col("doc_id").cast("string"), F.hash(utf8("text")).cast("string"))
+
+
+def spare_name() -> str:
+    """A column name that no input has."""
     return f"_{uuid.uuid4().hex}"
 
 
@@ -48,7 +54,7 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
 
     The generator keeps Spark from copying the expression into filters on those columns.
     """
-    name = _spare_name()
+    name = spare_name()
     rows = rows.withColumn(name, F.explode(F.array(struct)))
     fields = rows.schema[name].dataType.names
     return rows.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
@@ -82,7 +88,7 @@ def attach(rows: DataFrame, lookup: DataFrame, keys: Mapping[str, Column]) -> Da
 
     ``keys`` gives, for each key column of ``lookup``, its value in ``rows``. Null matches null.
     """
-    names = {name: _spare_name() for name in lookup.columns}
+    names = {name: spare_name() for name in lookup.columns}
     matches = [value.eqNullSafe(F.col(names[key])) for key, value in keys.items()]
     joined = rows.join(lookup.toDF(*names.values()), matches, "left")
     added = {name: F.col(spare) for name, spare in names.items() if name not in keys}

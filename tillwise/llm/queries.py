@@ -6,13 +6,19 @@
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.llm.decontamination import mark_contamination
 from tillwise.llm.extraction import TokenWeights, extract_main_text
 from tillwise.llm.frames import settled
+from tillwise.llm.jaccard import JaccardJoin
+from tillwise.llm.recipe import READABLE, fit_mixture, fit_quality, table
+from tillwise.llm.repeats import remove_repeats
 from tillwise.llm.tokens import ByteLevelBpe, count_tokens
+from tillwise.llm.topics import with_topic
+from tillwise.llm.toxicity import ToxicityModel
+from tillwise.llm.vector_dedup import mark_near_duplicates
 from tillwise.llm.warc_reader import read_warc, resolve_revisits
 from tillwise.llm.warc_writer import Layout, write_warc
 from tillwise.plans.scratch import scratch_folder
@@ -21,10 +27,6 @@ CONTEXT_TOKENS = 512
 ARCHIVE_LAYOUT = Layout(segment_bytes=16 * 1024, chunk_bytes=4096)
 
 
-def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
-
-
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document lie in ten-word passages of the benchmark, and of what."""
     docs, benchmark = table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark")
@@ -67,3 +69,54 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = table(spark, data_dir, "pages")
     extracted = extract_main_text(pages, TokenWeights.fit(pages))
     return extracted.select("page_id", "url", "text", "n_chars")
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class under a Jaccard similarity of 0.8 on five-word shingles."""
+    classes = JaccardJoin(table(spark, data_dir, "documents")).classes()
+    return classes.select("doc_id", "n_shingles", "component_id", "representative_id")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses when every repeated string of 200 bytes is cut out."""
+    return remove_repeats(table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("removed_spans").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's links and class at a cosine of 0.9, and whether it is the one to keep."""
+    marked = mark_near_duplicates(table(spark, data_dir, "embeddings"))
+    return marked.select("vec_id", "n_links", "component_id", "kept")
+
+
+def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's expected grade and its chance of being readable, learned from four fifths."""
+    docs, labels = table(spark, data_dir, "documents"), table(spark, data_dir, "labels")
+    graded = fit_quality(docs, labels.where(~_held_out())).score(docs, READABLE)
+    held_out = _held_out().alias("held_out")
+    return graded.select("doc_id", held_out, "expected_grade", "tail_probability", "selected")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance of being toxic, learned from the labels that are not held out."""
+    docs, labels = table(spark, data_dir, "documents"), table(spark, data_dir, "labels")
+    scored = ToxicityModel.fit(docs, labels.where(~_held_out())).score(docs)
+    return scored.select("doc_id", _held_out().alias("held_out"), "score", "predicted")
+
+
+def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's calibrated chance of entering the training mixture, and whether it did."""
+    tagged = with_topic(table(spark, data_dir, "documents"))
+    drawn = fit_mixture(tagged).draw(tagged)
+    outcome = "rate AS probability", "copies > 0 AS selected"
+    return drawn.selectExpr("doc_id", "source", "lang", "topic", "n_words", *outcome)
+
+
+def _held_out() -> Column:
+    """The fifth of the documents whose labels no model may learn from."""
+    return (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(0)

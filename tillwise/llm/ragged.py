@@ -28,6 +28,14 @@ def changes(values: np.ndarray) -> np.ndarray:
     return first
 
 
+def distinct_pairs(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The distinct pairs of small whole numbers in order, as lefts, rights and counts."""
+    base = int(right.max(initial=0)) + 1
+    pairs = np.sort(left.astype(np.int64) * base + right)
+    firsts = np.flatnonzero(changes(pairs))
+    return *np.divmod(pairs[firsts], base), np.diff(firsts, append=len(pairs))
+
+
 def portions(sizes: np.ndarray, budget: int) -> Iterator[slice]:
     """Consecutive slices, each of which exceeds ``budget`` by its last item at most."""
     firsts = np.flatnonzero(changes(offsets_of(sizes)[:-1] // budget))
@@ -119,11 +127,14 @@ class Ragged(NamedTuple):
         wanted = self.values[starts]
         return starts[wanted], np.diff(starts, append=len(self.values))[wanted]
 
-    def covered(self, starts: np.ndarray, lengths: np.ndarray | int) -> "Ragged":
+    def covered(self, starts: np.ndarray, lengths: np.ndarray) -> "Ragged":
         """Whether each value lies in one of some stretches, which may overlap."""
-        reach = np.zeros(len(self.values), np.int64)
-        np.maximum.at(reach, starts, starts + lengths)
-        return self.holding(np.maximum.accumulate(reach) > np.arange(len(reach)))
+        order = np.argsort(starts)
+        ends = np.maximum.accumulate((starts + lengths)[order])
+        starts = np.maximum(starts[order], np.append(0, ends)[:-1])
+        borders = np.column_stack([starts, ends]).ravel()
+        widths = np.diff(borders, prepend=0, append=len(self.values))
+        return self.holding(np.repeat(np.arange(len(widths)) % 2 == 1, widths))
 
     def to_binary(self) -> pa.Array:
         buffers = [None, pa.py_buffer(self.offsets), pa.py_buffer(self.values)]

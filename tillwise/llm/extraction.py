@@ -1,7 +1,8 @@
 """The main text of web pages, as their maximum-scoring subsequence (Pasternack and Roth, 2009).
 
-Every word earns the chance that such a word is content. Every tag costs in proportion to the chance
-that such a tag is not. One scan then finds the stretch of the page with the highest total.
+Every word earns the chance that such a word lies in the content region. Every tag costs in
+proportion to the chance that such a tag does not. One scan then finds the stretch of the page with
+the highest total.
 """
 
 from collections import Counter
@@ -17,6 +18,7 @@ from tillwise.llm.html_tokens import (
     ARTICLE,
     CLUTTER,
     INLINE_TAGS,
+    INSET,
     LINK_WORD,
     OUTSIDE,
     WORD,
@@ -30,7 +32,7 @@ from tillwise.llm.html_tokens import (
 _TAG_COST = 3.25
 
 # The chance of being content before any page is seen: by zone, and on unmarked pages by kind.
-_ZONE_PRIORS = {ARTICLE: 0.995, OUTSIDE: 0.002, CLUTTER: 0.00001}
+_ZONE_PRIORS = {ARTICLE: 0.995, INSET: 0.995, OUTSIDE: 0.002, CLUTTER: 0.00001}
 _PROSE_TAGS = "blockquote br h1 h2 h3 h4 h5 h6 p pre".split()
 _LIST_TAGS = "dd dl dt figcaption figure li ol table tbody td th thead tr ul".split()
 _LAYOUT_TAGS = "article aside body div footer form header main nav section other".split()
@@ -122,9 +124,9 @@ def _size(token: Token) -> int:
 
 
 def _content_flags(tokens: list[Token], truth: str | None) -> list[bool]:
-    """Which tokens are content; an empty list if the page is not labelled."""
+    """Which tokens lie in the content region; an empty list if the page is not labelled."""
     if truth is None:
-        flags = [token.zone == ARTICLE for token in tokens]
+        flags = [token.zone in (ARTICLE, INSET) for token in tokens]
         return flags if any(flags) else []
     lines = {" ".join(line.split()) for line in truth.splitlines()}
     matched = [places for places, text in blocks(tokens) if text in lines]

@@ -6,9 +6,9 @@ from collections import Counter
 from collections.abc import Iterator
 from typing import NamedTuple
 
-# What the markup says about a place: in the article, in page furniture, or neither. The last is
-# OUTSIDE on a page that marks its article and UNMARKED on a page that does not.
-ARTICLE, CLUTTER, OUTSIDE, UNMARKED = "article", "clutter", "outside", "unmarked"
+# What the markup says about a place. Page furniture is an INSET within the article and CLUTTER
+# elsewhere. The rest is OUTSIDE on a page that marks its article, and UNMARKED on any other.
+ARTICLE, INSET, CLUTTER, OUTSIDE, UNMARKED = "article", "inset", "clutter", "outside", "unmarked"
 
 # The kinds of text. Any other kind of token is the name of a tag.
 WORD, LINK_WORD = "#word", "#link"
@@ -58,6 +58,10 @@ class Token(NamedTuple):
     def is_text(self) -> bool:
         return self.kind in (WORD, LINK_WORD)
 
+    @property
+    def is_furniture(self) -> bool:
+        return self.zone in (INSET, CLUTTER)
+
 
 def _decoded(text: str) -> str:
     """With character references resolved. Absurdly long numbers are shortened first."""
@@ -87,20 +91,21 @@ def _events(page: str) -> Iterator[tuple[str, str, str]]:
 def _zone(name: str, attributes: str, parent: str) -> str:
     if name in ("html", "body"):
         return parent
+    furniture = INSET if parent in (ARTICLE, INSET) else CLUTTER
     given = {key: "".join(value) for key, *value in _ATTRIBUTE.findall(attributes.lower())}
     if "hidden" in given or "display:none" in given.get("style", "").replace(" ", ""):
-        return CLUTTER
+        return furniture
     if "main" in (name, given.get("role")) or given.get("itemprop") == "articlebody":
         return ARTICLE
     labels = f"{given.get('class', '')} {given.get('id', '')}".replace("_", "-").split()
     spelled = (label.split("-") for label in labels)
     words = {word for parts in spelled if parts[0] not in _STATE_NAMES for word in parts}
     if name in _CLUTTER_TAGS or given.get("role") in _CLUTTER_ROLES or words & _CLUTTER_NAMES:
-        return CLUTTER
+        return furniture
     if parent != OUTSIDE:
         return parent
     if name == "header" or "header" in words:
-        return CLUTTER
+        return furniture
     return ARTICLE if name == "article" else OUTSIDE
 
 
@@ -150,7 +155,7 @@ def tokenize(page: str) -> list[Token]:
 
 def unmarked(tokens: list[Token]) -> list[Token]:
     """The tokens as they would be if the page did not mark its article."""
-    return [token if token.zone == CLUTTER else token._replace(zone=UNMARKED) for token in tokens]
+    return [token if token.is_furniture else token._replace(zone=UNMARKED) for token in tokens]
 
 
 def blocks(tokens: list[Token]) -> Iterator[tuple[range, str]]:
@@ -158,7 +163,7 @@ def blocks(tokens: list[Token]) -> Iterator[tuple[range, str]]:
     start, parts = 0, []
     for place, token in enumerate([*tokens, Token("p", OUTSIDE)]):
         if token.is_text:
-            if token.zone != CLUTTER:
+            if not token.is_furniture:
                 parts.append(token.text)
         elif token.kind not in INLINE_TAGS:
             if parts and (text := " ".join("".join(parts).split())):

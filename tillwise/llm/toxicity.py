@@ -40,8 +40,8 @@ IDENTITY_TERMS = (
 _SLOTS = 1 << 30
 _STEM_BYTES = (4, 5, 6)
 
-# The likelihood ratio that chance exceeds once in a thousand times.
-_SIGNIFICANT = 10.83
+# The likelihood ratios that chance exceeds once in ten times, and once in ten thousand.
+_SUGGESTIVE, _CONVINCING = 2.71, 15.14
 
 # Evidence is diluted by the square root of a text's length in units of so many words.
 _PASSAGE_WORDS = 100
@@ -163,7 +163,10 @@ def _term_counts(words: Ragged, terms: Ragged) -> tuple[np.ndarray, ...]:
 
 
 def _select_cues(sample: DataFrame, limit: int) -> Cues:
-    """The terms that toxic examples hold significantly more often than others, by a G-test."""
+    """The terms that toxic examples hold more often than others, by a G-test.
+
+    The log odds of a term with weak evidence are damped: it can rank texts but hardly condemn one.
+    """
 
     def count(texts: pa.Array, labels: pa.Array) -> dict:
         owners, slots, _ = _term_counts(*_terms(texts))
@@ -178,15 +181,16 @@ def _select_cues(sample: DataFrame, limit: int) -> Cues:
         return Cues(np.zeros(0, np.int64), np.zeros(0))
 
     base = f"double({toxic / (toxic + clean)})"
-    tested = counts.where(f"toxic > 1 AND toxic > (toxic + clean) * {base}").selectExpr(
+    tested = counts.where(f"toxic > (toxic + clean) * {base}").selectExpr(
         "slot",
         f"ln((toxic + {base}) / (clean + 1 - {base}) * (1 - {base}) / {base}) AS log_odds",
         f"""2 * toxic * ln(toxic / (toxic + clean) / {base})
             + 2 * clean * ln(greatest(clean, 1) / (toxic + clean) / (1 - {base})) AS evidence""",
     )
-    best = tested.where(f"evidence > {_SIGNIFICANT}").orderBy(F.desc("evidence"), "slot")
+    best = tested.where(f"evidence > {_SUGGESTIVE}").orderBy(F.desc("evidence"), "slot")
     cues = best.limit(limit).toArrow().sort_by("slot")
-    return Cues(np.asarray(cues["slot"]), np.asarray(cues["log_odds"]))
+    trust = np.minimum(np.asarray(cues["evidence"]) / _CONVINCING, 1) ** 2
+    return Cues(np.asarray(cues["slot"]), trust * np.asarray(cues["log_odds"]))
 
 
 def _counterfactual_changes(sample: DataFrame, cues: Cues, training: Training) -> Features:

@@ -1,6 +1,7 @@
 """Finding benchmark passages in training documents, so that tests are not learned by heart."""
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -8,11 +9,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.llm.frames import SPANS, annotate, utf8
+from tillwise.llm.frames import SPANS, annotate, attach, document_key, stored, utf8
 from tillwise.llm.ragged import Ragged, distinct_pairs
 from tillwise.llm.words import NON_ALPHANUMERIC, split_words
 from tillwise.llm.wu_manber import WuManber
-from tillwise.plans.scratch import materialize
 
 _FOUND = f"n_words long, n_hit long, hit_spans {SPANS}, item_ids array<string>"
 
@@ -30,8 +30,8 @@ def mark_contamination(
     - ``item_ids``: the items that occur, as sorted strings;
     - ``contaminated``: whether any word is hit.
 
-    The search tables of at most ``block_bytes`` of items are broadcast at a time, and the corpus is
-    never shuffled. A larger benchmark takes one pass per block, with the same result.
+    The search tables of at most ``block_bytes`` of items are broadcast at a time. One block needs
+    no shuffle. A larger benchmark takes one pass per block, of which only the hits are kept.
 
     Null and empty texts have no words, in either table. Every row is judged alone, whatever its
     id, and an empty benchmark marks nothing. Items that share an id are listed once; an item
@@ -40,12 +40,23 @@ def mark_contamination(
     if window < 1:
         raise ValueError(f"A window needs at least one word, not {window}")
     nothing = {"hit_spans": F.array().cast(SPANS), "item_ids": F.array().cast("array<string>")}
-    marked = docs.withColumns(nothing)
-    inputs = utf8("text"), F.col("hit_spans"), F.col("item_ids")
-    for done, (ids, texts) in enumerate(_blocks(benchmark, block_bytes)):
-        items = _Items(ids, texts, window)
-        marked = annotate(materialize(marked) if done else marked, items.search, _FOUND, *inputs)
-    return marked.withColumn("contaminated", F.col("n_hit") > 0)
+    unmarked, hits = docs.withColumns(nothing), []
+
+    def search(rows: DataFrame, block: tuple[list, list]) -> DataFrame:
+        kernel = _Items(*block, window).search
+        return annotate(rows, kernel, _FOUND, utf8("text"), *map(F.col, nothing))
+
+    blocks = _blocks(benchmark, block_bytes)
+    last = next(blocks)
+    for block in blocks:
+        found = search(unmarked, last).where("n_hit > 0")
+        hits.append(stored(found.select(document_key().alias("key"), *nothing).distinct()))
+        last = block
+    if hits:
+        merged = (F.flatten(F.collect_list(name)).alias(name) for name in nothing)
+        earlier = stored(reduce(DataFrame.union, hits).groupBy("key").agg(*merged))
+        unmarked = attach(docs, earlier, {"key": document_key()})
+    return search(unmarked, last).withColumn("contaminated", F.col("n_hit") > 0)
 
 
 def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[tuple[list, list]]:
@@ -90,7 +101,7 @@ class _Items:
         known = pc.index_in(words.vocabulary, self._vocabulary).fill_null(len(self._vocabulary))
         symbols = words.ids.holding(np.asarray(known)[words.ids.values])
         hit = symbols.covered(*symbols.locate(spans))
-        found = [set(earlier) for earlier in item_ids.to_pylist()]
+        found = [set(earlier or ()) for earlier in item_ids.to_pylist()]
         for table, items_of in self._tables:
             for starts, patterns in table.occurrences(symbols):
                 hit.values[starts[:, None] + np.arange(table.length)] = True

@@ -1,10 +1,15 @@
+from dataclasses import replace
+from unittest.mock import patch
+
 import numpy as np
 import pytest
 
 from tests.llm.corpus import by_id, cluttered, least_reachable, read
 from tillwise.functions.arrays import unit_rows
+from tillwise.llm import vector_dedup
 from tillwise.llm.frames import stored
 from tillwise.llm.queries import embedding_duplicates
+from tillwise.llm.tiles import compare_in_tiles
 from tillwise.llm.vector_dedup import PivotIndex, link_recall, mark_near_duplicates
 
 VECTORS = "vec_id long, embedding array<double>"
@@ -50,6 +55,22 @@ def test_a_large_family_is_counted_once_across_lists_and_tiles(spark):
     }
 
 
+def test_dividing_long_lists_changes_no_result(spark):
+    rng = np.random.default_rng(2)
+    base = unit_rows(rng.standard_normal((700, 32)))
+    matrix = np.vstack([base, at_cosine(rng, base, 0.95)])
+    vectors = spark.createDataFrame(list(enumerate(matrix.tolist())), VECTORS)
+    whole = PivotIndex(described=3, listed=2, shared=2, max_pivots=10)
+    with patch.object(vector_dedup, "compare_in_tiles", wraps=compare_in_tiles) as compare:
+        found = [
+            by_id(mark_near_duplicates(vectors, index=index), "vec_id")
+            for index in (whole, replace(whole, block_rows=50))
+        ]
+    buckets = [call.args[0].select("bucket").distinct().count() for call in compare.call_args_list]
+    assert buckets[0] <= 10 < buckets[1]
+    assert found[0] == found[1] and sum(row.n_links for row in found[0].values()) > 1000
+
+
 def test_odd_rows(spark):
     nan, inf = float("nan"), float("inf")
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, nan], [1.0, inf], [1.0, -inf]]

@@ -25,6 +25,9 @@ from tillwise.plans.blocks import SideTable
 
 _PIVOTS_PER_ROOT_OF_ROWS = 12
 
+# A bucket is a list's pivot times this, plus one more than a second pivot if the list is divided.
+_LIST = 1 << 32
+
 
 @dataclass(frozen=True)
 class PivotIndex:
@@ -61,8 +64,7 @@ def mark_near_duplicates(
     schema = T.StructType([*nodes.schema, T.StructField("pivots", T.ArrayType(T.IntegerType()))])
     described = stored(nodes.mapInArrow(partial(_describe, pivots, index.described), schema))
 
-    lists = f"explode(slice(pivots, 1, {index.listed})) AS bucket"
-    members = described.selectExpr("node", lists, "1 AS weight", "true AS active")
+    members = _list_members(described, index).selectExpr("*", "1 AS weight", "true AS active")
     link = partial(_link_tile, index, threshold)
     payloads = described.drop("first_id", "digest")
     found = compare_in_tiles(members, payloads, index.block_rows, link, f"{LINKS}, links long")
@@ -168,6 +170,29 @@ def _describe(
             yield rows.append_column("pivots", from_matrix(permutation))
 
 
+def _list_members(described: DataFrame, index: PivotIndex) -> DataFrame:
+    """The ``bucket`` of each entry of the inverted lists.
+
+    Candidates share more than one pivot, so a list can be divided by a second one without losing
+    any. That repeats its vectors, and is done where it takes fewer copies than tiling the list.
+    """
+    lists = f"explode(slice(pivots, 1, {index.listed})) AS pivot"
+    entries = described.selectExpr("node", "pivots", lists)
+    long = entries.groupBy("pivot").count().where(f"count > {index.described * index.block_rows}")
+    divided = [pivot for pivot, _ in long.collect()] if index.shared > 1 else []
+    others = F.array_remove("pivots", F.col("pivot"))
+    if divided:
+        finer = entries.where(F.col("pivot").isin(divided)).select("pivot", F.posexplode(others))
+        counts = F.expr("count(*) AS n"), F.expr("count_if(pos = 0) AS own")
+        sizes = finer.groupBy("pivot", "col").agg(*counts)
+        copies = f"{{0}} * ceil({{0}} / {index.block_rows})".format
+        savings = sizes.groupBy("pivot").agg(F.expr(f"{copies('sum(own)')} - sum({copies('n')})"))
+        divided = [pivot for pivot, saved in savings.collect() if saved > 0]
+    seconds = F.when(F.col("pivot").isin(divided), others).otherwise(F.lit([-1]))
+    entries = entries.withColumn("second", F.explode(seconds))
+    return entries.selectExpr("node", f"pivot * {_LIST} + second + 1 AS bucket")
+
+
 def _shared_counts(ours: np.ndarray, theirs: np.ndarray, below: int | None = None) -> np.ndarray:
     """How many pivots each two rows have in common, if wanted only those ``below`` a number."""
     pivots, places = np.unique(np.concatenate([ours, theirs]), return_inverse=True)
@@ -179,15 +204,18 @@ def _shared_counts(ours: np.ndarray, theirs: np.ndarray, below: int | None = Non
 
 
 def _link_tile(
-    index: PivotIndex, threshold: float, pivot: int, left: pa.Table, right: pa.Table
+    index: PivotIndex, threshold: float, bucket: int, left: pa.Table, right: pa.Table
 ) -> dict:
     """Per linked vector, its number of links here and the least node that it reaches here.
 
-    A pair that is in several lists counts only in the one with the lowest number.
+    A pair that is in several buckets counts only in the one with the lowest number.
     """
+    pivot, second = divmod(bucket, _LIST)
     ours, theirs = (to_matrix(side["pivots"]).astype(np.int32) for side in (left, right))
     candidates = _shared_counts(ours, theirs) >= min(index.shared, ours.shape[1])
     candidates &= _shared_counts(ours[:, : index.listed], theirs[:, : index.listed], pivot) == 0
+    if second:
+        candidates &= _shared_counts(ours, theirs, second - 1) == (pivot < second)
     candidates = np.triu(candidates, 1) if left is right else candidates
 
     rows, columns = np.flatnonzero(candidates.any(axis=1)), np.flatnonzero(candidates.any(axis=0))

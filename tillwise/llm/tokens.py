@@ -24,7 +24,9 @@ def count_tokens(docs: DataFrame, tokenizer: "ByteLevelBpe") -> DataFrame:
     """Add ``n_bytes`` and ``n_tokens`` of each whole text, without begin or end tokens.
 
     Null and empty texts have none. The string of a special token counts as that one token. Every
-    row is counted alone, whatever its other columns, and nothing is shuffled.
+    row is counted alone, whatever its other columns, and nothing is shuffled. What is a letter
+    follows the Unicode version of ``regex``, so the very newest characters may be cut differently
+    than by another tokenizer.
     """
 
     def count(texts: pa.Array) -> dict:

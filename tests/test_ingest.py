@@ -21,8 +21,7 @@ from tillwise.jobs.products import load_product_list
 from tillwise.operators.features import customer_features
 from tillwise.queries.shop import AS_OF
 from tillwise.schemas import FILE_HEADERS, INVOICE_LINES, LINE, PRODUCTS, TRAINING_SET, WORKBOOKS
-from tillwise.settings import WHOLE_FILE_BYTES
-from tillwise.sources.archives import unpack
+from tillwise.sources.archives import unescape_names, unpack
 from tillwise.sources.csv_files import read_csv, read_transactions, write_csv
 from tillwise.sources.records import accepted
 from tillwise.sources.tables import read_table
@@ -33,6 +32,7 @@ GOOD = ["1", "10001", "MUG", 2, NOON, "1.50", "7", "Norvale"]
 
 # Awkward on purpose, and made up for the test.
 TEXTS = [" padded ", 'say "hi", twice', "back\\", '\\"', "two\nlines", "crlf\r\ninside", "#1", "样🎁"]
+TEXTS += ["X\r", "\r"]
 
 
 def _with(**values) -> list:
@@ -71,6 +71,13 @@ def test_csv_lines(any_shop):
     assert_same_rows(_values(any_shop.run("read_transaction_csv")), expected)
 
 
+def test_csv_lines_of_many_split_files(spark, odd_shop):
+    folder = unpack(odd_shop.table("csv_exports"))
+    with limits(spark, {"spark.sql.files.maxPartitionBytes": 700}):
+        found = dicts(unescape_names(accepted(read_transactions(spark, folder))))
+    assert_same_rows(found, odd_shop.run("read_transaction_csv"))
+
+
 def test_cleaned_files(any_shop):
     expected = [r for records in _records(any_shop).values() for r in records if r and _is_clean(r)]
     assert_same_rows(_values(any_shop.run("clean_transactions_job")), expected)
@@ -172,9 +179,11 @@ def test_cleaning_keeps_text_exactly_and_replaces_earlier_output(spark, tmp_path
 
     for _ in range(2):
         figures = ingest.clean_transactions(spark, str(raw), output)
-    assert figures == {"original_rows": 9, "removed_rows": 1, "final_rows": 8, "quarantined": 1}
+    plain = spark.read.csv(figures.pop("clean_path"), header=True, multiLine=True, escape='"')
+    assert plain.count() == len(TEXTS)
+    assert figures == {"original_rows": 11, "removed_rows": 1, "final_rows": 10, "quarantined": 1}
     again = ingest.clean_transactions(spark, f"{output}/clean", str(tmp_path / "again"))
-    assert again == {"original_rows": 8, "removed_rows": 0, "final_rows": 8, "quarantined": 0}
+    assert again.items() >= {"original_rows": 10, "final_rows": 10, "quarantined": 0}.items()
     twice = accepted(read_transactions(spark, str(tmp_path / "again" / "clean")))
     assert tuples(twice, "description", "country") == sorted((text, text) for text in TEXTS)
 
@@ -182,7 +191,7 @@ def test_cleaning_keeps_text_exactly_and_replaces_earlier_output(spark, tmp_path
 @pytest.mark.parametrize("block_bytes", [97, 4000])
 def test_a_split_file_gives_the_same_records_as_a_whole_one(spark, tmp_path, block_bytes):
     pick = random.Random(block_bytes)
-    bits = ['"', "\n", "\n", ",", "a", "\r\n", transaction_file([GOOD] * 5)]
+    bits = ['"', "\n", "\n", ",", "a", "\r", "\r\n", transaction_file([GOOD] * 5)]
 
     def text() -> str:
         return "".join(pick.choices(bits, k=pick.randint(1, 4)))
@@ -195,14 +204,63 @@ def test_a_split_file_gives_the_same_records_as_a_whole_one(spark, tmp_path, blo
     records = list(csv.reader(io.StringIO(content, newline="")))[1:]
     expected = [line for line in map(_parse, records) if line]
 
-    for whole_bytes in (1, 10**9):
-        sizes = {WHOLE_FILE_BYTES: whole_bytes, "spark.sql.files.maxPartitionBytes": block_bytes}
-        with limits(spark, sizes):
+    for size in (block_bytes, 10**9):
+        small_batches = {"spark.sql.execution.arrow.maxRecordsPerBatch": 7}
+        with limits(spark, {"spark.sql.files.maxPartitionBytes": size} | small_batches):
             found = dicts(read_transactions(spark, str(tmp_path)))
         assert [row["record"] for row in found if row["fault"]] == ["4,short"]
         assert_same_rows([row[1:9] for row in _values(found) if not row[9]], expected)
 
 
+@pytest.mark.parametrize("block_bytes", [40, 10**9])
+def test_a_quote_that_never_closes_costs_one_record(spark, tmp_path, block_bytes):
+    cut_off = f'2,10001,MUG,1,{NOON},1,7,x,"cut\noff\nhere'
+    (tmp_path / "a.csv").write_text(transaction_file([GOOD]) + cut_off)
+    with limits(spark, {"spark.sql.files.maxPartitionBytes": block_bytes}):
+        records = read_transactions(spark, f"{tmp_path}/a.csv")
+        found = tuples(records, "file_name", "fault", "record")
+    assert found == [("a.csv", None, None), ("a.csv", "field_count", cut_off)]
+
+
+def test_deliveries_are_matched_by_their_own_headers_and_dates(spark, tmp_path):
+    swapped = "InvoiceNo,StockCode,Description,Quantity,InvoiceDate,UnitPrice,Country,CustomerID"
+    deliveries = {
+        "swapped.csv": f"\ufeff{swapped}\r\n1,A,MUG,2,{NOON},1.5,France,7.0\r\n",
+        "may/a.csv": '" Customer ID",Till,Invoice Date,CustomerID,country\n8,1,3/10/2024 2:30,9,x',
+        "may/b.csv": "CustomerID,InvoiceDate\n9,12/1/2010 8:26\n9,2/30/2024 8:26\n9,1.2.2024\n9",
+    }
+    for name, content in deliveries.items():
+        (tmp_path / "in" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "in" / name).write_bytes(content.encode())
+    formats = ["yyyy-MM-dd HH:mm:ss", "M/d/yyyy H:mm"]
+    ingest.import_deliveries(spark, f"{tmp_path}/in", str(tmp_path), formats)
+    shown = "delivery", "customer_id", "country", "invoice_ts"
+    assert tuples(read_table(spark, f"{tmp_path}/lines"), *shown) == [
+        ("may", "8", None, datetime(2024, 3, 10, 2, 30)),
+        ("may", "9", None, datetime(2010, 12, 1, 8, 26)),
+        ("swapped", "7.0", "France", datetime(2024, 3, 10, 12)),
+    ]
+    assert tuples(read_table(spark, f"{tmp_path}/quarantine")) == [
+        ("may/b.csv", "bad_invoice_ts", "9,1.2.2024"),
+        ("may/b.csv", "bad_invoice_ts", "9,2/30/2024 8:26"),
+        ("may/b.csv", "field_count", "9"),
+    ]
+
+
+def test_loading_fails_for_columns_that_no_transaction_file_has(spark, tmp_path):
+    (tmp_path / "a.csv").write_text(",".join(FILE_HEADERS[:3]))
+    (tmp_path / "b.csv").write_text(",".join(FILE_HEADERS[4:7]) + ",quantity\n,,,1\n")
+    with pytest.raises(MissingColumnsError) as failure:
+        ingest.load_transactions(spark, str(tmp_path), f"{tmp_path}/_out")
+    assert failure.value.columns == ["Quantity", "Country"]
+
+
+def test_types_are_inferred_without_a_schema(spark, tmp_path):
+    rows = spark.createDataFrame([("a", 1, 0.5), ("b", None, 2.0)], "x string, n int, share double")
+    inferred = read_csv(spark, write_csv(rows, str(tmp_path)))
+    assert inferred.dtypes == rows.dtypes and tuples(inferred) == tuples(rows)
+
+
 def test_quarantine_holds_what_was_not_loaded(any_shop):
     counts = Counter(row["file_name"] for row in any_shop.run("quarantined_records"))
     assert all(counts[name] == records.count(None) for name, records in _records(any_shop).items())

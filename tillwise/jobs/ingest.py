@@ -1,6 +1,7 @@
 """Loading, cleaning and auditing transaction files and workbooks."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -12,10 +13,16 @@ from tillwise.operators.columns import union_sources
 from tillwise.operators.quality import first_rows, problem_rows, quality_report, require_passed
 from tillwise.plans.parallel import together
 from tillwise.plans.scratch import cached
-from tillwise.schemas import INVOICE_LINES
+from tillwise.schemas import INVOICE_LINES, LINE
 from tillwise.sources.archives import read_files
-from tillwise.sources.csv_files import read_transactions, write_transactions
-from tillwise.sources.records import accepted, rejected
+from tillwise.sources.csv_files import (
+    read_transactions,
+    require_file_columns,
+    transaction_records,
+    transaction_texts,
+    write_transactions,
+)
+from tillwise.sources.records import DATE_FORMAT, accepted, rejected
 from tillwise.sources.tables import read_table, write_table
 from tillwise.sources.workbooks import check_headers, require_headers, sheet_rows, workbook_records
 
@@ -44,12 +51,48 @@ def _store_lines(records: DataFrame, output_dir: str) -> dict:
     )
 
 
-def load_transactions(spark: SparkSession, input_dir: str, output_dir: str) -> Report:
+@contextmanager
+def _checked_records(
+    spark: SparkSession, input_dir: str, date_formats: Sequence[str]
+) -> Iterator[DataFrame]:
+    """The records of a folder, read once. Fails if a required column is in none of its files."""
+    with cached(transaction_texts(spark, input_dir)) as texts:
+        require_file_columns(texts)
+        yield transaction_records(texts, date_formats)
+
+
+def load_transactions(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    date_formats: Sequence[str] = (DATE_FORMAT,),
+) -> Report:
     """Load a folder of transaction CSV files into the tables ``lines`` and ``quarantine``."""
-    with cached(read_transactions(spark, input_dir)) as records:
+    with _checked_records(spark, input_dir, date_formats) as records:
         return report("load_transactions", **_store_lines(records, output_dir))
 
 
+def import_deliveries(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    date_formats: Sequence[str] = (DATE_FORMAT,),
+) -> Report:
+    """Load CSV deliveries with differing columns and dates into ``lines`` and ``quarantine``.
+
+    Each file or subfolder of ``input_dir`` is a delivery. Its lines carry its name, without an
+    ending '.csv' or a beginning 'delivery='.
+    """
+    delivery = r"regexp_replace(substring_index(file_name, '/', 1), r'^delivery=|\.csv$', '')"
+
+    def store(lines: DataFrame) -> dict:
+        named = lines.selectExpr(f"{delivery} AS delivery", *LINE.names)
+        return {"lines": _write_counted(named, f"{output_dir}/lines")}
+
+    with _checked_records(spark, input_dir, date_formats) as records:
+        return report("import_deliveries", **_with_quarantine(records, output_dir, store))
+
+
 def load_workbooks(spark: SparkSession, input_dir: str, output_dir: str) -> Report:
     """Load a folder of workbooks into the tables ``lines`` and ``quarantine``.
 
@@ -74,16 +117,24 @@ def check_workbooks(spark: SparkSession, input_dir: str, output_dir: str) -> Rep
     return report("check_workbooks", **counts)
 
 
-def clean_transactions(spark: SparkSession, input_dir: str, output_dir: str) -> Report:
-    """Turn raw transaction CSV files into ``clean`` ones, and count the rows removed."""
+def clean_transactions(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    date_formats: Sequence[str] = (DATE_FORMAT,),
+) -> Report:
+    """Turn raw transaction CSV files into ``clean`` ones, and count the rows removed.
+
+    The report's ``clean_path`` is a plain folder with this run's files only.
+    """
 
     def clean(lines: DataFrame) -> dict:
         counts = Observation()
         counted = lines.observe(counts, *cleaning_counts())
-        write_transactions(clean_lines(counted), f"{output_dir}/clean")
-        return counts.get
+        path = write_transactions(clean_lines(counted), f"{output_dir}/clean")
+        return counts.get | {"clean_path": path}
 
-    with cached(read_transactions(spark, input_dir)) as records:
+    with _checked_records(spark, input_dir, date_formats) as records:
         return report("clean_transactions", **_with_quarantine(records, output_dir, clean))
 
 

@@ -26,13 +26,14 @@ def build_features(
 ) -> Report:
     """Write ``customer_features`` and the classifier's ``training_set`` as header CSV."""
     features = materialize(customer_features(read_table(spark, lines_path, LINE), as_of))
-    examples, _, _ = together(
+    examples, features_path, training_path = together(
         spark,
         partial(as_dicts, first_rows(features.where("abandonment_rate > 0"), ABANDONER_EXAMPLES)),
         partial(write_csv, features, f"{output_dir}/customer_features"),
         partial(write_csv, training_set(features), f"{output_dir}/training_set"),
     )
-    return report("build_features", customers_with_abandonment=examples)
+    paths = {"features_path": features_path, "training_set_path": training_path}
+    return report("build_features", customers_with_abandonment=examples, **paths)
 
 
 def preprocess_workbooks(

@@ -23,7 +23,7 @@ def shared_folder(spark: SparkSession) -> str:
     if folder is None:
         if not is_local(spark):
             raise StorageError(f"Set {CHECKPOINT_DIR} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="tillwise-")
+        folder = files.temporary_subfolder(spark, tempfile.gettempdir(), "tillwise")
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.plans.scratch import scratch_folder
-from tillwise.sources.files import qualified, task_file_system
+from tillwise.sources.files import qualified, task_folder
 from tillwise.sources.versions import current_paths
 
 
@@ -43,7 +43,7 @@ def unpack(archive: DataFrame) -> str:
     uri = qualified(spark, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, path = task_file_system(uri)
+        system, path = task_folder(uri)
         for batch in batches:
             for name, content in zip(batch["file_name"].to_pylist(), batch["content"]):
                 draft = f"{path}/.{uuid.uuid4().hex}"

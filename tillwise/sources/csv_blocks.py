@@ -1,123 +1,195 @@
-"""The records of CSV files too large for one task.
+"""The records of header CSV files of any size, each with the layout of its own file's header.
 
-A quoted field may hold line breaks, so Spark's own reader will not split such a file: a task that
-starts in the middle cannot know whether it is inside quotes. Here the file is read as plain lines,
-in blocks. A first pass finds how each block would end if entered outside quotes and if entered
-inside, which settles how each is entered. After that, only the lines of multi-line records are
-shuffled.
+Spark's reader takes one header for all files, and gives a whole file to one task as soon as a
+quoted field may hold a line break: a task that starts in the middle cannot know whether it is
+inside quotes. Here files are read as plain lines, in Spark's usual blocks. For files of several
+blocks, a first pass finds how each block would end if entered outside quotes and if entered inside,
+which settles how each is entered. Only records that straddle two blocks are shuffled.
 """
 
-from collections.abc import Iterator
+import csv
+from collections.abc import Iterator, Sequence
 from functools import partial
-from itertools import pairwise
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tillwise.functions.arrays import Batches, to_numpy
-from tillwise.functions.windows import so_far
+from tillwise.operators.columns import normal_header
 
-_QUOTED = '"(?:[^"]++|"")*+'
-_ENDS_IN_QUOTES = rf'\A(?:(?:{_QUOTED}"|(?!"))[^,]*+,)*+{_QUOTED}\z'
+OPEN_QUOTE = '"(?:[^"]++|"")*+'
+_ENDS_IN_QUOTES = rf'\A(?:(?:{OPEN_QUOTE}"|(?!"))[^,]*+,)*+{OPEN_QUOTE}\z'
 
-_MARKED = """file long, block long, place long, file_name string, value string,
-    continues boolean, goes_on boolean"""
+_RECORDS = pa.schema(
+    {
+        "file_name": pa.string(),
+        "width": pa.int32(),
+        "places": pa.list_(pa.int32()),
+        "value": pa.string(),
+    }
+)
 
 # The hash of a file's path, and an offset in the file.
 Block = tuple[int, int]
 
 
-def _by_block(batches: Batches) -> Iterator[tuple[Block, pa.RecordBatch]]:
-    for batch in batches:
-        blocks = np.column_stack([batch["file"], batch["block"]])
-        changes = np.flatnonzero((blocks[1:] != blocks[:-1]).any(axis=1)) + 1
-        for start, end in pairwise([0, *changes, len(blocks)]):
-            yield tuple(blocks[start].tolist()), batch[start:end]
+def record_texts(text: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """From a scan of lines with their ``file_name``: the ``value`` of each record.
+
+    ``width`` is the number of fields in the file's first line, its header, and ``places`` tells
+    where each of ``columns`` stands in it, if it does. Every file with a header also gives one row
+    whose value is null.
+    """
+    quoted = """contains(value, '"')"""
+    lines = text.selectExpr(
+        "xxhash64(_metadata.file_path) AS file",
+        "_metadata.file_block_start AS block",
+        "_metadata.file_block_length < _metadata.file_size AS split",
+        "file_name",
+        "value",
+        f"{quoted} AND value RLIKE r'{_ENDS_IN_QUOTES}' AS from_outside",
+        f"""NOT {quoted} OR concat('"', value) RLIKE r'{_ENDS_IN_QUOTES}' AS from_inside""",
+    )
+    entered_inside, headers = _entries_and_headers(lines.where("split"))
+    layout = from_arrow_schema(_RECORDS)
+    records = lines.mapInArrow(partial(_whole_records, entered_inside, headers, columns), layout)
+    if not entered_inside:
+        return records
+    straddling = _straddling_records(lines.where("split"), entered_inside)
+    return records.union(straddling.mapInArrow(partial(_laid_out_rows, headers, columns), layout))
+
+
+def _by_block(batches: Batches) -> Iterator[tuple[Block, Batches]]:
+    def runs() -> Iterator[tuple[Block, pa.RecordBatch]]:
+        for batch in batches:
+            blocks = np.column_stack([batch["file"], batch["block"]])
+            changes = np.flatnonzero((blocks[1:] != blocks[:-1]).any(axis=1)) + 1
+            for start, end in pairwise([0, *changes, len(blocks)]):
+                yield tuple(blocks[start].tolist()), batch[start:end]
+
+    return ((block, map(itemgetter(1), parts)) for block, parts in groupby(runs(), itemgetter(0)))
 
 
 def _inside_quotes(lines: pa.RecordBatch, at_first: bool) -> np.ndarray:
-    """Whether a quote is open before each of the lines, and after the last."""
+    """Whether a quote is open after each of the lines."""
     ends = [to_numpy(lines[name], bool) for name in ("from_outside", "from_inside")]
     turning = np.flatnonzero(ends[0] | ~ends[1])
     states = [at_first]
     for line in turning:
         states.append(bool(ends[states[-1]][line]))
-    return np.repeat(states, np.diff(turning, prepend=-1, append=lines.num_rows))
+    return np.repeat(states, np.diff(turning, prepend=0, append=lines.num_rows))
+
+
+def _header_and_rest(block: Block, parts: Batches) -> tuple[pa.RecordBatch | None, Batches]:
+    """The first line of the file, if it is in this block, and the other lines."""
+    if block[1] > 0:
+        return None, parts
+    first = next(parts)
 
+    def rest() -> Batches:
+        if first.num_rows > 1:
+            yield first[1:]
+        yield from parts
 
-def _block_endings(batches: Batches) -> Batches:
-    endings = {}
-    for block, lines in _by_block(batches):
-        entries = endings.get(block, (False, True))
-        endings[block] = [bool(_inside_quotes(lines, entry)[-1]) for entry in entries]
-    if endings:
-        yield pa.record_batch({"block": list(endings), "endings": list(endings.values())})
+    return first[:1], rest()
 
 
-def _entered_inside(lines: DataFrame) -> set[Block]:
-    """The blocks that begin inside quotes. One short row per block is collected to find them."""
-    flags = lines.select("file", "block", "from_outside", "from_inside")
-    blocks = flags.mapInArrow(_block_endings, "block array<long>, endings array<boolean>").collect()
-    entered, open_in = set(), {}
-    for (file, offset), endings in sorted(blocks):
+def _block_summaries(batches: Batches) -> Batches:
+    for block, parts in _by_block(batches):
+        header, parts = _header_and_rest(block, parts)
+        endings = [False, True]
+        for lines in parts:
+            endings = [bool(_inside_quotes(lines, entry)[-1]) for entry in endings]
+        text = header["value"] if header else pa.nulls(1, pa.string())
+        yield pa.record_batch({"block": [block], "endings": [endings], "header": text})
+
+
+def _entries_and_headers(lines: DataFrame) -> tuple[set[Block], dict[int, str]]:
+    """The blocks that begin inside quotes, and each file's header, from one short row per block."""
+    schema = "block array<long>, endings array<boolean>, header string"
+    summaries = lines.mapInArrow(_block_summaries, schema).collect()
+    entered, open_in, headers = set(), {}, {}
+    for (file, offset), endings, header in sorted(summaries, key=itemgetter(0)):
+        headers.setdefault(file, header)
         if inside := open_in.get(file, False):
             entered.add((file, offset))
         open_in[file] = endings[inside]
-    return entered
-
-
-def _marked(entered_inside: set[Block], whole: bool, batches: Batches) -> Batches:
-    """The lines after the header that are whole records, or else those that are parts of one."""
-    reached = {}
-    for block, lines in _by_block(batches):
-        if block[1] == 0 and block not in reached:
-            lines = lines[1:]
-        inside = _inside_quotes(lines, reached.get(block, block in entered_inside))
-        reached[block] = bool(inside[-1])
-        continues, goes_on = inside[:-1], inside[1:]
-        yield (
-            lines.drop_columns(["from_outside", "from_inside"])
-            .append_column("continues", pa.array(continues))
-            .append_column("goes_on", pa.array(goes_on))
-            .filter((continues | goes_on) != whole)
-        )
-
-
-def _joined(parts: DataFrame, group: list[str], order: str) -> DataFrame:
-    """Within each group, join every part that ``continues`` a record to the parts before it."""
-    in_order = Window.partitionBy(group).orderBy(order)
-    texts = f"sort_array(collect_list(struct({order}, value))).value"
-    return (
-        parts.withColumn("record", F.expr("count_if(NOT continues)").over(so_far(in_order)))
-        .groupBy(*group, "record")
-        .agg(
-            F.expr(rf"array_join({texts}, '\n') AS value"),
-            F.expr(f"min_by(continues, {order}) AS continues"),
-            F.expr(f"max_by(goes_on, {order}) AS goes_on"),
-        )
-    )
-
-
-def record_texts(text: DataFrame) -> DataFrame:
-    """``file_name`` and ``value`` of each record after the header, from a scan of lines."""
-    quoted = """contains(value, '"')"""
-    lines = text.selectExpr(
-        "xxhash64(_metadata.file_path) AS file",
-        "_metadata.file_block_start AS block",
-        "monotonically_increasing_id() AS place",
-        "_metadata.file_name",
-        "value",
-        f"{quoted} AND value RLIKE r'{_ENDS_IN_QUOTES}' AS from_outside",
-        f"""NOT {quoted} OR concat('"', value) RLIKE r'{_ENDS_IN_QUOTES}' AS from_inside""",
-    )
-    entered_inside = _entered_inside(lines)
-    records = lines.mapInArrow(partial(_marked, entered_inside, True), _MARKED)
-    fragments = lines.mapInArrow(partial(_marked, entered_inside, False), _MARKED)
-    # At most two parts per block stay unfinished, and only those meet across their file.
-    parts = _joined(fragments, ["file", "file_name", "block"], "place").selectExpr(
-        "*", "IF(continues OR goes_on, -1, block) AS scope", "struct(block, record) AS position"
-    )
-    joined = _joined(parts, ["file", "file_name", "scope"], "position")
-    return records.select("file_name", "value").union(joined.select("file_name", "value"))
+    return entered, headers
+
+
+def _stretches(parts: Batches, inside: bool) -> Iterator[tuple[str, pa.Array, bool, bool]]:
+    """A block's lines joined into records: file name, texts, and whether these lack their
+    beginning and their end."""
+    held, continues = pa.array([], pa.string()), inside
+    for lines in parts:
+        name, still_open = lines["file_name"][0].as_py(), _inside_quotes(lines, inside)
+        borders = np.append(0, len(held) + np.flatnonzero(~still_open) + 1)
+        values = pa.concat_arrays([held, lines["value"]])
+        texts = pc.binary_join(pa.ListArray.from_arrays(borders, values), "\n")
+        held, inside = values[borders[-1] :], bool(still_open[-1])
+        if continues and len(texts):
+            yield name, texts[:1], True, False
+            texts, continues = texts[1:], False
+        if len(texts):
+            yield name, texts, False, False
+    if len(held):
+        yield name, pa.array(["\n".join(held.to_pylist())]), continues, True
+
+
+def _laid_out(name: str, header: str, columns: Sequence[str], texts: pa.Array) -> pa.RecordBatch:
+    names = [normal_header(field) for field in next(csv.reader([header.replace("\r", " ")]))]
+    places = [names.index(column) if column in names else None for column in columns]
+    described = zip([name, len(names), places], _RECORDS.types)
+    constants = [pa.repeat(pa.scalar(value, kind), len(texts)) for value, kind in described]
+    return pa.record_batch([*constants, texts], schema=_RECORDS)
+
+
+def _goes_on(block: Block, entered_inside: set[Block]) -> bool:
+    """For a block that ends inside quotes: whether the file has further lines."""
+    return any(file == block[0] and offset > block[1] for file, offset in entered_inside)
+
+
+def _whole_records(
+    entered_inside: set[Block], headers: dict[int, str], columns: Sequence[str], batches: Batches
+) -> Batches:
+    for block, parts in _by_block(batches):
+        first, parts = _header_and_rest(block, parts)
+        header = first["value"][0].as_py() if first else headers[block[0]]
+        if first:
+            no_value = pa.nulls(1, pa.string())
+            yield _laid_out(first["file_name"][0].as_py(), header, columns, no_value)
+        for name, texts, continues, unfinished in _stretches(parts, block in entered_inside):
+            if not (continues or unfinished and _goes_on(block, entered_inside)):
+                yield _laid_out(name, header, columns, texts)
+
+
+def _fragments(entered_inside: set[Block], batches: Batches) -> Batches:
+    names = ["file", "block", "file_name", "continues", "value"]
+    for block, parts in _by_block(batches):
+        _, parts = _header_and_rest(block, parts)
+        for name, texts, continues, unfinished in _stretches(parts, block in entered_inside):
+            if continues or unfinished and _goes_on(block, entered_inside):
+                yield pa.record_batch([[block[0]], [block[1]], [name], [continues], texts], names)
+
+
+def _straddling_records(lines: DataFrame, entered_inside: set[Block]) -> DataFrame:
+    """Join the at most two unfinished fragments of each block across their file."""
+    schema = "file long, block long, file_name string, continues boolean, value string"
+    fragments = lines.mapInArrow(partial(_fragments, entered_inside), schema)
+    number = "count_if(NOT continues) OVER (PARTITION BY file ORDER BY block, NOT continues)"
+    joined = r"array_join(sort_array(collect_list(struct(block, value))).value, '\n') AS value"
+    numbered = fragments.withColumn("record", F.expr(number))
+    return numbered.groupBy("file", "file_name", "record").agg(F.expr(joined))
+
+
+def _laid_out_rows(headers: dict[int, str], columns: Sequence[str], batches: Batches) -> Batches:
+    for batch in batches:
+        for row in batch.to_pylist():
+            text = pa.array([row["value"]])
+            yield _laid_out(row["file_name"], headers[row["file"]], columns, text)

@@ -1,17 +1,20 @@
 """Header CSV that keeps text exactly: outer spaces, quotes, backslashes and line breaks."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import re
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tillwise.errors import MissingColumnsError
 from tillwise.operators.columns import normalize_columns, require_columns
 from tillwise.plans.ranking import with_position
 from tillwise.schemas import FILE_HEADERS, LINE
-from tillwise.settings import WHOLE_FILE_BYTES
 from tillwise.sources import files
 from tillwise.sources.archives import unescape_names
-from tillwise.sources.csv_blocks import record_texts
-from tillwise.sources.records import SHAPES, parsed, typed_records
+from tillwise.sources.csv_blocks import OPEN_QUOTE, record_texts
+from tillwise.sources.records import DATE_FORMAT, SHAPES, parsed, parsed_time, typed_records
 from tillwise.sources.versions import current_paths, replacing
 
 DIALECT = {
@@ -22,83 +25,102 @@ DIALECT = {
     "multiLine": True,
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
-    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
+    "timestampNTZFormat": DATE_FORMAT,
 }
 
 _ANY_LINE_ENDING = {name: value for name, value in DIALECT.items() if name != "lineSep"}
-_AS_TEXT = ", ".join(f"{name} string" for name in [*FILE_HEADERS, "_broken"])
+
+# A field up to its comma. A quote counts only at the start of a field.
+_FIELD = rf'\G((?:{OPEN_QUOTE}"|(?!"))[^,]*+),'
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
-    """Read files such as ``write_csv`` makes. A wrong header or a bad record fails the job."""
+def read_csv(spark: SparkSession, path: str, schema: T.StructType | str | None = None) -> DataFrame:
+    """Read files such as ``write_csv`` makes. A wrong header or a bad record fails the job.
+
+    Without a ``schema`` the types are inferred, which takes a further pass.
+    """
     strict = {
         "mode": "FAILFAST",
         "enforceSchema": False,
         # With a null marker that never occurs, a quoted empty text stays apart from no value.
         "nullValue": "\0",
     }
-    reader = spark.read.schema(schema).options(**_ANY_LINE_ENDING, **strict)
-    return reader.csv(current_paths(spark, path))
+    reader = spark.read.options(**_ANY_LINE_ENDING, **strict)
+    return reader.csv(current_paths(spark, path), schema, inferSchema=schema is None)
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
-    """Replace the content of ``path`` with header CSV files."""
+def write_csv(rows: DataFrame, path: str) -> str:
+    """Replace the content of ``path`` with header CSV files.
+
+    Returns the plain folder that holds just these files, for any reader of CSV.
+    """
     with replacing(rows.sparkSession, path) as folder:
         rows.write.options(**DIALECT).csv(folder)
+    return folder
 
 
-def _fields_of_whole_files(spark: SparkSession, paths: list[str], which: str) -> DataFrame:
-    """With LF as the record separator, a CRLF ending leaves its CR behind in the last field."""
-    return (
-        spark.read.schema(_AS_TEXT)
-        .options(**DIALECT, columnNameOfCorruptRecord="_broken")
-        .csv(paths)
-        .where(which)
-        .select("_metadata.file_name", "*")
-        .where(r"NOT (_broken IS NOT NULL AND InvoiceNo <=> '\r' AND StockCode IS NULL)")
-        .withColumn("Country", _without_final_cr("Country"))
-    )
-
+def transaction_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The unparsed records of all files in and below a folder, with their headers' layouts.
 
-def _fields_of_split_files(spark: SparkSession, paths: list[str], which: str) -> DataFrame:
-    records = record_texts(spark.read.text(paths, lineSep="\n").where(which))
-    options = {"escape": DIALECT["escape"], "columnNameOfCorruptRecord": "_broken"}
-    filled = records.withColumn("value", _without_final_cr("value")).dropna(subset="value")
-    # As a generator the parser runs once per record, whatever filters follow.
-    return filled.select("file_name", F.inline(F.array(F.from_csv("value", _AS_TEXT, options))))
+    ``file_name`` is the path within the folder.
+    """
+    paths = current_paths(spark, folder)
+    depth = len(re.split("/+", files.qualified(spark, paths[0])))
+    inner = f"nullif(regexp_replace(_metadata.file_path, '^([^/]*+/*+){{{depth}}}', ''), '')"
+    name = F.expr(f"coalesce({inner}, _metadata.file_name)")
+    text = spark.read.text(paths, lineSep="\n", recursiveFileLookup=True)
+    return unescape_names(record_texts(text.withColumn("file_name", name), FILE_HEADERS))
 
 
-def _without_final_cr(column: str) -> Column:
-    return F.expr(rf"nullif(regexp_replace({column}, r'\r\z', ''), '')")
+def require_file_columns(texts: DataFrame) -> None:
+    """Fail, naming every required column that no file has. Without any file nothing is missing."""
+    layouts = texts.where("value IS NULL")
+    counts = (f"count(places[{i}])" for i in range(len(FILE_HEADERS)))
+    total, *holders = layouts.selectExpr("count(*)", *counts).first()
+    if total and (missing := [name for name, count in zip(FILE_HEADERS, holders) if not count]):
+        raise MissingColumnsError(missing)
 
 
-def read_transactions(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per record of a folder of transaction files, however few and large they are.
+def transaction_records(texts: DataFrame, date_formats: Sequence[str]) -> DataFrame:
+    """One typed row per record, the same however its file is divided among tasks.
 
-    Beside ``file_name`` and the typed columns, ``fault`` says why a record is unusable, if it is,
-    and ``record`` then holds its text. Records may end in LF or CRLF, even within one file.
+    Columns are matched by each file's own header; absent columns and empty fields are null. Records
+    may end in LF or CRLF, even within one file. Beside ``file_name`` and the typed columns,
+    ``fault`` says why a record is unusable, if it is, and ``record`` then holds its text.
     """
-    paths = current_paths(spark, folder)
-    total = sum(files.total_bytes(spark, path) for path in paths)
-    # Splitting costs extra passes. It is kept for files that exceed one core's fair share.
-    limit = max(WHOLE_FILE_BYTES.of(spark), total // spark.sparkContext.defaultParallelism)
-    fields = _fields_of_whole_files(spark, paths, f"_metadata.file_size <= {limit}")
-    if total > limit:
-        large = _fields_of_split_files(spark, paths, f"_metadata.file_size > {limit}")
-        fields = fields.unionByName(large)
-    named = unescape_names(fields.toDF("file_name", *LINE.names, "_broken"))
-    checked = named.selectExpr(
+    record = r"IF(endswith(value, '\r'), left(value, length(value) - 1), value)"
+    filled = texts.withColumn("record", F.expr(record)).where("record != ''")
+    quoted = f"regexp_extract_all(record || ',', r'{_FIELD}', 1)"
+    split = f"""IF(contains(record, '"'), {quoted}, split(record, ','))"""
+    # The fields fall short of the record if a quote is never closed.
+    whole = "size(fields) = width AND octet_length(array_join(fields, ',')) = octet_length(record)"
+    picked = filled.withColumn("fields", F.expr(split)).selectExpr(
         "file_name",
-        *LINE.names,
-        "IF(_broken IS NULL, NULL, 'field_count') AS fault",
-        f"coalesce(_broken, to_json(array({', '.join(LINE.names)}))) AS record",
+        *(f"get(fields, places[{i}]) AS {name}" for i, name in enumerate(LINE.names)),
+        f"IF({whole}, NULL, 'field_count') AS fault",
+        "record",
     )
-    return typed_records(checked, {name: parsed(name) for name in SHAPES})
+    fields = picked.withColumns({name: F.expr(_unquoted(name)) for name in LINE.names})
+    values = {name: parsed(name) for name in SHAPES} | {"invoice_ts": parsed_time(date_formats)}
+    return typed_records(fields, values)
+
+
+def _unquoted(field: str) -> str:
+    inner = f"""regexp_replace({field}, r'\\A"((?:[^"]++|"")*+)"', '$1')"""
+    return f"""CASE WHEN {field} IN ('', '""') THEN NULL
+        WHEN startswith({field}, '"') THEN replace({inner}, '""', '"') ELSE {field} END"""
+
+
+def read_transactions(
+    spark: SparkSession, folder: str, date_formats: Sequence[str] = (DATE_FORMAT,)
+) -> DataFrame:
+    """The ``transaction_records`` of a folder of transaction files."""
+    return transaction_records(transaction_texts(spark, folder), date_formats)
 
 
-def write_transactions(lines: DataFrame, folder: str) -> None:
+def write_transactions(lines: DataFrame, folder: str) -> str:
     """Write invoice lines in the format that ``read_transactions`` reads."""
-    write_csv(lines.select(LINE.names).toDF(*FILE_HEADERS), folder)
+    return write_csv(lines.select(LINE.names).toDF(*FILE_HEADERS), folder)
 
 
 def read_product_list(spark: SparkSession, path: str) -> DataFrame:

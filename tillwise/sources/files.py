@@ -4,7 +4,7 @@ import json
 import re
 import uuid
 
-from pyarrow.fs import FileSystem, LocalFileSystem
+from pyarrow.fs import FileSystem, FileType, LocalFileSystem
 from pyspark.sql import SparkSession
 
 from tillwise.errors import StorageError
@@ -26,13 +26,6 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
-def total_bytes(spark: SparkSession, path: str) -> int:
-    """The size of everything that a path, or a pattern of paths, names."""
-    system, location = _locate(spark, path)
-    matches = system.globStatus(location) or []
-    return sum(system.getContentSummary(match.getPath()).getLength() for match in matches)
-
-
 def task_file_system(uri: str) -> tuple[FileSystem, str]:
     """For code that runs inside a task: the file system of a qualified path, and the path on it."""
     if uri.startswith("file:"):
@@ -40,6 +33,17 @@ def task_file_system(uri: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
 
 
+def task_folder(uri: str) -> tuple[FileSystem, str]:
+    """The same for a folder that the application has made and a task is about to write to.
+
+    A local folder that this machine does not have is not shared, and writing would lose the files.
+    """
+    system, path = task_file_system(uri)
+    if uri.startswith("file:") and system.get_file_info(path).type != FileType.Directory:
+        raise StorageError(f"{path} is not shared with the executors")
+    return system, path
+
+
 def subfolders(spark: SparkSession, path: str) -> list[str]:
     system, location = _locate(spark, path)
     entries = system.listStatus(location)

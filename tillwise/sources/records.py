@@ -1,10 +1,14 @@
 """From the text fields of a file to typed invoice lines. Bad records are marked, never lost."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.schemas import LINE
 
+DATE_FORMAT = "yyyy-MM-dd HH:mm:ss"
+
 # How the text of a typed column must look. Spark's own casts accept far more.
 SHAPES = {
     "quantity": r"[+-]?[0-9]+",
@@ -21,6 +25,20 @@ def parsed(name: str) -> Column:
     return F.expr(f"IF({fits}, try_cast({name} AS {LINE[name].dataType.simpleString()}), NULL)")
 
 
+def parsed_time(formats: Sequence[str]) -> Column:
+    """The text column ``invoice_ts`` by the first of some Spark datetime patterns that fits it."""
+
+    def by_pattern(pattern: str) -> Column:
+        if pattern == DATE_FORMAT:
+            return parsed("invoice_ts")
+        # Read as UTC, where every wall-clock time exists whatever the session's zone.
+        instant = F.try_to_timestamp(F.concat("invoice_ts", F.lit("|Z")), F.lit(f"{pattern}|X"))
+        since = F.expr("INTERVAL 1 MICROSECOND") * F.unix_micros(instant)
+        return F.expr("TIMESTAMP_NTZ '1970-01-01'") + since
+
+    return F.coalesce(*map(by_pattern, formats))
+
+
 def typed_records(fields: DataFrame, values: dict[str, Column]) -> DataFrame:
     """Swap text columns for their typed ``values``.
 

@@ -54,7 +54,9 @@ def test_odd_rows(spark, model):
     assert model.score(documents(spark, []), 4).count() == 0
 
 
-@pytest.mark.parametrize(("ratings", "expected"), [([], (None, 1, True)), ([(0, 2)], (2, 0, False))])
+@pytest.mark.parametrize(
+    ("ratings", "expected"), [([], (None, 1, True)), ([(0, 2)], (2, 0, False))]
+)
 def test_too_few_grades_to_learn_from(spark, ratings, expected):
     docs = documents(spark, ["some text"])
     model = QualityModel.fit(docs, spark.createDataFrame(ratings, RATINGS))

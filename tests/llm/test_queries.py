@@ -1,4 +1,4 @@
-"""The ready-made reports on made-up tables that are empty or full of nulls, and the command line."""
+"""The reports on made-up tables that are empty or full of nulls, and the command line."""
 
 import json
 

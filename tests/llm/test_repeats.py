@@ -16,6 +16,7 @@ from tillwise.llm.repeats import remove_repeats
 from tillwise.llm.suffix_order import corpus_order, prefix_free_parse
 
 PASSAGES = [prose(seed, 15).encode() for seed in range(3)] + [b"\x00", b"ab" * 20, b"\xff"]
+SCRAPS = st.binary(max_size=4)
 
 
 def brute_force(texts: list[str | None], length: int) -> list[tuple[list, bytes]]:
@@ -37,7 +38,7 @@ def brute_force(texts: list[str | None], length: int) -> list[tuple[list, bytes]
 
 
 @settings(deadline=None, max_examples=150)
-@given(st.lists(st.lists(st.sampled_from(PASSAGES) | st.binary(max_size=4), max_size=8), max_size=5))
+@given(st.lists(st.lists(st.sampled_from(PASSAGES) | SCRAPS, max_size=8), max_size=5))
 def test_dictionary_and_parse_give_the_order_of_all_suffixes(recipes):
     raw = [b"".join(parts) for parts in recipes]
     suffixes = [text[start:] for text in raw for start in range(len(text))]

@@ -93,7 +93,8 @@ class JaccardJoin:
 
         def link(_bucket: int, left: pa.Table, right: pa.Table) -> dict:
             rows, columns, _ = _similar_members(left, right, ratio)
-            return spanning_links(np.asarray(left["root"])[rows], np.asarray(right["root"])[columns])
+            ends = np.asarray(left["root"])[rows], np.asarray(right["root"])[columns]
+            return spanning_links(*ends)
 
         payloads = with_root(self._ordered, roots, "node", "root")
         further = compare_in_tiles(members, payloads, self._block_shingles, link, LINKS)
@@ -126,7 +127,7 @@ class JaccardJoin:
         found = compare_in_tiles(members, payloads, self._block_shingles, link, schema).distinct()
         ids = self._sets.select("node", "first_id")
         named = found.join(ids.toDF("node", "a"), "node").join(ids.toDF("other", "b"), "other")
-        return named.selectExpr("least(a, b) AS left_id", "greatest(a, b) AS right_id", "similarity")
+        return named.selectExpr("least(a, b) left_id", "greatest(a, b) right_id", "similarity")
 
     def _links_to_leaders(self) -> DataFrame:
         part, whole = self._ratio
@@ -174,7 +175,8 @@ def _distinct_sets(documents: DataFrame) -> DataFrame:
     """One numbered row per set, with how many of its probes are ``private``: in no other set."""
     owner = F.xxhash64("digest").alias("owner")
     probes = documents.select(owner, "probes").select("owner", F.explode("probes").alias("probe"))
-    owners = probes.groupBy("probe").agg(F.min("owner").alias("owner"), F.max("owner").alias("last"))
+    extremes = F.min("owner").alias("owner"), F.max("owner").alias("last")
+    owners = probes.groupBy("probe").agg(*extremes)
     private = owners.where("owner = last").groupBy("owner").agg(F.count("*").alias("private"))
 
     first = F.min(F.struct(F.isnull("doc_id"), F.col("doc_id").alias("first_id"), "key"))
@@ -205,7 +207,8 @@ def _rarest_first(texts: DataFrame, sets: DataFrame, similarity: Similarity) ->
         return {"shingles": shingle_sets(batch, similarity.width).to_lists()}
 
     full = annotate(texts.join(hopeful, "key"), shingle, "shingles array<long>", F.col("text"))
-    entries = settled(full.select("node", "shingles")).selectExpr("node", "explode(shingles) shingle")
+    full = settled(full.select("node", "shingles"))
+    entries = full.selectExpr("node", "explode(shingles) AS shingle")
     frequencies = settled(entries.groupBy("shingle").count().where("count > 1"))
     in_order = "array_distinct(sort_array(collect_list(struct(count, shingle))).shingle) AS shared"
     shared = entries.join(frequencies, "shingle").repartition("node").groupBy("node")
@@ -250,7 +253,8 @@ class _Block:
     def __init__(self, sets: pa.Table, ratio: tuple[int, int]):
         self.shared = Ragged.of_lists(sets["shared"])
         self.sizes, self.roots = np.asarray(sets["size"]), np.asarray(sets["root"])
-        _, heads, self.group_of = np.unique(sets["group_id"], return_index=True, return_inverse=True)
+        group_ids = np.asarray(sets["group_id"])
+        _, heads, self.group_of = np.unique(group_ids, return_index=True, return_inverse=True)
         self.groups = len(heads)
 
         lengths = np.asarray(sets["prefix_length"])[heads]

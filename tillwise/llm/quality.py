@@ -77,11 +77,12 @@ class QualityModel:
         def grade(texts: pa.Array) -> dict:
             chances = self.grade_chances(texts)
             return {
-                "expected_grade": chances @ self.grades if len(self.grades) else [None] * len(texts),
+                "expected_grade": chances @ self.grades if chances.size else [None] * len(texts),
                 "tail_probability": np.clip(1 - chances @ (self.grades < min_grade), 0, 1),
             }
 
-        graded = annotate(docs, grade, "expected_grade double, tail_probability double", utf8("text"))
+        schema = "expected_grade double, tail_probability double"
+        graded = annotate(docs, grade, schema, utf8("text"))
         return graded.withColumn("selected", F.col("tail_probability") >= confidence)
 
     def grade_chances(self, texts: pa.Array) -> np.ndarray:
@@ -95,7 +96,7 @@ def fit_cumulative_link(
 ) -> tuple[np.ndarray, np.ndarray]:
     """Thresholds and weights of greatest penalised likelihood, for levels numbered from 0.
 
-    The parameters are the first threshold and the logarithms of the gaps, so the order always holds.
+    The parameters are the first threshold and the logarithms of the gaps, which keeps the order.
     """
     cuts = int(levels.max())
 

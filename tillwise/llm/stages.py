@@ -23,7 +23,9 @@ Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 _DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 
-def run_stages(spark: SparkSession, stages: Sequence[tuple[str, Stage]], data_dir: str) -> DataFrame:
+def run_stages(
+    spark: SparkSession, stages: Sequence[tuple[str, Stage]], data_dir: str
+) -> DataFrame:
     """Pass ``documents`` through the stages. Each result is written as Parquet and read again."""
     docs = table(spark, data_dir, "documents")
     for _, stage in stages:
@@ -48,7 +50,8 @@ def keep_readable(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
     Null and empty texts are judged like any other, and repeated rows share one verdict.
     """
-    return fit_quality(docs, table(spark, data_dir, "labels")).score(docs, READABLE).where("selected")
+    model = fit_quality(docs, table(spark, data_dir, "labels"))
+    return model.score(docs, READABLE).where("selected")
 
 
 @_keeping_columns

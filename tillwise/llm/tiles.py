@@ -51,4 +51,5 @@ def compare_in_tiles(
             return layout.empty_table()
         return pa.table(kernel(bucket.as_py(), left, right), layout)
 
-    return tiled.join(payloads, "node").groupBy("bucket", "low", "high").applyInArrow(compare, schema)
+    tiles = tiled.join(payloads, "node").groupBy("bucket", "low", "high")
+    return tiles.applyInArrow(compare, schema)

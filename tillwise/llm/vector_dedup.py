@@ -73,7 +73,8 @@ def mark_near_duplicates(
     degrees = found.groupBy("node").agg(F.sum("links").alias("links"))
     classes = with_component_id(described.drop("embedding", "pivots"), found)
     classes = classes.join(degrees, "node", "left")
-    classes = classes.selectExpr("digest", "copies - 1 + coalesce(links, 0) n_links", "component_id")
+    n_links = "copies - 1 + coalesce(links, 0) AS n_links"
+    classes = classes.selectExpr("digest", n_links, "component_id")
     marked = attach(vectors, stored(classes), {"digest": _digest()})
     marked = marked.withColumns(
         {
@@ -113,7 +114,7 @@ def _is_usable() -> Column:
 
 def _digest() -> Column:
     """128 bits that stand for a vector."""
-    return F.struct(F.xxhash64("embedding").alias("a"), F.xxhash64(F.lit(1), "embedding").alias("b"))
+    return F.expr("struct(xxhash64(embedding) AS a, xxhash64(1, embedding) AS b)")
 
 
 def _distinct_vectors(vectors: DataFrame) -> DataFrame:
@@ -123,7 +124,7 @@ def _distinct_vectors(vectors: DataFrame) -> DataFrame:
 
 
 def _padded(vectors: Ragged, width: int) -> np.ndarray:
-    """Rows of doubles, cut or padded to ``width`` and scaled by a power of two so none overflows."""
+    """Rows of doubles, cut or padded to ``width``. Scaling by powers of two prevents overflow."""
     matrix = np.zeros((vectors.rows, max(width, vectors.lengths.max(initial=0))))
     matrix[np.arange(matrix.shape[1]) < vectors.lengths[:, None]] = vectors.values
     _, exponents = np.frexp(np.abs(matrix).max(axis=1, keepdims=True, initial=0))

@@ -58,7 +58,7 @@ def write_warc(
         if (first := next(rows, None)) is None:
             return
         task = TaskContext.get()
-        system, root = files.task_file_system(target)
+        system, root = files.task_folder(target)
         name = f"part-{task.partitionId():05d}.warc.gz"
         draft, written = f"{root}/.{name}.{task.taskAttemptId()}", 0
         with system.open_output_stream(draft, compression=None, buffer_size=1 << 20) as sink:

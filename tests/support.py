@@ -1,11 +1,14 @@
 """Helpers for building small inputs and comparing results."""
 
+import json
 import math
+import re
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -15,26 +18,33 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tillwise.jobs import reports
 from tillwise.queries.index import QUERIES
 from tillwise.queries.shop import Shop
 from tillwise.schemas import INVOICE_LINES, SHOP_TABLES
 from tillwise.settings import Limit
+from tillwise.sources.tables import Table
 from tillwise.sources.versions import VersionedFolder
 
 
 class ShopData(Shop):
-    """A shop folder seen by both Spark and DuckDB. Each analysis is run only once."""
+    """A shop folder seen by both Spark and DuckDB. Each analysis is run only once.
+
+    ``reports`` holds what each job last logged.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str):
         super().__init__(spark, data_dir)
-        self._results = {}
+        self._results, self.reports = {}, {}
         self._duck = duckdb.connect()
         for name in SHOP_TABLES:
             self._duck.execute(f"CREATE VIEW {name} AS SELECT * FROM '{self.path(name)}'")
 
     def run(self, name: str) -> list[dict]:
         if name not in self._results:
-            self._results[name] = dicts(QUERIES[name](self.spark, self.data_dir))
+            with mock.patch.object(reports.log, "info") as logged:
+                self._results[name] = dicts(QUERIES[name](self.spark, self.data_dir))
+            self.reports |= {job: json.loads(text) for (_, job, text), _ in logged.call_args_list}
         return self._results[name]
 
     def sql(self, statement: str) -> list[dict]:
@@ -88,13 +98,52 @@ def assert_same_rows(actual: Sequence, expected: Sequence) -> None:
 def limits(spark: SparkSession, values: dict[Limit | str, int | str]) -> Iterator[None]:
     """Change limits of the library, or settings of Spark, for the length of a block."""
     settings = {getattr(name, "key", name): str(value) for name, value in values.items()}
+    earlier = {key: spark.conf.get(key, None) for key in settings}
     for key, value in settings.items():
         spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in settings:
-            spark.conf.unset(key)
+        for key, value in earlier.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def plan_of(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def checkpointed_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """Collects the plan of everything that a block materializes."""
+    kind, seen = type(spark.range(0)), []
+    checkpoint = kind.checkpoint
+
+    def noting(rows: DataFrame) -> DataFrame:
+        seen.append(plan_of(rows))
+        return checkpoint(rows)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(kind, "checkpoint", noting)
+        yield seen
+
+
+@contextmanager
+def parts_read(root: str) -> Iterator[set[str]]:
+    """Collects the parts of the table at ``root`` whose files a block is given to read."""
+    read, parts = Table.read, set()
+
+    def noting(table: Table, *wanted) -> DataFrame:
+        rows = read(table, *wanted)
+        paths = " ".join(rows.inputFiles())
+        parts.update(re.findall(rf"{re.escape(root)}/[^/]+/part=(\w+)", paths))
+        return rows
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Table, "read", noting)
+        yield parts
 
 
 @contextmanager

@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 
 from tests.brute_force import area_under_roc
-from tests.support import by_key, dicts
+from tests.support import by_key, dicts, tuples
 from tillwise.models import forecast
 from tillwise.models.policy import DiscountPolicy, Objective, offer_steps
 from tillwise.models.registry import ModelRegistry
@@ -66,14 +66,34 @@ def _logged_steps(spark, chance_of_sale, offers_each: int):
             bought = int(pick.random() < chance_of_sale(abandoner, discount, given))
             time = datetime(2025, 1, 1) + timedelta(hours=step)
             requests.append((number, str(customer), time, 3.0, 5.0, 0.0, 9.0, float(abandoner)))
-            feedback.append((number, number, discount, bought))
+            feedback.append((number, number, discount, bought, time))
             given.append(discount)
+    return _steps(spark, requests, feedback)
+
+
+def _steps(spark, requests: list[tuple], feedback: list[tuple]):
     asked = ["request_id", "user_id", "received_ts", *SENT_FEATURES]
-    told = ["feedback_id", "request_id", "given_discount", "purchased"]
+    told = ["feedback_id", "request_id", "given_discount", "purchased", "outcome_ts"]
     logs = spark.createDataFrame(requests, asked), spark.createDataFrame(feedback, told)
     return materialize(offer_steps(*logs))
 
 
+def test_a_sale_is_booked_to_the_discount_that_earned_it(spark):
+    early, asked, soon, late = (datetime(2025, 1, 1, hour) for hour in range(4))
+    outcomes = {
+        1: [(0, 0, soon), (10, 1, late)],
+        2: [(10, 1, early), (5, 0, late), (0, 0, soon)],
+        3: [(5, 1, None), (10, 1, late)],
+        4: [(5, 1, early)],
+        5: [(5, 1, None)],
+    }
+    requests = [(number, "7", asked, 1.0, 1.0, 0.0, 1.0, 0.0) for number in outcomes]
+    told = [(number, *outcome) for number, several in outcomes.items() for outcome in several]
+    steps = _steps(spark, requests, [(i, *outcome) for i, outcome in enumerate(told)])
+    booked = [(1, 10, 1), (2, 0, 0), (3, 10, 1), (4, None, None), (5, 5, 1)]
+    assert tuples(steps, "request_id", "given_discount", "purchased") == booked
+
+
 def test_policy_discounts_only_those_who_respond(spark, tmp_path):
     steps = _logged_steps(spark, lambda abandoner, d, _: 0.05 * d if abandoner else 0.5, 1)
     registry = ModelRegistry(spark, str(tmp_path))

@@ -19,7 +19,6 @@ from pyspark.sql import types as T
 from tillwise.functions.arrays import to_matrix, to_numpy
 from tillwise.functions.times import SECONDS_PER_DAY, elapsed_seconds, moment, periods
 from tillwise.models.weights import WeightVector
-from tillwise.operators.activity import line_activity
 from tillwise.operators.evaluation import SEED, with_holdout
 from tillwise.operators.labels import DEFAULT_RULES, LabelRules, customer_profiles, judged_sessions
 from tillwise.plans.scratch import materialize
@@ -55,7 +54,7 @@ def session_series(
 
     Sessions are more than the gap apart, so the calendar bounds the length of a series.
     """
-    sessions = judged_sessions(lines.where(F.col("invoice_ts") < moment(origin)), rules.gap_minutes)
+    sessions = judged_sessions(lines.where(F.col("invoice_ts") < moment(origin)), rules)
     previous_end = F.lag("ended").over(Window.partitionBy("customer_id").orderBy("session_id"))
     spans = {
         "age_days": elapsed_seconds(F.col("ended"), moment(origin)),
@@ -72,7 +71,7 @@ def labelled_series(
     """The series before ``origin``, and whether the customer ``abandoned`` in the days after it."""
     end = origin + timedelta(days=rules.inactive_days)
     after = lines.where(periods("invoice_ts", [origin, end])[1])
-    outcomes = customer_profiles(line_activity(after, rules.gap_minutes), rules.gap_minutes)
+    outcomes = customer_profiles(after, rules)
     label = f"int(incomplete_lines / line_count > {rules.target_share}) AS abandoned"
     known = session_series(lines, origin, rules)
     labelled = known.join(outcomes.selectExpr("customer_id", label), "customer_id", "left")
@@ -124,7 +123,7 @@ class _Attention:
         return np.concatenate([slopes[layer].ravel() for layer in _SHAPES])
 
 
-def log_loss_gradient(weights: np.ndarray, _: np.ndarray, batch: pa.Table) -> np.ndarray:
+def log_loss_gradient(weights: np.ndarray, _: np.ndarray, batch: pa.RecordBatch) -> np.ndarray:
     return _Attention(weights, batch).gradient(to_numpy(batch["abandoned"]))
 
 
@@ -145,8 +144,8 @@ class SequenceForecaster(WeightVector):
     @classmethod
     def fit(cls, examples: DataFrame, descent: Descent = Descent()) -> Self:
         """Fit on materialized rows of ``labelled_series``."""
-        start = initial_weights()
-        return cls(fit_weights(examples, "customer_id", log_loss_gradient, start, descent))
+        inputs = examples.select("series", "abandoned")
+        return cls(fit_weights(inputs, log_loss_gradient, initial_weights(), descent))
 
     def score(self, series: DataFrame) -> DataFrame:
         """Swap each customer's ``series`` for their ``probability`` of abandoning."""

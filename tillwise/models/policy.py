@@ -19,7 +19,7 @@ from tillwise.functions.arrays import to_matrix, to_numpy
 from tillwise.models.weights import WeightVector
 from tillwise.operators.pricing import DISCOUNTS
 from tillwise.plans.scratch import materialize
-from tillwise.plans.skew import with_totals_before
+from tillwise.plans.skew import salted_join, with_totals_before
 from tillwise.plans.training import Descent, fit_weights
 
 # The state. Callers send what they like, so each of their figures is squeezed into (-1, 1).
@@ -44,7 +44,7 @@ class Objective:
     clip: float = 0.2
     entropy_weight: float = 0.005
 
-    def gradient(self, weights: np.ndarray, old: np.ndarray, batch: pa.Table) -> np.ndarray:
+    def gradient(self, weights: np.ndarray, old: np.ndarray, batch: pa.RecordBatch) -> np.ndarray:
         """Of the clipped policy loss and the critic's squared error, over logged transitions."""
         state, following = to_matrix(batch["state"]), to_matrix(batch["next_state"])
         taken = np.eye(len(DISCOUNTS))[to_numpy(batch["action"], np.int64)]
@@ -80,12 +80,19 @@ def _softmax(logits: np.ndarray) -> np.ndarray:
 def offer_steps(requests: DataFrame, feedback: DataFrame) -> DataFrame:
     """Each accepted request with its ``state`` and, if an outcome was logged, what came of it.
 
-    An offer with several outcomes counts as sold if any of them is a purchase.
+    Discount and result come from one outcome: the first purchase or, without any, the first
+    refusal. An outcome dated before its request cannot be its effect and is ignored.
     """
+    requests = materialize(requests)
     judged = F.col("given_discount").isin(*DISCOUNTS) & F.expr("purchased IN (0, 1)")
-    outcomes = feedback.where(judged).groupBy("request_id").agg(
-        F.min_by("given_discount", "feedback_id").alias("given_discount"),
-        F.max("purchased").alias("purchased"),
+    asked = requests.select("request_id", "received_ts")
+    told = salted_join(feedback.where(judged), asked, "request_id", "feedback_id", "inner")
+    precedence = "struct(-purchased, outcome_ts IS NULL, outcome_ts, feedback_id)"
+    outcomes = (
+        told.where("outcome_ts IS NULL OR outcome_ts >= received_ts")
+        .groupBy("request_id")
+        .agg(F.expr(f"min_by(struct(given_discount, purchased), {precedence}) AS decisive"))
+        .select("request_id", "decisive.*")
     )
     # An id holds no '.', so an anonymous request's episode cannot be mistaken for a customer's.
     episode = F.expr("coalesce(user_id, concat('.', request_id))")
@@ -133,12 +140,12 @@ class DiscountPolicy(WeightVector):
         cls,
         steps: DataFrame,
         objective: Objective = Objective(),
-        descent: Descent = Descent(passes=12, batch_size=256),
+        descent: Descent = Descent(steps=36, steps_per_phase=2, rate=0.1),
     ) -> Self:
         """Fit on materialized rows of ``offer_steps``."""
         examples = materialize(transitions(steps, objective))
         start = np.zeros(len(STATE) * (len(DISCOUNTS) + 1))
-        return cls(fit_weights(examples, "request_id", objective.gradient, start, descent))
+        return cls(fit_weights(examples, objective.gradient, start, descent))
 
     def decide(self, steps: DataFrame) -> DataFrame:
         """Add the policy's ``chances`` of each discount, the likeliest ``discount``, and the

@@ -38,14 +38,22 @@ _ABSENT = "-1e30"
 
 @dataclass(frozen=True)
 class Boosting:
-    """Every level of every tree is one pass over the customers, so the defaults are modest."""
+    """Every level of every tree is one pass over the customers.
+
+    The defaults had the best held-out accuracy and log loss of those tried on 12,000 customers.
+    The job ``tune_and_publish`` chooses a size for other data.
+
+    MLlib samples its split points task by task, so ``examples_per_task`` acts like a second seed.
+    Nothing about the cluster does: equal data and settings give equal trees anywhere.
+    """
 
     trees: int = 10
-    depth: int = 4
-    step: float = 0.3
+    depth: int = 6
+    step: float = 0.6
     bins: int = 128
     min_leaf: int = 5
     seed: int = SEED
+    examples_per_task: int = 100_000
 
     def params(self) -> dict:
         return {
@@ -62,6 +70,10 @@ class Boosting:
 
 DEFAULT_BOOSTING = Boosting()
 
+# Rates and future lapses are partly chance, which deep trees and long steps would learn by heart.
+RATE_BOOSTING = Boosting(depth=4, step=0.3)
+LAPSE_BOOSTING = Boosting(depth=3, step=0.3)
+
 
 def _with_inputs(rows: DataFrame) -> DataFrame:
     """Inputs are bound by name, so training and serving cannot disagree about their order."""
@@ -69,8 +81,8 @@ def _with_inputs(rows: DataFrame) -> DataFrame:
     return rows.withColumn("_inputs", array_to_vector(F.expr(f"array({values})")))
 
 
-def _examples(rows: DataFrame, label: str) -> DataFrame:
-    placed = training_layout(rows, "customer_id")
+def _examples(rows: DataFrame, label: str, boosting: Boosting) -> DataFrame:
+    placed = training_layout(rows, "customer_id", boosting.examples_per_task)
     return _with_inputs(placed).selectExpr("_inputs", f"double({label}) AS _label")
 
 
@@ -87,7 +99,12 @@ class RiskClassifier:
     ) -> Self:
         """Fit with log loss. ``rows`` is read several times, so materialize it if it is costly."""
         estimator = GBTClassifier(lossType="logistic", **boosting.params())
-        return cls(estimator.fit(_examples(rows, label)))
+        return cls(estimator.fit(_examples(rows, label, boosting)))
+
+    @property
+    def size(self) -> str:
+        """The number of trees and their greatest depth, as in '30x5'."""
+        return f"{self.trees.getMaxIter()}x{self.trees.getMaxDepth()}"
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``probability`` and the class ``predicted`` from it."""
@@ -112,8 +129,9 @@ class RateRegressor:
     trees: GBTRegressionModel
 
     @classmethod
-    def fit(cls, rows: DataFrame, boosting: Boosting = DEFAULT_BOOSTING) -> Self:
-        return cls(GBTRegressor(**boosting.params()).fit(_examples(rows, "abandonment_rate")))
+    def fit(cls, rows: DataFrame, boosting: Boosting = RATE_BOOSTING) -> Self:
+        examples = _examples(rows, "abandonment_rate", boosting)
+        return cls(GBTRegressor(**boosting.params()).fit(examples))
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``predicted_rate``, clipped to [0, 1]."""

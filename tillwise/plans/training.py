@@ -1,8 +1,9 @@
-"""Repeatable training on examples that stay on the executors."""
+"""Training on examples that stay on the executors, with the same result on any cluster."""
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -10,63 +11,59 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.errors import DataQualityError
-from tillwise.functions.arrays import regrouped
-from tillwise.plans.scratch import materialize
+from tillwise.plans.sums import ArraySum
 
-# From the weights now, the weights at the start of the pass, and a small batch of examples.
-Gradient = Callable[[np.ndarray, np.ndarray, pa.Table], np.ndarray]
-
-_MIN_ROWS_PER_TASK, _MAX_ROWS_PER_TASK = 5_000, 1_000_000
+# The mean over a batch of examples, from the weights now and those at the start of the phase.
+Gradient = Callable[[np.ndarray, np.ndarray, pa.RecordBatch], np.ndarray]
 
 
 @dataclass(frozen=True)
 class Descent:
-    """The step size falls linearly from ``rate`` over the passes."""
+    """Every step is one pass over all examples. Its size falls linearly from ``rate``."""
 
-    passes: int = 6
-    batch_size: int = 64
-    rate: float = 0.02
+    steps: int = 30
+    steps_per_phase: int = 1
+    rate: float = 0.08
 
 
-def training_layout(rows: DataFrame, key: str) -> DataFrame:
-    """Shuffle examples by the hash of their key, so that a fit ignores the order they came in."""
-    count = rows.count()
-    if count == 0:
+def _count_examples(rows: DataFrame) -> int:
+    if not (count := rows.count()):
         raise DataQualityError("There are no examples to train on")
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    worthwhile = min(cores, math.ceil(count / _MIN_ROWS_PER_TASK))
-    tasks = max(worthwhile, math.ceil(count / _MAX_ROWS_PER_TASK))
+    return count
+
+
+def training_layout(rows: DataFrame, key: str, examples_per_task: int) -> DataFrame:
+    """Deal examples to tasks by the hash of their key, whatever their order and the cluster."""
+    tasks = math.ceil(_count_examples(rows) / examples_per_task)
     return rows.repartition(tasks, key).sortWithinPartitions(F.xxhash64(key))
 
 
 def fit_weights(
-    examples: DataFrame, key: str, gradient: Gradient, weights: np.ndarray, descent: Descent
+    examples: DataFrame, gradient: Gradient, weights: np.ndarray, descent: Descent
 ) -> np.ndarray:
-    """Minimise by iterative parameter mixing (McDonald et al., 2010).
+    """Minimise over materialized examples by full-batch Adam (Kingma and Ba, 2015).
 
-    In each pass every task runs Adam over its own examples, and Spark averages the weights they
-    arrive at. Only that short vector travels.
+    The tasks' gradients are added up before each shared step, so their number affects only
+    rounding. Only that short vector travels.
     """
-    placed = materialize(training_layout(examples, key))
-    for done in range(descent.passes):
-        rate = descent.rate * (1 - done / descent.passes)
-        local = _local_descent(gradient, weights, descent.batch_size, rate)
-        reached = placed.mapInArrow(local, "index long, weight double, seen long")
-        mixed = reached.groupBy("index").agg(F.expr("sum(weight * seen) / sum(seen)")).collect()
-        weights = np.array([weight for _, weight in sorted(mixed)])
+    count, sums = _count_examples(examples), ArraySum(examples)
+    mean = square = np.zeros_like(weights)
+    for done in range(descent.steps):
+        if done % descent.steps_per_phase == 0:
+            start = weights
+        slope = sums.of(partial(_add_gradient, gradient, weights, start), weights.shape) / count
+        mean, square = 0.8 * mean + 0.2 * slope, 0.99 * square + 0.01 * slope**2
+        scale = np.sqrt(square / (1 - 0.99 ** (done + 1))) + 1e-6
+        rate = descent.rate * (1 - done / descent.steps)
+        weights = weights - rate * mean / (1 - 0.8 ** (done + 1)) / scale
     return weights
 
 
-def _local_descent(gradient: Gradient, start: np.ndarray, batch_size: int, rate: float):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        weights, mean, square, seen = start.copy(), 0.0, 0.0, 0
-        for step, batch in enumerate(regrouped(batches, batch_size), start=1):
-            slope = gradient(weights, start, batch)
-            mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope**2
-            scale = np.sqrt(square / (1 - 0.99**step)) + 1e-8
-            weights -= rate * mean / (1 - 0.9**step) / scale
-            seen += batch.num_rows
-        size = len(weights)
-        yield pa.record_batch({"index": range(size), "weight": weights, "seen": [seen] * size})
-
-    return run
+def _add_gradient(
+    gradient: Gradient,
+    weights: np.ndarray,
+    start: np.ndarray,
+    batch: pa.RecordBatch,
+    total: np.ndarray,
+) -> None:
+    total += batch.num_rows * gradient(weights, start, batch)

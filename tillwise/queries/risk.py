@@ -7,6 +7,7 @@ from tillwise.jobs.reports import as_dicts, report
 from tillwise.jobs.serving import score_delivery
 from tillwise.models.registry import ModelRegistry
 from tillwise.models.risk import (
+    LAPSE_BOOSTING,
     RateRegressor,
     RiskClassifier,
     out_of_fold_scores,
@@ -102,7 +103,7 @@ def classifier_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
 def future_inactivity_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who will buy nothing in the 60 days after the cutoff, from what was known before it."""
     rows = with_holdout(materialize(lapse_examples(Shop(spark, data_dir).lines(), CUTOFF)))
-    scored = RiskClassifier.fit(rows.where("NOT is_test"), label="lapsed").score(rows)
+    scored = RiskClassifier.fit(rows.where("NOT is_test"), "lapsed", LAPSE_BOOSTING).score(rows)
     return scored.select("customer_id", "last_purchase_days", "lapsed", "is_test", "probability")
 
 

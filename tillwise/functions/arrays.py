@@ -132,11 +132,11 @@ def times_sparse(left: Sparse, right: Sparse, shape: tuple[int, int]) -> np.ndar
     return product.reshape(shape)
 
 
-def gram_terms(matrix: Sparse, width: int, upper: bool) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Flat cell numbers and values that add up to MᵀM, or to its upper triangle."""
+def gram_terms(matrix: Sparse, width: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Flat cell numbers and values that add up to MᵀM."""
     matrix = matrix.take(np.argsort(matrix.rows * width + matrix.columns))
     ends = np.searchsorted(matrix.rows, matrix.rows, "right")
-    starts = np.arange(len(ends)) if upper else np.searchsorted(matrix.rows, matrix.rows, "left")
+    starts = np.searchsorted(matrix.rows, matrix.rows, "left")
     order = np.argsort(matrix.columns)
     left = Sparse(matrix.columns, matrix.rows, matrix.values).take(order)
     return _span_products(left, starts[order], ends[order], matrix, width)

@@ -1,36 +1,63 @@
-"""The leading eigenpairs of a symmetric matrix of checked, modest size."""
+"""The leading eigenpairs of a symmetric matrix that is known only by its products."""
 
 from collections.abc import Callable
 
 import numpy as np
 
+from tillwise.errors import DataQualityError
+from tillwise.functions.arrays import unit_rows
+
 # Multiplies a block of row vectors by the matrix.
 Operator = Callable[[np.ndarray], np.ndarray]
 
 _SPARE_VECTORS = 14
-_BLOCKS_PER_START = 7
-_MAX_STARTS = 12
+_BLOCKS_HELD = 14
+_MAX_PRODUCTS = 300
+
+
+def working_bytes(size: int, k: int) -> int:
+    """The memory that ``leading_eigenpairs`` takes for its basis and the basis's products."""
+    return 2 * 8 * size * min(size, (k + _SPARE_VECTORS) * _BLOCKS_HELD)
 
 
 def leading_eigenpairs(multiply: Operator, size: int, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """The ``k`` largest eigenvalues, descending, and their vectors as columns.
+    """The ``k`` largest eigenvalues, descending, and orthonormal vectors as columns.
 
-    Restarted block Krylov iteration (Musco and Musco, 2015) is far cheaper than the full
-    decomposition, which is kept for small matrices and for spectra too flat to converge.
+    Restarted block Krylov iteration (Musco and Musco, 2015): the basis grows by the residuals of
+    the best estimates in it, one product at a time. A matrix of lower rank gives zeros at the end.
     """
-    width = k + _SPARE_VECTORS
-    if size > width * _BLOCKS_PER_START:
-        start = np.random.default_rng(0).standard_normal((width, size))
-        vectors = _orthonormal_rows(multiply(start))
-        before = np.inf
-        for _ in range(_MAX_STARTS):
-            values, vectors, errors = _ritz_pairs(multiply, vectors)
-            # Beside a dominant value, rounding hides further progress: one more start settles it.
-            if errors[:k].max() <= 1e-9 * values[k - 1] or before <= 1e-13 * values[0]:
-                return values[:k], vectors[:k].T
-            before = errors[:k].max()
-    values, vectors = np.linalg.eigh(multiply(np.eye(size)))
-    return values[::-1][:k], vectors[:, ::-1][:, :k]
+    numbers, width = np.random.default_rng(0), min(k + _SPARE_VECTORS, size)
+    room = min(size, width * _BLOCKS_HELD)
+    basis, images, reduced = np.empty((room, size)), np.empty((room, size)), np.zeros((room, room))
+    block, held = numbers.standard_normal((width, size)), 0
+    for _ in range(_MAX_PRODUCTS):
+        block = _new_directions(block[: room - held], basis[:held], numbers)
+        added, held = slice(held, held + len(block)), held + len(block)
+        basis[added], images[added] = block, multiply(block)
+        reduced[added, :held] = images[added] @ basis[:held].T
+
+        values, mixes = np.linalg.eigh(reduced[:held, :held])
+        values, mixes = values[::-1][:width], mixes[:, ::-1][:, :width].T.copy()
+        vectors, mapped = mixes @ basis[:held], mixes @ images[:held]
+        block = mapped - values[:, None] * vectors
+        # Beside a dominant value, rounding hides further progress.
+        allowed = 1e-10 * values[k - 1] + 1e-13 * values[0]
+        if held == size or np.linalg.norm(block[:k], axis=1).max() <= allowed:
+            return values[:k], vectors[:k].T
+        if held == room:
+            basis[:width], images[:width], held = vectors, mapped, width
+            reduced[:width, :width] = np.diag(values)
+    raise DataQualityError(f"The leading {k} factors did not settle in {_MAX_PRODUCTS} passes")
+
+
+def _new_directions(
+    block: np.ndarray, basis: np.ndarray, numbers: np.random.Generator
+) -> np.ndarray:
+    """The block made orthonormal to the basis. Faint noise replaces rows that add nothing."""
+    block = unit_rows(block) + 1e-14 * (numbers.random(block.shape) - 0.5)
+    for _ in range(2):
+        block = _orthonormal_rows(block - block @ basis.T @ basis)
+    return block
 
 
 def _orthonormal_rows(block: np.ndarray) -> np.ndarray:
@@ -38,21 +65,4 @@ def _orthonormal_rows(block: np.ndarray) -> np.ndarray:
     weights, axes = np.linalg.eigh(block @ block.T)
     if weights[0] <= 1e-10 * weights[-1]:
         return np.linalg.qr(block.T)[0].T
-    block = (axes / np.sqrt(weights)).T @ block
-    return np.linalg.inv(np.linalg.cholesky(block @ block.T)) @ block
-
-
-def _ritz_pairs(multiply: Operator, block: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The best estimates in the Krylov space of ``block``: values, row vectors and residuals."""
-    width, size = block.shape
-    basis = np.empty((width * _BLOCKS_PER_START, size))
-    images = np.empty_like(basis)
-    for done in range(0, len(basis), width):
-        for _ in range(2 if done else 0):
-            block = _orthonormal_rows(block - block @ basis[:done].T @ basis[:done])
-        basis[done : done + width] = block
-        images[done : done + width] = block = multiply(block)
-    values, mixes = np.linalg.eigh(basis @ images.T)
-    values, mixes = values[::-1][:width], mixes[:, ::-1][:, :width].T.copy()
-    vectors = mixes @ basis
-    return values, vectors, np.linalg.norm(mixes @ images - values[:, None] * vectors, axis=1)
+    return (axes / np.sqrt(weights)).T @ block

@@ -1,29 +1,29 @@
 """The truncated SVD of the purchase matrix M: uncentred, with absent pairs as zeros.
 
-Customers never leave the executors. For a catalog of checked width, one Spark pass gives the
-product-by-product matrix MᵀM, whose size doesn't depend on the number of customers, and its leading
-eigenvectors are the item factors. A wider catalog goes through MLlib's distributed Lanczos method.
+Customers never leave the executors. Each Spark pass multiplies a block of product vectors Q to
+Mᵀ(MQ), and about a dozen such passes give the leading eigenvectors of MᵀM, the item factors. The
+application holds only vectors over the catalog, whose size is checked first.
 """
 
 from dataclasses import dataclass
+from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.mllib.linalg import Vectors, VectorUDT
-from pyspark.mllib.linalg.distributed import RowMatrix
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.functions.arrays import from_matrix
-from tillwise.functions.eigen import leading_eigenpairs
+from tillwise.errors import DataQualityError
+from tillwise.functions.arrays import from_matrix, to_sparse
+from tillwise.functions.eigen import leading_eigenpairs, working_bytes
 from tillwise.functions.vectors import squared_norm
-from tillwise.operators.gram import gram_operator
-from tillwise.operators.matrices import own_scores, sparse_rows, weighted_sums
+from tillwise.operators.matrices import own_scores, weighted_sums
 from tillwise.plans.parallel import together
-from tillwise.plans.ranking import dense_index
-from tillwise.plans.scratch import cached, materialize
-from tillwise.plans.sizes import broadcast_if_small
-from tillwise.settings import GRAM_COLUMNS
+from tillwise.plans.scratch import materialize
+from tillwise.plans.sums import ArraySum
+from tillwise.settings import BASIS_BYTES
 
 FACTORS = 50
 
@@ -35,6 +35,11 @@ class Factors:
     singular_values: list[float]
     items: DataFrame
 
+    def leading(self, rank: int) -> "Factors":
+        """The factorisation of a lower rank, which is the beginning of this one."""
+        shortened = self.items.withColumn("vector", F.slice("vector", 1, rank))
+        return Factors(self.singular_values[:rank], shortened)
+
     def project(self, rows: DataFrame) -> DataFrame:
         """Add to sparse rows their ``vector`` r×V.
 
@@ -46,37 +51,35 @@ class Factors:
 def factorise(rows: DataFrame, factors: int = FACTORS) -> Factors:
     """Factorise materialized sparse rows. The rank stays below both sides of the matrix."""
     spark = rows.sparkSession
-    limit = GRAM_COLUMNS.of(spark)
-    codes = rows.select(F.explode("keys").alias("stock_code")).distinct()
-    # One code more than the limit is enough to tell that the catalog is too wide to list.
-    listed, height = together(spark, codes.limit(limit + 1).toArrow, rows.count)
-    vocabulary = listed[0].combine_chunks().sort()
-    if len(vocabulary) == 0:
+    codes = materialize(rows.select(F.explode("keys").alias("stock_code")).distinct())
+    width, height = together(spark, codes.count, rows.count)
+    if width == 0:
         return Factors([], spark.createDataFrame([], "stock_code string, vector array<double>"))
-    is_narrow = len(vocabulary) <= limit
-    width = len(vocabulary) if is_narrow else codes.count()
     rank = max(1, min(factors, height - 1, width - 1))
-    return _by_gram(rows, vocabulary, rank) if is_narrow else _by_lanczos(rows, codes, width, rank)
+    if (needed := working_bytes(width, rank)) > BASIS_BYTES.of(spark):
+        raise DataQualityError(f"{width} products need {BASIS_BYTES.key} of at least {needed}")
+    vocabulary, sums = codes.toArrow()[0].combine_chunks().sort(), ArraySum(rows["keys", "weights"])
+
+    def multiply(block: np.ndarray) -> np.ndarray:
+        shared = spark.sparkContext.broadcast((vocabulary, block.T.copy()))
+        try:
+            return sums.of(partial(_add_products, shared), block.T.shape).T
+        finally:
+            shared.destroy()
+
+    energies, vectors = leading_eigenpairs(multiply, width, rank)
+    items = pa.table({"stock_code": vocabulary, "vector": from_matrix(vectors)})
+    return Factors(np.sqrt(np.maximum(energies, 0)).tolist(), spark.createDataFrame(items))
 
 
-def _by_gram(rows: DataFrame, vocabulary: pa.Array, rank: int) -> Factors:
-    energies, vectors = leading_eigenpairs(gram_operator(rows, vocabulary), len(vocabulary), rank)
-    items = pa.table({"stock_code": vocabulary, "vector": from_matrix(vectors)})
-    values = np.sqrt(np.maximum(energies, 0))
-    return Factors(values.tolist(), rows.sparkSession.createDataFrame(items))
-
-
-def _by_lanczos(rows: DataFrame, codes: DataFrame, width: int, rank: int) -> Factors:
-    index = broadcast_if_small(dense_index(codes, "stock_code", "position"))
-    pairs = "inline(arrays_zip(keys, weights)) AS (stock_code, quantity)"
-    entries = rows.selectExpr("customer_id", pairs).join(index, "stock_code")
-    as_vector = F.udf(lambda keys, weights: Vectors.sparse(width, zip(keys, weights)), VectorUDT())
-    placed = sparse_rows(entries, "customer_id", "position", "quantity")
-    with cached(placed.select(as_vector("keys", "weights"))) as vectors:
-        svd = RowMatrix(vectors).computeSVD(rank, rCond=0.0)
-    table = pa.table({"position": np.arange(width), "vector": from_matrix(svd.V.toArray())})
-    items = index.join(rows.sparkSession.createDataFrame(table), "position")
-    return Factors(svd.s.toArray().tolist(), materialize(items.select("stock_code", "vector")))
+def _add_products(shared: Broadcast, batch: pa.RecordBatch, total: np.ndarray) -> None:
+    """Add rᵀ(rQ) for each sparse row r."""
+    vocabulary, block = shared.value
+    entries = to_sparse(batch, vocabulary)
+    bounds = np.searchsorted(entries.rows, np.arange(batch.num_rows + 1)).tolist()
+    for start, end in pairwise(bounds):
+        columns, weights = entries.columns[start:end], entries.values[start:end]
+        total[columns] += weights[:, None] * (weights @ block[columns])
 
 
 def spectrum(rows: DataFrame, factors: Factors) -> DataFrame:

@@ -26,7 +26,7 @@ _CHUNK_BYTES = 32 * 1024 * 1024
 _MIN_STRIP_ROWS, _MAX_STRIP_CELLS = 32, 1_000_000
 
 # How many cells a task holds at most: as a full matrix, or else as a list.
-_DENSE_CELLS = 8192**2
+_DENSE_CELLS = 4608**2
 _LISTED_CELLS = 8_000_000
 
 # Flat cell numbers and their values.
@@ -71,11 +71,7 @@ def _packed(cells: np.ndarray, sums: np.ndarray, strip_cells: int) -> pa.RecordB
 
 
 def _map_strips(
-    rows: DataFrame,
-    width: int,
-    terms_of: Callable[[pa.Table], Iterator[Cells]],
-    result_of: Callable[[int, np.ndarray], pa.RecordBatch],
-    schema: str,
+    rows: DataFrame, width: int, result_of: Callable[[int, np.ndarray], pa.RecordBatch], schema: str
 ) -> DataFrame:
     """Sum the terms of all rows. ``result_of`` gets each strip's first position and its cells."""
     spark = rows.sparkSession
@@ -87,7 +83,8 @@ def _map_strips(
     def add_own_rows(batches: Batches) -> Batches:
         chunks = gathered(batches, _CHUNK_BYTES)
         first = list(islice(chunks, 2))
-        terms = chain.from_iterable(map(terms_of, chain(first, chunks)))
+        matrices = map(to_sparse, chain(first, chunks))
+        terms = chain.from_iterable(gram_terms(matrix, width) for matrix in matrices)
         if len(first) < 2:
             # One chunk's terms come in the order of their rows, so there is nothing to hold.
             totals = starmap(sum_by_cell, terms)
@@ -118,37 +115,6 @@ def _map_strips(
     )
 
 
-def gram_operator(rows: DataFrame, vocabulary: pa.Array) -> Callable[[np.ndarray], np.ndarray]:
-    """A local function that multiplies row vectors by MᵀM.
-
-    It holds one triangle of the matrix, so the length of ``vocabulary`` must have been checked.
-    """
-    width = len(vocabulary)
-
-    def from_diagonal(start: int, strip: np.ndarray) -> pa.RecordBatch:
-        """With the diagonal halved, the triangle and its mirror image add up to the whole."""
-        tail = strip[:, start:]
-        tail[np.diag_indices(len(tail))] /= 2
-        return pa.record_batch({"start": [start], "tail": [tail.tobytes()]})
-
-    def terms(chunk: pa.Table) -> Iterator[Cells]:
-        return gram_terms(to_sparse(chunk, vocabulary), width, upper=True)
-
-    strips = _map_strips(rows, width, terms, from_diagonal, "start long, tail binary").collect()
-    triangle = {start: np.frombuffer(tail).reshape(-1, width - start) for start, tail in strips}
-
-    def multiply(vectors: np.ndarray) -> np.ndarray:
-        product = np.zeros_like(vectors)
-        for start in sorted(triangle):
-            tail = triangle[start]
-            band = slice(start, start + len(tail))
-            product[:, start:] += vectors[:, band] @ tail
-            product[:, band] += vectors[:, start:] @ tail.T
-        return product
-
-    return multiply
-
-
 def strongest_partners(rows: DataFrame, width: int, n: int) -> DataFrame:
     """Per column ``position``, its ``n`` largest entries off the diagonal, and its ``own`` one.
 
@@ -162,8 +128,5 @@ def strongest_partners(rows: DataFrame, width: int, n: int) -> DataFrame:
         names = ["position", "rank", "partner", "shared", "own"]
         return pa.record_batch([*best, own[best.rows - start]], names=names)
 
-    def terms(chunk: pa.Table) -> Iterator[Cells]:
-        return gram_terms(to_sparse(chunk), width, upper=False)
-
     schema = "position long, rank int, partner long, shared double, own double"
-    return _map_strips(rows, width, terms, strongest, schema)
+    return _map_strips(rows, width, strongest, schema)

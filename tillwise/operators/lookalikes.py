@@ -1,6 +1,5 @@
 """Customers who bought alike, by the cosine of their rows of the purchase matrix."""
 
-import logging
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,14 +26,11 @@ from tillwise.operators.evaluation import SEED
 from tillwise.operators.interactions import LIST_LENGTH
 from tillwise.operators.matrices import match_schema, match_table, merge_matches
 from tillwise.plans.blocks import SideTable
-from tillwise.plans.parallel import together
 from tillwise.plans.scratch import materialize
 from tillwise.schemas import TEXT
 
-log = logging.getLogger(__name__)
-
-# Ever wider searches: under how many codes a customer is filed, and how many are compared at once.
-SEARCH_WIDTHS = ((3, 512), (8, 2048), (24, 8192))
+# Under how many codes a customer is filed, and how many neighbours in that order are compared.
+FILINGS, RUN_LENGTH = 4, 512
 AUDITED_CUSTOMERS = 256
 
 _ROWS_PER_CHUNK = 16_384
@@ -64,7 +60,7 @@ def _nearest(askers: pa.Table, others: pa.Table, n: int) -> pa.Table:
     return found.filter(pc.greater(found["score"], 0))
 
 
-def exact_lookalikes(rows: DataFrame, askers: DataFrame, n: int = LIST_LENGTH) -> DataFrame:
+def _exact_lookalikes(rows: DataFrame, askers: DataFrame, n: int = LIST_LENGTH) -> DataFrame:
     """The true nearest among ``rows`` for each of ``askers``. Work grows with their product."""
 
     def search(batches: Batches, block: pa.Table) -> Iterator[pa.Table]:
@@ -74,8 +70,13 @@ def exact_lookalikes(rows: DataFrame, askers: DataFrame, n: int = LIST_LENGTH) -
     return merge_matches(SideTable(askers).apply(rows, search, _SCHEMA), n)
 
 
-def neighbourhood_lookalikes(rows: DataFrame, n: int, filings: int, run_length: int) -> DataFrame:
-    """A sorted-neighbourhood search, whose work grows linearly with the customers.
+def lookalikes(
+    rows: DataFrame, n: int = LIST_LENGTH, filings: int = FILINGS, run_length: int = RUN_LENGTH
+) -> DataFrame:
+    """Up to ``n`` similar customers each, with their true cosine as ``score``.
+
+    The search is by sorted neighbourhood. Its work grows linearly with the customers, and it may
+    miss neighbours; ``audited_quality`` tells how much that costs.
 
     A cosine comes mostly from the codes that both customers bought most of. So each customer is
     filed under their heaviest codes, the filings are sorted by that code and the heaviest other
@@ -111,30 +112,15 @@ def _total_score(matches: DataFrame) -> float:
     return matches.agg(F.sum("score")).first()[0] or 0.0
 
 
-def lookalikes(rows: DataFrame, n: int = LIST_LENGTH, quality: float = 0.94) -> DataFrame:
-    """Up to ``n`` similar customers each, with their true cosine as ``score``.
+def audited_quality(
+    rows: DataFrame, found: DataFrame, n: int = LIST_LENGTH, customers: int = AUDITED_CUSTOMERS
+) -> float:
+    """The share of their true neighbours' similarity that ``found`` reaches for some customers.
 
-    The quick search may miss neighbours, so it is audited: for a random handful of customers the
-    true neighbours are found exactly, and the search is widened until it reaches ``quality`` of
-    their summed similarity. If no width does, everyone is searched exactly.
+    These are chosen by the hash of their id and compared with everyone.
     """
-    share = min(1.0, AUDITED_CUSTOMERS / max(rows.count(), 1))
-    audited = materialize(rows.sample(share, seed=SEED))
-
-    def search(width: tuple[int, int]) -> DataFrame:
-        return materialize(neighbourhood_lookalikes(rows, n, *width))
-
-    first, *wider = SEARCH_WIDTHS
-    found, attainable = together(
-        rows.sparkSession,
-        lambda: search(first),
-        lambda: _total_score(exact_lookalikes(rows, audited, n)),
-    )
-    while True:
-        reached = _total_score(found.join(audited, "customer_id", "left_semi"))
-        log.info("Lookalike audit: similarity %.2f of an attainable %.2f", reached, attainable)
-        if reached >= quality * attainable:
-            return found
-        if not wider:
-            return exact_lookalikes(rows, rows, n)
-        found = search(wider.pop(0))
+    luck = F.xxhash64(F.lit(SEED), "customer_id")
+    audited = materialize(rows.orderBy(luck).limit(customers))
+    attainable = _total_score(_exact_lookalikes(rows, audited, n))
+    reached = _total_score(found.join(audited, "customer_id", "left_semi"))
+    return reached / attainable if attainable else 1.0

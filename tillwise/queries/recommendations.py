@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.vectors import norm
 from tillwise.jobs.incremental import InteractionStore, loads_by_date
+from tillwise.jobs.reports import report
 from tillwise.jobs.training import train_recommender
 from tillwise.models import recommender
 from tillwise.models.embeddings import embed_catalog
@@ -13,7 +14,7 @@ from tillwise.models.recommender import Recommender
 from tillwise.models.registry import ModelRegistry
 from tillwise.operators import interactions
 from tillwise.operators.catalog import product_catalog
-from tillwise.operators.lookalikes import lookalikes
+from tillwise.operators.lookalikes import audited_quality, lookalikes
 from tillwise.plans.parallel import together
 from tillwise.plans.scratch import materialize, scratch_folder
 from tillwise.queries.shop import CUTOFF, LOAD_BOUNDARIES, Shop
@@ -129,4 +130,6 @@ def hybrid_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
 def lookalike_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximately, each customer's five most similar customers by what they bought."""
     rows = interactions.purchase_rows(Shop(spark, data_dir).lines())
-    return lookalikes(rows).withColumnRenamed("score", "similarity")
+    found = materialize(lookalikes(rows))
+    report("lookalike_customers", audited_quality=audited_quality(rows, found))
+    return found.withColumnRenamed("score", "similarity")

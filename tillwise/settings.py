@@ -1,4 +1,4 @@
-"""Size limits, read from the session, that choose between plans with the same result."""
+"""Size limits, read from the session. They may choose a plan, but never change a result."""
 
 from dataclasses import dataclass
 
@@ -22,11 +22,11 @@ HOT_KEY_ROWS = Limit("spark.tillwise.hotKeyRows", 100_000)
 # A measured table up to this size is broadcast; a larger one is shuffled, or joined in blocks.
 BLOCK_BYTES = Limit("spark.tillwise.blockBytes", 64 * 1024 * 1024)
 
-# Up to this many products the SVD takes one pass over the data; beyond, it iterates.
-GRAM_COLUMNS = Limit("spark.tillwise.gramColumns", 8192)
+# The SVD refuses a catalog whose basis, about 14 kB per product, would take more memory than this.
+BASIS_BYTES = Limit("spark.tillwise.basisBytes", 4 * 1024**3)
 
 # A stream takes at most this many bytes of input per batch.
 BATCH_BYTES = Limit("spark.tillwise.batchBytes", 64 * 1024**3)
 
-# A CSV file up to this size is always read by one task; a larger one may be split.
-WHOLE_FILE_BYTES = Limit("spark.tillwise.wholeFileBytes", 512 * 1024 * 1024)
+# A new store is divided into this many buckets of customers, so that a small load reads only some.
+STORE_BUCKETS = Limit("spark.tillwise.storeBuckets", 16)

@@ -1,7 +1,7 @@
 """Labels and features at their boundaries, and the estimates made from sketches."""
 
 from bisect import bisect_left, bisect_right
-from datetime import datetime
+from datetime import datetime, timedelta
 from decimal import Decimal
 
 import pytest
@@ -10,6 +10,7 @@ from tests.support import by_key, frame, line, tuples
 from tillwise.operators import labels
 from tillwise.operators.cleaning import cleaning_report
 from tillwise.operators.features import MEASURES, customer_features
+from tillwise.operators.follow_ups import cart_recovery, matched_cancellations
 from tillwise.operators.profiling import feature_quantiles
 from tillwise.queries.customers_sql import CUSTOMER_FEATURES
 from tillwise.queries.products_sql import PURCHASES
@@ -54,6 +55,46 @@ def test_summary_follows_the_rules_given(spark):
     assert tuples(labels.abandonment_summary(lines, lenient)) == [(13, 2, 5, 0, 5, 500 / 13)]
 
 
+@pytest.mark.parametrize(("min_items", "abandoned"), [(1, 1), (2, 2), (3, 5), (4, 9)])
+def test_completion_takes_as_many_codes_as_the_rules_say(spark, min_items, abandoned):
+    visits = {1: [None], 2: ["A"], 3: ["A", "B", "A"], 4: ["A", "B", "B", "C"]}
+    rows = [
+        line(time=f"2024-12-0{day} 10:{10 * place:02d}:00", code=code)
+        for day, codes in visits.items()
+        for place, code in enumerate(codes)
+    ]
+    lines, rules = frame(spark, rows), labels.LabelRules(min_items=min_items)
+    assert labels.label_lines(lines, rules).where("abandoned").count() == abandoned
+    features = customer_features(lines, datetime(2025, 1, 1), rules)
+    assert tuples(features, "abandonment_rate") == [(abandoned / 9,)]
+
+
+def test_a_cart_is_recovered_up_to_exactly_sixty_days_later(spark):
+    def visit(customer: str, time: str, *codes: str) -> list[tuple]:
+        return [line(customer, f"2024-{time}", code) for code in codes]
+
+    rows = [row for customer in "abc" for row in visit(customer, "01-01 10:00:00", "A", "A")]
+    rows += visit("a", "01-05 10:00:00", "B", "C") + visit("a", "03-01 10:00:00", "A", "C")
+    rows += visit("b", "01-05 10:00:00", "a", "C") + visit("b", "03-01 10:00:01", "A", "C")
+    rows += visit("c", "03-01 10:00:01", "A", "C")
+    rows += visit("d", "01-01 10:00:01", "A") + visit("e", "01-01 10:00:02", "A")
+    assert tuples(cart_recovery(frame(spark, rows)), "customer_id", "status", "same_product") == [
+        ("a", "recovered", True),
+        ("b", "recovered", False),
+        ("c", "lost", False),
+        ("d", "lost", False),
+        ("e", "open", False),
+    ]
+
+
+def test_cancellations_find_their_purchase_across_the_ranges_of_a_hot_pair(spark, cluster_plans):
+    start = datetime(2024, 5, 1)
+    rows = [line(time=str(start + timedelta(seconds=s)), invoice=f"C{s}") for s in range(300)]
+    rows += [line(time=str(start + timedelta(seconds=s)), invoice=str(s)) for s in (10, 200)]
+    found = tuples(matched_cancellations(frame(spark, rows)), "invoice_ts", "delay_seconds")
+    assert [delay for _, delay in found] == [None] * 10 + [*range(190), *range(100)]
+
+
 def test_reports_over_no_lines(spark):
     nothing = frame(spark, [])
     assert tuples(labels.abandonment_summary(nothing)) == [(0, 0, 0, 0, 0, None)]

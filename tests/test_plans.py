@@ -7,14 +7,14 @@ from types import SimpleNamespace
 from uuid import uuid4
 
 import numpy as np
-import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import limits, line, tuples, write_rows
+from tests.support import checkpointed_plans, limits, line, plan_of, tuples, write_rows
 from tillwise.errors import StorageError
 from tillwise.functions.eigen import leading_eigenpairs
 from tillwise.operators import gram
+from tillwise.operators.features import monthly_snapshots
 from tillwise.operators.labels import label_lines
 from tillwise.plans.blocks import SideTable
 from tillwise.plans.ranking import with_position
@@ -25,8 +25,11 @@ from tillwise.settings import BLOCK_BYTES
 from tillwise.sources import files
 
 
-def _plan(rows) -> str:
-    return rows._jdf.queryExecution().executedPlan().toString()
+def _whole_plan(shop, name: str) -> str:
+    """The plans of all that an analysis materializes, and then of its result."""
+    with checkpointed_plans(shop.spark) as steps:
+        result = QUERIES[name](shop.spark, shop.data_dir)
+    return "".join(steps) + plan_of(result)
 
 
 @pytest.fixture
@@ -66,7 +69,7 @@ def test_a_huge_slot_is_split_when_lines_are_labelled(spark, tmp_path, shuffled_
     with limits(spark, small_partitions):
         labelled = label_lines(spark.read.parquet(str(tmp_path)))
         assert len(labelled.collect()) == 8200
-        assert "skew=true" in _plan(labelled)
+        assert "skew=true" in plan_of(labelled)
 
 
 def test_even_equal_rows_are_divided_into_pieces(skewed, cluster_plans):
@@ -109,8 +112,10 @@ def test_gram_is_exact_however_tasks_hold_their_sums(spark, monkeypatch, dense_c
     rows = [(np.flatnonzero(row).tolist(), (1.0 * row[row > 0]).tolist()) for row in dense]
     table = spark.createDataFrame(rows, "keys array<long>, weights array<double>")
     with limits(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 3}):
-        multiply = gram.gram_operator(table, pa.array(range(60)))
-    assert (multiply(np.eye(60)) == dense.T @ dense).all()
+        found = tuples(gram.strongest_partners(table, 60, 59).drop("rank"))
+    product = dense.T @ dense
+    cells = zip(*np.nonzero(product))
+    assert found == [(i, j, product[i, j], product[i, i]) for i, j in cells if i != j]
 
 
 @pytest.mark.parametrize(
@@ -161,7 +166,7 @@ def test_a_cluster_must_name_its_shared_folder():
     ],
 )
 def test_core_plans_stay_in_the_jvm_and_join_by_key(spark, odd_shop, shuffled_joins, name):
-    plan = _plan(QUERIES[name](spark, odd_shop.data_dir))
+    plan = _whole_plan(odd_shop, name)
     assert not re.search("Python|Arrow|Cartesian|NestedLoop|BroadcastExchange", plan)
 
 
@@ -174,8 +179,37 @@ def test_bandit_scoring_is_short_enough_for_the_jvm_to_compile(spark, odd_shop,
 
 
 def test_features_prune_columns_and_merge_lines_before_any_window(odd_shop):
-    plan = _plan(odd_shop.features())
+    plan = _whole_plan(odd_shop, "customer_features")
     assert "PushedFilters: [IsNotNull(customer_id)]" in plan
     assert not re.search("description|country|SortAggregate", plan)
     below_windows = plan[plan.rindex("Window") :]
     assert "partial_sum" in below_windows[: below_windows.index("FileScan")]
+    assert plan.count("Exchange hashpartitioning") == 2 and "Join" not in plan
+
+
+@pytest.mark.parametrize(
+    ("name", "scans"),
+    [
+        ("customer_features", 1),
+        ("customer_sessions", 1),
+        ("inactive_customers", 1),
+        ("abandonment_summary", 1),
+        ("abandonment_by_country_month", 1),
+        ("abandoned_cart_recovery", 1),
+        ("label_threshold_sweep", 1),
+        ("cohort_retention", 1),
+        ("label_abandonment", 2),
+    ],
+)
+def test_scans_of_the_lines(odd_shop, name, scans):
+    assert _whole_plan(odd_shop, name).count("FileScan") == scans
+
+
+def test_snapshots_spread_a_customer_over_the_months(odd_shop):
+    plan = plan_of(monthly_snapshots(odd_shop.lines()))
+    assert re.search(r"hashpartitioning\(customer_id#\d+, as_of", plan)
+
+
+def test_words_are_split_without_python(odd_shop):
+    texts = odd_shop.table("products").selectExpr("string(row_no) text_id", "description text")
+    assert len(re.findall("Python|Arrow", plan_of(odd_shop.encoder()(texts)))) == 1

@@ -67,10 +67,37 @@ def test_user_ids_become_plain_digits(spark):
         "2.0417356e7": "20417356",
         "20000000.00": "20000000",
         "12347.9": "12347",
+        "1e30": "1" + "0" * 30,
+        "-1.25E+40": "-125" + "0" * 38,
+        "9" * 45: "9" * 45,
+        "1e-5": "0",
         '"1e7"': "1e7",
         '" 007"': " 007",
+        r'"s\"a\\\u00e9"': 's"a\\é',
         "null": None,
         None: "12347",
     }
     assert [row["user_id"] for row in _validate(spark, map(_body, users))] == list(users.values())
     assert _validate(spark, [_body(None)], default_user=None)[0]["user_id"] is None
+
+
+def test_a_repeated_key_keeps_its_last_value(spark):
+    bodies = [
+        _body('"1", "meta": {"a": 1, "a": 2}, "user_id": 2'),
+        _body(TotalPurchases='null, "TotalPurchases": 4'),
+        _body(TotalPurchases='4, "TotalPurchases": null'),
+        _body('"7", "features": {"Extra": "x"}'),
+        _body()[:-1] + ', "features": 5}',
+    ]
+    assert [(r["user_id"], r["total_purchases"], r["error"]) for r in _validate(spark, bodies)] == [
+        ("2", 1, None),
+        ("7", 4, None),
+        ("7", None, "invalid_value"),
+        ("7", 1, None),
+        ("7", None, "missing_features"),
+    ]
+
+
+def test_a_very_long_note_is_no_obstacle(spark):
+    [row] = _validate(spark, [_body('"7", "note": "' + r"a \"quote\" " * 200_000 + '"')])
+    assert row["error"] is None

@@ -10,8 +10,16 @@ def clean_id(column: Column | str) -> Column:
 
 
 def whole_digits(column: Column) -> Column:
-    """Write a number's whole part in plain digits: 2.0417356E7 gives '20417356', NaN gives null."""
-    return clean_id(column.try_cast("decimal(38,10)").cast("string"))
+    """Write a number's whole part in plain digits: 2.0417356E7 gives '20417356', NaN gives null.
+
+    Beyond the range of a decimal, the exponent is spelled out as zeros.
+    """
+    text = column.try_cast("double").cast("string")
+    lead, fraction, exponent = (
+        F.regexp_extract(text, r"(-?[0-9])\.([0-9]+)E([0-9]+)", group) for group in (1, 2, 3)
+    )
+    spelled_out = F.concat(lead, F.rpad(fraction, exponent.try_cast("int"), F.lit("0")))
+    return F.coalesce(clean_id(column.try_cast("decimal(38,10)").cast("string")), spelled_out)
 
 
 def random_bucket(column: Column | str, buckets: int, seed: int) -> Column:

@@ -1,12 +1,10 @@
 """Text encoders. Each maps a table of ``(text_id, text)`` to one of ``(text_id, vector)``."""
 
-import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
-import pyarrow as pa
 from pyspark.ml.functions import predict_batch_udf
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,16 +17,12 @@ Encoder = Callable[[DataFrame], DataFrame]
 
 UNKNOWN_TOKEN = "[unk]"
 
-# A word is a run of Unicode letters and digits.
-_WORD = re.compile(r"[^\W_]+")
-
+# Java's own lower case: the first use of Spark's ``lower`` stalls each JVM for many seconds as it
+# builds ICU tables, unless the whole session has those switched off.
+_LOWER_CASE = "reflect('org.apache.commons.lang3.StringUtils', 'toRootLowerCase', text)"
 
-def _split_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Done in Python because the first use of Spark's ``lower`` stalls each JVM for many seconds
-    while it builds its Unicode case tables."""
-    for batch in batches:
-        words = [_WORD.findall(text.lower()) for text in batch["text"].to_pylist()]
-        yield batch.select(["text_id"]).append_column("words", pa.array(words, pa.list_(pa.utf8())))
+# A word is a run of Unicode letters and digits.
+_WORDS = rf"regexp_extract_all({_LOWER_CASE}, r'[\p{{L}}\p{{N}}]+', 0)"
 
 
 @dataclass(frozen=True)
@@ -41,8 +35,7 @@ class WordVectorEncoder:
     token_vectors: DataFrame
 
     def __call__(self, texts: DataFrame) -> DataFrame:
-        split = texts.mapInArrow(_split_words, "text_id string, words array<string>")
-        words = split.select("text_id", F.explode_outer("words").alias("word"))
+        words = texts.selectExpr("text_id", f"explode_outer({_WORDS}) AS word")
         tokens = words.join(self.token_vectors.select("token"), F.expr("word = token"), "left")
         counts = tokens.fillna(UNKNOWN_TOKEN, "token").groupBy("text_id", "token").count()
         vectors = self.token_vectors.selectExpr("token", "weights AS vector")

@@ -19,23 +19,27 @@ from tillwise.operators.cleaning import identified_lines
 # A pause of more than this ends a session.
 GAP_MINUTES = 15
 
+# A session is completed once this many different codes are bought in it.
+MIN_ITEMS = 2
+
 # A line counts towards the basket size with at most this many units.
 MAX_BASKET_UNITS = 100
 
 # How each measure merges.
 MERGED_BY = {
-    "line_count": "sum",
-    "cancelled_lines": "sum",
-    "sized_lines": "sum",
-    "basket_units": "sum",
-    "purchased_units": "sum",
-    "spent": "sum",
-    "started": "min",
-    "ended": "max",
-    "last_purchase_ts": "max",
-    "lowest_code": "min",
-    "highest_code": "max",
-    "loaded_on": "max",
+    "line_count": "sum({})",
+    "cancelled_lines": "sum({})",
+    "sized_lines": "sum({})",
+    "basket_units": "sum({})",
+    "purchased_units": "sum({})",
+    "spent": "sum({})",
+    "started": "min({})",
+    "ended": "max({})",
+    "last_purchase_ts": "max({})",
+    "lowest_code": "min({})",
+    "highest_code": "max({})",
+    "bought_codes": "array_distinct(flatten(collect_set({})))",
+    "loaded_on": "max({})",
 }
 
 
@@ -44,11 +48,18 @@ def slotted_lines(lines: DataFrame, gap_minutes: int = GAP_MINUTES) -> DataFrame
     return identified_lines(lines).withColumn("slot", time_slot("invoice_ts", gap_minutes))
 
 
-def line_activity(lines: DataFrame, gap_minutes: int = GAP_MINUTES) -> DataFrame:
-    """The slotted lines with the measures of a single line added."""
-    # Two different codes were bought if the lowest and highest 64-bit hash differ. Numbers keep
-    # the merge in a hash aggregate, where text would force a sort of all lines.
-    code = f"IF({IS_VALID_PURCHASE} AND stock_code IS NOT NULL, xxhash64(stock_code), NULL)"
+def line_activity(
+    lines: DataFrame, gap_minutes: int = GAP_MINUTES, min_items: int = MIN_ITEMS
+) -> DataFrame:
+    """The slotted lines with the measures of a single line added.
+
+    Two different codes were bought if the lowest and highest 64-bit hash differ. Numbers keep the
+    merge in a hash aggregate, so the set of codes, which forces a sort of all lines, is kept only
+    if ``min_items`` asks for more than two.
+    """
+    bought = f"{IS_VALID_PURCHASE} AND stock_code IS NOT NULL"
+    code = f"IF({bought}, xxhash64(stock_code), NULL)"
+    codes = [f"IF({bought}, array(stock_code), array()) AS bought_codes"] * (min_items > 2)
     return slotted_lines(lines, gap_minutes).selectExpr(
         "*",
         "1L AS line_count",
@@ -62,11 +73,22 @@ def line_activity(lines: DataFrame, gap_minutes: int = GAP_MINUTES) -> DataFrame
         f"IF({IS_VALID_PURCHASE}, invoice_ts, NULL) AS last_purchase_ts",
         f"{code} AS lowest_code",
         f"{code} AS highest_code",
+        *codes,
     )
 
 
+def has_items(min_items: int) -> str:
+    """Over merged measures, as SQL: at least so many different codes were bought."""
+    by_hashes = {1: "lowest_code IS NOT NULL", 2: "lowest_code != highest_code"}
+    return by_hashes.get(min_items, f"size(bought_codes) >= {min_items}")
+
+
+def merged_measures(activity: DataFrame) -> dict[str, Column]:
+    """The aggregate of each measure present. Catalyst drops those that nothing reads later."""
+    present = [name for name in MERGED_BY if name in activity.schema.names]
+    return {name: F.expr(f"{MERGED_BY[name].format(name)} AS {name}") for name in present}
+
+
 def merge_activity(activity: DataFrame, keys: Sequence[str], *extra: Column) -> DataFrame:
-    """Merge the measures present per ``keys``. Catalyst drops those that nothing reads later."""
-    present = set(activity.columns)
-    merged = [f"{how}({name}) AS {name}" for name, how in MERGED_BY.items() if name in present]
-    return activity.groupBy(*keys).agg(*map(F.expr, merged), *extra)
+    """Merge the measures per ``keys``."""
+    return activity.groupBy(*keys).agg(*merged_measures(activity).values(), *extra)

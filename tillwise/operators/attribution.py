@@ -1,32 +1,34 @@
 """Crediting outcomes to the requests that led to them."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+
+from tillwise.plans.skew import salted_join
 
 CREDIT_HOURS = 24
-SALTS = 4
+
+REQUEST_COLUMNS = ("request_id", "received_ts")
+OUTCOME_COLUMNS = ("feedback_id", "request_id", "outcome_ts", "given_discount", "purchased")
+
+
+def distinct_events(requests: DataFrame, feedback: DataFrame) -> DataFrame:
+    """Requests and creditable outcomes in one table or stream, once each.
+
+    Only outcomes have a ``feedback_id``.
+    """
+    told = feedback.select(*OUTCOME_COLUMNS).dropna(subset=["request_id", "outcome_ts"])
+    events = requests.select(*REQUEST_COLUMNS).unionByName(told, allowMissingColumns=True)
+    return events.dropDuplicates(["request_id", "feedback_id"])
 
 
 def credited_outcomes(
-    requests: DataFrame, feedback: DataFrame, hours: int = CREDIT_HOURS, salts: int = SALTS
+    requests: DataFrame, outcomes: DataFrame, hours: int = CREDIT_HOURS
 ) -> DataFrame:
-    """Each distinct outcome that came at most ``hours`` after its request, with the delay.
+    """Of distinct outcomes, each that came at most ``hours`` after its request, with the delay.
 
-    Works on tables and on two streams. Repeats are dropped on both sides before the join, so it
-    is one to many. Should single requests draw floods of outcomes, ``salts`` spreads each over
-    that many join keys, at the price of keeping every request that many times.
+    Only a request that is measured to draw a flood of outcomes is repeated to meet them.
     """
-    asked = requests.select("request_id", "received_ts").dropDuplicates(["request_id"])
-    shown = ["given_discount", "purchased"]
-    told = (
-        feedback.select("feedback_id", "request_id", "outcome_ts", *shown)
-        .dropna(subset=["request_id", "outcome_ts"])
-        .dropDuplicates(["feedback_id"])
-        .withColumn("salt", F.expr(f"pmod(hash(feedback_id), {salts})"))
-    )
-    spread = asked.withColumn("salt", F.expr(f"explode(sequence(0, {salts - 1}))"))
     return (
-        told.join(spread, ["request_id", "salt"])
+        salted_join(outcomes, requests, "request_id", "feedback_id", "inner")
         .where(f"outcome_ts BETWEEN received_ts AND received_ts + INTERVAL {hours} HOURS")
         .selectExpr(
             "feedback_id",
@@ -34,6 +36,7 @@ def credited_outcomes(
             "received_ts",
             "outcome_ts",
             "CAST(outcome_ts - received_ts AS BIGINT) AS delay_seconds",
-            *shown,
+            "given_discount",
+            "purchased",
         )
     )

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.lines import IS_VALID_PURCHASE
 from tillwise.operators.cleaning import identified_lines
+from tillwise.plans.scratch import materialize
 
 
 def product_abandonment(labelled: DataFrame) -> DataFrame:
@@ -22,17 +23,27 @@ def product_abandonment(labelled: DataFrame) -> DataFrame:
 
 
 def cohort_retention(lines: DataFrame) -> DataFrame:
-    """Of the customers who first bought in a month, how many bought so many months later."""
+    """Of the customers who first bought in a month, how many bought so many months later.
+
+    Every month up to the end of the data has a row, even if nobody of the cohort came back.
+    """
     months = (
         identified_lines(lines)
-        .where(f"{IS_VALID_PURCHASE} AND invoice_ts IS NOT NULL")
-        .selectExpr("customer_id", "trunc(CAST(invoice_ts AS DATE), 'MM') AS month")
-        .distinct()
+        .where("invoice_ts IS NOT NULL")
+        .groupBy("customer_id", F.expr("trunc(CAST(invoice_ts AS DATE), 'MM') AS month"))
+        .agg(F.expr(f"bool_or({IS_VALID_PURCHASE}) AS bought"))
+    )
+    first = F.min(F.expr("IF(bought, month, NULL)")).over(Window.partitionBy("customer_id"))
+    buyers = F.count_if("bought").alias("customers")
+    counts = materialize(months.withColumn("cohort", first).groupBy("cohort", "month").agg(buyers))
+    last = counts.agg(F.max("month")).scalar()
+    every_month = F.sequence("cohort", "last", F.expr("INTERVAL 1 MONTH"))
+    grid = counts.where("cohort = month").withColumn("last", last).select(
+        "cohort", F.col("customers").alias("members"), F.explode(every_month).alias("month")
     )
-    counts = (
-        months.withColumn("cohort", F.min("month").over(Window.partitionBy("customer_id")))
-        .groupBy("cohort", F.expr("int(months_between(month, cohort)) AS months_later"))
-        .agg(F.count("*").alias("customers"))
+    return grid.join(counts, ["cohort", "month"], "left").selectExpr(
+        "cohort",
+        "int(months_between(month, cohort)) AS months_later",
+        "coalesce(customers, 0) AS customers",
+        "coalesce(customers, 0) / members AS retention",
     )
-    cohort_size = F.max("customers").over(Window.partitionBy("cohort"))
-    return counts.withColumn("retention", F.col("customers") / cohort_size)

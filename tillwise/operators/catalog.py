@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.ids import clean_id
 from tillwise.operators.cleaning import identified_lines
+from tillwise.plans.sizes import broadcast_if_small
 
 UNKNOWN = "Unknown"
 
@@ -49,7 +50,12 @@ def catalog_changes(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     )
 
 
-def with_descriptions(rows: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Add each code's ``description``, or 'Unknown'."""
-    described = rows.join(catalog.select("stock_code", "description"), "stock_code", "left")
+def with_descriptions(rows: DataFrame, catalog: DataFrame, codes_repeat: bool = True) -> DataFrame:
+    """Add each code's ``description``, or 'Unknown'.
+
+    Where codes repeat a best seller is a hot key, so a catalog of checked size is broadcast.
+    """
+    texts = catalog.select("stock_code", "description")
+    texts = broadcast_if_small(texts) if codes_repeat else texts
+    described = rows.join(texts, "stock_code", "left")
     return described.select(*rows.columns, "description").fillna(UNKNOWN, "description")

@@ -8,18 +8,18 @@ from pyspark.sql import functions as F
 from tillwise.functions.ids import clean_id
 from tillwise.functions.lines import IS_VALID_PURCHASE
 from tillwise.functions.times import elapsed_days, moment, periods
-from tillwise.operators.activity import line_activity, merge_activity
+from tillwise.operators.activity import merge_activity, merged_measures
 from tillwise.operators.cleaning import identified_lines
 from tillwise.operators.labels import (
     DEFAULT_RULES,
     LabelRules,
     abandoned_lines,
-    customer_profiles,
     horizon,
     is_inactive,
     merged_profiles,
 )
-from tillwise.operators.sessions import CUSTOMER, SLOT_KEY
+from tillwise.operators.sessions import SLOT_KEY
+from tillwise.plans.scratch import materialize
 from tillwise.schemas import AMOUNT, CUSTOMER_FEATURES, TRAINING_SET
 
 MEASURES = tuple(CUSTOMER_FEATURES.names[1:-1])
@@ -31,12 +31,18 @@ INVOICE_GRAIN = [*SLOT_KEY, "invoice_no"]
 def purchase_profiles(activity: DataFrame, rules: LabelRules) -> DataFrame:
     """Per customer: all their activity, their distinct invoices and their ``incomplete_lines``.
 
-    Only that last count needs sessions, so only narrow rows go through the window.
+    One scan merges the activity by slot and by invoice at once. A second shuffle brings each
+    customer their slots, which the calendar bounds, and only the count of their invoices.
     """
-    invoices = merge_activity(activity, ["customer_id", "invoice_no"])
-    totals = merge_activity(invoices, CUSTOMER, F.expr("count(invoice_no) AS total_purchases"))
-    sessions = customer_profiles(activity, rules.gap_minutes)
-    return totals.join(sessions.select("customer_id", "incomplete_lines"), "customer_id")
+    measures = merged_measures(activity.drop("purchased_units"))
+    by_slot = F.expr("grouping(slot) = 0 AS by_slot")
+    parts = activity.groupingSets([SLOT_KEY, ["customer_id", "invoice_no"]], *INVOICE_GRAIN)
+    customers = parts.agg(*measures.values(), by_slot).groupBy("customer_id").agg(
+        F.expr("count(invoice_no) AS total_purchases"),
+        F.expr(f"collect_list(IF(by_slot, struct({', '.join(measures)}), NULL)) AS slots"),
+    )
+    slots = customers.select("customer_id", "total_purchases", F.inline("slots"))
+    return merged_profiles(slots, rules, ["customer_id", "total_purchases"])
 
 
 def with_features(
@@ -62,9 +68,9 @@ def with_features(
 def customer_features(
     lines: DataFrame, as_of: datetime, rules: LabelRules = DEFAULT_RULES
 ) -> DataFrame:
-    """One row per customer, from all their raw lines."""
-    profiles = purchase_profiles(line_activity(lines, rules.gap_minutes), rules)
-    features = with_features(profiles, moment(as_of), horizon(lines), rules)
+    """One row per customer, from one scan of all their raw lines."""
+    profiles = materialize(purchase_profiles(rules.activity(lines.drop("loaded_on")), rules))
+    features = with_features(profiles, moment(as_of), horizon(profiles), rules)
     return features.select(CUSTOMER_FEATURES.names)
 
 
@@ -83,7 +89,8 @@ def monthly_snapshots(lines: DataFrame, rules: LabelRules = DEFAULT_RULES) -> Da
     """Features as they were known on the first of each month in which lines were loaded.
 
     A line is known from the first month start by which it was both sold and loaded. Lines are
-    merged under that date, and repeated for the later months only after the shuffle by customer.
+    merged under that date before they are repeated for the later months, and each customer's
+    months go to different tasks.
     """
     first_days = lines.selectExpr("trunc(loaded_on, 'MM')").distinct().collect()
     months = F.array([moment(day) for (day,) in first_days]).cast("array<date>")
@@ -93,11 +100,12 @@ def monthly_snapshots(lines: DataFrame, rules: LabelRules = DEFAULT_RULES) -> Da
         return rows.withColumn("as_of", F.explode(months)).where("as_of >= known_from")
 
     eve = "greatest(date_sub(loaded_on, 1), CAST(invoice_ts AS DATE))"
-    activity = line_activity(lines.where("invoice_ts IS NOT NULL"), rules.gap_minutes)
+    activity = rules.activity(lines.where("invoice_ts IS NOT NULL"))
     activity = activity.withColumn("known_from", F.expr(f"date_add(last_day({eve}), 1)"))
+    activity = materialize(merge_activity(activity, [*INVOICE_GRAIN, "known_from"]))
 
-    slots = merge_activity(activity, [*SLOT_KEY, "known_from"]).repartition("customer_id")
-    sessions = merged_profiles(per_month(slots), rules.gap_minutes, owner)
+    slots = merge_activity(activity, [*SLOT_KEY, "known_from"])
+    sessions = merged_profiles(per_month(slots), rules, owner)
 
     # An invoice whose lines become known in different months is counted in the first of them.
     parts = merge_activity(activity, ["customer_id", "invoice_no", "known_from"])

@@ -11,33 +11,56 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwise.functions.lines import HAS_CUSTOMER, IS_CANCELLED
+from tillwise.functions.lines import IS_CANCELLED
 from tillwise.functions.times import elapsed_days
-from tillwise.operators.activity import GAP_MINUTES, line_activity, merge_activity, slotted_lines
+from tillwise.operators.activity import (
+    GAP_MINUTES,
+    MIN_ITEMS,
+    has_items,
+    line_activity,
+    merge_activity,
+    slotted_lines,
+)
 from tillwise.operators.sessions import CUSTOMER, SLOT_KEY, session_number, session_slots
+from tillwise.plans.scratch import materialize
 from tillwise.schemas import AMOUNT, LINE
 
+# The measures that play no part in judging a session or a customer.
+_QUANTITIES = ("cancelled_lines", "sized_lines", "basket_units", "purchased_units", "loaded_on")
+
 
 @dataclass(frozen=True)
 class LabelRules:
     """The pause that ends a session, the idle days that make a customer inactive, and the share
-    of abandoned lines that makes one a positive example. Each must be strictly exceeded."""
+    of abandoned lines that makes one a positive example; each must be strictly exceeded. A session
+    is completed by buying ``min_items`` different codes."""
 
     gap_minutes: int = GAP_MINUTES
     inactive_days: int = 60
     target_share: float = 0.5
+    min_items: int = MIN_ITEMS
 
+    def __post_init__(self):
+        if self.min_items < 1:
+            raise ValueError(f"Completion takes at least one item, not {self.min_items}")
 
-DEFAULT_RULES = LabelRules()
+    def activity(self, lines: DataFrame) -> DataFrame:
+        """The lines with all the measures that these rules need."""
+        return line_activity(lines, self.gap_minutes, self.min_items)
+
+    @property
+    def completed(self) -> str:
+        """As SQL over a session's merged measures. The null slot holds undated lines, each a
+        session of its own, and is never completed."""
+        return f"coalesce(started IS NOT NULL AND {has_items(self.min_items)}, false)"
 
-# Over a session's merged measures: two different codes were bought. The null slot holds undated
-# lines, each a one-line session, and is never completed.
-_COMPLETED = "coalesce(started IS NOT NULL AND lowest_code != highest_code, false)"
+
+DEFAULT_RULES = LabelRules()
 
 
-def horizon(lines: DataFrame) -> Column:
-    """The end of the data, as a scalar subquery. Anonymous lines never move it."""
-    return lines.where(HAS_CUSTOMER).agg(F.max("invoice_ts")).scalar()
+def horizon(merged: DataFrame) -> Column:
+    """The end of the data, as a scalar subquery over materialized activity of all customers."""
+    return merged.agg(F.max("ended")).scalar()
 
 
 def is_inactive(end_of_data: Column, inactive_days: Column | int) -> Column:
@@ -51,80 +74,83 @@ def abandoned_lines(inactive: Column) -> Column:
     return F.when(inactive, F.col("line_count")).otherwise(F.col("incomplete_lines"))
 
 
-def _profiles(slots: DataFrame, owner: Sequence[str]) -> DataFrame:
+def _profiles(slots: DataFrame, rules: LabelRules, owner: Sequence[str]) -> DataFrame:
     sessions = merge_activity(slots, [*owner, "session_id"])
     return merge_activity(
         sessions,
         owner,
         F.expr("sum(IF(started IS NULL, line_count, 1)) AS sessions"),
-        F.expr(f"count_if({_COMPLETED}) AS completed_sessions"),
-        F.expr(f"sum(IF({_COMPLETED}, 0, line_count)) AS incomplete_lines"),
+        F.expr(f"count_if({rules.completed}) AS completed_sessions"),
+        F.expr(f"sum(IF({rules.completed}, 0, line_count)) AS incomplete_lines"),
     )
 
 
-def merged_profiles(slots: DataFrame, gap_minutes: int, owner: Sequence[str]) -> DataFrame:
+def merged_profiles(slots: DataFrame, rules: LabelRules, owner: Sequence[str]) -> DataFrame:
     """One profile per owner, from activity that is merged to slots or to parts of slots."""
-    return _profiles(slots.withColumn("session_id", session_number(gap_minutes, owner)), owner)
+    numbered = slots.withColumn("session_id", session_number(rules.gap_minutes, owner))
+    return _profiles(numbered, rules, owner)
 
 
-def customer_profiles(activity: DataFrame, gap_minutes: int = GAP_MINUTES) -> DataFrame:
+def customer_profiles(lines: DataFrame, rules: LabelRules = DEFAULT_RULES) -> DataFrame:
     """All of each customer's activity, with counts of sessions and of lines in incomplete ones."""
-    return merged_profiles(merge_activity(activity, SLOT_KEY), gap_minutes, CUSTOMER)
+    return merged_profiles(merge_activity(rules.activity(lines), SLOT_KEY), rules, CUSTOMER)
 
 
-def judged_sessions(lines: DataFrame, gap_minutes: int = GAP_MINUTES) -> DataFrame:
+def judged_sessions(lines: DataFrame, rules: LabelRules = DEFAULT_RULES) -> DataFrame:
     """The merged activity of each session of dated lines, with its ``completed`` flag."""
-    activity = line_activity(lines.where("invoice_ts IS NOT NULL"), gap_minutes)
-    sessions = merge_activity(session_slots(activity, gap_minutes), ["customer_id", "session_id"])
-    return sessions.withColumn("completed", F.expr(_COMPLETED))
+    slots = session_slots(rules.activity(lines.where("invoice_ts IS NOT NULL")), rules.gap_minutes)
+    sessions = merge_activity(slots, ["customer_id", "session_id"])
+    return sessions.withColumn("completed", F.expr(rules.completed))
 
 
 def inactive_customers(lines: DataFrame, rules: LabelRules = DEFAULT_RULES) -> DataFrame:
     """The customers whose last valid purchase lies too long before the end of the data."""
-    customers = merge_activity(line_activity(lines), CUSTOMER)
+    merged = merge_activity(line_activity(lines), CUSTOMER)
+    customers = materialize(merged.select("customer_id", "last_purchase_ts", "ended"))
     return (
-        customers.select("customer_id", "last_purchase_ts", horizon(lines).alias("horizon"))
+        customers.select("customer_id", "last_purchase_ts", horizon(customers).alias("horizon"))
         .withColumn("idle_days", elapsed_days(F.col("last_purchase_ts"), F.col("horizon")))
         .where(f"idle_days > {rules.inactive_days}")
     )
 
 
-def _with_labels(rows: DataFrame, lines: DataFrame, rules: LabelRules) -> DataFrame:
-    """Join the labels of ``lines`` to rows that carry a customer and a slot.
+def _with_labels(rows: DataFrame, merged: DataFrame, rules: LabelRules) -> DataFrame:
+    """Join the labels of materialized activity to rows that carry a customer and a slot.
 
     Joining on the slot spreads a large customer over the calendar. Should a single slot be huge,
     adaptive execution splits it, since both sides arrive straight from a shuffle.
     """
-    customer = Window.partitionBy("customer_id")
-    session = Window.partitionBy("customer_id", "session_id")
-    slots = session_slots(line_activity(lines, rules.gap_minutes), rules.gap_minutes).select(
-        *SLOT_KEY,
-        "started",
-        F.max("last_purchase_ts").over(customer).alias("last_purchase_ts"),
-        F.min("lowest_code").over(session).alias("lowest_code"),
-        F.max("highest_code").over(session).alias("highest_code"),
+    slots = session_slots(merged, rules.gap_minutes)
+    own_slots = F.expr("collect_list(struct(slot AS _slot)) AS slots")
+    sessions = merge_activity(slots, ["customer_id", "session_id"], own_slots).withColumn(
+        "last_purchase_ts", F.max("last_purchase_ts").over(Window.partitionBy("customer_id"))
     )
-    labels = slots.select(
+    labels = sessions.select(
         F.col("customer_id").alias("_customer"),
-        F.col("slot").alias("_slot"),
-        F.expr(_COMPLETED).alias("completed"),
-        is_inactive(horizon(lines), rules.inactive_days).alias("inactive"),
-    )
+        F.expr(rules.completed).alias("completed"),
+        is_inactive(horizon(merged), rules.inactive_days).alias("inactive"),
+        "slots",
+    ).selectExpr("* EXCEPT (slots)", "inline(slots)")
     joined = rows.join(labels, F.expr("customer_id = _customer AND slot <=> _slot"), "left")
     return joined.withColumn("abandoned", F.expr("NOT completed OR inactive"))
 
 
 def label_lines(lines: DataFrame, rules: LabelRules = DEFAULT_RULES) -> DataFrame:
-    """Every identified line with its ``abandoned`` label and the three flags behind it."""
-    return _with_labels(slotted_lines(lines, rules.gap_minutes), lines, rules).selectExpr(
-        *LINE.names, f"{IS_CANCELLED} AS is_cancelled", "completed", "inactive", "abandoned"
-    )
+    """Every identified line with its ``abandoned`` label and the three flags behind it.
+
+    The lines are read twice: narrowly to judge them, and in full to label them.
+    """
+    slots = merge_activity(rules.activity(lines).drop("spent", *_QUANTITIES), SLOT_KEY)
+    labelled = _with_labels(slotted_lines(lines, rules.gap_minutes), materialize(slots), rules)
+    flags = f"{IS_CANCELLED} AS is_cancelled", "completed", "inactive", "abandoned"
+    return labelled.selectExpr(*LINE.names, *flags)
 
 
 def abandonment_summary(lines: DataFrame, rules: LabelRules = DEFAULT_RULES) -> DataFrame:
     """One row of headline counts. They come from customer profiles; no line is labelled."""
-    profiles = customer_profiles(line_activity(lines, rules.gap_minutes), rules.gap_minutes)
-    judged = profiles.withColumn("inactive", is_inactive(horizon(lines), rules.inactive_days))
+    needed = "line_count", "cancelled_lines", "incomplete_lines", "last_purchase_ts", "ended"
+    profiles = materialize(customer_profiles(lines, rules).select(*needed))
+    judged = profiles.withColumn("inactive", is_inactive(horizon(profiles), rules.inactive_days))
     totals = judged.agg(
         F.sum("line_count").alias("total_rows"),
         F.sum("cancelled_lines").alias("cancelled_rows"),
@@ -139,10 +165,10 @@ def abandonment_summary(lines: DataFrame, rules: LabelRules = DEFAULT_RULES) ->
 def abandonment_by_country_month(lines: DataFrame, rules: LabelRules = DEFAULT_RULES) -> DataFrame:
     """Abandoned lines and their value by each line's own country and month."""
     group = ["country", "invoice_month"]
-    activity = line_activity(lines, rules.gap_minutes).withColumn(
-        "month", F.expr("trunc(CAST(invoice_ts AS DATE), 'MM')")
-    )
-    merged = merge_activity(activity, [*SLOT_KEY, "country", "month"]).withColumns(
+    month = F.expr("trunc(CAST(invoice_ts AS DATE), 'MM')")
+    activity = rules.activity(lines).drop(*_QUANTITIES).withColumn("month", month)
+    merged = materialize(merge_activity(activity, [*SLOT_KEY, "country", "month"]))
+    named = merged.withColumns(
         {
             "country": F.expr("coalesce(country, 'Unknown')"),
             "invoice_month": F.expr("coalesce(date_format(month, 'yyyy-MM'), 'Unknown')"),
@@ -151,7 +177,7 @@ def abandonment_by_country_month(lines: DataFrame, rules: LabelRules = DEFAULT_R
     abandoned = F.expr("sum(IF(abandoned, line_count, 0))")
     value = F.expr("coalesce(sum(IF(abandoned, spent, NULL)), 0)").cast(AMOUNT)
     return (
-        _with_labels(merged, lines, rules)
+        _with_labels(named, merged, rules)
         .groupBy(group)
         .agg(
             F.sum("line_count").alias("line_count"),
@@ -175,16 +201,17 @@ def threshold_sweep(
     share one pass over the lines and one shuffle by customer.
     """
     setting = ["gap_minutes", "inactive_days"]
-    slots = merge_activity(line_activity(lines, min(gaps)), SLOT_KEY)
+    activity = line_activity(lines, min(gaps)).drop("spent", *_QUANTITIES)
+    slots = materialize(merge_activity(activity, SLOT_KEY))
     numbered = slots.withColumns({f"session_{gap}": session_number(gap) for gap in gaps})
     per_gap = ", ".join(f"{gap}, session_{gap}" for gap in gaps)
     stacked = numbered.selectExpr(
         "*", f"stack({len(gaps)}, {per_gap}) AS (gap_minutes, session_id)"
     )
-    profiles = _profiles(stacked, ["customer_id", "gap_minutes"]).withColumn(
+    profiles = _profiles(stacked, DEFAULT_RULES, ["customer_id", "gap_minutes"]).withColumn(
         "inactive_days", F.explode(F.lit(list(inactive_days)))
     )
-    inactive = is_inactive(horizon(lines), F.col("inactive_days"))
+    inactive = is_inactive(horizon(slots), F.col("inactive_days"))
     totals = (
         profiles.withColumn("abandoned", abandoned_lines(inactive))
         .groupBy(setting)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.numbers import discounted_price, money
+from tillwise.plans.sizes import broadcast_if_small
 
 # The discounts on offer, in percent, and the price of a product that the price list lacks.
 DISCOUNTS = (0, 5, 10)
@@ -15,7 +16,8 @@ DEFAULT_PRICE = Decimal("10.00")
 
 def with_prices(rows: DataFrame, prices: DataFrame, default: Decimal = DEFAULT_PRICE) -> DataFrame:
     """Add each code's unrounded ``price``, and whether it is ``listed``."""
-    return rows.join(prices.select("stock_code", "price"), "stock_code", "left").select(
+    listed = broadcast_if_small(prices.select("stock_code", "price"))
+    return rows.join(listed, "stock_code", "left").select(
         *rows.columns,
         F.isnotnull("price").alias("listed"),
         F.coalesce("price", F.lit(default)).alias("price"),

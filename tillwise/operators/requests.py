@@ -21,27 +21,54 @@ DEFAULT_USER = "12347"
 
 _NUMBER = r"\A\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*\z"
 
+# Spark hands every JSON value over as bare text. So that "1e7" stays apart from 1e7 and "{}" from
+# {}, each string of a body, keys included, gets this mark at its front before parsing.
+_MARK = "s"
+_STRING = r'"([^"\\]*+(?:\\.[^"\\]*+)*+)"'
+_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+
+
+def _unmarked(text: str) -> str:
+    return f"IF(startswith({text}, '{_MARK}'), substr({text}, 2), {text})"
+
+
+def _last_wins(members: str) -> str:
+    """A parsed object in which a repeated key has only its last value."""
+    keys, distinct = f"map_keys({members})", f"array_distinct(map_keys({members}))"
+    last = f"element_at(map_values({members}), -int(array_position(reverse({keys}), key)))"
+    rebuilt = f"map_from_arrays({distinct}, transform({distinct}, key -> {last}))"
+    return f"IF(size({distinct}) < size({members}), {rebuilt}, {members})"
+
 
 def _json_fields(requests: DataFrame) -> DataFrame:
-    """Add ``fields``: the members of the body, or null unless it is one strict JSON object.
+    """Add ``fields``, the members of the body, and ``features``, those of its features.
 
-    Spark's parser stops after the first value. To notice text beyond it, the body is parsed in a
-    list that must end with the body's own hash. An object that repeats a key is not strict.
+    Each is null unless it is one strict JSON object. Spark's parser stops after the first value, so
+    to notice text beyond it, the body is parsed in a list that must end with an unmarked key.
     """
-    seal = "string(xxhash64(body))"
-    listed = f"""try_parse_json(concat('[', body, ',"', {seal}, '"]'))"""
-    sealed = f"try_variant_get(listed, '$[1]', 'string') = {seal}"
-    fields = f"IF({sealed}, try_variant_get(listed, '$[0]', 'map<string,variant>'), NULL)"
-    return requests.withColumn("listed", F.expr(listed)).withColumn("fields", F.expr(fields))
+    marked = f"""regexp_replace(body, r'{_STRING}', '"{_MARK}$1"')"""
+    listed = f"""concat('[', {marked}, ',{{"end":0}}]')"""
+    sealed = "size(listed) = 2 AND map_contains_key(get(listed, 1), 'end')"
+    features = f"fields['{_MARK}features']"
+    steps = {
+        "listed": f"from_json({listed}, 'array<map<string,string>>', {_STRICT})",
+        "members": f"IF({sealed}, get(listed, 0), NULL)",
+        "fields": _last_wins("members"),
+        "sent": f"from_json(IF({features} LIKE '{{%', {features}, NULL), 'map<string,string>')",
+        "features": _last_wins("sent"),
+    }
+    for name, value in steps.items():
+        requests = requests.withColumn(name, F.expr(value))
+    return requests
 
 
 def _user_id(default_user: str | None) -> Column:
-    text = F.expr("try_variant_get(fields['user_id'], '$', 'string')")
+    value = f"fields['{_MARK}user_id']"
     return (
         F.when(F.expr("fields IS NULL OR size(fields) = 0"), None)
-        .when(F.expr("NOT map_contains_key(fields, 'user_id')"), F.lit(default_user))
-        .when(F.expr("schema_of_variant(fields['user_id']) = 'DOUBLE'"), whole_digits(text))
-        .otherwise(clean_id(text))
+        .when(F.expr(f"NOT map_contains_key(fields, '{_MARK}user_id')"), F.lit(default_user))
+        .when(F.expr(f"{value} RLIKE '^[-0-9.]+[eE]'"), whole_digits(F.expr(value)))
+        .otherwise(clean_id(F.expr(_unmarked(value))))
     )
 
 
@@ -49,18 +76,19 @@ def validate_requests(requests: DataFrame, default_user: str | None = DEFAULT_US
     """One row per ``request_id``: the user, typed features, and the first ``error`` that applies.
 
     The errors are ``no_input``, ``malformed``, ``missing_features`` (listed in ``missing``) and
-    ``invalid_value``. Rejected requests have null features. Bodies are parsed before repeats are
-    dropped, so they are never shuffled.
+    ``invalid_value``. Rejected requests have null features. A repeated key keeps its last value.
+    Bodies are parsed before repeated requests are dropped, so they are never shuffled.
     """
-    texts = "try_variant_get(fields['features'], '$', 'map<string,string>')"
-    number = f"IF(text RLIKE r'{_NUMBER}', try_cast(text AS DOUBLE), NULL)"
+    texts = "transform_keys(coalesce(features, map()), (key, text) -> substr(key, 2))"
+    text = _unmarked("text")
+    number = f"IF({text} RLIKE r'{_NUMBER}', try_cast({text} AS DOUBLE), NULL)"
     parsed = _json_fields(requests).select(
         "request_id",
         "received_ts",
         _user_id(default_user).alias("user_id"),
         F.expr(r"body IS NULL OR body RLIKE r'(?U)\A\s*\z' OR size(fields) <=> 0 AS empty"),
         F.expr("fields IS NULL AS malformed"),
-        F.expr(f"transform_values(coalesce({texts}, map()), (key, text) -> {number}) AS numbers"),
+        F.expr(f"transform_values({texts}, (key, text) -> {number}) AS numbers"),
     )
 
     lacking = f"array_except(array{tuple(REQUIRED_FEATURES)}, map_keys(numbers))"

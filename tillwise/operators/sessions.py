@@ -8,16 +8,14 @@ from pyspark.sql import functions as F
 from tillwise.functions.lines import IS_VALID_PURCHASE
 from tillwise.functions.times import elapsed_seconds, time_slot
 from tillwise.functions.windows import before, so_far
-from tillwise.operators.activity import GAP_MINUTES, line_activity, merge_activity
+from tillwise.operators.activity import GAP_MINUTES, MIN_ITEMS, line_activity, merge_activity
 from tillwise.operators.cleaning import identified_lines
+from tillwise.plans.scratch import materialize
 from tillwise.plans.skew import PIECE, earlier_pieces, ordered_pieces
 
 CUSTOMER = ("customer_id",)
 SLOT_KEY = ["customer_id", "slot"]
 
-# A session is completed once this many different codes are bought in it.
-MIN_ITEMS = 2
-
 
 def opens_session(previous: Column, current: Column, gap_minutes: int) -> Column:
     """True after a pause of strictly more than the gap, and where either time is unknown."""
@@ -69,17 +67,21 @@ def with_completion(sessions: DataFrame, min_items: int = MIN_ITEMS) -> DataFram
     )
 
 
-def customer_sessions(
-    lines: DataFrame, gap_minutes: int = GAP_MINUTES, min_items: int = MIN_ITEMS
-) -> DataFrame:
-    """One row per session of dated lines: its span, its size and whether it was completed.
+def sessions_with_codes(lines: DataFrame, gap_minutes: int = GAP_MINUTES) -> DataFrame:
+    """The spans of whole sessions, numbered per customer, from one scan of the lines.
 
     Only times go through the window by customer. The codes stay spread by slot.
     """
-    spans = session_spans(lines, gap_minutes)
+    spans = materialize(session_spans(lines, gap_minutes))
     numbers = spans.select(*SLOT_KEY, session_number(gap_minutes).alias("session_id"))
-    sessions = merge_spans(spans.join(numbers, SLOT_KEY), "session_id")
-    return with_completion(sessions, min_items).select(
+    return merge_spans(spans.join(numbers, SLOT_KEY), "session_id")
+
+
+def customer_sessions(
+    lines: DataFrame, gap_minutes: int = GAP_MINUTES, min_items: int = MIN_ITEMS
+) -> DataFrame:
+    """One row per session of dated lines: its span, its size and whether it was completed."""
+    return with_completion(sessions_with_codes(lines, gap_minutes), min_items).select(
         "customer_id",
         "session_id",
         "started",

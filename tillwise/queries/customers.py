@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.jobs.incremental import FeatureStore, loads_by_date
 from tillwise.jobs.preprocess import backfill_snapshots, preprocess_workbooks
-from tillwise.operators import behaviour, features, labels, profiling, sessions
+from tillwise.operators import behaviour, features, follow_ups, labels, profiling, sessions
 from tillwise.operators.evaluation import with_holdout
 from tillwise.operators.requests import accepted_requests
 from tillwise.plans.parallel import together
@@ -51,6 +51,16 @@ def abandonment_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
     return behaviour.product_abandonment(label_abandonment(spark, data_dir))
 
 
+def abandoned_cart_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every cart left with one product: recovered within 60 days, still open, or lost."""
+    return follow_ups.cart_recovery(Shop(spark, data_dir).lines())
+
+
+def match_cancellations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every cancelled line with the purchase that it most plausibly takes back."""
+    return follow_ups.matched_cancellations(Shop(spark, data_dir).lines())
+
+
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each month's new customers buy again in each later month."""
     return behaviour.cohort_retention(Shop(spark, data_dir).lines())

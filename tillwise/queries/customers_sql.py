@@ -127,6 +127,45 @@ WHERE stock_code IS NOT NULL
 GROUP BY stock_code
 """
 
+ABANDONED_CART_RECOVERY = f"""
+WITH sessions AS (
+    SELECT * FROM ({CUSTOMER_SESSIONS}) JOIN (
+        SELECT customer_id, session_id,
+               list(DISTINCT stock_code) FILTER (is_purchase AND stock_code IS NOT NULL) AS codes
+        FROM ({_timeline()}) GROUP BY ALL
+    ) USING (customer_id, session_id)
+)
+SELECT cart.customer_id, cart.session_id, cart.ended, cart.codes[1] AS stock_code,
+       CASE WHEN count(later.started) > 0 THEN 'recovered'
+            WHEN (SELECT max(ended) FROM sessions) < cart.ended + INTERVAL 1440 HOUR THEN 'open'
+            ELSE 'lost' END AS status,
+       min(later.started) AS recovered_ts,
+       count(*) FILTER (list_contains(later.codes, cart.codes[1])) > 0 AS same_product
+FROM sessions AS cart
+LEFT JOIN sessions AS later
+    ON later.customer_id = cart.customer_id AND later.completed
+    AND later.started BETWEEN cart.ended AND cart.ended + INTERVAL 1440 HOUR
+WHERE cart.item_count = 1
+GROUP BY 1, 2, 3, 4
+"""
+
+MATCH_CANCELLATIONS = """
+WITH lines AS (
+    SELECT * REPLACE (split_part(customer_id, '.', 1) AS customer_id)
+    FROM invoice_lines WHERE customer_id IS NOT NULL
+), sales AS (
+    SELECT customer_id AS buyer, stock_code AS code, min(invoice_no) AS purchase_invoice_no,
+           invoice_ts AS purchase_ts, sum(quantity)::BIGINT AS purchased_quantity
+    FROM lines WHERE quantity > 0 AND coalesce(invoice_no, '') NOT LIKE 'C%' GROUP BY ALL
+)
+SELECT customer_id, invoice_no, stock_code, quantity, invoice_ts,
+       purchase_invoice_no, purchase_ts, purchased_quantity,
+       (epoch_us(invoice_ts) - epoch_us(purchase_ts)) // 1000000 AS delay_seconds
+FROM lines
+ASOF LEFT JOIN sales ON customer_id = buyer AND stock_code = code AND invoice_ts >= purchase_ts
+WHERE invoice_no LIKE 'C%'
+"""
+
 COHORT_RETENTION = f"""
 WITH sales AS (
     SELECT customer_id, invoice_ts,
@@ -136,9 +175,16 @@ WITH sales AS (
 ), sizes AS (
     SELECT cohort, count(DISTINCT customer_id) AS members FROM sales GROUP BY cohort
 )
-SELECT cohort, date_diff('month', cohort, invoice_ts::DATE)::INT AS months_later,
-       count(DISTINCT customer_id) AS customers, customers / max(members) AS retention
-FROM sales JOIN sizes USING (cohort)
+SELECT sizes.cohort, later::INT AS months_later, count(DISTINCT customer_id) AS customers,
+       customers / max(members) AS retention
+FROM (
+    SELECT *, unnest(range(date_diff('month', cohort, (
+        SELECT max(invoice_ts)::DATE FROM invoice_lines WHERE customer_id IS NOT NULL
+    )) + 1)) AS later
+    FROM sizes
+) AS sizes
+LEFT JOIN sales
+    ON sales.cohort = sizes.cohort AND date_diff('month', sales.cohort, invoice_ts::DATE) = later
 GROUP BY 1, 2
 """
 

@@ -1,6 +1,7 @@
 """Invoice lines from ``.xlsx`` ledgers whose headers differ from file to file."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -13,7 +14,7 @@ from tillwise.functions.times import SECONDS_PER_DAY
 from tillwise.operators.columns import normal_header
 from tillwise.schemas import FILE_HEADERS, LINE
 from tillwise.sources.records import parsed, typed_records
-from tillwise.sources.xlsx import Cell, first_sheet
+from tillwise.sources.xlsx import DamagedWorkbook, Sheet, first_sheet
 
 # Workbooks count days from this date. The bounds are the years 1 and 9999.
 DAY_ZERO = "1899-12-30"
@@ -23,38 +24,38 @@ _TEXTS = pa.list_(pa.string())
 _HEADERS = pa.schema({"file_name": pa.string(), "headers": _TEXTS})
 _ROWS = pa.schema([*_HEADERS, ("cells", _TEXTS), ("numeric", pa.list_(pa.bool_()))])
 
-Sheet = dict[int, dict[int, Cell]]
+_ROWS_PER_BATCH = 10_000
 
 
-def _headers(sheet: Sheet) -> dict[int, str]:
-    return {column: normal_header(text) for column, (text, _) in sorted(sheet.get(1, {}).items())}
-
-
-def _header_row(name: str, sheet: Sheet | None) -> list[dict]:
-    headers = None if sheet is None else list(_headers(sheet).values())
-    return [{"file_name": name, "headers": headers}]
+def _rows(name: str, sheet: Sheet) -> Iterator[dict]:
+    headers, wanted = {}, []
+    for number, row in sheet:
+        if number == 1:
+            headers = {column: normal_header(text) for column, (text, _) in sorted(row.items())}
+            leftmost = {header: column for column, header in reversed(headers.items())}
+            wanted = [leftmost.get(header) for header in FILE_HEADERS]
+        elif any(column in row for column in wanted):
+            cells, numeric = zip(*(row.get(column, (None, False)) for column in wanted))
+            yield {"file_name": name, "cells": cells, "numeric": numeric}
+    yield {"file_name": name, "headers": list(headers.values())}
 
 
-def _all_rows(name: str, sheet: Sheet | None) -> list[dict]:
-    rows = _header_row(name, sheet)
-    if sheet is not None:
-        leftmost = {header: column for column, header in reversed(_headers(sheet).items())}
-        wanted = [leftmost.get(header) for header in FILE_HEADERS]
-        for number, row in sheet.items():
-            cells, numeric = zip(*(row.get(column, (None, False)) for column in wanted))
-            if number > 1 and any(cells):
-                rows.append({"file_name": name, "cells": cells, "numeric": numeric})
-    return rows
+def _file_batches(name: str, content: bytes, schema: pa.Schema) -> list[pa.RecordBatch]:
+    """A file's rows of the given schema, held in compact form until it has proved intact."""
+    columns = set(schema.names)
+    rows = (row for row in _rows(name, first_sheet(content)) if row.keys() <= columns)
+    portions = iter(lambda: list(islice(rows, _ROWS_PER_BATCH)), [])
+    try:
+        return [pa.RecordBatch.from_pylist(portion, schema) for portion in portions]
+    except DamagedWorkbook:
+        return [pa.RecordBatch.from_pylist([{"file_name": name}], schema)]
 
 
-def _decode(
-    workbooks: DataFrame, rows_of: Callable[[str, Sheet | None], list[dict]], schema: pa.Schema
-) -> DataFrame:
+def _decode(workbooks: DataFrame, schema: pa.Schema) -> DataFrame:
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for name, content in zip(batch["file_name"].to_pylist(), batch["content"]):
-                sheet = first_sheet(content.as_py())
-                yield pa.RecordBatch.from_pylist(rows_of(name, sheet), schema)
+                yield from _file_batches(name, content.as_py(), schema)
 
     return workbooks.select("file_name", "content").mapInArrow(decode, from_arrow_schema(schema))
 
@@ -62,7 +63,7 @@ def _decode(
 def check_headers(workbooks: DataFrame) -> DataFrame:
     """Per file: whether it can be read, its headers, how many repeat and which are missing."""
     distinct = F.array_distinct("headers")
-    return _decode(workbooks, _header_row, _HEADERS).select(
+    return _decode(workbooks, _HEADERS).select(
         "file_name",
         F.isnotnull("headers").alias("readable"),
         distinct.alias("headers"),
@@ -77,7 +78,7 @@ def sheet_rows(workbooks: DataFrame) -> DataFrame:
     Headers are matched file by file, so 'Customer ID' here and 'CustomerID' there are one column.
     An unreadable file gives a single row with neither headers nor cells.
     """
-    return _decode(workbooks, _all_rows, _ROWS)
+    return _decode(workbooks, _ROWS)
 
 
 def require_headers(rows: DataFrame) -> None:

@@ -5,11 +5,15 @@ import posixpath
 import re
 import zipfile
 import zlib
+from collections.abc import Iterator
 from xml.etree import ElementTree
 
 # A cell's text, and whether it is stored as a number.
 Cell = tuple[str, bool]
 
+# Row numbers in order, each with the non-empty cells by column number.
+Sheet = Iterator[tuple[int, dict[int, Cell]]]
+
 _DAMAGE = (
     zipfile.BadZipFile,
     zlib.error,
@@ -22,19 +26,22 @@ _DAMAGE = (
 _ESCAPED_CHARACTER = re.compile(r"_x(00[0-9A-Fa-f]{2})_")
 
 
-def first_sheet(content: bytes) -> dict[int, dict[int, Cell]] | None:
-    """Non-empty cells by row and column number, or None if the file is not an intact workbook.
+class DamagedWorkbook(Exception):
+    """The file is not an intact workbook."""
+
 
-    The format limits a sheet to about a million rows, so one fits in a task.
-    """
+def first_sheet(content: bytes) -> Sheet:
+    """The rows, one at a time. Damage may come to light only after some of them."""
     try:
         with zipfile.ZipFile(io.BytesIO(content)) as package:
-            return None if package.testzip() else _read_first_sheet(package)
-    except _DAMAGE:
-        return None
+            if part := package.testzip():
+                raise DamagedWorkbook(part)
+            yield from _read_first_sheet(package)
+    except _DAMAGE as error:
+        raise DamagedWorkbook(error) from error
 
 
-def _read_first_sheet(package: zipfile.ZipFile) -> dict[int, dict[int, Cell]]:
+def _read_first_sheet(package: zipfile.ZipFile) -> Sheet:
     book = _links(package, "")["officeDocument"]
     parts = _links(package, book)
     tab = ElementTree.fromstring(package.read(book)).findall("{*}sheets/{*}sheet")[0]
@@ -46,14 +53,13 @@ def _read_first_sheet(package: zipfile.ZipFile) -> dict[int, dict[int, Cell]]:
         entries = ElementTree.fromstring(package.read(parts["sharedStrings"]))
         shared = [_text(entry, ns) for entry in entries.findall(f"{ns}si")]
 
-    rows, number = {}, 0
+    number = 0
     with package.open(parts[link]) as sheet:
         for _, element in ElementTree.iterparse(sheet):
             if element.tag == f"{ns}row":
                 number = int(element.get("r", number + 1))
-                rows[number] = _cells(element, ns, shared)
+                yield number, _cells(element, ns, shared)
                 element.clear()
-    return rows
 
 
 def _links(package: zipfile.ZipFile, part: str) -> dict[str, str]:

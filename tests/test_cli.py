@@ -4,9 +4,13 @@ import json
 
 import pytest
 
+from tests.ledgers import transaction_file
 from tests.support import assert_same_rows, dicts, line, write_rows
 from tillwise.cli import JOBS, main
 from tillwise.jobs.serving import read_offers
+from tillwise.models.offers import OfferModels
+from tillwise.models.registry import ModelRegistry
+from tillwise.operators.requests import REQUIRED_FEATURES
 from tillwise.sources.archives import unpack
 from tillwise.sources.tables import read_table
 
@@ -39,7 +43,12 @@ def test_jobs_chain_from_lines_to_offers(spark, odd_shop, run, tmp_path):
         feedback_path=odd_shop.path("discount_feedback"),
         token_vectors=odd_shop.path("token_vectors"),
         model_dir=models,
+        trees=2,
+        depth=3,
+        alpha=0.5,
     )
+    latest = OfferModels.load(ModelRegistry(spark, str(models)))
+    assert (latest.classifier.size, latest.bandit.alpha) == ("2x3", 0.5)
     served = run(
         "serve-offers",
         requests_path=odd_shop.path("offer_requests"),
@@ -50,6 +59,8 @@ def test_jobs_chain_from_lines_to_offers(spark, odd_shop, run, tmp_path):
     )
     assert served["version"] == published["version"]
     assert read_offers(spark, f"{tmp_path}/offers").count() == served["requests"] == 300
+    refusals = spark.read.json(served["responses_path"]).where("error = 'missing_features'")
+    assert refusals.first().missing == list(REQUIRED_FEATURES)
 
     run("recommend-products", model_dir=models, output_dir=tmp_path / "lists", n=2)
     expected = [row for row in odd_shop.run("train_recommender_job") if row["rank"] <= 2]
@@ -69,6 +80,13 @@ def test_workbooks_are_checked_before_a_load(odd_shop, run, tmp_path):
     assert run("list-unused", folder=tmp_path) == {"unused": []}
 
 
+def test_options_may_be_lists(run, tmp_path):
+    (tmp_path / "a.csv").write_text(transaction_file([[*"1AB1", "31.12.2024", *"17x"]]))
+    formats = "--date-formats", "M/d/yyyy", "dd.MM.yyyy"
+    figures = run("load-transactions", *formats, input_dir=tmp_path, output_dir=tmp_path / "_out")
+    assert figures == {"lines": 1, "quarantined": 0}
+
+
 def test_a_stream_prints_each_batch(run, tmp_path):
     write_rows(tmp_path / "in" / "a.parquet", [line(), line(None)])
     figures = run("stream-clean-lines", input_dir=tmp_path / "in", output_dir=tmp_path / "out")

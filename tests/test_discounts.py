@@ -3,10 +3,11 @@
 from collections import Counter
 from statistics import fmean
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.brute_force import LoopBandit
-from tests.support import assert_same_rows, dicts, frame, stopping_at, tuples
+from tests.support import assert_same_rows, dicts, frame, stopping_at, tuples, write_rows
 from tillwise.errors import MissingModelError
 from tillwise.jobs.training import teach_bandit
 from tillwise.models.bandit import CONTEXT, Bandit, saved_state
@@ -15,6 +16,7 @@ from tillwise.queries.customers_sql import CUSTOMER_FEATURES
 from tillwise.queries.discounts_sql import USABLE_FEEDBACK
 from tillwise.queries.requests_sql import ACCEPTED_REQUESTS, REQUEST_TIMES
 from tillwise.schemas import DISCOUNT_FEEDBACK
+from tillwise.sources import versions
 
 
 def _verdict(decision: dict) -> dict:
@@ -152,3 +154,24 @@ def test_feedback_is_learned_once_across_stops_and_reruns(spark, odd_shop):
     assert_same_rows(state(first["based_on"]), imported)
     assert_same_rows(state(first["version"]), merged)
     assert_same_rows(state(second["version"]), merged)
+
+
+def test_a_version_stores_only_its_own_lessons(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versions, "PIECES_PER_MERGE", 3)
+    models, everything = f"{tmp_path}/models", []
+    for number, who in enumerate("abacda"):
+        everything.append((number, None, who, 1, 1.0, 0.0, number, 0.0, 5, 1))
+        log = write_rows(tmp_path / f"{number}.parquet", everything, DISCOUNT_FEEDBACK)
+        teach_bandit(spark, log, models, alpha=0.5 if number == 1 else None, new_bandit=number == 0)
+
+    def stored(table: str) -> list[int]:
+        return [pq.read_table(path).num_rows for path in sorted(tmp_path.glob(f"*/*/*/{table}"))]
+
+    assert stored("learned") == stored("state") == [1, 1, 1, 3, 1, 1]
+    [latest] = ModelRegistry(spark, models).load(Bandit)
+    ModelRegistry(spark, f"{tmp_path}/elsewhere").publish(latest)
+    [copy] = ModelRegistry(spark, f"{tmp_path}/elsewhere").load(Bandit)
+    at_once = Bandit.untrained(spark).learn(frame(spark, everything, DISCOUNT_FEEDBACK))
+    shown = "customer_id", "total_updates", "a", "b"
+    assert_same_rows(tuples(copy.state, *shown), tuples(at_once.state, *shown))
+    assert (copy.alpha, copy.learned.count()) == (0.5, 6)

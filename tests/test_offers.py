@@ -11,8 +11,10 @@ from tests.brute_force import LoopBandit, dense_matrix, descriptions, ranked_lis
 from tests.support import assert_same_rows, by_key, dicts
 from tillwise.errors import MissingModelError
 from tillwise.jobs.serving import serve_offers
+from tillwise.jobs.tuning import best_place, tune_and_publish
 from tillwise.models.bandit import Bandit
 from tillwise.models.forecast import SequenceForecaster
+from tillwise.models.offers import OfferModels
 from tillwise.models.policy import DiscountPolicy
 from tillwise.models.registry import ModelRegistry
 from tillwise.models.risk import INPUTS, RiskClassifier
@@ -22,6 +24,7 @@ from tillwise.queries.customers_sql import CUSTOMER_FEATURES, INACTIVE_CUSTOMERS
 from tillwise.queries.discounts_sql import BANDIT_STATE_FROM_FEEDBACK
 from tillwise.queries.products_sql import ITEM_POPULARITY
 from tillwise.queries.requests_sql import ACCEPTED_REQUESTS, VALIDATE_REQUESTS
+from tillwise.queries.shop import CUTOFF
 
 
 def _pricing(shop):
@@ -131,6 +134,28 @@ def test_mean_risk_is_close_to_the_share_of_abandoners(shop):
     assert shop.run("publish_models_job")[0]["mean_probability"] == pytest.approx(share, abs=0.05)
 
 
+def test_tuning_publishes_the_best_settings(spark, odd_shop, tmp_path):
+    inputs = map(odd_shop.path, ["invoice_lines", "products", "discount_feedback"])
+    inputs = odd_shop.feature_files()[1], *inputs, str(tmp_path), odd_shop.encoder(), CUTOFF
+    trials = tune_and_publish(spark, *inputs, ["1x1", "3x2"], [2, 50], [0.25, 1])["trials"]
+    quality = {(trial["model"], trial["setting"]): trial["quality"] for trial in trials}
+    hit_rates = by_key(odd_shop.run("recommender_holdout_hit_rate"), "method")
+    policies = by_key(odd_shop.run("bandit_policy_value"), "policy")
+    assert quality["recommender", "50"] == hit_rates["personalized"]["hit_rate"]
+    assert quality["bandit", "0.25"] != quality["bandit", "1"] == policies["bandit"]["conversion"]
+
+    chosen = {trial["model"]: trial for trial in trials if trial["chosen"]}
+    assert all(trial["quality"] <= chosen[trial["model"]]["quality"] for trial in trials)
+    latest = OfferModels.load(ModelRegistry(spark, str(tmp_path)))
+    published = latest.classifier.size, str(latest.recommender.factors), f"{latest.bandit.alpha:g}"
+    assert published == tuple(trial["setting"] for trial in trials if trial["chosen"])
+
+
+def test_ties_go_to_the_first_setting_and_unknown_quality_comes_last():
+    cases = [0.1, 0.3, 0.3], [None, 0.0], [None, None]
+    assert list(map(best_place, cases)) == [1, 1, 0]
+
+
 class _Unsavable(DiscountPolicy):
     def save(self, folder: str) -> None:
         raise OSError("stopped midway")

@@ -12,15 +12,21 @@ from tests.brute_force import (
     embedding,
     ranked_lists,
 )
+from tests.ledgers import transaction_file
 from tests.support import assert_same_rows, by_key, dicts, frame, limits, line, tuples
+from tillwise.errors import DataQualityError
+from tillwise.jobs.serving import recommend_from_files
 from tillwise.models.factors import factorise, spectrum
 from tillwise.models.recommender import Recommender, unbought_items
+from tillwise.models.registry import ModelRegistry
 from tillwise.operators import lookalikes
 from tillwise.operators.interactions import purchase_rows
+from tillwise.plans.scratch import materialize
 from tillwise.queries.products_sql import ITEM_POPULARITY, PURCHASES
 from tillwise.queries.requests_sql import ACCEPTED_REQUESTS
 from tillwise.schemas import PRODUCTS
-from tillwise.settings import GRAM_COLUMNS
+from tillwise.settings import BASIS_BYTES
+from tillwise.sources.tables import read_table
 
 
 def test_spectrum(any_shop):
@@ -149,26 +155,62 @@ def test_lookalikes_have_true_cosines_and_miss_little(any_shop):
     assert sum(row["similarity"] for row in rows) >= 0.95 * np.sort(cosines)[:, -5:].sum()
 
 
-def test_a_poor_lookalike_search_gives_way_to_the_exact_one(odd_shop, monkeypatch):
-    monkeypatch.setattr(lookalikes, "SEARCH_WIDTHS", ((1, 2), (1, 3)))
-    matrix = dense_matrix(odd_shop)
-    rows = dicts(lookalikes.lookalikes(purchase_rows(odd_shop.lines())))
-    cosines = np.where(_cosines(matrix) > 0, _cosines(matrix), -np.inf)
-    columns = ("customer_id", "similar_id", "score")
-    assert_top_five(rows, cosines, matrix.customers, matrix.customers, columns)
+def test_the_audit_tells_how_poor_a_lookalike_search_is(odd_shop):
+    rows = purchase_rows(odd_shop.lines())
+    found = materialize(lookalikes.lookalikes(rows, filings=1, run_length=3))
+    attainable = np.sort(_cosines(dense_matrix(odd_shop)))[:, -5:].sum()
+    reached = sum(row["score"] for row in dicts(found)) / attainable
+    assert lookalikes.audited_quality(rows, found) == pytest.approx(reached) and reached < 0.6
 
 
-def test_a_catalog_too_wide_for_one_pass_gets_the_same_factors(spark):
-    numbers = np.random.default_rng(1)
-    values = numbers.integers(1, 9, (40, 130)) * (numbers.random((40, 130)) < 0.4)
+def _matrix_rows(spark, values: np.ndarray):
     cells = zip(*np.nonzero(values))
     lines = [line(str(i), code=str(10000 + j), quantity=int(values[i, j])) for i, j in cells]
-    with limits(spark, {GRAM_COLUMNS: 10}):
-        found = factorise(purchase_rows(frame(spark, lines)), factors=3)
+    return purchase_rows(frame(spark, lines))
+
+
+def test_a_matrix_of_low_rank_still_gets_all_its_components(spark):
+    numbers = np.random.default_rng(1)
+    values = numbers.integers(1, 5, (60, 4)) @ numbers.integers(1, 5, (4, 130))
+    found = factorise(_matrix_rows(spark, values))
+    items = np.array([vector for _, vector in tuples(found.items)])
+    assert np.allclose(found.singular_values, np.linalg.svd(values)[1][:50], atol=1e-4)
+    assert np.allclose(items.T @ items, np.eye(50))
+    assert np.allclose(values @ items @ items.T, values)
+
+
+def test_a_wide_catalog_gets_exact_factors_or_is_refused(spark):
+    numbers = np.random.default_rng(2)
+    values = np.zeros((300, 9000), int)
+    for _ in range(3):
+        values[numbers.integers(300, size=9000), range(9000)] = numbers.zipf(2.5, 9000)
+    rows = _matrix_rows(spark, values)
+    found = factorise(rows)
     items = np.array([vector for _, vector in tuples(found.items)])
-    _, singular, right = np.linalg.svd(values)
-    assert np.allclose(found.singular_values, singular[:3])
-    assert np.allclose(items @ items.T, right[:3].T @ right[:3], atol=1e-7)
+    _, singular, right = np.linalg.svd(values, full_matrices=False)
+    assert np.allclose(found.singular_values, singular[:50])
+    assert np.allclose(values @ items @ items.T, values @ right[:50].T @ right[:50], atol=1e-6)
+    with limits(spark, {BASIS_BYTES: 10**8}), pytest.raises(DataQualityError, match="basisBytes"):
+        factorise(rows)
+
+
+def test_from_raw_files_to_recommendations(spark, tmp_path):
+    """Two customers buy two codes as 3:1 and 1:3, so one factor scores every pair 2."""
+    bought = [("1", "10001", 3), ("1", "10002", 1), ("2", "10001", 1), ("2.0", "10002", 2)]
+    bought += [("2", "10002", 1), ("3", "SHIP", 1), ("4", "10001", "six"), (None, "10001", 1)]
+    records = [["1", code, "", units, None, 1, who, ""] for who, code, units in bought]
+    (tmp_path / "raw").mkdir()
+    (tmp_path / "raw" / "a.csv").write_text(transaction_file(records))
+    (tmp_path / "list.csv").write_text("StockCode,Description\n10001,OLD\n10001.0,MUG\n10001,\n")
+    paths = (f"{tmp_path}/{name}" for name in ("raw", "list.csv", "models", "out"))
+    figures = recommend_from_files(spark, *paths, factors=7, n=1)
+    assert (figures["final_rows"], figures["quarantined"]) == (5, 1)
+    assert ModelRegistry(spark, f"{tmp_path}/models").load(Recommender)[0].factors == 7
+    assert tuples(read_table(spark, f"{tmp_path}/out/recommendations")) == [
+        ("1", 1, "10001", "MUG", 2.0, "personalized"),
+        ("2", 1, "10001", "MUG", 2.0, "personalized"),
+        ("3", 1, "10002", "Unknown", 0.0, "popular"),
+    ]
 
 
 def test_tied_scores_go_to_the_smaller_code_and_ids_are_normalised(spark):

@@ -1,16 +1,25 @@
 """Streams under the worst delivery: out of order, repeated, and stopped at awkward moments."""
 
+from collections import Counter
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import assert_same_rows, dicts, line, stopping_at, tuples, write_rows
+from tests.brute_force import LoopBandit
+from tests.support import assert_same_rows, dicts, line, parts_read, stopping_at, tuples, write_rows
 from tillwise.errors import MissingModelError
+from tillwise.models.bandit import Bandit
+from tillwise.models.offers import OfferModels
+from tillwise.models.registry import ModelRegistry
 from tillwise.queries import streams_sql
+from tillwise.queries.discounts_sql import USABLE_FEEDBACK
+from tillwise.queries.requests_sql import VALIDATE_REQUESTS
+from tillwise.schemas import DISCOUNT_FEEDBACK
 from tillwise.sources.tables import read_table
-from tillwise.streaming import lines, offers
+from tillwise.streaming import learning, lines, offers
 from tillwise.streaming.runtime import batch_reports
 
 ID_TABLES = ("offer_requests", "discount_feedback")
@@ -77,15 +86,70 @@ def test_bandit_state(spark, odd_shop, tmp_path):
 
 def test_offer_outcomes(spark, odd_shop, tmp_path):
     output = _run_roughly(odd_shop, offers.stream_offer_outcomes, list(ID_TABLES), tmp_path)
-    stored = spark.read.parquet(f"{output}/matches")
+    stored = read_table(spark, f"{output}/matches")
     assert_same_rows(dicts(stored), odd_shop.sql(streams_sql.STREAM_OFFER_OUTCOMES))
+    assert read_table(spark, f"{output}/requests").count() == 300
 
 
-def test_offers(spark, odd_shop, tmp_path):
+def test_offers_prepare_their_inputs_once_for_all_batches_and_restarts(spark, odd_shop, tmp_path):
     features, models = odd_shop.serving_files()
     paths = features, odd_shop.path("prices"), models
-    output = _run_roughly(odd_shop, offers.stream_offers, ["offer_requests"], tmp_path, *paths)
-    assert_same_rows(dicts(read_table(spark, f"{output}/offers")), odd_shop.run("serve_offers_job"))
+    counted = patch.object(OfferModels, "profiles", autospec=True, side_effect=OfferModels.profiles)
+    with counted as made:
+        output = _run_roughly(odd_shop, offers.stream_offers, ["offer_requests"], tmp_path, *paths)
+    assert made.call_count == 1
+    stored = read_table(spark, f"{output}/offers")
+    assert_same_rows(dicts(stored.drop("missing")), odd_shop.run("serve_offers_job"))
+
+
+def test_learning(spark, odd_shop, tmp_path):
+    models, stream = odd_shop.imported_bandit(), learning.stream_bandit_versions
+    output = _run_roughly(odd_shop, stream, ["discount_feedback"], tmp_path, models)
+    inputs = f"{tmp_path}/discount_feedback", odd_shop.path("offer_requests"), models
+    figures = learning.learn_and_serve(spark, *inputs, output)
+    written = spark.read.json(figures["responses_path"], learning.RESPONSE_COLUMNS)
+    assert_same_rows(dicts(written), odd_shop.run("stream_learn_and_serve_job"))
+
+
+def test_learned_discounts_are_served(any_shop):
+    before, after, updates = LoopBandit(any_shop), LoopBandit(any_shop), Counter()
+    for outcome in any_shop.sql(USABLE_FEEDBACK):
+        after.learn(outcome)
+        updates[outcome["customer_id"]] += 1
+    expected = []
+    for request in any_shop.sql(VALIDATE_REQUESTS):
+        user, answer = request["user_id"], [None] * 4
+        if not request["error"]:
+            old, new = before.decide(user, request), after.decide(user, request)
+            answer = old["discount"], updates[user], new["score"], new["discount"]
+        expected.append((*list(request.values())[:4], *answer))
+    rows = any_shop.run("stream_learn_and_serve_job")
+    assert_same_rows([tuple(row.values()) for row in rows], expected)
+    assert any(row["discount"] != row["previous_discount"] for row in rows)
+
+
+def test_a_new_bandit_is_started_only_once(spark, tmp_path):
+    for number in range(2):
+        outcome = number, None, "7", 1, 1.0, 0.0, 1, 0.0, 5, 1
+        write_rows(tmp_path / "in" / f"{number}.parquet", [outcome], DISCOUNT_FEEDBACK)
+        paths = (f"{tmp_path}/{name}" for name in ("in", "models", "out"))
+        stream = learning.stream_bandit_versions(spark, *paths, alpha=0.5, new_bandit=True)
+        stream.awaitTermination()
+    [bandit] = ModelRegistry(spark, f"{tmp_path}/models").load(Bandit)
+    assert (bandit.alpha, tuples(bandit.state, "total_updates")) == (0.5, [(2,)])
+
+
+def test_a_batch_reads_only_the_sessions_of_its_own_months(spark, tmp_path):
+    def deliver(name: str, *times: str) -> None:
+        write_rows(tmp_path / "in" / name, [line(time=f"2024-{time}:00") for time in times])
+        lines.stream_sessions(spark, f"{tmp_path}/in", str(tmp_path)).awaitTermination()
+
+    deliver("a.parquet", "01-10 10:00", "02-10 10:00", "03-31 23:55", "05-31 23:55", "06-01 00:05")
+    with parts_read(f"{tmp_path}/sessions") as parts:
+        deliver("b.parquet", "04-01 00:05", "06-01 00:20")
+    assert parts == {str(2024 * 12 + 3), "0"}
+    sessions = lines.read_sessions(spark, str(tmp_path))
+    assert tuples(sessions, "line_count") == [(1,), (1,), (2,), (3,)]
 
 
 def test_offers_need_their_models_before_the_stream_starts(spark, tmp_path):

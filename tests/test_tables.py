@@ -10,6 +10,7 @@ from tests.support import (
     frame,
     limits,
     line,
+    parts_read,
     stopping_at,
     tuples,
     write_rows,
@@ -23,7 +24,7 @@ from tillwise.queries.customers_sql import INCREMENTAL_CUSTOMER_FEATURES
 from tillwise.queries.recommendations_sql import INCREMENTAL_INTERACTIONS
 from tillwise.queries.shop import AS_OF, LOAD_BOUNDARIES
 from tillwise.settings import BLOCK_BYTES, HOT_KEY_ROWS
-from tillwise.sources import tables
+from tillwise.sources import tables, versions
 from tillwise.sources.tables import Table, read_table
 from tillwise.sources.versions import VersionedFolder, unused_paths
 
@@ -58,6 +59,38 @@ def test_upserts_survive_repeats_and_compaction(spark, tmp_path, monkeypatch):
     assert tuples(read_table(spark, str(tmp_path))) == [("a", 4), ("b", 3), ("c", 3)]
 
 
+def test_commit_records_do_not_grow_with_the_batch_number(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versions, "PIECES_PER_MERGE", 3)
+    for batch in range(20):
+        Table(spark, str(tmp_path)).append(spark.range(batch, batch + 1, numPartitions=1), batch)
+    pieces = [len(record["pieces"]) for record in VersionedFolder(spark, str(tmp_path)).history()]
+    assert pieces[::-1] == [1, 2, 1, 2, 3, 2, 3, 4, 1, 2, 3, 2, 3, 4, 3, 4, 5, 2, 3, 4]
+    assert tuples(read_table(spark, str(tmp_path))) == [(batch,) for batch in range(20)]
+
+
+def test_a_row_that_moved_to_another_part_is_not_found_in_its_old_one(spark, tmp_path):
+    table = Table(spark, str(tmp_path), ["key"], part="value")
+    table.upsert(_rows(spark, a=1, b=1, c=3), 0)
+    table.upsert(_rows(spark, b=2), 1)
+    assert tuples(table.read({"1"})) == [("a", 1), ("b", 2)]
+    assert tuples(table.read({"2"})) == [("b", 2)]
+
+
+def test_a_small_load_reads_only_the_bucket_of_its_customer(spark, odd_shop, tmp_path):
+    features = FeatureStore(spark, str(tmp_path))
+    pairs, small = InteractionStore(spark, f"{tmp_path}/pairs"), frame(spark, [line("7")])
+    features.apply(odd_shop.lines(), "all", AS_OF)
+    pairs.apply(odd_shop.lines(), "all")
+    with parts_read(f"{tmp_path}/activity") as of_features:
+        features.apply(small, "small", AS_OF)
+    with parts_read(f"{tmp_path}/pairs") as of_pairs:
+        pairs.apply(small, "small")
+    assert len(of_features) == len(of_pairs) == 1
+    assert len(list(tmp_path.glob("pairs/*/part=*"))) > 10
+    at_once = customer_features(odd_shop.lines().union(small), AS_OF)
+    assert_same_rows(dicts(features.read().drop("last_loaded_on")), dicts(at_once))
+
+
 def test_an_unfinished_write_is_invisible_and_nothing_is_deleted(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("kept")
     table = Table(spark, str(tmp_path))

@@ -10,12 +10,13 @@ import logging
 import sys
 from collections.abc import Callable, Sequence
 from datetime import datetime
+from typing import get_args, get_origin
 
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tillwise.errors import TillwiseError
-from tillwise.jobs import incremental, ingest, preprocess, products, serving, training
+from tillwise.jobs import incremental, ingest, preprocess, products, serving, training, tuning
 from tillwise.jobs.reports import Report, report
 from tillwise.models.encoders import Encoder, TransformerEncoder, WordVectorEncoder
 from tillwise.queries.index import QUERIES
@@ -23,7 +24,7 @@ from tillwise.schemas import TOKEN_VECTORS
 from tillwise.session import build_session
 from tillwise.sources.tables import read_table, write_table
 from tillwise.sources.versions import unused_paths
-from tillwise.streaming import lines, offers
+from tillwise.streaming import learning, lines, offers
 from tillwise.streaming.runtime import batch_reports
 
 
@@ -40,6 +41,7 @@ def list_unused(spark: SparkSession, folder: str) -> Report:
 
 JOBS = (
     ingest.load_transactions,
+    ingest.import_deliveries,
     ingest.load_workbooks,
     ingest.check_workbooks,
     ingest.clean_transactions,
@@ -63,10 +65,12 @@ JOBS = (
     training.teach_bandit,
     training.update_discounts,
     training.publish_models,
+    tuning.tune_and_publish,
     training.forecast_abandonment,
     training.learn_discount_policy,
     serving.serve_offers,
     serving.recommend_products,
+    serving.recommend_from_files,
     serving.score_delivery,
     serving.build_win_back_list,
     lines.stream_clean_lines,
@@ -76,6 +80,8 @@ JOBS = (
     offers.stream_request_statuses,
     offers.stream_bandit_state,
     offers.stream_offer_outcomes,
+    learning.stream_bandit_versions,
+    learning.learn_and_serve,
     query,
     list_unused,
 )
@@ -89,15 +95,22 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         either.add_argument("--transformer", help="a folder with model.onnx and tokenizer.json")
     elif parameter.name == "name":
         command.add_argument("name", choices=QUERIES, metavar="NAME", help=", ".join(QUERIES))
-    elif parameter.annotation is datetime:
+    elif parameter.name == "as_of":
         now = datetime.now()
         command.add_argument(flag, type=datetime.fromisoformat, default=now, help="default: now")
-    elif parameter.default is parameter.empty:
-        command.add_argument(flag, required=True)
+    elif parameter.annotation is bool:
+        command.add_argument(flag, action="store_true")
     else:
-        kind = int if parameter.annotation is int else str
-        default = parameter.default
-        command.add_argument(flag, type=kind, default=default, help=f"default: {default}")
+        kind, *_ = get_args(parameter.annotation) or [parameter.annotation]
+        required = parameter.default is parameter.empty
+        command.add_argument(
+            flag,
+            type=datetime.fromisoformat if kind is datetime else kind,
+            nargs="+" if get_origin(parameter.annotation) is Sequence else None,
+            required=required,
+            default=parameter.default,
+            help=None if required else f"default: {parameter.default}",
+        )
 
 
 def _parser() -> argparse.ArgumentParser:

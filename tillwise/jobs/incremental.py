@@ -13,29 +13,29 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.times import moment, periods
 from tillwise.jobs.reports import Report, report
-from tillwise.operators.activity import line_activity, merge_activity
+from tillwise.operators.activity import merge_activity
 from tillwise.operators.cleaning import identified_lines
 from tillwise.operators.features import INVOICE_GRAIN, purchase_profiles, with_features
 from tillwise.operators.interactions import PAIR, purchases
-from tillwise.operators.labels import DEFAULT_RULES, LabelRules
+from tillwise.operators.labels import DEFAULT_RULES, LabelRules, horizon
 from tillwise.plans.scratch import materialize
 from tillwise.plans.sizes import broadcast_if_small
 from tillwise.plans.skew import touched_rows
 from tillwise.schemas import CUSTOMER_FEATURES, INVOICE_LINES
-from tillwise.sources.tables import Table, read_table
+from tillwise.sources.tables import Table, bucket_of, read_table
 
 
 class FeatureStore:
     """Customer features that follow new and late lines without going back to the old ones.
 
     ``activity`` collects every load in merged form, which is enough to redo the sessions of the
-    customers a load touches. ``features`` also keeps the totals behind each row, so everyone else
-    is judged against a later horizon from their own row alone.
+    customers a load touches; only their buckets are read. ``features`` also keeps the totals behind
+    each row, so everyone else is judged against a later horizon from their own row alone.
     """
 
     def __init__(self, spark: SparkSession, root: str, rules: LabelRules = DEFAULT_RULES):
         self.rules = rules
-        self.activity = Table(spark, f"{root}/activity")
+        self.activity = Table(spark, f"{root}/activity", part=bucket_of(spark, "customer_id"))
         self.features = Table(spark, f"{root}/features", key=["customer_id"])
 
     def read(self) -> DataFrame:
@@ -46,32 +46,34 @@ class FeatureStore:
         """Upsert the customers whose features this load changes. False if it was applied before."""
         if self.features.has(load):
             return False
-        merged = merge_activity(line_activity(lines, self.rules.gap_minutes), INVOICE_GRAIN)
-        self.activity.append(merged, load)
-        history = self.activity.read()
-        end_of_data = history.agg(F.max("ended")).scalar()
-
-        def judged(profiles: DataFrame) -> DataFrame:
-            return with_features(profiles, moment(as_of), end_of_data, self.rules)
-
+        self.activity.append(merge_activity(self.rules.activity(lines), INVOICE_GRAIN), load)
         if not self.features.exists:
-            self.features.replace(judged(purchase_profiles(history, self.rules)), load)
+            profiles = materialize(purchase_profiles(self.activity.read(), self.rules))
+            judged = with_features(profiles, moment(as_of), horizon(profiles), self.rules)
+            self.features.replace(judged, load)
             return True
+
         touched = materialize(identified_lines(lines).select("customer_id").distinct())
+        history = self.activity.read(self.activity.parts_of(touched))
         theirs = touched_rows(history, touched, "customer_id", F.struct("slot", "invoice_no"))
-        redone = judged(purchase_profiles(theirs, self.rules))
+        redone = materialize(purchase_profiles(theirs, self.rules))
         ageing = F.struct("last_purchase_days", "abandonment_rate")
         others = self.features.read().join(touched, "customer_id", "anti")
-        aged = judged(others.withColumn("before", ageing)).where(ageing != F.col("before"))
-        self.features.upsert(redone.unionByName(aged.drop("before")), load)
+        everyone = others.withColumn("before", ageing).unionByName(redone, allowMissingColumns=True)
+        end_of_data = F.greatest(horizon(redone), horizon(self.features.read()))
+        judged = with_features(everyone, moment(as_of), end_of_data, self.rules)
+        self.features.upsert(judged.where(~ageing.eqNullSafe(F.col("before"))).drop("before"), load)
         return True
 
 
 class InteractionStore:
-    """Units and lines per customer and code. A load rewrites only the pairs that it holds."""
+    """Units and lines per customer and code.
+
+    A load reads only the buckets of its customers, and rewrites only the pairs that it holds.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
-        self.pairs = Table(spark, root, key=PAIR)
+        self.pairs = Table(spark, root, PAIR, bucket_of(spark, "customer_id"))
 
     def read(self) -> DataFrame:
         return self.pairs.read()
@@ -87,7 +89,8 @@ class InteractionStore:
         )
         if self.pairs.exists:
             new = materialize(totals)
-            old = self.read().join(broadcast_if_small(new.select(PAIR)), PAIR, "semi")
+            nearby = self.pairs.read(self.pairs.parts_of(new))
+            old = nearby.join(broadcast_if_small(new.select(PAIR)), PAIR, "semi")
             totals = new.alias("new").join(old.alias("old"), PAIR, "left").selectExpr(
                 *PAIR,
                 "new.quantity + coalesce(old.quantity, 0) AS quantity",

@@ -5,20 +5,24 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwise import schemas
-from tillwise.jobs.ingest import load_transactions
+from tillwise.jobs.ingest import clean_transactions, load_transactions
 from tillwise.jobs.reports import Report, as_dicts, report
 from tillwise.models.bandit import Bandit
-from tillwise.models.offers import OfferModels, win_back_offers
+from tillwise.models.factors import FACTORS
+from tillwise.models.offers import OfferModels, askers_of, win_back_offers
 from tillwise.models.recommender import Recommender
 from tillwise.models.registry import LATEST, ModelRegistry
 from tillwise.models.risk import RiskClassifier, with_risk_flags
+from tillwise.operators.cleaning import identified_lines
 from tillwise.operators.features import customer_features
 from tillwise.operators.interactions import LIST_LENGTH
 from tillwise.operators.labels import inactive_customers
+from tillwise.operators.quality import quality_report, require_passed
 from tillwise.operators.requests import validate_requests
 from tillwise.plans.parallel import on_all_cores
-from tillwise.plans.scratch import materialize
-from tillwise.sources.csv_files import read_csv, write_csv
+from tillwise.plans.scratch import cached, materialize
+from tillwise.sources.csv_files import read_csv, read_product_list, read_transactions, write_csv
+from tillwise.sources.records import accepted
 from tillwise.sources.tables import read_table, write_table
 from tillwise.sources.versions import current_paths, replacing
 
@@ -32,6 +36,23 @@ WIN_BACK_COLUMNS = """customer_id string, idle_days long, total_spent decimal(38
     discounted_price decimal(18,2)"""
 
 
+def validated_requests(spark: SparkSession, requests_path: str) -> DataFrame:
+    """A table of requests, parsed once."""
+    requests = read_table(spark, requests_path, schemas.OFFER_REQUESTS)
+    return materialize(validate_requests(on_all_cores(requests, "request_id")))
+
+
+def write_responses(responses: DataFrame, output_dir: str) -> str:
+    """Replace a folder's content with one JSON line per row, and return where the files lie."""
+    with replacing(responses.sparkSession, output_dir) as folder:
+        responses.write.json(folder, ignoreNullFields=False)
+    return folder
+
+
+def read_responses(spark: SparkSession, output_dir: str, columns: str) -> DataFrame:
+    return spark.read.schema(columns).json(current_paths(spark, output_dir), mode="FAILFAST")
+
+
 def serve_offers(
     spark: SparkSession,
     requests_path: str,
@@ -44,19 +65,18 @@ def serve_offers(
     """Write one nested JSON response per request. A bad request gets an error, not a failure."""
     registry = ModelRegistry(spark, model_dir)
     models = OfferModels.load(registry, version)
-    requests = read_table(spark, requests_path, schemas.OFFER_REQUESTS)
-    checked = materialize(validate_requests(on_all_cores(requests, "request_id")))
+    checked = validated_requests(spark, requests_path)
     features = read_csv(spark, features_dir, schemas.CUSTOMER_FEATURES)
-    offers = models.answer(checked, features, read_table(spark, prices_path, schemas.PRICES))
-    with replacing(spark, output_dir) as folder:
-        offers.write.json(folder, ignoreNullFields=False)
+    prices = read_table(spark, prices_path, schemas.PRICES)
+    profiles = models.profiles(features, prices, only=askers_of(checked))
+    path = write_responses(models.answer(checked, profiles, models.popular(prices)), output_dir)
     [counts] = as_dicts(checked.selectExpr("count(*) AS requests", "count(error) AS rejected"))
-    return report("serve_offers", version=registry.resolve(version), **counts)
+    return report("serve_offers", version=registry.resolve(version), **counts, responses_path=path)
 
 
 def read_offers(spark: SparkSession, output_dir: str) -> DataFrame:
     """The responses that ``serve_offers`` wrote."""
-    return spark.read.schema(OFFER_COLUMNS).json(current_paths(spark, output_dir), mode="FAILFAST")
+    return read_responses(spark, output_dir, OFFER_COLUMNS)
 
 
 def recommend_products(
@@ -69,6 +89,37 @@ def recommend_products(
     return report("recommend_products", version=registry.resolve())
 
 
+def recommend_from_files(
+    spark: SparkSession,
+    input_dir: str,
+    products_csv: str,
+    model_dir: str,
+    output_dir: str,
+    factors: int = FACTORS,
+    n: int = LIST_LENGTH,
+) -> Report:
+    """From raw transaction files and a product CSV to ``n`` products for each of their customers.
+
+    The files are cleaned into ``clean`` and checked, the recommender is trained on those and
+    published, and its ``recommendations`` are stored. Customers without a clean line get the best
+    sellers.
+    """
+    cleaned = clean_transactions(spark, input_dir, output_dir)
+    registry = ModelRegistry(spark, model_dir)
+    needed = "customer_id", "stock_code", "quantity"
+    with cached(accepted(read_transactions(spark, cleaned["clean_path"])).select(*needed)) as lines:
+        require_passed(*as_dicts(quality_report(lines)))
+        trained = Recommender.fit(lines, read_product_list(spark, products_csv), factors)
+        version = registry.publish(trained)
+
+    [recommender] = registry.load(Recommender)
+    raw = identified_lines(accepted(read_transactions(spark, input_dir)))
+    customers = materialize(raw.select("customer_id").distinct())
+    lists = recommender.recommend(customers, "customer_id", spread_by="customer_id", n=n)
+    write_table(lists, f"{output_dir}/recommendations")
+    return report("recommend_from_files", version=version, **cleaned)
+
+
 def score_delivery(
     spark: SparkSession, input_dir: str, model_dir: str, output_dir: str, as_of: datetime
 ) -> Report:
@@ -99,5 +150,5 @@ def build_win_back_list(
     inactive = inactive_customers(read_table(spark, lines_path, schemas.LINE))
     features = read_csv(spark, features_dir, schemas.CUSTOMER_FEATURES)
     prices = read_table(spark, prices_path, schemas.PRICES)
-    write_csv(win_back_offers(inactive, features, recommender, bandit, prices), output_dir)
-    return report("build_win_back_list", version=registry.resolve())
+    path = write_csv(win_back_offers(inactive, features, recommender, bandit, prices), output_dir)
+    return report("build_win_back_list", version=registry.resolve(), list_path=path)

@@ -6,14 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillwise import schemas
 from tillwise.jobs.reports import Report, as_dicts, report
-from tillwise.models.bandit import Bandit, saved_state
+from tillwise.models.bandit import ALPHA, Bandit, saved_state
 from tillwise.models.embeddings import ProductEmbeddings, embed_catalog
 from tillwise.models.encoders import Encoder
+from tillwise.models.factors import FACTORS
 from tillwise.models.forecast import backtest, session_series
 from tillwise.models.policy import DiscountPolicy, offer_steps
 from tillwise.models.recommender import Recommender
-from tillwise.models.registry import LATEST, ModelRegistry
-from tillwise.models.risk import Boosting, RateRegressor, RiskClassifier
+from tillwise.models.registry import LATEST, Model, ModelRegistry
+from tillwise.models.risk import RATE_BOOSTING, Boosting, RateRegressor, RiskClassifier
 from tillwise.operators.catalog import product_catalog
 from tillwise.operators.evaluation import area_under_roc, classification_metrics, with_holdout
 from tillwise.operators.requests import accepted_requests
@@ -50,12 +51,12 @@ def train_rate_regressor(
     spark: SparkSession,
     features_dir: str,
     model_dir: str,
-    trees: int = Boosting.trees,
-    depth: int = Boosting.depth,
+    trees: int = RATE_BOOSTING.trees,
+    depth: int = RATE_BOOSTING.depth,
 ) -> Report:
     """Train, evaluate and publish the model of the abandonment rate itself."""
     rows = with_holdout(materialize(read_csv(spark, features_dir, schemas.CUSTOMER_FEATURES)))
-    model = RateRegressor.fit(rows.where("NOT is_test"), Boosting(trees, depth))
+    model = RateRegressor.fit(rows.where("NOT is_test"), Boosting(trees, depth, RATE_BOOSTING.step))
     [held_out] = as_dicts(
         model.score(rows.where("is_test")).selectExpr(
             "avg(pow(predicted_rate - abandonment_rate, 2)) AS mean_squared_error",
@@ -66,16 +67,12 @@ def train_rate_regressor(
     return report("train_rate_regressor", version=version, held_out=held_out)
 
 
-def _fit_recommender(spark: SparkSession, lines_path: str, products_path: str) -> Recommender:
-    lines = read_table(spark, lines_path, schemas.LINE)
-    return Recommender.fit(lines, read_table(spark, products_path, schemas.PRODUCTS))
-
-
 def train_recommender(
-    spark: SparkSession, lines_path: str, products_path: str, model_dir: str
+    spark: SparkSession, lines_path: str, products_path: str, model_dir: str, factors: int = FACTORS
 ) -> Report:
     """Factorise the purchases and publish factors, catalog and popularity list."""
-    model = _fit_recommender(spark, lines_path, products_path)
+    lines = read_table(spark, lines_path, schemas.LINE)
+    model = Recommender.fit(lines, read_table(spark, products_path, schemas.PRODUCTS), factors)
     return report("train_recommender", version=ModelRegistry(spark, model_dir).publish(model))
 
 
@@ -89,25 +86,57 @@ def import_bandit(
     return report("import_bandit", imported=saved.version, version=version)
 
 
-def teach_bandit(spark: SparkSession, feedback_path: str, model_dir: str) -> Report:
-    """Add the outcomes that the latest bandit hasn't seen, and publish it as a new version."""
+def teach_bandit(
+    spark: SparkSession,
+    feedback_path: str,
+    model_dir: str,
+    alpha: float | None = None,
+    new_bandit: bool = False,
+) -> Report:
+    """Add the outcomes that the latest bandit, or a new one, hasn't seen, and publish it."""
     registry = ModelRegistry(spark, model_dir)
-    [bandit] = registry.load(Bandit)
+    bandit = Bandit.resumed(registry, alpha, new_bandit)
     taught = bandit.learn(read_table(spark, feedback_path, schemas.DISCOUNT_FEEDBACK))
     return report("teach_bandit", based_on=registry.resolve(), version=registry.publish(taught))
 
 
 def update_discounts(
-    spark: SparkSession, features_dir: str, feedback_path: str, model_dir: str, output_dir: str
+    spark: SparkSession,
+    features_dir: str,
+    feedback_path: str,
+    model_dir: str,
+    output_dir: str,
+    alpha: float | None = None,
+    new_bandit: bool = False,
 ) -> Report:
     """Teach the bandit the new outcomes, then store a discount for every customer."""
-    taught = teach_bandit(spark, feedback_path, model_dir)
+    taught = teach_bandit(spark, feedback_path, model_dir, alpha, new_bandit)
     [bandit] = ModelRegistry(spark, model_dir).load(Bandit, version=taught["version"])
     decided = bandit.decide(read_csv(spark, features_dir, schemas.CUSTOMER_FEATURES), "customer_id")
     write_table(decided.select("customer_id", "has_state", "score", "discount"), output_dir)
     return report("update_discounts", **taught)
 
 
+def fit_companions(
+    spark: SparkSession,
+    lines_path: str,
+    products_path: str,
+    feedback_path: str,
+    encoder: Encoder,
+    factors: int,
+    alpha: float,
+) -> list[Model]:
+    """What is published beside the classifier: recommender, product embeddings and bandit."""
+    products = read_table(spark, products_path, schemas.PRODUCTS)
+    feedback = read_table(spark, feedback_path, schemas.DISCOUNT_FEEDBACK)
+    return together(
+        spark,
+        lambda: Recommender.fit(read_table(spark, lines_path, schemas.LINE), products, factors),
+        lambda: ProductEmbeddings(materialize(embed_catalog(product_catalog(products), encoder))),
+        lambda: Bandit.untrained(spark, float(alpha)).learn(feedback),
+    )
+
+
 def publish_models(
     spark: SparkSession,
     training_set_dir: str,
@@ -116,17 +145,18 @@ def publish_models(
     feedback_path: str,
     model_dir: str,
     encoder: Encoder,
+    trees: int = Boosting.trees,
+    depth: int = Boosting.depth,
+    factors: int = FACTORS,
+    alpha: float = ALPHA,
 ) -> Report:
     """Train classifier, recommender and bandit side by side and publish them as one version."""
     training = read_csv(spark, training_set_dir, schemas.TRAINING_SET)
-    catalog = product_catalog(read_table(spark, products_path, schemas.PRODUCTS))
-    feedback = read_table(spark, feedback_path, schemas.DISCOUNT_FEEDBACK)
-    (classifier, figures), *others = together(
+    inputs = lines_path, products_path, feedback_path
+    (classifier, figures), others = together(
         spark,
-        lambda: fit_classifier(training, Boosting()),
-        lambda: _fit_recommender(spark, lines_path, products_path),
-        lambda: ProductEmbeddings(materialize(embed_catalog(catalog, encoder))),
-        lambda: Bandit.untrained(spark).learn(feedback),
+        lambda: fit_classifier(training, Boosting(trees, depth)),
+        lambda: fit_companions(spark, *inputs, encoder, factors, alpha),
     )
     version = ModelRegistry(spark, model_dir).publish(classifier, *others)
     return report("publish_models", version=version, classifier=figures)

@@ -9,7 +9,7 @@ Updates are plain sums. Training is therefore one aggregation, in any order, bat
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from itertools import product
 from typing import ClassVar, Self
 
@@ -19,12 +19,15 @@ from pyspark.sql import functions as F
 from tillwise.errors import MissingModelError
 from tillwise.functions.ids import clean_id, whole_digits
 from tillwise.functions.vectors import with_inverse_forms
-from tillwise.models.registry import LATEST
+from tillwise.models.registry import LATEST, ModelRegistry
 from tillwise.operators.pricing import DISCOUNTS
 from tillwise.plans.parallel import together
 from tillwise.plans.scratch import materialize
+from tillwise.plans.sizes import broadcast_if_small
 from tillwise.plans.skew import salted_join
 from tillwise.sources import files
+from tillwise.sources.tables import overlaid
+from tillwise.sources.versions import pieces_to_absorb
 
 # The context x: each feature and how it is scaled.
 CONTEXT = {
@@ -47,8 +50,11 @@ TERMS = {
     **{f"xy_{i}": f"purchased * x[{i}]" for i in range(SIZE)},
 }
 
-_STATE = "customer_id string, a array<double>, b array<double>"
-_LEARNED = "feedback_id long"
+# Each call of ``learn`` is a numbered lesson. A row tells in which one it was last written, and a
+# state also how many updates that lesson brought and whether the customer was new then.
+_STATE = """customer_id string, a array<double>, b array<double>, total_updates long, lesson int,
+    new_updates long, outcome string"""
+_LEARNED = "feedback_id long, lesson int"
 
 
 def with_context(rows: DataFrame) -> DataFrame:
@@ -111,6 +117,16 @@ def with_decision(
     return scored.withColumn("discount", discount_for("score", discounts))
 
 
+@dataclass(frozen=True)
+class _Saves:
+    """What a loaded bandit was read from: ``pieces`` maps folders below ``root``, oldest first, to
+    the last lesson in each. ``added`` counts the saves since the first."""
+
+    root: str | None = None
+    pieces: dict[str, int] = field(default_factory=dict)
+    added: int = -1
+
+
 @dataclass(frozen=True)
 class Bandit:
     """The ``state`` of every known customer, and the ids of the feedback ``learned`` so far."""
@@ -120,6 +136,8 @@ class Bandit:
     learned: DataFrame
     alpha: float = ALPHA
     discounts: Sequence[int] = DISCOUNTS
+    lessons: int = 0
+    saves: _Saves = _Saves()
 
     @classmethod
     def untrained(
@@ -128,22 +146,52 @@ class Bandit:
         state, learned = (spark.createDataFrame([], s).limit(0) for s in (_STATE, _LEARNED))
         return cls(state, learned, alpha, discounts)
 
+    @classmethod
+    def resumed(
+        cls, registry: ModelRegistry, alpha: float | None = None, new: bool = False
+    ) -> Self:
+        """The latest published bandit or a ``new`` one, if wanted with another ``alpha``."""
+        bandit = cls.untrained(registry.spark) if new else registry.load(cls)[0]
+        return bandit if alpha is None else replace(bandit, alpha=float(alpha))
+
     def learn(self, feedback: DataFrame) -> Self:
         """The bandit after the usable feedback that it hasn't seen. Teaching twice does no harm.
 
-        Its state also tells each customer's ``new_updates``, and as ``outcome`` whether they were
-        inserted, updated or unchanged.
+        Of a small lesson's customers and ids, only their own stored rows are shuffled.
         """
+        lesson = F.lit(self.lessons + 1).alias("lesson")
         usable = usable_feedback(feedback).select("feedback_id", "customer_id", "x", "purchased")
-        unseen = materialize(usable.join(self.learned, "feedback_id", "anti"))
-        known = self.state.select("customer_id", "a", "b")
-        both = known.join(term_sums(unseen), "customer_id", "full")
-        outcome = "IF(a IS NULL, 'inserted', IF(updates IS NULL, 'unchanged', 'updated'))"
-        state = add_sums(both.withColumn("outcome", F.expr(outcome)))
+        usable = materialize(usable)
+        keys = broadcast_if_small(usable.select("feedback_id", "customer_id"))
+        unseen = usable.join(self.learned.join(keys, "feedback_id", "semi"), "feedback_id", "anti")
+        theirs = self.state.join(keys, "customer_id", "semi")
+        both = term_sums(unseen).join(theirs, "customer_id", "left")
+        changed = add_sums(both).select(
+            "customer_id",
+            "a",
+            "b",
+            F.expr("coalesce(total_updates, 0) + updates AS total_updates"),
+            lesson,
+            F.expr("updates AS new_updates"),
+            F.expr("IF(outcome IS NULL, 'inserted', 'updated') AS outcome"),
+        )
         return replace(
             self,
-            state=state.withColumnRenamed("updates", "new_updates"),
-            learned=self.learned.union(unseen.select("feedback_id")),
+            state=self.state.join(changed, "customer_id", "anti").unionByName(changed),
+            learned=self.learned.union(unseen.select("feedback_id", lesson)),
+            lessons=self.lessons + 1,
+        )
+
+    def last_changes(self) -> DataFrame:
+        """Each customer's state, with their ``new_updates`` in the last lesson and as ``outcome``
+        whether it left them inserted, updated or unchanged."""
+        taught = f"lesson = {self.lessons}"
+        return self.state.selectExpr(
+            "customer_id",
+            f"IF({taught}, outcome, 'unchanged') AS outcome",
+            f"IF({taught}, new_updates, 0) AS new_updates",
+            "a",
+            "b",
         )
 
     def with_state(self, rows: DataFrame, user: str, spread_by: str | None = None) -> DataFrame:
@@ -163,22 +211,42 @@ class Bandit:
         return with_decision(flagged, self.alpha, self.discounts)
 
     def save(self, folder: str) -> None:
+        """Write the lessons that the model folder lacks, and name the saves that hold the others.
+
+        Every so often a save takes the latest ones in, so that few have to be read.
+        """
         spark = self.state.sparkSession
+        root, *place = folder.rsplit("/", 2)
+        saves = self.saves if self.saves.root == root else _Saves()
+        kept = list(saves.pieces.items())[: len(saves.pieces) - pieces_to_absorb(saves.added + 1)]
+        unsaved = F.col("lesson") > (kept[-1][1] if kept else -1)
         together(
             spark,
-            lambda: self.state.write.parquet(f"{folder}/state"),
-            lambda: self.learned.write.parquet(f"{folder}/learned"),
+            lambda: self.state.where(unsaved).write.parquet(f"{folder}/state"),
+            lambda: self.learned.where(unsaved).write.parquet(f"{folder}/learned"),
         )
-        settings = {"alpha": self.alpha, "discount_actions": list(self.discounts)}
-        settings["state_schema"] = self.state.schema.toDDL()
+        settings = {
+            "alpha": self.alpha,
+            "discount_actions": list(self.discounts),
+            "pieces": dict(kept) | {"/".join(place): self.lessons},
+            "added": saves.added + 1,
+        }
         files.create_json(spark, f"{folder}/settings.json", settings)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Self:
         settings = files.read_json(spark, f"{folder}/settings.json")
-        state = spark.read.schema(settings["state_schema"]).parquet(f"{folder}/state")
-        learned = spark.read.schema(_LEARNED).parquet(f"{folder}/learned")
-        return cls(state, learned, settings["alpha"], settings["discount_actions"])
+        saves = _Saves(folder.rsplit("/", 2)[0], settings["pieces"], settings["added"])
+
+        def read(table: str, schema: str, *pieces: str) -> DataFrame:
+            return spark.read.schema(schema).parquet(*(f"{saves.root}/{p}/{table}" for p in pieces))
+
+        first, *later = saves.pieces
+        state, learned = read("state", _STATE, first), read("learned", _LEARNED, first, *later)
+        if later:
+            state = overlaid(state, read("state", _STATE, *later), ["customer_id"], "lesson")
+        lessons = max(saves.pieces.values())
+        return cls(state, learned, settings["alpha"], settings["discount_actions"], lessons, saves)
 
 
 @dataclass(frozen=True)
@@ -198,5 +266,6 @@ def saved_state(states: DataFrame, versions: DataFrame, version: str = LATEST) -
     state = states.where(F.col("model_version") == save.model_version).select(
         whole_digits(F.col("customer_id")).alias("customer_id"), "a", "b"
     )
+    history = "0L AS total_updates", "0 AS lesson", "0L AS new_updates", "'unchanged' AS outcome"
     blank = Bandit.untrained(states.sparkSession, save.alpha, save.discount_actions)
-    return SavedBandit(save.model_version, replace(blank, state=state))
+    return SavedBandit(save.model_version, replace(blank, state=state.selectExpr("*", *history)))

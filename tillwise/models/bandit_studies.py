@@ -19,24 +19,62 @@ from tillwise.models.bandit import (
 from tillwise.operators.labels import DEFAULT_RULES
 from tillwise.operators.pricing import DISCOUNTS
 from tillwise.plans.scratch import materialize
-from tillwise.plans.skew import with_totals_before
+from tillwise.plans.skew import salted_join, with_totals_before
 from tillwise.plans.summaries import summary_rows
 
 
-def replay(feedback: DataFrame) -> DataFrame:
-    """For each usable outcome, the choice of a bandit that knows only the customer's earlier ones.
-
-    The state before a step is a running sum, so even one customer's steps are scored in parallel.
-    """
+def _replayed(feedback: DataFrame) -> DataFrame:
     shown = ["given_discount", "purchased"]
     outcomes = usable_feedback(feedback).select(
         "feedback_id", "customer_id", "outcome_ts", "x", *shown
     )
     order = [F.asc_nulls_last("outcome_ts"), "feedback_id"]
     before = with_totals_before(materialize(outcomes), "customer_id", order, TERMS)
-    return with_decision(add_sums(before)).selectExpr(
-        "feedback_id", "customer_id", "updates + 1 AS step", "score", "discount", *shown
+    return with_decision(add_sums(before), alpha=1.0)
+
+
+def replay(feedback: DataFrame) -> DataFrame:
+    """For each usable outcome, the choice of a bandit that knows only the customer's earlier ones.
+
+    The state before a step is a running sum, so even one customer's steps are scored in parallel.
+    """
+    step = "feedback_id", "customer_id", "updates + 1 AS step"
+    return _replayed(feedback).selectExpr(*step, "score", "discount", "given_discount", "purchased")
+
+
+def conversion_by_alpha(feedback: DataFrame, alphas: Sequence[float]) -> list[float | None]:
+    """Per exploration weight, the conversion where its replayed choice was the discount given."""
+
+    def conversion(alpha: float) -> Column:
+        matches = discount_for(f"expected + {float(alpha)!r}D * bonus") == F.col("given_discount")
+        return F.avg(F.when(matches, F.col("purchased")))
+
+    return list(_replayed(feedback).agg(*map(conversion, alphas)).first())
+
+
+def discounts_before_and_after(before: Bandit, after: Bandit, requests: DataFrame) -> DataFrame:
+    """Answer materialized, validated requests from a bandit and from what it has grown into.
+
+    ``new_updates`` counts the user's outcomes between the two. Rejected requests get nulls.
+    """
+    header = ["request_id", "user_id", "error", "missing"]
+    old = before.state.selectExpr("customer_id", "struct(a, b, total_updates) AS old")
+    new = after.state.selectExpr("customer_id", "struct(a, b, total_updates) AS new")
+    states = new.join(old, "customer_id", "left").withColumnRenamed("customer_id", "user_id")
+    known = salted_join(requests.where("error IS NULL"), states, "user_id", "request_id")
+
+    def decided(rows: DataFrame, state: str, bandit: Bandit) -> DataFrame:
+        rows = with_context(rows.select("*", f"{state}.a", f"{state}.b"))
+        return with_decision(rows, bandit.alpha, bandit.discounts)
+
+    previous = "discount AS previous_discount"
+    earlier = decided(known, "old", before).selectExpr(*known.columns, previous)
+    updates = "coalesce(new.total_updates, 0) - coalesce(old.total_updates, 0) AS new_updates"
+    answers = decided(materialize(earlier), "new", after).selectExpr(
+        *header, "previous_discount", updates, "score", "discount"
     )
+    refusals = requests.where("error IS NOT NULL").select(header)
+    return answers.unionByName(refusals, allowMissingColumns=True)
 
 
 def point_in_time(bandit: Bandit, requests: DataFrame, feedback: DataFrame) -> DataFrame:
@@ -123,18 +161,30 @@ def _undiscounted(column: str) -> Column:
 def uplift_significance(conversion: DataFrame, z_limit: float = 1.959964) -> DataFrame:
     """Read the randomly given discounts as an A/B test against no discount.
 
-    From the rows of ``discount_conversion``: each uplift's standard error, its 95 % interval,
-    whether that excludes zero, and whether the extra sales outweigh the margin given away.
+    From the rows of ``discount_conversion``: each uplift's 95 % interval, whether that excludes
+    zero, and whether the extra sales outweigh the margin given away. The interval is built from
+    the Wilson bounds of both conversions (Newcombe, 1998), so it is wide for few outcomes even if
+    none or all of them were purchases.
     """
-    rows = conversion.withColumn("variance", F.expr("conversion * (1 - conversion) / outcomes"))
-    error = F.sqrt(F.col("variance") + _undiscounted("variance"))
-    return rows.withColumn("standard_error", error).where("given_discount != 0").selectExpr(
+    squared = f"{z_limit**2}D"
+    centre = f"(purchases + {squared} / 2) / (outcomes + {squared})"
+    spread = f"sqrt(purchases * (1 - conversion) + {squared} / 4)"
+    reach = f"{z_limit}D * {spread} / (outcomes + {squared})"
+    bounded = conversion.selectExpr(
+        "*",
+        f"conversion - {centre} + {reach} AS below",
+        f"{centre} + {reach} - conversion AS above",
+    )
+    interval = {
+        "uplift_low": F.col("uplift") - F.hypot("below", _undiscounted("above")),
+        "uplift_high": F.col("uplift") + F.hypot("above", _undiscounted("below")),
+    }
+    return bounded.withColumns(interval).where("given_discount != 0").selectExpr(
         "abandoner",
         "given_discount",
+        "outcomes",
         "uplift",
-        "standard_error",
-        f"uplift - {z_limit}D * standard_error AS uplift_low",
-        f"uplift + {z_limit}D * standard_error AS uplift_high",
-        f"abs(uplift) > {z_limit}D * standard_error AS significant",
+        *interval,
+        "uplift_low > 0 OR uplift_high < 0 AS significant",
         "uplift - conversion * given_discount / 100 AS revenue_uplift",
     )

@@ -1,5 +1,6 @@
 """Recommendations from the factors of the purchase matrix, with best sellers as fallback."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
@@ -31,6 +32,7 @@ from tillwise.plans.parallel import together
 from tillwise.plans.scratch import materialize
 from tillwise.plans.skew import salted_join
 from tillwise.plans.summaries import summary_rows
+from tillwise.sources import files
 
 _SCHEMAS = {
     "customers": "customer_id string, vector array<double>",
@@ -42,13 +44,17 @@ _SCHEMAS = {
 
 @dataclass(frozen=True)
 class Recommender:
-    """Four tables: customer factors U×S, item factors V, descriptions and line counts."""
+    """Four tables: customer factors U×S, item factors V, descriptions and line counts.
+
+    ``factors`` is the number that was asked for; a small matrix gives fewer.
+    """
 
     name: ClassVar[str] = "recommender"
     customers: DataFrame
     items: DataFrame
     catalog: DataFrame
     popularity: DataFrame
+    factors: int
 
     @classmethod
     def fit(cls, lines: DataFrame, products: DataFrame, factors: int = FACTORS) -> Self:
@@ -57,7 +63,7 @@ class Recommender:
         found = factorise(rows, factors)
         customers = found.project(rows).select("customer_id", "vector")
         catalog = materialize(product_catalog(products))
-        return cls(customers, found.items, catalog, line_counts(lines))
+        return cls(customers, found.items, catalog, line_counts(lines), factors)
 
     def personal_lists(self, only: DataFrame | None = None, n: int = LIST_LENGTH) -> DataFrame:
         """The best-scoring products, bought ones included, of all known customers or of those
@@ -89,18 +95,20 @@ class Recommender:
         def write(name: str) -> None:
             getattr(self, name).write.parquet(f"{folder}/{name}")
 
-        together(self.items.sparkSession, *(partial(write, name) for name in _SCHEMAS))
+        spark = self.items.sparkSession
+        together(spark, *(partial(write, name) for name in _SCHEMAS))
+        files.create_json(spark, f"{folder}/settings.json", {"factors": self.factors})
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Self:
         def read(name: str) -> DataFrame:
             return spark.read.schema(_SCHEMAS[name]).parquet(f"{folder}/{name}")
 
-        return cls(**{name: read(name) for name in _SCHEMAS})
+        return cls(*map(read, _SCHEMAS), **files.read_json(spark, f"{folder}/settings.json"))
 
 
 def _described(ranked: DataFrame, catalog: DataFrame, kind: str, *owner: str) -> DataFrame:
-    return with_descriptions(ranked, catalog).select(
+    return with_descriptions(ranked, catalog, codes_repeat=bool(owner)).select(
         *owner, "rank", "stock_code", "description", "score", F.lit(kind).alias("type")
     )
 
@@ -162,7 +170,27 @@ def holdout_hit_rates(lines: DataFrame, cutoff: datetime, n: int = LIST_LENGTH)
     """Train before the cutoff, and count how often each method's list was bought from after it."""
     earlier, later = map(lines.where, periods("invoice_ts", [cutoff]))
     trained = purchase_rows(earlier)
-    factors = factorise(trained)
+    return _hit_rates(earlier, later, trained, factorise(trained), n)
+
+
+def hit_rates_by_factors(
+    lines: DataFrame, cutoff: datetime, ranks: Sequence[int], n: int = LIST_LENGTH
+) -> list[float | None]:
+    """That hit rate of the personal lists for each number of factors, from one factorisation."""
+    earlier, later = map(lines.where, periods("invoice_ts", [cutoff]))
+    trained = purchase_rows(earlier)
+    factors = factorise(trained, max(ranks))
+
+    def hit_rate(rank: int) -> float | None:
+        rates = _hit_rates(earlier, later, trained, factors.leading(rank), n)
+        return rates.where("method = 'personalized'").first().hit_rate
+
+    return together(lines.sparkSession, *(partial(hit_rate, rank) for rank in ranks))
+
+
+def _hit_rates(
+    earlier: DataFrame, later: DataFrame, trained: DataFrame, factors: Factors, n: int
+) -> DataFrame:
     bought = sparse_rows(interactions(later), *PAIR, "quantity")
     judged = factors.project(trained.join(bought, "customer_id", "semi"))
     personal = nested_lists(top_matches(judged.select("customer_id", "vector"), factors.items, n))

@@ -42,7 +42,7 @@ def merge_bandit_state(spark: SparkSession, data_dir: str) -> DataFrame:
     models = shop.imported_bandit()
     training.teach_bandit(spark, shop.path("discount_feedback"), models)
     [merged] = ModelRegistry(spark, models).load(Bandit)
-    return merged.state.select("customer_id", "outcome", "new_updates", "a", "b")
+    return merged.last_changes()
 
 
 def discount_bandit_job(spark: SparkSession, data_dir: str) -> DataFrame:

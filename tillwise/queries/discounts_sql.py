@@ -55,14 +55,22 @@ SELECT rates.*, rates.conversion - plain.conversion AS uplift
 FROM rates LEFT JOIN (SELECT * FROM rates WHERE given_discount = 0) AS plain USING (abandoner)
 """
 
+# Wilson's bounds are the two rates p that solve (conversion - p)² = z² p (1 - p) / outcomes.
 DISCOUNT_UPLIFT_SIGNIFICANCE = f"""
 WITH arms AS (
-    SELECT *, conversion * (1 - conversion) / outcomes AS spread FROM ({DISCOUNT_CONVERSION})
+    SELECT *, pow(1.959964, 2) / outcomes AS t,
+           sqrt(pow(2 * conversion + t, 2) - 4 * (1 + t) * conversion * conversion) AS root,
+           (2 * conversion + t - root) / (2 + 2 * t) AS low,
+           (2 * conversion + t + root) / (2 + 2 * t) AS high
+    FROM ({DISCOUNT_CONVERSION})
 )
-SELECT abandoner, arms.given_discount, arms.uplift,
-       sqrt(arms.spread + plain.spread) AS standard_error,
-       arms.uplift - 1.959964 * standard_error AS uplift_low,
-       arms.uplift + 1.959964 * standard_error AS uplift_high,
+SELECT abandoner, arms.given_discount, arms.outcomes, arms.uplift,
+       arms.uplift
+           - sqrt(pow(arms.conversion - arms.low, 2) + pow(plain.high - plain.conversion, 2))
+           AS uplift_low,
+       arms.uplift
+           + sqrt(pow(arms.high - arms.conversion, 2) + pow(plain.conversion - plain.low, 2))
+           AS uplift_high,
        uplift_low > 0 OR uplift_high < 0 AS significant,
        arms.conversion * (1 - arms.given_discount / 100) - plain.conversion AS revenue_uplift
 FROM arms LEFT JOIN (SELECT * FROM arms WHERE given_discount = 0) AS plain USING (abandoner)

@@ -4,15 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.functions.vectors import squared_norm
-from tillwise.jobs import serving, training
+from tillwise.jobs import serving, training, tuning
 from tillwise.models.bandit import SIZE, Bandit
 from tillwise.models.embeddings import ProductEmbeddings
+from tillwise.models.offers import OfferModels
 from tillwise.models.recommender import Recommender
 from tillwise.models.registry import ModelRegistry
 from tillwise.models.risk import RiskClassifier
 from tillwise.plans.parallel import together
 from tillwise.plans.scratch import scratch_folder
-from tillwise.queries.shop import Shop
+from tillwise.queries.shop import CUTOFF, Shop
 from tillwise.schemas import TRAINING_SET
 from tillwise.sources.csv_files import read_csv
 
@@ -44,6 +45,25 @@ def publish_models_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.range(1).select(F.lit(registry.resolve()).alias("model_version"), *columns)
 
 
+def tune_and_publish_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quality of each setting tried, and the setting that 'latest' then loads."""
+    shop, models = Shop(spark, data_dir), scratch_folder(spark, "models")
+    _, training_dir = shop.feature_files()
+    inputs = map(shop.path, ["invoice_lines", "products", "discount_feedback"])
+    tuned = tuning.tune_and_publish(spark, training_dir, *inputs, models, shop.encoder(), CUTOFF)
+
+    latest = OfferModels.load(ModelRegistry(spark, models))
+    published = {
+        "classifier": latest.classifier.size,
+        "recommender": str(latest.recommender.factors),
+        "bandit": f"{latest.bandit.alpha:g}",
+    }
+    rows = [(*trial.values(), published[trial["model"]]) for trial in tuned["trials"]]
+    schema = """model string, setting string, quality double, chosen boolean,
+        published_setting string"""
+    return spark.createDataFrame(rows, schema)
+
+
 def serve_offers_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every request answered with a risk, a discount and five priced products, or an error."""
     shop, output = Shop(spark, data_dir), scratch_folder(spark, "offers")

@@ -34,7 +34,7 @@ def item_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
     """All products, ranked by the number of clean lines they appear on."""
     counts = interactions.line_counts(Shop(spark, data_dir).lines())
     ranked = interactions.ranked_popularity(counts)
-    return catalog.with_descriptions(ranked, product_catalog(spark, data_dir))
+    return catalog.with_descriptions(ranked, product_catalog(spark, data_dir), codes_repeat=False)
 
 
 def embed_product_catalog(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from tillwise.jobs.training import fit_classifier, import_bandit, train_recommen
 from tillwise.models.bandit import SavedBandit, saved_state
 from tillwise.models.encoders import WordVectorEncoder
 from tillwise.models.registry import ModelRegistry
-from tillwise.models.risk import Boosting, RiskClassifier
+from tillwise.models.risk import DEFAULT_BOOSTING, Boosting, RiskClassifier
 from tillwise.operators.features import customer_features
 from tillwise.operators.requests import accepted_requests
 from tillwise.plans.parallel import on_all_cores, together
@@ -80,12 +80,12 @@ class Shop:
         train_recommender(self.spark, self.path("invoice_lines"), self.path("products"), models)
         return models
 
-    def serving_files(self) -> tuple[str, str]:
+    def serving_files(self, boosting: Boosting = DEFAULT_BOOSTING) -> tuple[str, str]:
         """Train and publish what offers need, and return the folders of features and models."""
 
         def classifier() -> tuple[str, RiskClassifier]:
             features_dir, training_dir = self.feature_files()
-            model, _ = fit_classifier(read_csv(self.spark, training_dir, TRAINING_SET), Boosting())
+            model, _ = fit_classifier(read_csv(self.spark, training_dir, TRAINING_SET), boosting)
             return features_dir, model
 
         (features_dir, model), models = together(

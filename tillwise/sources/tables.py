@@ -1,6 +1,6 @@
 """Parquet tables: plain ones to read, and versioned ones that jobs keep current."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,8 +10,9 @@ from tillwise.errors import StorageError
 from tillwise.operators.columns import require_columns
 from tillwise.plans.ranking import top_per_group
 from tillwise.schemas import INT
+from tillwise.settings import STORE_BUCKETS
 from tillwise.sources import files
-from tillwise.sources.versions import VersionedFolder
+from tillwise.sources.versions import VersionedFolder, pieces_to_absorb
 
 # A load is known by its name or, in a stream, by its rising batch number.
 Load = str | int | None
@@ -20,18 +21,36 @@ MAX_PENDING_UPSERTS = 32
 _CHANGE_FIELDS = [T.StructField("_commit", INT), T.StructField("_gone", T.BooleanType())]
 
 
+def overlaid(rows: DataFrame, changes: DataFrame, key: Sequence[str], recency: str) -> DataFrame:
+    """Each key's change with the highest ``recency``, or its row if it has no change."""
+    newest = top_per_group(changes, key, [F.desc(recency)], 1, rank="_age").drop("_age")
+    untouched = rows.join(changes.select(*key), list(key), "left_anti")
+    return untouched.unionByName(newest, allowMissingColumns=True)
+
+
+def bucket_of(spark: SparkSession, column: str) -> str:
+    """A ``part`` for a table that is looked up by ``column``."""
+    return f"pmod(xxhash64({column}), {STORE_BUCKETS.of(spark)})"
+
+
 class Table:
     """A Parquet table with atomic, repeatable writes.
 
     A write that names its ``load`` is recorded under that name together with its rows, and is
     skipped when it comes again. That is what lets jobs and streams simply rerun after a stop.
     An upsert stores only the changed rows; they are laid over the older ones on reading.
+
+    ``part`` is an SQL expression with few values. Rows are filed by it, so that a reader can ask
+    for just the parts it needs. A table keeps the expression that it was first written with.
     """
 
-    def __init__(self, spark: SparkSession, root: str, key: Sequence[str] = ()):
+    def __init__(
+        self, spark: SparkSession, root: str, key: Sequence[str] = (), part: str | None = None
+    ):
         self.spark = spark
         self._folder = VersionedFolder(spark, root)
         self.key = list(key or self._folder.head.get("key", []))
+        self._part = self._folder.head.get("part") if self.exists else part
 
     @property
     def exists(self) -> bool:
@@ -41,33 +60,46 @@ class Table:
         """Whether this load has been written already."""
         if isinstance(load, int):
             return load <= self._folder.head.get("batch", -1)
-        return load in self._folder.head.get("loads", [])
+        return load is not None and any(r.get("load") == load for r in self._folder.history())
 
-    def read(self) -> DataFrame:
+    def parts_of(self, rows: DataFrame) -> set[str]:
+        """The parts in which such rows would be filed."""
+        return {part for (part,) in rows.selectExpr(f"string({self._part})").distinct().collect()}
+
+    def read(self, parts: Collection[str] | None = None) -> DataFrame:
+        """All rows or, given ``parts``, at least the rows of those."""
         if not self.exists:
             raise StorageError(f"Nothing has been written to {self._folder.root}")
         head = self._folder.head
-        schema = T.StructType.fromJson(head["schema"])
-        rows = self._scan(head["pieces"], schema)
+        schema, pieces = T.StructType.fromJson(head["schema"]), head["pieces"]
+        if parts is not None:
+            pieces = [
+                f"{piece}/{name}"
+                for piece in pieces
+                for name in files.subfolders(self.spark, self._folder.path(piece))
+                if name.removeprefix("part=") in parts
+            ]
+        rows = self._scan(pieces, schema)
         if not head["upserts"]:
             return rows
         changes = self._scan(head["upserts"], T.StructType([*schema, *_CHANGE_FIELDS]))
-        newest = changes
-        if len(head["upserts"]) > 1:
-            newest = top_per_group(changes, self.key, [F.desc("_commit")], 1, rank="_age")
-        untouched = rows.join(changes.select(self.key), self.key, "left_anti").select(schema.names)
-        return untouched.unionByName(newest.where("NOT _gone").select(schema.names))
+        current = overlaid(rows, changes, self.key, "_commit")
+        return current.where("_gone IS NOT TRUE").select(schema.names)
 
     def replace(self, rows: DataFrame, load: Load = None) -> None:
         """Make ``rows`` the whole table."""
         if not self.has(load):
-            self._commit(rows, load, pieces=[self._write(rows)], upserts=[])
+            self._commit(rows, load, pieces=[self._write(rows, self._part)], upserts=[], appends=0)
 
     def append(self, rows: DataFrame, load: Load = None) -> None:
-        """Add rows to a table that has no key."""
-        if not self.has(load):
-            pieces = [*self._folder.head.get("pieces", []), self._write(rows)]
-            self._commit(rows, load, pieces=pieces, upserts=[])
+        """Add rows to a table that has no key. Every so often the latest pieces are merged."""
+        if self.has(load):
+            return
+        pieces, appends = self._folder.head.get("pieces", []), self._folder.head.get("appends", 0)
+        kept = len(pieces) - pieces_to_absorb(appends + 1)
+        merged = rows.union(self._scan(pieces[kept:], rows.schema)) if pieces[kept:] else rows
+        pieces = [*pieces[:kept], self._write(merged, self._part)]
+        self._commit(rows, load, pieces=pieces, upserts=[], appends=appends + 1)
 
     def upsert(self, rows: DataFrame, load: Load = None, gone: DataFrame | None = None) -> None:
         """Insert or update ``rows`` by their non-null key, and retire the keys in ``gone``."""
@@ -86,11 +118,9 @@ class Table:
 
     def replace_partitions(self, rows: DataFrame, column: str) -> list[str]:
         """Replace the rows of those values of ``column`` that ``rows`` has, and return them."""
-        name = self._folder.new_name()
-        path = self._folder.path(name)
-        rows.withColumn("part", F.col(column)).write.partitionBy("part").parquet(path)
+        name = self._write(rows, column)
         pieces = {piece.split("/")[-1]: piece for piece in self._folder.head.get("pieces", [])}
-        written = files.subfolders(self.spark, path)
+        written = files.subfolders(self.spark, self._folder.path(name))
         pieces |= {part: f"{name}/{part}" for part in written}
         self._commit(rows, None, pieces=sorted(pieces.values()), upserts=[])
         return [part.removeprefix("part=") for part in written]
@@ -100,20 +130,23 @@ class Table:
         self.replace(self.read())
 
     def _scan(self, names: list[str], schema: T.StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*map(self._folder.path, names))
-
-    def _write(self, rows: DataFrame) -> str:
-        name = self._folder.new_name()
-        rows.write.parquet(self._folder.path(name))
+        if not names:
+            return self.spark.createDataFrame([], schema).limit(0)
+        reader = self.spark.read.schema(schema)
+        return reader.parquet(*map(self._folder.path, names), recursiveFileLookup=True)
+
+    def _write(self, rows: DataFrame, part: str | None = None) -> str:
+        name, writer = self._folder.new_name(), rows.write
+        if part:
+            filed = rows.withColumn("part", F.expr(part)).hint("rebalance", "part")
+            writer = filed.write.partitionBy("part")
+        writer.parquet(self._folder.path(name))
         return name
 
-    def _commit(self, rows: DataFrame, load: Load, **content: list[str]) -> None:
-        record = self._folder.head | content | {"key": self.key, "schema": rows.schema.jsonValue()}
-        if isinstance(load, int):
-            record["batch"] = load
-        elif load is not None:
-            record["loads"] = [*record.get("loads", []), load]
-        self._folder.commit(record)
+    def _commit(self, rows: DataFrame, load: Load, **content: list[str] | int) -> None:
+        layout = {"key": self.key, "part": self._part, "schema": rows.schema.jsonValue()}
+        done = {"batch" if isinstance(load, int) else "load": load}
+        self._folder.commit(self._folder.head | content | layout | done)
 
 
 def read_table(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:

@@ -17,6 +17,8 @@ from tillwise.sources import files
 
 _SUBFOLDER = re.compile(r"v([0-9]+)-[0-9a-f]{8}")
 
+PIECES_PER_MERGE = 8
+
 
 class VersionedFolder:
     """The commit records of one folder, as of the moment it was opened."""
@@ -62,6 +64,17 @@ class VersionedFolder:
         return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=absent) - 1
 
 
+def pieces_to_absorb(number: int) -> int:
+    """How many of the latest pieces the ``number``-th added one takes in.
+
+    Pieces merge as digits carry in counting. So a record lists only a few however many were added,
+    and no row is rewritten more than a few times.
+    """
+    if number == 0 or number % PIECES_PER_MERGE:
+        return 0
+    return PIECES_PER_MERGE - 1 + pieces_to_absorb(number // PIECES_PER_MERGE)
+
+
 @contextmanager
 def replacing(spark: SparkSession, root: str) -> Iterator[str]:
     """Yield a path to write to. It becomes the content of ``root`` if the block ends well."""

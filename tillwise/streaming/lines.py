@@ -5,16 +5,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillwise.functions.windows import before
-from tillwise.operators.activity import GAP_MINUTES
+from tillwise.operators.activity import GAP_MINUTES, MIN_ITEMS
 from tillwise.operators.cleaning import clean_lines, cleaning_counts
 from tillwise.operators.interactions import best_sellers, line_counts
-from tillwise.operators.sessions import (
-    MIN_ITEMS,
-    merge_spans,
-    opens_session,
-    session_spans,
-    with_completion,
-)
+from tillwise.operators.sessions import merge_spans, opens_session, session_spans, with_completion
 from tillwise.plans.scratch import materialize
 from tillwise.plans.skew import touched_rows
 from tillwise.schemas import INVOICE_LINES
@@ -23,6 +17,10 @@ from tillwise.streaming.runtime import read_stream, start_appending, start_batch
 
 SESSION_KEY = ["customer_id", "started"]
 
+# Sessions are filed by month. The few that run into another month share part 0.
+_MONTH = "(year({0}) * 12 + month({0}))".format
+_SESSION_PART = f"IF({_MONTH('started')} = {_MONTH('ended')}, {_MONTH('started')}, 0)"
+
 
 def stream_clean_lines(
     spark: SparkSession, input_dir: str, output_dir: str, interval: str | None = None
@@ -45,9 +43,12 @@ def stream_popularity(
     return start_batches(counts, write, output_dir, interval)
 
 
-def _within_reach(sessions: DataFrame, spans: DataFrame, gap_minutes: int) -> DataFrame:
-    """The stored sessions that the new spans could extend or join."""
+def _within_reach(stored: Table, spans: DataFrame, gap_minutes: int) -> DataFrame:
+    """The stored sessions that the new spans could extend or join. Other months are not read."""
     gap = f"INTERVAL {gap_minutes} MINUTES"
+    months = f"explode(sequence({_MONTH(f'started - {gap}')}, {_MONTH(f'ended + {gap}')}))"
+    parts = {str(month) for (month,) in spans.selectExpr(months).distinct().collect()}
+    sessions = stored.read(parts | {"0"})
     reach = spans.groupBy("customer_id").agg(
         F.expr(f"min(started) - {gap} AS earliest"), F.expr(f"max(ended) + {gap} AS latest")
     )
@@ -56,7 +57,7 @@ def _within_reach(sessions: DataFrame, spans: DataFrame, gap_minutes: int) -> Da
 
 
 def merge_sessions(
-    stored: DataFrame | None, lines: DataFrame, gap_minutes: int = GAP_MINUTES
+    stored: Table, lines: DataFrame, gap_minutes: int = GAP_MINUTES
 ) -> tuple[DataFrame, DataFrame]:
     """The sessions that new lines create or change, and the keys of those they supersede.
 
@@ -65,7 +66,7 @@ def merge_sessions(
     """
     spans = materialize(session_spans(lines, gap_minutes).drop("slot"))
     spans = spans.withColumn("stored", F.lit(False))
-    if stored is not None:
+    if stored.exists:
         near = materialize(_within_reach(stored, spans, gap_minutes))
         spans = spans.unionByName(near.withColumn("stored", F.lit(True)))
 
@@ -88,9 +89,9 @@ def stream_sessions(
     """Keep the table ``sessions`` current. Late lines may extend or join earlier sessions."""
 
     def write(lines: DataFrame, batch: int) -> None:
-        table = Table(lines.sparkSession, f"{output_dir}/sessions", SESSION_KEY)
+        table = Table(lines.sparkSession, f"{output_dir}/sessions", SESSION_KEY, _SESSION_PART)
         if not table.has(batch):
-            sessions, superseded = merge_sessions(table.read() if table.exists else None, lines)
+            sessions, superseded = merge_sessions(table, lines)
             table.upsert(sessions, batch, gone=superseded)
 
     return start_batches(read_stream(spark, input_dir, INVOICE_LINES), write, output_dir, interval)

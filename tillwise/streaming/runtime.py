@@ -5,14 +5,12 @@ the two cannot drift apart. No stream sets a watermark: a row counts however lat
 """
 
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillwise.jobs.reports import Report, report
-from tillwise.plans.scratch import is_local
 from tillwise.settings import BATCH_BYTES
 from tillwise.sources import files
 from tillwise.sources.tables import Table
@@ -37,45 +35,28 @@ _ON_MOUNTED_FOLDER = {
 
 
 def read_stream(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
-    """The files of a folder as they arrive. A backlog is worked off in batches of bounded size."""
-    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", BATCH_BYTES.of(spark))
+    """The files of a folder as they arrive. A backlog is worked off in batches of bounded size.
+
+    The stream gets a session of its own with the caller's settings, so that what is set for it
+    touches no other query.
+    """
+    own = spark.newSession()
+    for key, value in spark.conf.getAll.items() - own.conf.getAll.items():
+        own.conf.set(key, value)
+    reader = own.readStream.schema(schema).option("maxBytesPerTrigger", BATCH_BYTES.of(spark))
     return reader.parquet(folder)
 
 
-def _stream_settings(spark: SparkSession, output_dir: str) -> dict[str, str]:
-    defaults = dict(_STATE_STORE)
-    if files.qualified(spark, output_dir).startswith("file:"):
-        defaults |= _ON_MOUNTED_FOLDER
-    settings = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
-    if is_local(spark):
-        # Each partition has its own state store, and one machine has no use for more than cores.
-        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    return settings
-
-
-@contextmanager
-def _in_force(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    earlier = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in earlier.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 def _start(
-    spark: SparkSession, writer: DataStreamWriter, output_dir: str, interval: str | None
+    session: SparkSession, writer: DataStreamWriter, output_dir: str, interval: str | None
 ) -> StreamingQuery:
     """Run every ``interval``, or without one until all that has arrived is done."""
+    mounted = files.qualified(session, output_dir).startswith("file:")
+    for key, value in (_STATE_STORE | (_ON_MOUNTED_FOLDER if mounted else {})).items():
+        if session.conf.get(key, None) is None:
+            session.conf.set(key, value)
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    # A query copies the session's settings when it starts, so they can be put back at once.
-    with _in_force(spark, _stream_settings(spark, output_dir)):
-        return writer.trigger(**trigger).start(checkpointLocation=f"{output_dir}/checkpoint")
+    return writer.trigger(**trigger).start(checkpointLocation=f"{output_dir}/checkpoint")
 
 
 def start_batches(

@@ -1,6 +1,7 @@
 """Transaction files and workbooks: exact round trips, quarantine and refusals."""
 
 import csv
+import gzip
 import io
 import random
 import re
@@ -14,7 +15,7 @@ import pytest
 from tests.ledgers import first_tab, transaction_file, workbook
 from tests.odd_shop import CSV_LINES, LEDGER_LINES
 from tests.support import assert_same_rows, dicts, frame, limits, tuples
-from tillwise.errors import DataQualityError, MissingColumnsError
+from tillwise.errors import DataQualityError, MissingColumnsError, StorageError
 from tillwise.jobs import ingest
 from tillwise.jobs.preprocess import preprocess_workbooks
 from tillwise.jobs.products import load_product_list
@@ -23,6 +24,7 @@ from tillwise.queries.shop import AS_OF
 from tillwise.schemas import FILE_HEADERS, INVOICE_LINES, LINE, PRODUCTS, TRAINING_SET, WORKBOOKS
 from tillwise.sources.archives import unescape_names, unpack
 from tillwise.sources.csv_files import read_csv, read_transactions, write_csv
+from tillwise.sources.files import task_folder
 from tillwise.sources.records import accepted
 from tillwise.sources.tables import read_table
 from tillwise.sources.workbooks import check_headers
@@ -255,6 +257,18 @@ def test_loading_fails_for_columns_that_no_transaction_file_has(spark, tmp_path)
     assert failure.value.columns == ["Quantity", "Country"]
 
 
+def test_compressed_files_and_bytes_that_are_no_utf8(spark, tmp_path):
+    content = "Country,Größe\nÖsterreich,1\n".encode("latin-1")
+    (tmp_path / "a.csv.gz").write_bytes(gzip.compress(content))
+    (tmp_path / "empty.csv").touch()
+    assert tuples(read_transactions(spark, str(tmp_path)), "country") == [("\ufffdsterreich",)]
+
+
+def test_a_task_refuses_a_folder_that_its_machine_lacks(tmp_path):
+    with pytest.raises(StorageError, match="not shared"):
+        task_folder(f"file:{tmp_path}/elsewhere")
+
+
 def test_types_are_inferred_without_a_schema(spark, tmp_path):
     rows = spark.createDataFrame([("a", 1, 0.5), ("b", None, 2.0)], "x string, n int, share double")
     inferred = read_csv(spark, write_csv(rows, str(tmp_path)))

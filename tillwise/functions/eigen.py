@@ -41,7 +41,7 @@ def leading_eigenpairs(multiply: Operator, size: int, k: int) -> tuple[np.ndarra
         vectors, mapped = mixes @ basis[:held], mixes @ images[:held]
         block = mapped - values[:, None] * vectors
         # Beside a dominant value, rounding hides further progress.
-        allowed = 1e-10 * values[k - 1] + 1e-13 * values[0]
+        allowed = 1e-8 * values[k - 1] + 1e-13 * values[0]
         if held == size or np.linalg.norm(block[:k], axis=1).max() <= allowed:
             return values[:k], vectors[:k].T
         if held == room:

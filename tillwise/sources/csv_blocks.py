@@ -22,6 +22,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tillwise.functions.arrays import Batches, to_numpy
 from tillwise.operators.columns import normal_header
+from tillwise.sources.files import smallest_block
 
 OPEN_QUOTE = '"(?:[^"]++|"")*+'
 _ENDS_IN_QUOTES = rf'\A(?:(?:{OPEN_QUOTE}"|(?!"))[^,]*+,)*+{OPEN_QUOTE}\z'
@@ -52,11 +53,13 @@ def record_texts(text: DataFrame, columns: Sequence[str]) -> DataFrame:
         "_metadata.file_block_start AS block",
         "_metadata.file_block_length < _metadata.file_size AS split",
         "file_name",
-        "value",
+        "make_valid_utf8(value) AS value",
         f"{quoted} AND value RLIKE r'{_ENDS_IN_QUOTES}' AS from_outside",
         f"""NOT {quoted} OR concat('"', value) RLIKE r'{_ENDS_IN_QUOTES}' AS from_inside""",
     )
-    entered_inside, headers = _entries_and_headers(lines.where("split"))
+    entered_inside, headers = set(), {}
+    if not text.where(f"_metadata.file_size > {smallest_block(text.sparkSession)}").isEmpty():
+        entered_inside, headers = _entries_and_headers(lines.where("split"))
     layout = from_arrow_schema(_RECORDS)
     records = lines.mapInArrow(partial(_whole_records, entered_inside, headers, columns), layout)
     if not entered_inside:

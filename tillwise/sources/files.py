@@ -26,6 +26,13 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
+def smallest_block(spark: SparkSession) -> int:
+    """Spark never divides a file of up to this many bytes among tasks."""
+    to_bytes = getattr(spark._jvm, "org.apache.spark.network.util.JavaUtils").byteStringAsBytes
+    limits = "spark.sql.files.openCostInBytes", "spark.sql.files.maxPartitionBytes"
+    return min(to_bytes(spark.conf.get(limit)) for limit in limits)
+
+
 def task_file_system(uri: str) -> tuple[FileSystem, str]:
     """For code that runs inside a task: the file system of a qualified path, and the path on it."""
     if uri.startswith("file:"):

@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillwise.jobs.reports import Report, report
+from tillwise.plans.scratch import is_local
 from tillwise.settings import BATCH_BYTES
 from tillwise.sources import files
 from tillwise.sources.tables import Table
@@ -50,9 +51,17 @@ def read_stream(spark: SparkSession, folder: str, schema: T.StructType) -> DataF
 def _start(
     session: SparkSession, writer: DataStreamWriter, output_dir: str, interval: str | None
 ) -> StreamingQuery:
-    """Run every ``interval``, or without one until all that has arrived is done."""
-    mounted = files.qualified(session, output_dir).startswith("file:")
-    for key, value in (_STATE_STORE | (_ON_MOUNTED_FOLDER if mounted else {})).items():
+    """Run every ``interval``, or without one until all that has arrived is done.
+
+    The defaults apply only to settings that the caller has left unset.
+    """
+    defaults = dict(_STATE_STORE)
+    if files.qualified(session, output_dir).startswith("file:"):
+        defaults |= _ON_MOUNTED_FOLDER
+    if is_local(session):
+        # Each partition has its own state store, and one machine has no use for Spark's 200.
+        defaults["spark.sql.shuffle.partitions"] = session.sparkContext.defaultParallelism
+    for key, value in defaults.items():
         if session.conf.get(key, None) is None:
             session.conf.set(key, value)
     trigger = {"processingTime": interval} if interval else {"availableNow": True}

@@ -1,8 +1,8 @@
 """The steps from a raw corpus to a training mixture, as functions of ``(spark, docs, data_dir)``.
 
 Each works on all of ``docs`` and returns the documents that go on, with the columns they came with.
-``data_dir`` holds the ``labels`` and the ``benchmark``. Columns that have the name of something an
-operator adds pass through unchanged, and no documents give no documents.
+``data_dir`` holds the raw ``documents``, their ``labels`` and the ``benchmark``. Columns that have
+the name of something an operator adds pass through unchanged, and no documents give no documents.
 """
 
 from collections.abc import Callable, Sequence
@@ -46,11 +46,11 @@ def _keeping_columns(stage: Stage) -> Stage:
 
 @_keeping_columns
 def keep_readable(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop what the quality model, trained on the rated ones among ``docs``, takes for junk.
+    """Drop what the quality model, trained on the labelled ``documents``, takes for junk.
 
     Null and empty texts are judged like any other, and repeated rows share one verdict.
     """
-    model = fit_quality(docs, table(spark, data_dir, "labels"))
+    model = fit_quality(table(spark, data_dir, "documents"), table(spark, data_dir, "labels"))
     return model.score(docs, READABLE).where("selected")
 
 

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.arrays import regrouped
-from tillwise.llm.frames import stored
+from tillwise.llm.frames import splittable, stored
+from tillwise.plans.scratch import cached
 
 LINKS = "node long, other long"
 
@@ -42,9 +43,9 @@ def connected_components(links: DataFrame, links_per_task: int = 1_000_000) -> D
             yield pa.record_batch(spanning_links(*map(np.asarray, share.columns)))
 
     while True:
-        links = stored(links.select("node", "other"))
-        tasks = max(1, math.ceil(links.count() / links_per_task))
-        stars = stored(links.coalesce(tasks).mapInArrow(contract, LINKS))
+        with cached(links.select("node", "other")) as held:
+            tasks = max(1, math.ceil(held.count() / links_per_task))
+            stars = stored(held.coalesce(tasks).mapInArrow(contract, LINKS))
         if _all_agree(stars):
             return stars.withColumnRenamed("other", "root")
         links = _hooked(stars)
@@ -74,6 +75,9 @@ def with_root(rows: DataFrame, roots: DataFrame, node: str, name: str) -> DataFr
 
 def with_component_id(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """Add the least ``first_id`` that each ``node`` can reach, as ``component_id``."""
-    rooted = stored(with_root(nodes, connected_components(links), "node", "root"))
-    least = stored(rooted.groupBy("root").agg(F.min("first_id").alias("component_id")))
-    return rooted.join(least, "root").drop("root")
+    roots = connected_components(links)
+    linked = roots.union(roots.select("root", "root").distinct())
+    ids = linked.join(nodes, "node").groupBy("root")
+    labels = linked.join(splittable(ids.agg(F.min("first_id").alias("component_id"))), "root")
+    labelled = nodes.join(labels.drop("root"), "node", "left")
+    return labelled.withColumn("component_id", F.coalesce("component_id", "first_id"))

@@ -95,6 +95,15 @@ def attach(rows: DataFrame, lookup: DataFrame, keys: Mapping[str, Column]) -> Da
     return joined.withColumns(added).drop(*names.values())
 
 
+def splittable(totals: DataFrame) -> DataFrame:
+    """Prepare an aggregate for a join back to rows in which its key may be hot.
+
+    Adaptive execution splits a skewed join only if both sides come straight from a shuffle, so the
+    aggregate has to give up its partitioning.
+    """
+    return totals.hint("rebalance")
+
+
 def stored(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to the shared folder as Parquet and read them back.
 

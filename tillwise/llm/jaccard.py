@@ -26,7 +26,15 @@ from tillwise.llm.components import (
     with_component_id,
     with_root,
 )
-from tillwise.llm.frames import annotate, document_key, settled, spare_name, stored, utf8
+from tillwise.llm.frames import (
+    annotate,
+    document_key,
+    settled,
+    spare_name,
+    splittable,
+    stored,
+    utf8,
+)
 from tillwise.llm.ragged import Ragged, portions, ranges
 from tillwise.llm.shingles import shingle_sets
 from tillwise.llm.tiles import compare_in_tiles
@@ -88,7 +96,7 @@ class JaccardJoin:
         roots = connected_components(self._links_to_leaders())
         followers = with_root(self._buckets.where("node != bucket"), roots, "node", "root")
         followers = with_root(followers, roots, "bucket", "leading")
-        members = stored(followers.withColumn("active", F.expr("root != leading")))
+        members = followers.withColumn("active", F.expr("root != leading"))
         ratio = self._ratio
 
         def link(_bucket: int, left: pa.Table, right: pa.Table) -> dict:
@@ -99,7 +107,7 @@ class JaccardJoin:
         payloads = with_root(self._ordered, roots, "node", "root")
         further = compare_in_tiles(members, payloads, self._block_shingles, link, LINKS)
         nodes = self._sets.select("node", "digest", "first_id")
-        sets = stored(with_component_id(nodes, further.union(roots)))
+        sets = with_component_id(nodes, further.union(roots))
         return self._documents.join(sets, "digest", "left").selectExpr(
             "doc_id",
             "key",
@@ -209,7 +217,7 @@ def _rarest_first(texts: DataFrame, sets: DataFrame, similarity: Similarity) ->
     full = annotate(texts.join(hopeful, "key"), shingle, "shingles array<long>", F.col("text"))
     full = settled(full.select("node", "shingles"))
     entries = full.selectExpr("node", "explode(shingles) AS shingle")
-    frequencies = settled(entries.groupBy("shingle").count().where("count > 1"))
+    frequencies = splittable(entries.groupBy("shingle").count().where("count > 1"))
     in_order = "array_distinct(sort_array(collect_list(struct(count, shingle))).shingle) AS shared"
     shared = entries.join(frequencies, "shingle").repartition("node").groupBy("node")
     ordered = shared.agg(F.expr(in_order)).join(sets.select("node", "size"), "node")
@@ -232,7 +240,7 @@ def _buckets(ordered: DataFrame, ratio: tuple[int, int]) -> DataFrame:
         "node", "group_id", "size", "size(shared) AS n", "slice(shared, 1, prefix_length) AS prefix"
     )
     groups = sets.groupBy("group_id", "size", "n", "prefix")
-    groups = stored(groups.agg(F.min("node").alias("head"), F.count("*").alias("members")))
+    groups = groups.agg(F.min("node").alias("head"), F.count("*").alias("members"))
     postings = groups.selectExpr("* EXCEPT (prefix)", "posexplode(prefix) AS (place, shingle)")
     reach = F.expr(f"bigint(n - place) * {part + whole} DIV {part} - size")
     lists = postings.groupBy("shingle").agg(
@@ -241,10 +249,10 @@ def _buckets(ordered: DataFrame, ratio: tuple[int, int]) -> DataFrame:
         F.max(reach).alias("most_reach"),
         F.sum("members").alias("listed"),
     )
-    posted = postings.join(stored(lists.where("listed > 1")), "shingle")
+    posted = postings.join(splittable(lists.where("listed > 1")), "shingle")
     suited = posted.where((reach >= F.col("least_size")) & F.expr("size <= most_reach"))
-    placed = stored(suited.select("group_id", "bucket").distinct()).join(sets, "group_id")
-    return stored(placed.selectExpr("bucket", "node", f"n + {_SET_OVERHEAD} AS weight"))
+    placed = suited.select("group_id", "bucket").distinct().join(sets, "group_id")
+    return settled(placed.selectExpr("bucket", "node", f"n + {_SET_OVERHEAD} AS weight"))
 
 
 class _Block:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from tillwise.llm.frames import stored
+from tillwise.llm.frames import splittable
 
 # From a bucket and two blocks of its members to named columns. A block that meets itself is
 # passed twice as the same object.
@@ -30,7 +30,7 @@ def compare_in_tiles(
         F.expr(f"int(ceil(sum(if(active, 0, weight)) / {capacity})) AS passive_blocks"),
         F.count("*").alias("members"),
     )
-    sizes = stored(sizes.where("active_blocks > 0 AND members > 1"))
+    sizes = splittable(sizes.where("active_blocks > 0 AND members > 1"))
     dealt = members.join(sizes, "bucket").selectExpr(
         "bucket",
         "node",

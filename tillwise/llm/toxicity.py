@@ -16,11 +16,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.llm.frames import annotate, flat_map, stored, utf8
+from tillwise.llm.frames import annotate, flat_map, utf8
 from tillwise.llm.hashing import mixed
 from tillwise.llm.linear import FEATURES, Features, dot, labelled_sample, minimise, sigmoid
 from tillwise.llm.ragged import Ragged, distinct_pairs
 from tillwise.llm.words import NON_ALPHANUMERIC, split_words
+from tillwise.plans.scratch import cached
 
 # English identity terms. Those of one line can stand in for each other in a sentence.
 IDENTITY_TERMS = (
@@ -163,11 +164,6 @@ def _term_counts(words: Ragged, terms: Ragged) -> tuple[np.ndarray, ...]:
 
 
 def _select_cues(sample: DataFrame, limit: int) -> Cues:
-    """The terms that toxic examples hold more often than others, by a G-test.
-
-    The log odds of a term with weak evidence are damped: it can rank texts but hardly condemn one.
-    """
-
     def count(texts: pa.Array, labels: pa.Array) -> dict:
         owners, slots, _ = _term_counts(*_terms(texts))
         slots, toxic, counts = distinct_pairs(slots, np.asarray(labels)[owners] > 0)
@@ -175,8 +171,16 @@ def _select_cues(sample: DataFrame, limit: int) -> Cues:
 
     counts = flat_map(sample.select("text", "label"), count, "slot long, toxic long, clean long")
     totals = F.expr("sum(toxic) AS toxic"), F.expr("sum(clean) AS clean")
-    counts = stored(counts.groupBy("slot").agg(*totals))
-    toxic, clean = counts.agg(*totals).first()
+    with cached(counts.groupBy("slot").agg(*totals)) as counts:
+        return _telling_terms(counts, limit)
+
+
+def _telling_terms(counts: DataFrame, limit: int) -> Cues:
+    """The terms that toxic examples hold more often than others, by a G-test.
+
+    The log odds of a term with weak evidence are damped: it can rank texts but hardly condemn one.
+    """
+    toxic, clean = counts.selectExpr("sum(toxic)", "sum(clean)").first()
     if not (toxic and clean):
         return Cues(np.zeros(0, np.int64), np.zeros(0))
 

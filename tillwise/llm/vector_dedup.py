@@ -22,6 +22,7 @@ from tillwise.llm.frames import attach, settled, stored
 from tillwise.llm.ragged import Ragged
 from tillwise.llm.tiles import compare_in_tiles
 from tillwise.plans.blocks import SideTable
+from tillwise.plans.scratch import cached
 
 _PIVOTS_PER_ROOT_OF_ROWS = 12
 
@@ -59,10 +60,11 @@ def mark_near_duplicates(
     do vectors of different lengths. Equal vectors, repeated rows among them, are indexed once and
     always link. A null id is never the least of a class that has another. No vectors give no rows.
     """
-    nodes = _distinct_vectors(vectors)
-    pivots = _choose_pivots(nodes, index.max_pivots, threshold)
-    schema = T.StructType([*nodes.schema, T.StructField("pivots", T.ArrayType(T.IntegerType()))])
-    described = stored(nodes.mapInArrow(partial(_describe, pivots, index.described), schema))
+    with cached(_distinct_vectors(vectors)) as distinct:
+        pivots = _choose_pivots(distinct, index.max_pivots, threshold)
+        nodes = distinct.withColumn("node", F.monotonically_increasing_id())
+        schema = f"{nodes.schema.toNullable().toDDL()}, pivots array<int>"
+        described = stored(nodes.mapInArrow(partial(_describe, pivots, index.described), schema))
 
     members = _list_members(described, index).selectExpr("*", "1 AS weight", "true AS active")
     link = partial(_link_tile, index, threshold)
@@ -75,7 +77,7 @@ def mark_near_duplicates(
     classes = classes.join(degrees, "node", "left")
     n_links = "copies - 1 + coalesce(links, 0) AS n_links"
     classes = classes.selectExpr("digest", n_links, "component_id")
-    marked = attach(vectors, stored(classes), {"digest": _digest()})
+    marked = attach(vectors, classes, {"digest": _digest()})
     marked = marked.withColumns(
         {
             "n_links": F.coalesce("n_links", F.lit(0)),
@@ -119,8 +121,7 @@ def _digest() -> Column:
 
 def _distinct_vectors(vectors: DataFrame) -> DataFrame:
     copies = vectors.where(_is_usable()).groupBy(_digest().alias("digest"), "embedding")
-    distinct = copies.agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
-    return settled(distinct.withColumn("node", F.monotonically_increasing_id()))
+    return copies.agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
 
 
 def _padded(vectors: Ragged, width: int) -> np.ndarray:

@@ -45,7 +45,7 @@ _MOST_WINDOWS_IN_A_PIECE = 512
 _SHARD_PIECES = 1024
 
 
-def remove_repeats(docs: DataFrame, min_bytes: int = 200, crowd: int = 4096) -> DataFrame:
+def remove_repeats(docs: DataFrame, min_bytes: int = 200, crowd: int = _SHARD_PIECES) -> DataFrame:
     """Cut out each byte that lies in ``min_bytes`` bytes that also start somewhere else.
 
     Texts are read as UTF-8. A match never crosses documents, but may lie in the same one and may

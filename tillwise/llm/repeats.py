@@ -15,7 +15,7 @@ Hashes only decide where bytes meet. Whether they are equal is decided on the by
 """
 
 from collections.abc import Iterable, Iterator
-from functools import partial, reduce
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +30,7 @@ from tillwise.llm.frames import (
     flat_map,
     settled,
     spare_name,
+    splittable,
     stored,
     utf8,
 )
@@ -71,7 +72,9 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 200, crowd: int = _SHARD_PI
     cut = partial(_cut_listed_pieces, min_bytes)
     listed = texts.join(suspects, "key").select("text", "key", "runs")
     pieces = flat_map(listed, cut, f"{_PIECES}, piece binary")
-    cleared = reduce(DataFrame.union, _unique_runs(pieces, min_bytes, finer_widths, crowd))
+    shards = _uncrowded(pieces, min_bytes, finer_widths, crowd).repartition("anchor")
+    search = partial(_search_shards, min_bytes)
+    cleared = shards.sortWithinPartitions("anchor").mapInArrow(search, _RUNS)
     cleared = cleared.groupBy("key").agg(F.expr("collect_list(struct(start, length)) AS cleared"))
 
     verdict = spare_name()
@@ -105,7 +108,7 @@ def _suspect_runs(texts: DataFrame, window: int, width: int) -> DataFrame:
 
     runs = stored(flat_map(texts, describe, _PIECES))
     counts = runs.groupBy("anchor").agg(F.sum("copies").alias("copies"))
-    recurring = settled(counts.where("copies > 1").select("anchor"))
+    recurring = splittable(counts.where("copies > 1").select("anchor"))
     suspects = runs.join(recurring, "anchor", "left_semi").groupBy("key")
     return settled(suspects.agg(F.expr("collect_set(struct(start, length, anchor)) AS runs")))
 
@@ -132,6 +135,11 @@ def _anchored_runs(text: Ragged, window: int, width: int) -> tuple[np.ndarray, .
     return starts[run] + skipped, lengths, anchors[starts[run]], recurs[run]
 
 
+def _stretches(text: Ragged, starts: np.ndarray, lengths: np.ndarray) -> list[bytes]:
+    data = text.values.tobytes()
+    return [data[start:end] for start, end in zip(starts.tolist(), (starts + lengths).tolist())]
+
+
 def _cut_listed_pieces(window: int, batch: pa.Array, keys: pa.Array, runs: pa.Array) -> dict:
     text, anchors = Ragged.of_bytes(batch), Ragged.of_lists(runs, "anchor")
     starts, lengths = text.locate(runs)
@@ -141,43 +149,45 @@ def _cut_listed_pieces(window: int, batch: pa.Array, keys: pa.Array, runs: pa.Ar
         "length": lengths,
         "anchor": anchors.values,
         "copies": np.ones_like(lengths),
-        "piece": text.cut(starts, lengths + window - 1).to_binary(),
+        "piece": _stretches(text, starts, lengths + window - 1),
     }
 
 
 def _cut_again(window: int, width: int, batch: pa.Array, *origin: pa.Array) -> dict:
+    """Finer pieces. Those inside a common passage are all alike, and collapse right here."""
     text, (keys, firsts, copies) = Ragged.of_bytes(batch), origin
     starts, lengths, anchors, _ = _anchored_runs(text, window, width)
     owners = text.owner_of(starts)
+    pieces = pa.array(_stretches(text, starts, lengths + window - 1)).dictionary_encode()
+    _, first = np.unique(pieces.indices, return_index=True)
     return {
-        "key": keys.take(owners),
-        "start": np.asarray(firsts)[owners] + starts - text.offsets[owners],
-        "length": lengths,
-        "anchor": anchors,
-        "copies": copies.take(owners),
-        "piece": text.cut(starts, lengths + window - 1).to_binary(),
+        "key": keys.take(owners[first]),
+        "start": (np.asarray(firsts)[owners] + starts - text.offsets[owners])[first],
+        "length": lengths[first],
+        "anchor": anchors[first],
+        "copies": np.bincount(pieces.indices, np.asarray(copies)[owners]).astype(np.int64),
+        "piece": pieces.dictionary,
     }
 
 
-def _unique_runs(
-    pieces: DataFrame, window: int, finer_widths: list[int], crowd: int
-) -> Iterator[DataFrame]:
-    """Tables of the runs of windows in ``pieces`` that occur only once.
+def _uncrowded(pieces: DataFrame, window: int, finer_widths: list[int], crowd: int) -> DataFrame:
+    """The same windows in distinct pieces, of which no anchor has more than ``crowd``.
 
-    Only a piece without copies can hold such a window, so one place per distinct piece is enough.
+    Only a piece without copies can hold a unique window, so one place per piece is enough.
     """
     places = F.min("key").alias("key"), F.min("start").alias("start")
     distinct = settled(pieces.groupBy("anchor", "piece").agg(*places, F.expr("sum(copies) copies")))
+    if not finer_widths:
+        return distinct
     crowded = stored(distinct.groupBy("anchor").count().where(f"count > {crowd}"))
-    if finer_widths and crowded.count():
-        width, *rest = finer_widths
-        large = distinct.join(crowded, "anchor", "left_semi")
-        large = large.select("piece", "key", "start", "copies").repartition("key", "start")
-        finer = flat_map(large, partial(_cut_again, window, width), f"{_PIECES}, piece binary")
-        yield from _unique_runs(finer, window, rest, crowd)
-        distinct = distinct.join(crowded, "anchor", "left_anti")
-    shards = distinct.repartition("anchor").sortWithinPartitions("anchor")
-    yield shards.mapInArrow(partial(_search_shards, window), _RUNS)
+    if not crowded.count():
+        return distinct
+    width, *rest = finer_widths
+    large = distinct.join(crowded, "anchor", "left_semi")
+    large = large.select("piece", "key", "start", "copies").repartition("key", "start")
+    finer = flat_map(large, partial(_cut_again, window, width), f"{_PIECES}, piece binary")
+    small = distinct.join(crowded, "anchor", "left_anti")
+    return small.unionByName(_uncrowded(finer, window, rest, crowd))
 
 
 def _shards(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
@@ -198,6 +208,7 @@ def _shards(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
 
 
 def _search_shards(window: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The runs of windows that occur only once."""
     for shard in _shards(batches):
         pieces = Ragged.of_bytes(shard["piece"])
         starts, lengths = unique_windows(pieces, np.asarray(shard["copies"]), window).true_runs()
@@ -215,8 +226,8 @@ def _remove(window: int, batch: pa.Array, suspect: pa.Array, cleared: pa.Array)
 
     starts, lengths = text.holding(~removed.values).true_runs()
     stretches = [[] for _ in range(text.rows)]
-    for row, start, end in zip(text.owner_of(starts), starts, starts + lengths):
-        stretches[row].append(text.values[start:end].tobytes())
+    for row, stretch in zip(text.owner_of(starts), _stretches(text, starts, lengths)):
+        stretches[row].append(stretch)
     kept = [b"".join(parts) for parts in stretches]
     return {
         "n_bytes": text.lengths,

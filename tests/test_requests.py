@@ -98,6 +98,6 @@ def test_a_repeated_key_keeps_its_last_value(spark):
     ]
 
 
-def test_a_very_long_note_is_no_obstacle(spark):
-    [row] = _validate(spark, [_body('"7", "note": "' + r"a \"quote\" " * 200_000 + '"')])
-    assert row["error"] is None
+def test_a_very_long_note_is_no_obstacle_even_if_cut_off(spark):
+    body = _body('"7", "note": "' + r"a \"quote\" " * 200_000 + '"')
+    assert [row["error"] for row in _validate(spark, [body, body[:-500]])] == [None, "malformed"]

@@ -24,7 +24,7 @@ _NUMBER = r"\A\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*\z"
 # Spark hands every JSON value over as bare text. So that "1e7" stays apart from 1e7 and "{}" from
 # {}, each string of a body, keys included, gets this mark at its front before parsing.
 _MARK = "s"
-_STRING = r'"([^"\\]*+(?:\\.[^"\\]*+)*+)"'
+_STRING = r'"([^"\\]*+(?:\\.[^"\\]*+)*+"?)'
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 
 
@@ -46,7 +46,7 @@ def _json_fields(requests: DataFrame) -> DataFrame:
     Each is null unless it is one strict JSON object. Spark's parser stops after the first value, so
     to notice text beyond it, the body is parsed in a list that must end with an unmarked key.
     """
-    marked = f"""regexp_replace(body, r'{_STRING}', '"{_MARK}$1"')"""
+    marked = f"""regexp_replace(body, r'{_STRING}', '"{_MARK}$1')"""
     listed = f"""concat('[', {marked}, ',{{"end":0}}]')"""
     sealed = "size(listed) = 2 AND map_contains_key(get(listed, 1), 'end')"
     features = f"fields['{_MARK}features']"

@@ -12,7 +12,7 @@ from tillwise.llm.queries import token_counts
 from tillwise.llm.tokens import ByteLevelBpe, count_tokens
 
 FRAGMENTS = st.sampled_from(["<|endoftext|>", "<|end", "'s", "'LL", " ", "  ", "\n", "aaa", "000"])
-CHARACTERS = st.characters(exclude_categories=["Cs", "Cn"])
+CHARACTERS = st.characters(exclude_categories=["Cs"])
 
 
 @pytest.fixture(scope="module")
@@ -33,6 +33,14 @@ def test_any_text_counts_as_in_the_tokenizers_library(tokenizer, library_count,
     assert counted.tolist() == list(map(library_count, texts))
 
 
+def test_every_character_is_cut_as_in_the_tokenizers_library(tokenizer, library_count):
+    """An apostrophe joins a symbol before it, but after a letter or digit it joins the s."""
+    characters = [chr(code) for code in range(0x40000) if not 0xD800 <= code < 0xE000]
+    texts = ["'s".join(characters[first : first + 8]) + "'s" for first in range(0, 0x3F800, 8)]
+    counted = tokenizer.count(pa.array([text.encode() for text in texts]))
+    assert [text for text, n in zip(texts, counted) if n != library_count(text)] == []
+
+
 def test_sample_corpus(spark, corpus_dir, library_count):
     found, docs = by_id(token_counts(spark, corpus_dir)), read(corpus_dir, "documents")
     assert len(found) == len(docs)

@@ -1,12 +1,15 @@
 """Counting byte-level BPE tokens by merging all pre-tokens of a batch in step."""
 
 import json
+import re
+import unicodedata
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
+from tokenizers.pre_tokenizers import ByteLevel
 
 from tillwise.llm.frames import annotate, utf8
 from tillwise.llm.ragged import Ragged, changes, offsets_of
@@ -14,6 +17,9 @@ from tillwise.llm.ragged import Ragged, changes, offsets_of
 # How byte-level BPE cuts a text into pre-tokens, which no merge crosses.
 _PRE_TOKEN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# Unicode has no free code point before U+0378, so no newer version can add a character there.
+_MAYBE_NEW = re.compile(r"[^\x00-\u0377]")
+
 _NO_MERGE = np.iinfo(np.int32).max
 
 # Equal pre-tokens of a slice are merged once, so larger slices save work.
@@ -24,9 +30,8 @@ def count_tokens(docs: DataFrame, tokenizer: "ByteLevelBpe") -> DataFrame:
     """Add ``n_bytes`` and ``n_tokens`` of each whole text, without begin or end tokens.
 
     Null and empty texts have none. The string of a special token counts as that one token. Every
-    row is counted alone, whatever its other columns, and nothing is shuffled. What is a letter
-    follows the Unicode version of ``regex``, so the very newest characters may be cut differently
-    than by another tokenizer.
+    row is counted alone, whatever its other columns, and nothing is shuffled. No documents give no
+    rows.
     """
 
     def count(texts: pa.Array) -> dict:
@@ -89,13 +94,22 @@ class ByteLevelBpe:
         for text in texts.to_pylist():
             stretches = self._special.split(text.decode(errors="replace"))
             for stretch in stretches:
-                pre_tokens += self._pre_token.findall(stretch, concurrent=False)
+                pre_tokens += self._pre_tokens(stretch)
             ends.append(len(pre_tokens))
             specials.append(len(stretches) - 1)
         distinct = pa.array(pre_tokens, pa.large_string()).dictionary_encode()
         symbols = self._surviving_symbols(Ragged.of_bytes(distinct.dictionary))
         return Ragged(symbols[np.asarray(distinct.indices)], np.array(ends)).sums() + specials
 
+    def _pre_tokens(self, text: str) -> list[str]:
+        """Regex engines disagree on which of the newest characters are letters. A text that has
+        one is cut by the slower splitter that the vocabulary's file format is defined by."""
+        rare = () if text.isascii() else set(_MAYBE_NEW.findall(text))
+        if "Cn" not in map(unicodedata.category, rare):
+            return self._pre_token.findall(text, concurrent=False)
+        cuts = ByteLevel(add_prefix_space=False).pre_tokenize_str(text)
+        return [text[start:end] for _, (start, end) in cuts]
+
     def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         pairs = left.astype(np.int64) * self._size + right
         places = np.searchsorted(self._pairs, pairs)

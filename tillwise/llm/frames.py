@@ -29,8 +29,12 @@ def utf8(column: str) -> Column:
 
 
 def document_key() -> Column:
-    """Tells documents apart even if ids are null or reused. Only repeated rows share a key."""
-    return F.concat_ws(":", F.col("doc_id").cast("string"), F.hash(utf8("text")).cast("string"))
+    """Tells documents apart even if ids are null or reused: the id and 64 bits of the text.
+
+    Keys travel with every shuffled piece of a text, so the bits are spelled in base 36.
+    """
+    fingerprint = F.conv(F.hex(F.xxhash64(utf8("text"))), 16, 36)
+    return F.concat_ws(":", F.col("doc_id").cast("string"), fingerprint)
 
 
 def spare_name() -> str:

@@ -7,6 +7,7 @@ from tests.llm.corpus import cluttered, documents, prose, read
 from tillwise.llm.mixing import Mixture, Tempered, rake
 from tillwise.llm.queries import source_mixture
 from tillwise.llm.recipe import MIX_BUDGET, MIX_TARGETS
+from tillwise.llm.stages import draw_mixture
 from tillwise.llm.topics import with_topic
 
 TARGETS = {
@@ -64,6 +65,13 @@ def test_the_draw_depends_on_the_seed_and_not_on_partitions(corpus):
     assert drawn(corpus, 1) == drawn(corpus.repartition(5), 1) != drawn(corpus, 2)
 
 
+def test_documents_without_an_id_are_drawn_one_by_one(spark):
+    docs = spark.range(0, 4000, 1, 2).selectExpr(
+        "bigint(NULL) AS doc_id", "concat('text ', id) AS text", "'en' AS lang", "'web' AS source"
+    )
+    assert draw_mixture(spark, docs, "").count() == pytest.approx(4000 * MIX_BUDGET, rel=0.1)
+
+
 def test_odd_rows_and_targets_that_cannot_be_met(spark):
     schema = "doc_id long, source string, n_tokens long"
     rows = [(1, "web", 45)] * 2 + [(None, None, 10), (3, "spam", 100), (4, "bare", None)]

@@ -5,7 +5,7 @@ language, topic and so on a sampling rate that is a product of one factor per di
 mixtures with the target shares, that is the one closest to the corpus as it is.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -81,24 +81,25 @@ class Mixture:
             wanted[name] = dict(zip(values, goal.tolist()))
         return cls(table, amounts, rake(amounts, margins, max_epochs), wanted)
 
-    def draw(self, docs: DataFrame, seed: int = 0) -> DataFrame:
+    def draw(self, docs: DataFrame, seed: int = 0, by: Sequence[str] = ("doc_id",)) -> DataFrame:
         """Add each document's ``rate`` and the number of ``copies`` of it that the mixture holds.
 
         Up to a rate of 1 the rate is the chance of being drawn. The draw depends only on the seed
-        and ``doc_id``, so it is repeatable, and rows with equal or null ids share their luck. A
-        combination that was not seen in fitting has rate 0. The corpus is not shuffled.
+        and the columns ``by``, so it is repeatable, and rows that agree in them share their luck.
+        Name the text too where ids may be null or reused. A combination that was not seen in
+        fitting has rate 0. The corpus is not shuffled.
         """
         keys = {f"key{place}": value for place, value in enumerate(_values(self.wanted).values())}
         rates = self.cells.rename_columns(list(keys)).append_column("rate", pa.array(self.rates))
         rated = attach(docs, F.broadcast(docs.sparkSession.createDataFrame(rates)), keys)
         rate = F.coalesce("rate", F.lit(0.0))
-        luck = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 11) / float(1 << 53)
+        luck = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *by), 11) / float(1 << 53)
         copies = F.floor(rate) + (luck < rate - F.floor(rate)).cast("long")
         return rated.withColumns({"rate": rate, "copies": copies})
 
-    def sample(self, docs: DataFrame, seed: int = 0) -> DataFrame:
+    def sample(self, docs: DataFrame, seed: int = 0, by: Sequence[str] = ("doc_id",)) -> DataFrame:
         """The drawn documents with their ``rate``, once for each ``epoch`` from 1."""
-        drawn = self.draw(docs, seed).where("copies > 0")
+        drawn = self.draw(docs, seed, by).where("copies > 0")
         return drawn.withColumn("epoch", F.expr("explode(sequence(1, copies))")).drop("copies")
 
     def report(self, spark: SparkSession) -> DataFrame:

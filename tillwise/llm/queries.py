@@ -13,7 +13,7 @@ from tillwise.llm.decontamination import mark_contamination
 from tillwise.llm.extraction import TokenWeights, extract_main_text
 from tillwise.llm.frames import settled
 from tillwise.llm.jaccard import JaccardJoin
-from tillwise.llm.recipe import READABLE, fit_mixture, fit_quality, table
+from tillwise.llm.recipe import DRAWN_BY, READABLE, fit_mixture, fit_quality, table
 from tillwise.llm.repeats import remove_repeats
 from tillwise.llm.tokens import ByteLevelBpe, count_tokens
 from tillwise.llm.topics import with_topic
@@ -112,7 +112,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's calibrated chance of entering the training mixture, and whether it did."""
     tagged = with_topic(table(spark, data_dir, "documents"))
-    drawn = fit_mixture(tagged).draw(tagged)
+    drawn = fit_mixture(tagged).draw(tagged, by=DRAWN_BY)
     outcome = "rate AS probability", "copies > 0 AS selected"
     return drawn.selectExpr("doc_id", "source", "lang", "topic", "n_words", *outcome)
 

@@ -13,6 +13,9 @@ JUNK, READABLE, CLEAN = 0, 1, 2
 MIX_TARGETS = {"topic": Tempered(1.0), "lang": Tempered(0.7), "source": Tempered(0.5)}
 MIX_BUDGET = 0.5
 
+# Drawn by id alone, all documents without one would enter the mixture together or not at all.
+DRAWN_BY = ("doc_id", "text")
+
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tillwise.llm.decontamination import mark_contamination
 from tillwise.llm.frames import spare_name, stored
 from tillwise.llm.jaccard import drop_near_duplicates
-from tillwise.llm.recipe import READABLE, fit_mixture, fit_quality, table
+from tillwise.llm.recipe import DRAWN_BY, READABLE, fit_mixture, fit_quality, table
 from tillwise.llm.repeats import remove_repeats
 from tillwise.llm.topics import with_topic
 
@@ -87,7 +87,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 def draw_mixture(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Sample the documents to the target shares of sources, languages and topics.
 
-    A null source or language is a category of its own, and repeated rows are drawn together.
+    A null source or language is a category of its own. Repeated rows are drawn together, but
+    different texts are drawn apart even if their ids are null or equal.
     """
     tagged = with_topic(docs)
-    return fit_mixture(tagged).sample(tagged)
+    return fit_mixture(tagged).sample(tagged, by=DRAWN_BY)

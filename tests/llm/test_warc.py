@@ -111,6 +111,19 @@ def test_segments_meet_across_files_and_damage_is_reported(spark, tmp_path):
     }
 
 
+def test_segments_without_an_origin_are_reported_one_by_one(spark, tmp_path):
+    strays = (
+        record("continuation", b"lost", f"WARC-Record-ID: <{name}>", "WARC-Segment-Number: 2")
+        for name in "abc"
+    )
+    (tmp_path / "a.warc").write_bytes(b"".join([*strays, *segments("whole")]))
+    found = read_warc(spark, str(tmp_path)).collect()
+    assert sorted((row.record_id, row.fault) for row in found) == [
+        *((f"<{name}>", "segment without origin") for name in "abc"),
+        ("<whole>", None),
+    ]
+
+
 def test_no_pages_and_no_overwriting(spark, tmp_path):
     nothing = spark.createDataFrame([], PAGES)
     assert write_warc(nothing, f"{tmp_path}/out").count() == 0

@@ -53,8 +53,9 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
     total length. HTTP chunk framing is then removed and the stated payload digest is verified.
 
     Nothing is dropped in silence: a record that fails a check has a ``fault`` and a null payload,
-    and a file that breaks off gives its records so far and one row with only a fault. A record
-    that is archived twice is returned twice. An empty folder gives no rows.
+    and a file that breaks off gives its records so far and one row with only a fault. Segments
+    that name no origin are reported one by one, and never grouped. A record that is archived twice
+    is returned twice. An empty folder gives no rows.
     """
     paths = spark.read.load(folder, "binaryFile", recursiveFileLookup=True).select("path")
     whole = _expand(paths, _whole_captures, _CAPTURE, "payload")
@@ -127,12 +128,22 @@ def _described(headers: Headers) -> dict:
     return {column: headers.get(header) for column, header in _HEADER_COLUMNS.items()}
 
 
+def _opens(segment: Headers) -> bool:
+    return segment.get("warc-type") != "continuation"
+
+
+def _origin(segment: Headers) -> str | None:
+    return segment.get("warc-record-id" if _opens(segment) else "warc-segment-origin-id")
+
+
 def _whole_captures(path: str) -> Iterator[dict]:
     try:
         for headers, block in _file_records(path):
-            wanted = headers.get("warc-type") in ("response", "resource", "revisit")
-            if wanted and "warc-segment-number" not in headers:
-                yield _capture(_described(headers), block)
+            if "warc-segment-number" not in headers:
+                if headers.get("warc-type") in ("response", "resource", "revisit"):
+                    yield _capture(_described(headers), block)
+            elif not _origin(headers):
+                yield _described(headers) | {"fault": "segment without origin"}
     except DamagedRecord as fault:
         yield {"fault": f"{fault} in {path}"}
 
@@ -145,13 +156,12 @@ def _segments(path: str) -> Iterator[dict]:
     """The segments up to any damage to the file, which the pass over whole records reports."""
     try:
         for headers, block in _file_records(path):
-            if "warc-segment-number" in headers:
-                opens = headers.get("warc-type") != "continuation"
+            if "warc-segment-number" in headers and (origin := _origin(headers)):
                 yield {
-                    "origin": headers.get("warc-record-id" if opens else "warc-segment-origin-id"),
+                    "origin": origin,
                     "number": _number(headers["warc-segment-number"]),
                     "total": _number(headers.get("warc-segment-total-length", "")),
-                    "head": _described(headers) if opens else None,
+                    "head": _described(headers) if _opens(headers) else None,
                     "block": block,
                 }
     except DamagedRecord:

@@ -1,14 +1,14 @@
 """Adding up an array over all rows of a table, without the rows leaving the executors."""
 
 import math
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tillwise.functions.arrays import Batches
+from tillwise.functions.arrays import ArrowColumn, Batches
 from tillwise.settings import BLOCK_BYTES
 
 # Adds what a batch of rows contributes to a running total, in place.
@@ -34,15 +34,17 @@ class ArraySum:
             tasks = math.ceil(tasks / at_once)
             merge = partial(_task_total, _add_totals, shape)
             totals = totals.repartition(tasks).mapInArrow(merge, "total binary")
-        return _unpacked_sum((total for (total,) in totals.collect()), shape)
+        # Rows would arrive pickled, which takes longer for large totals than computing them.
+        return _unpacked_sum(totals.toArrow()["total"], shape)
 
 
-def _unpacked_sum(totals: Iterable[bytes], shape: tuple[int, ...]) -> np.ndarray:
-    return sum((np.frombuffer(total).reshape(shape) for total in totals), np.zeros(shape))
+def _unpacked_sum(totals: ArrowColumn, shape: tuple[int, ...]) -> np.ndarray:
+    arrays = (np.frombuffer(total.as_buffer()).reshape(shape) for total in totals)
+    return sum(arrays, np.zeros(shape))
 
 
 def _add_totals(batch: pa.RecordBatch, total: np.ndarray) -> None:
-    total += _unpacked_sum((part.as_buffer() for part in batch["total"]), total.shape)
+    total += _unpacked_sum(batch["total"], total.shape)
 
 
 def _task_total(

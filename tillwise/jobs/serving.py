@@ -19,7 +19,7 @@ from tillwise.operators.interactions import LIST_LENGTH
 from tillwise.operators.labels import inactive_customers
 from tillwise.operators.quality import quality_report, require_passed
 from tillwise.operators.requests import validate_requests
-from tillwise.plans.parallel import on_all_cores
+from tillwise.plans.parallel import on_all_cores, together
 from tillwise.plans.scratch import cached, materialize
 from tillwise.sources.csv_files import read_csv, read_product_list, read_transactions, write_csv
 from tillwise.sources.records import accepted
@@ -64,8 +64,11 @@ def serve_offers(
 ) -> Report:
     """Write one nested JSON response per request. A bad request gets an error, not a failure."""
     registry = ModelRegistry(spark, model_dir)
-    models = OfferModels.load(registry, version)
-    checked = validated_requests(spark, requests_path)
+    models, checked = together(
+        spark,
+        lambda: OfferModels.load(registry, version),
+        lambda: validated_requests(spark, requests_path),
+    )
     features = read_csv(spark, features_dir, schemas.CUSTOMER_FEATURES)
     prices = read_table(spark, prices_path, schemas.PRICES)
     profiles = models.profiles(features, prices, only=askers_of(checked))

@@ -58,12 +58,19 @@ class Recommender:
 
     @classmethod
     def fit(cls, lines: DataFrame, products: DataFrame, factors: int = FACTORS) -> Self:
-        """Train on raw lines and the raw product list; both are cleaned here."""
+        """Train on raw lines and the raw product list; both are cleaned here.
+
+        Catalog and line counts take up the executors between the passes of the factorisation.
+        """
         rows = purchase_rows(lines)
-        found = factorise(rows, factors)
+        found, catalog, popularity = together(
+            lines.sparkSession,
+            lambda: factorise(rows, factors),
+            lambda: materialize(product_catalog(products)),
+            lambda: materialize(line_counts(lines)),
+        )
         customers = found.project(rows).select("customer_id", "vector")
-        catalog = materialize(product_catalog(products))
-        return cls(customers, found.items, catalog, line_counts(lines), factors)
+        return cls(customers, found.items, catalog, popularity, factors)
 
     def personal_lists(self, only: DataFrame | None = None, n: int = LIST_LENGTH) -> DataFrame:
         """The best-scoring products, bought ones included, of all known customers or of those

@@ -1,10 +1,11 @@
 """The Gram matrix MᵀM of sparse rows M: how strongly each two columns occur together.
 
 Each task adds up the products of its own rows, and a shuffle by *strip*, a band of the Gram matrix,
-adds up the tasks. What is shuffled depends on the number of columns and of tasks, not on the number
-of rows, and no row is ever expanded into a table of pairs.
+adds up the tasks. A task's memory is fixed however many rows it gets, and no row is ever expanded
+into a table of pairs.
 """
 
+import math
 from collections.abc import Callable, Iterable, Iterator
 from itertools import chain, islice, starmap
 
@@ -22,29 +23,47 @@ from tillwise.functions.arrays import (
     to_sparse,
 )
 
-_CHUNK_BYTES = 32 * 1024 * 1024
-_MIN_STRIP_ROWS, _MAX_STRIP_CELLS = 32, 1_000_000
+_CHUNK_BYTES = 1024 * 1024
+_MIN_STRIP_ROWS = 32
 
-# How many cells a task holds at most: as a full matrix, or else as a list.
-_DENSE_CELLS = 4608**2
-_LISTED_CELLS = 8_000_000
+# How many cells a task holds at most: as a full matrix of common columns, and as a list of others.
+_DENSE_CELLS = 4096**2
+_LISTED_CELLS = TILE_CELLS
 
 # Flat cell numbers and their values.
 Cells = tuple[np.ndarray, np.ndarray]
 
 
-def _dense_sums(terms: Iterable[Cells], size: int) -> Iterator[Cells]:
-    total = np.zeros(size)
-    for cells, values in terms:
-        np.add.at(total, cells, values)
-    for start in range(0, size, TILE_CELLS):
+def _common_columns(columns: np.ndarray, width: int) -> np.ndarray:
+    """As many of the most frequent columns as a full matrix has room for, in ascending order."""
+    by_frequency = np.argsort(-np.bincount(columns, minlength=width), kind="stable")
+    return np.sort(by_frequency[: math.isqrt(_DENSE_CELLS)])
+
+
+def _task_sums(terms: Iterable[Cells], common: np.ndarray, width: int) -> Iterator[Cells]:
+    """Terms between two ``common`` columns add up in a full matrix, and all others in a list."""
+    side = len(common)
+    total, places = np.zeros(side**2), np.full(width, -1)
+    places[common] = np.arange(side)
+
+    def others() -> Iterator[Cells]:
+        for cells, values in terms:
+            rows, columns = (places[part] for part in np.divmod(cells, width))
+            inside = (rows >= 0) & (columns >= 0)
+            np.add.at(total, (rows * side + columns)[inside], values[inside])
+            if not inside.all():
+                yield cells[~inside], values[~inside]
+
+    yield from _listed_sums(others())
+    for start in range(0, len(total), TILE_CELLS):
         filled = start + np.flatnonzero(total[start : start + TILE_CELLS] != 0)
         if len(filled):
-            yield filled, total[filled]
+            rows, columns = np.divmod(filled, side)
+            yield common[rows] * width + common[columns], total[filled]
 
 
 def _listed_sums(terms: Iterable[Cells]) -> Iterator[Cells]:
-    """For a matrix too wide to hold: sums are let go early if their list outgrows the task."""
+    """Sums are passed on early, for the shuffle to add up, if their list outgrows the task."""
     held, size = [], 0
     for term in terms:
         held.append(sum_by_cell(*term))
@@ -78,7 +97,7 @@ def _map_strips(
     shuffle_width = int(spark.conf.get("spark.sql.shuffle.partitions"))
     tasks = max(spark.sparkContext.defaultParallelism, shuffle_width)
     wanted = max(_MIN_STRIP_ROWS, width // (2 * spark.sparkContext.defaultParallelism))
-    height = max(1, min(wanted, _MAX_STRIP_CELLS // max(width, 1)))
+    height = max(1, min(wanted, TILE_CELLS // max(width, 1)))
 
     def add_own_rows(batches: Batches) -> Batches:
         chunks = gathered(batches, _CHUNK_BYTES)
@@ -88,10 +107,8 @@ def _map_strips(
         if len(first) < 2:
             # One chunk's terms come in the order of their rows, so there is nothing to hold.
             totals = starmap(sum_by_cell, terms)
-        elif width**2 <= _DENSE_CELLS:
-            totals = _dense_sums(terms, width**2)
         else:
-            totals = _listed_sums(terms)
+            totals = _task_sums(terms, _common_columns(to_sparse(first[0]).columns, width), width)
         for cells, sums in totals:
             yield _packed(cells, sums, height * width)
 

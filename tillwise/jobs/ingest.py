@@ -1,7 +1,6 @@
 """Loading, cleaning and auditing transaction files and workbooks."""
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -17,17 +16,18 @@ from tillwise.schemas import INVOICE_LINES, LINE
 from tillwise.sources.archives import read_files
 from tillwise.sources.csv_files import (
     read_transactions,
-    require_file_columns,
     transaction_records,
     transaction_texts,
     write_transactions,
 )
 from tillwise.sources.records import DATE_FORMAT, accepted, rejected
-from tillwise.sources.tables import read_table, write_table
+from tillwise.sources.tables import Table, read_table, write_table
 from tillwise.sources.workbooks import check_headers, require_headers, sheet_rows, workbook_records
 
 PROBLEM_EXAMPLES = 5
 
+_FILE_LINE = ("file_name", *LINE.names)
+
 
 def _write_counted(rows: DataFrame, path: str) -> int:
     seen = Observation()
@@ -45,20 +45,23 @@ def _with_quarantine(records: DataFrame, output_dir: str, use: Callable[[DataFra
     return figures | {"quarantined": quarantined}
 
 
-def _store_lines(records: DataFrame, output_dir: str) -> dict:
-    return _with_quarantine(
-        records, output_dir, lambda lines: {"lines": _write_counted(lines, f"{output_dir}/lines")}
-    )
+def _store_lines(
+    records: DataFrame, output_dir: str, columns: Sequence[str], *others: DataFrame
+) -> dict:
+    """Parse the records once, into the tables ``lines`` and ``quarantine``.
+
+    The lines have the given ``columns``, and include those of ``others``.
+    """
+    lines = Table(records.sparkSession, f"{output_dir}/lines")
+    with lines.sifting(records, "fault IS NULL", columns, *others) as faulty:
+        quarantined = _write_counted(rejected(faulty), f"{output_dir}/quarantine")
+    return {"lines": lines.read().count(), "quarantined": quarantined}
 
 
-@contextmanager
-def _checked_records(
-    spark: SparkSession, input_dir: str, date_formats: Sequence[str]
-) -> Iterator[DataFrame]:
-    """The records of a folder, read once. Fails if a required column is in none of its files."""
-    with cached(transaction_texts(spark, input_dir)) as texts:
-        require_file_columns(texts)
-        yield transaction_records(texts, date_formats)
+def _checked_records(spark: SparkSession, input_dir: str, date_formats: Sequence[str]) -> DataFrame:
+    """The records of a folder. Fails if a required column is in none of its files."""
+    texts = transaction_texts(spark, input_dir, check_columns=True)
+    return transaction_records(texts, date_formats)
 
 
 def load_transactions(
@@ -68,8 +71,8 @@ def load_transactions(
     date_formats: Sequence[str] = (DATE_FORMAT,),
 ) -> Report:
     """Load a folder of transaction CSV files into the tables ``lines`` and ``quarantine``."""
-    with _checked_records(spark, input_dir, date_formats) as records:
-        return report("load_transactions", **_store_lines(records, output_dir))
+    records = _checked_records(spark, input_dir, date_formats)
+    return report("load_transactions", **_store_lines(records, output_dir, _FILE_LINE))
 
 
 def import_deliveries(
@@ -84,13 +87,11 @@ def import_deliveries(
     ending '.csv' or a beginning 'delivery='.
     """
     delivery = r"regexp_replace(substring_index(file_name, '/', 1), r'^delivery=|\.csv$', '')"
-
-    def store(lines: DataFrame) -> dict:
-        named = lines.selectExpr(f"{delivery} AS delivery", *LINE.names)
-        return {"lines": _write_counted(named, f"{output_dir}/lines")}
-
-    with _checked_records(spark, input_dir, date_formats) as records:
-        return report("import_deliveries", **_with_quarantine(records, output_dir, store))
+    records = _checked_records(spark, input_dir, date_formats)
+    named = records.withColumns(
+        {"delivery": F.expr(delivery), "file_name": F.expr("IF(fault IS NULL, NULL, file_name)")}
+    )
+    return report("import_deliveries", **_store_lines(named, output_dir, ["delivery", *LINE.names]))
 
 
 def load_workbooks(spark: SparkSession, input_dir: str, output_dir: str) -> Report:
@@ -100,7 +101,8 @@ def load_workbooks(spark: SparkSession, input_dir: str, output_dir: str) -> Repo
     """
     with cached(sheet_rows(read_files(spark, input_dir))) as rows:
         require_headers(rows)
-        return report("load_workbooks", **_store_lines(workbook_records(rows), output_dir))
+        figures = _store_lines(workbook_records(rows), output_dir, _FILE_LINE)
+    return report("load_workbooks", **figures)
 
 
 def check_workbooks(spark: SparkSession, input_dir: str, output_dir: str) -> Report:
@@ -134,7 +136,7 @@ def clean_transactions(
         path = write_transactions(clean_lines(counted), f"{output_dir}/clean")
         return counts.get | {"clean_path": path}
 
-    with _checked_records(spark, input_dir, date_formats) as records:
+    with cached(_checked_records(spark, input_dir, date_formats)) as records:
         return report("clean_transactions", **_with_quarantine(records, output_dir, clean))
 
 

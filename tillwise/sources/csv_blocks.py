@@ -8,7 +8,8 @@ which settles how each is entered. Only records that straddle two blocks are shu
 """
 
 import csv
-from collections.abc import Iterator, Sequence
+import re
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 from itertools import groupby, pairwise
 from operator import itemgetter
@@ -39,33 +40,39 @@ _RECORDS = pa.schema(
 # The hash of a file's path, and an offset in the file.
 Block = tuple[int, int]
 
+# Makes records of a file's path, its header and some of its texts.
+LayOut = Callable[[str, str, pa.Array], pa.RecordBatch]
 
-def record_texts(text: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """From a scan of lines with their ``file_name``: the ``value`` of each record.
+
+def record_texts(text: DataFrame, depth: int, columns: Sequence[str], tasks: int) -> DataFrame:
+    """From a scan of lines: the ``value`` of each record, and as ``file_name`` its file's path
+    without the first ``depth`` parts.
 
     ``width`` is the number of fields in the file's first line, its header, and ``places`` tells
     where each of ``columns`` stands in it, if it does. Every file with a header also gives one row
-    whose value is null.
+    whose value is null. The scan takes at most so many ``tasks``.
     """
     quoted = """contains(value, '"')"""
     lines = text.selectExpr(
         "xxhash64(_metadata.file_path) AS file",
         "_metadata.file_block_start AS block",
         "_metadata.file_block_length < _metadata.file_size AS split",
-        "file_name",
+        "_metadata.file_path AS path",
         "make_valid_utf8(value) AS value",
         f"{quoted} AND value RLIKE r'{_ENDS_IN_QUOTES}' AS from_outside",
         f"""NOT {quoted} OR concat('"', value) RLIKE r'{_ENDS_IN_QUOTES}' AS from_inside""",
     )
+    split = lines.where("split").coalesce(tasks)
     entered_inside, headers = set(), {}
     if not text.where(f"_metadata.file_size > {smallest_block(text.sparkSession)}").isEmpty():
-        entered_inside, headers = _entries_and_headers(lines.where("split"))
-    layout = from_arrow_schema(_RECORDS)
-    records = lines.mapInArrow(partial(_whole_records, entered_inside, headers, columns), layout)
+        entered_inside, headers = _entries_and_headers(split)
+    layout, lay_out = from_arrow_schema(_RECORDS), partial(_laid_out, depth, columns)
+    whole = partial(_whole_records, entered_inside, headers, lay_out)
+    records = lines.coalesce(tasks).mapInArrow(whole, layout)
     if not entered_inside:
         return records
-    straddling = _straddling_records(lines.where("split"), entered_inside)
-    return records.union(straddling.mapInArrow(partial(_laid_out_rows, headers, columns), layout))
+    straddling = _straddling_records(split, entered_inside)
+    return records.union(straddling.mapInArrow(partial(_laid_out_rows, headers, lay_out), layout))
 
 
 def _by_block(batches: Batches) -> Iterator[tuple[Block, Batches]]:
@@ -116,7 +123,7 @@ def _block_summaries(batches: Batches) -> Batches:
 def _entries_and_headers(lines: DataFrame) -> tuple[set[Block], dict[int, str]]:
     """The blocks that begin inside quotes, and each file's header, from one short row per block."""
     schema = "block array<long>, endings array<boolean>, header string"
-    summaries = lines.mapInArrow(_block_summaries, schema).collect()
+    summaries = lines.drop("path", "split").mapInArrow(_block_summaries, schema).collect()
     entered, open_in, headers = set(), {}, {}
     for (file, offset), endings, header in sorted(summaries, key=itemgetter(0)):
         headers.setdefault(file, header)
@@ -127,26 +134,33 @@ def _entries_and_headers(lines: DataFrame) -> tuple[set[Block], dict[int, str]]:
 
 
 def _stretches(parts: Batches, inside: bool) -> Iterator[tuple[str, pa.Array, bool, bool]]:
-    """A block's lines joined into records: file name, texts, and whether these lack their
+    """A block's lines joined into records: file path, texts, and whether these lack their
     beginning and their end."""
     held, continues = pa.array([], pa.string()), inside
     for lines in parts:
-        name, still_open = lines["file_name"][0].as_py(), _inside_quotes(lines, inside)
+        path, still_open = lines["path"][0].as_py(), _inside_quotes(lines, inside)
         borders = np.append(0, len(held) + np.flatnonzero(~still_open) + 1)
         values = pa.concat_arrays([held, lines["value"]])
         texts = pc.binary_join(pa.ListArray.from_arrays(borders, values), "\n")
         held, inside = values[borders[-1] :], bool(still_open[-1])
         if continues and len(texts):
-            yield name, texts[:1], True, False
+            yield path, texts[:1], True, False
             texts, continues = texts[1:], False
         if len(texts):
-            yield name, texts, False, False
+            yield path, texts, False, False
     if len(held):
-        yield name, pa.array(["\n".join(held.to_pylist())]), continues, True
+        yield path, pa.array(["\n".join(held.to_pylist())]), continues, True
+
+
+def header_names(header: str) -> list[str]:
+    """The normalised column names in a file's first line."""
+    return [normal_header(field) for field in next(csv.reader([header.replace("\r", " ")]))]
 
 
-def _laid_out(name: str, header: str, columns: Sequence[str], texts: pa.Array) -> pa.RecordBatch:
-    names = [normal_header(field) for field in next(csv.reader([header.replace("\r", " ")]))]
+def _laid_out(
+    depth: int, columns: Sequence[str], path: str, header: str, texts: pa.Array
+) -> pa.RecordBatch:
+    name, names = re.split("/+", path, maxsplit=depth)[-1], header_names(header)
     places = [names.index(column) if column in names else None for column in columns]
     described = zip([name, len(names), places], _RECORDS.types)
     constants = [pa.repeat(pa.scalar(value, kind), len(texts)) for value, kind in described]
@@ -159,40 +173,40 @@ def _goes_on(block: Block, entered_inside: set[Block]) -> bool:
 
 
 def _whole_records(
-    entered_inside: set[Block], headers: dict[int, str], columns: Sequence[str], batches: Batches
+    entered_inside: set[Block], headers: dict[int, str], lay_out: LayOut, batches: Batches
 ) -> Batches:
     for block, parts in _by_block(batches):
         first, parts = _header_and_rest(block, parts)
         header = first["value"][0].as_py() if first else headers[block[0]]
         if first:
             no_value = pa.nulls(1, pa.string())
-            yield _laid_out(first["file_name"][0].as_py(), header, columns, no_value)
-        for name, texts, continues, unfinished in _stretches(parts, block in entered_inside):
+            yield lay_out(first["path"][0].as_py(), header, no_value)
+        for path, texts, continues, unfinished in _stretches(parts, block in entered_inside):
             if not (continues or unfinished and _goes_on(block, entered_inside)):
-                yield _laid_out(name, header, columns, texts)
+                yield lay_out(path, header, texts)
 
 
 def _fragments(entered_inside: set[Block], batches: Batches) -> Batches:
-    names = ["file", "block", "file_name", "continues", "value"]
+    names = ["file", "block", "path", "continues", "value"]
     for block, parts in _by_block(batches):
         _, parts = _header_and_rest(block, parts)
-        for name, texts, continues, unfinished in _stretches(parts, block in entered_inside):
+        for path, texts, continues, unfinished in _stretches(parts, block in entered_inside):
             if continues or unfinished and _goes_on(block, entered_inside):
-                yield pa.record_batch([[block[0]], [block[1]], [name], [continues], texts], names)
+                yield pa.record_batch([[block[0]], [block[1]], [path], [continues], texts], names)
 
 
 def _straddling_records(lines: DataFrame, entered_inside: set[Block]) -> DataFrame:
     """Join the at most two unfinished fragments of each block across their file."""
-    schema = "file long, block long, file_name string, continues boolean, value string"
+    schema = "file long, block long, path string, continues boolean, value string"
     fragments = lines.mapInArrow(partial(_fragments, entered_inside), schema)
     number = "count_if(NOT continues) OVER (PARTITION BY file ORDER BY block, NOT continues)"
     joined = r"array_join(sort_array(collect_list(struct(block, value))).value, '\n') AS value"
     numbered = fragments.withColumn("record", F.expr(number))
-    return numbered.groupBy("file", "file_name", "record").agg(F.expr(joined))
+    return numbered.groupBy("file", "path", "record").agg(F.expr(joined))
 
 
-def _laid_out_rows(headers: dict[int, str], columns: Sequence[str], batches: Batches) -> Batches:
+def _laid_out_rows(headers: dict[int, str], lay_out: LayOut, batches: Batches) -> Batches:
     for batch in batches:
         for row in batch.to_pylist():
             text = pa.array([row["value"]])
-            yield _laid_out(row["file_name"], headers[row["file"]], columns, text)
+            yield lay_out(row["path"], headers[row["file"]], text)

@@ -13,7 +13,7 @@ from tillwise.plans.ranking import with_position
 from tillwise.schemas import FILE_HEADERS, LINE
 from tillwise.sources import files
 from tillwise.sources.archives import unescape_names
-from tillwise.sources.csv_blocks import OPEN_QUOTE, record_texts
+from tillwise.sources.csv_blocks import OPEN_QUOTE, header_names, record_texts
 from tillwise.sources.records import DATE_FORMAT, SHAPES, parsed, parsed_time, typed_records
 from tillwise.sources.versions import current_paths, replacing
 
@@ -33,6 +33,8 @@ _ANY_LINE_ENDING = {name: value for name, value in DIALECT.items() if name != "l
 # A field up to its comma. A quote counts only at the start of a field.
 _FIELD = rf'\G((?:{OPEN_QUOTE}"|(?!"))[^,]*+),'
 
+_SAMPLED_HEADERS = 8
+
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | str | None = None) -> DataFrame:
     """Read files such as ``write_csv`` makes. A wrong header or a bad record fails the job.
@@ -59,21 +61,35 @@ def write_csv(rows: DataFrame, path: str) -> str:
     return folder
 
 
-def transaction_texts(spark: SparkSession, folder: str) -> DataFrame:
+def transaction_texts(spark: SparkSession, folder: str, check_columns: bool = False) -> DataFrame:
     """The unparsed records of all files in and below a folder, with their headers' layouts.
 
-    ``file_name`` is the path within the folder.
+    ``file_name`` is the path within the folder. With ``check_columns`` this fails, naming every
+    required column that no file has. Without any file nothing is missing.
     """
     paths = current_paths(spark, folder)
     depth = len(re.split("/+", files.qualified(spark, paths[0])))
-    inner = f"nullif(regexp_replace(_metadata.file_path, '^([^/]*+/*+){{{depth}}}', ''), '')"
-    name = F.expr(f"coalesce({inner}, _metadata.file_name)")
     text = spark.read.text(paths, lineSep="\n", recursiveFileLookup=True)
-    return unescape_names(record_texts(text.withColumn("file_name", name), FILE_HEADERS))
-
-
-def require_file_columns(texts: DataFrame) -> None:
-    """Fail, naming every required column that no file has. Without any file nothing is missing."""
+    texts = record_texts(text, depth, FILE_HEADERS, files.useful_tasks(text))
+    if check_columns and not _some_headers_suffice(text):
+        _require_file_columns(texts)
+    return unescape_names(texts)
+
+
+def _some_headers_suffice(text: DataFrame) -> bool:
+    """Whether the first lines of a few files show every column, which spares reading them all."""
+    missing = set(FILE_HEADERS)
+    for group in range(_SAMPLED_HEADERS):
+        picked = text.where(f"pmod(xxhash64(_metadata.file_path), {_SAMPLED_HEADERS}) = {group}")
+        starts = picked.where("_metadata.file_block_start = 0").select(F.make_valid_utf8("value"))
+        for (header,) in starts.take(1):
+            missing -= set(header_names(header))
+        if not missing:
+            return True
+    return False
+
+
+def _require_file_columns(texts: DataFrame) -> None:
     layouts = texts.where("value IS NULL")
     counts = (f"count(places[{i}])" for i in range(len(FILE_HEADERS)))
     total, *holders = layouts.selectExpr("count(*)", *counts).first()
@@ -93,7 +109,8 @@ def transaction_records(texts: DataFrame, date_formats: Sequence[str]) -> DataFr
     quoted = f"regexp_extract_all(record || ',', r'{_FIELD}', 1)"
     split = f"""IF(contains(record, '"'), {quoted}, split(record, ','))"""
     # The fields fall short of the record if a quote is never closed.
-    whole = "size(fields) = width AND octet_length(array_join(fields, ',')) = octet_length(record)"
+    closed = "octet_length(array_join(fields, ',')) = octet_length(record)"
+    whole = f"""size(fields) = width AND (NOT contains(record, '"') OR {closed})"""
     picked = filled.withColumn("fields", F.expr(split)).selectExpr(
         "file_name",
         *(f"get(fields, places[{i}]) AS {name}" for i, name in enumerate(LINE.names)),

@@ -5,10 +5,12 @@ import re
 import uuid
 
 from pyarrow.fs import FileSystem, FileType, LocalFileSystem
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.errors import StorageError
 
+_TASK_BYTES = 8 * 1024 * 1024
+
 
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -33,6 +35,15 @@ def smallest_block(spark: SparkSession) -> int:
     return min(to_bytes(spark.conf.get(limit)) for limit in limits)
 
 
+def useful_tasks(scan: DataFrame) -> int:
+    """How many tasks a plain scan of files is worth, by their bytes and the cores.
+
+    Spark starts one for every 32 files however small, and each costs more than it then reads.
+    """
+    size = int(str(scan._jdf.queryExecution().analyzed().stats().sizeInBytes()))
+    return max(3 * scan.sparkSession.sparkContext.defaultParallelism, size // _TASK_BYTES)
+
+
 def task_file_system(uri: str) -> tuple[FileSystem, str]:
     """For code that runs inside a task: the file system of a qualified path, and the path on it."""
     if uri.startswith("file:"):

@@ -1,6 +1,7 @@
 """Parquet tables: plain ones to read, and versioned ones that jobs keep current."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -91,6 +92,23 @@ class Table:
         if not self.has(load):
             self._commit(rows, load, pieces=[self._write(rows, self._part)], upserts=[], appends=0)
 
+    @contextmanager
+    def sifting(
+        self, rows: DataFrame, wanted: str, columns: Sequence[str], *others: DataFrame
+    ) -> Iterator[DataFrame]:
+        """Compute ``rows`` just once, and yield those that are not ``wanted``.
+
+        If the block ends well, the wanted ones and all rows of ``others`` become the whole table,
+        which has the given ``columns``.
+        """
+        name, kept = self._folder.new_name(), F.expr(f"({wanted}) IS TRUE")
+        rows.withColumn("kept", kept).write.partitionBy("kept").parquet(self._folder.path(name))
+        written = files.subfolders(self.spark, self._folder.path(name))
+        yield self._scan([f"{name}/kept=false"] * ("kept=false" in written), rows.schema)
+        pieces = [f"{name}/kept=true"] * ("kept=true" in written)
+        pieces += [self._write(other.select(*columns)) for other in others]
+        self._commit(rows.select(*columns), None, pieces=pieces, upserts=[], appends=0)
+
     def append(self, rows: DataFrame, load: Load = None) -> None:
         """Add rows to a table that has no key. Every so often the latest pieces are merged."""
         if self.has(load):

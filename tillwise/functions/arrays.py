@@ -1,5 +1,6 @@
 """NumPy routines for one task's share of a matrix. Each works in pieces of bounded size."""
 
+import math
 from collections.abc import Iterable, Iterator
 from itertools import pairwise
 from typing import NamedTuple
@@ -95,6 +96,13 @@ def gathered(batches: Iterable[pa.RecordBatch], min_bytes: int) -> Iterator[pa.T
         yield pa.Table.from_batches(held)
 
 
+def sliced(batches: Iterable[pa.RecordBatch], usual_bytes: int) -> Batches:
+    """The same rows, with each batch cut evenly into slices of about ``usual_bytes`` or less."""
+    for batch in batches:
+        step = max(1, math.ceil(batch.num_rows / (1 + batch.nbytes // usual_bytes)))
+        yield from (batch.slice(start, step) for start in range(0, batch.num_rows, step))
+
+
 def times_dense(left: Sparse, height: int, right: np.ndarray) -> np.ndarray:
     product = np.empty((height, right.shape[1]))
     bounds = np.searchsorted(left.rows, np.arange(height + 1)).tolist()

@@ -97,5 +97,5 @@ def spectrum(rows: DataFrame, factors: Factors) -> DataFrame:
 
 def reconstructed_entries(rows: DataFrame, factors: Factors) -> DataFrame:
     """Every bought pair with its quantity and the ``score`` that the factors give it."""
-    scored = own_scores(factors.project(rows), factors.items)
+    scored = own_scores(rows, factors.items)
     return scored.selectExpr("customer_id", "stock_code", "bigint(weight) AS quantity", "score")

@@ -27,7 +27,7 @@ from tillwise.operators.interactions import (
     line_counts,
     purchase_rows,
 )
-from tillwise.operators.matrices import sparse_rows, top_matches, top_new_rows, weighted_sums
+from tillwise.operators.matrices import sparse_rows, top_matches, top_new_rows
 from tillwise.plans.parallel import together
 from tillwise.plans.scratch import materialize
 from tillwise.plans.skew import salted_join
@@ -151,7 +151,7 @@ def cold_start(lines: DataFrame, visitors: DataFrame, popular: DataFrame) -> Dat
 
 def unbought_items(rows: DataFrame, factors: Factors, n: int = LIST_LENGTH) -> DataFrame:
     """Cross-selling: each customer's best-scoring products among those they never bought."""
-    return top_matches(factors.project(rows), factors.items, n, new_only=True)
+    return top_matches(rows, factors.items, n, new_only=True)
 
 
 def audiences(rows: DataFrame, factors: Factors, n: int = LIST_LENGTH) -> DataFrame:
@@ -169,8 +169,7 @@ def fold_in(lines: DataFrame, trained_until: datetime, n: int = LIST_LENGTH) ->
         .join(factors.items, "stock_code", "semi")
         .join(trained, "customer_id", "anti")
     )
-    newcomers = factors.project(sparse_rows(entries, *PAIR, "quantity"))
-    return top_matches(newcomers.select("customer_id", "vector"), factors.items, n)
+    return top_matches(sparse_rows(entries, *PAIR, "quantity"), factors.items, n)
 
 
 def holdout_hit_rates(lines: DataFrame, cutoff: datetime, n: int = LIST_LENGTH) -> DataFrame:
@@ -199,8 +198,8 @@ def _hit_rates(
     earlier: DataFrame, later: DataFrame, trained: DataFrame, factors: Factors, n: int
 ) -> DataFrame:
     bought = sparse_rows(interactions(later), *PAIR, "quantity")
-    judged = factors.project(trained.join(bought, "customer_id", "semi"))
-    personal = nested_lists(top_matches(judged.select("customer_id", "vector"), factors.items, n))
+    judged = trained.join(bought, "customer_id", "semi")
+    personal = nested_lists(top_matches(judged, factors.items, n))
     lists = personal.join(bought, "customer_id").withColumn(
         "sellers", as_one_list(best_sellers(line_counts(earlier), n))
     )
@@ -241,7 +240,5 @@ def hybrid_lists(
         purchase = sums[:, :rank] / to_numpy(batch["length"])[:, None]
         return np.hstack([(1 - text_weight) * purchase, text_weight * unit_rows(sums[:, rank:])])
 
-    customers = weighted_sums(rows, items).select(
-        "customer_id", "vector", norm("weights").alias("length")
-    )
+    customers = rows.withColumn("length", norm("weights"))
     return top_matches(customers, items, n, vectors_of=blended)

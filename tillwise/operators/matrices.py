@@ -2,7 +2,8 @@
 
 *Sparse rows* are a DataFrame with an id first, then parallel ``keys`` and ``weights`` arrays. A row
 holds each key once, so the vocabulary bounds its length, not the number of lines behind it.
-*Vectors* are a DataFrame with a key first and a ``vector`` array.
+*Vectors* are a DataFrame with a key first and a ``vector`` array. Sparse rows that are scored
+against vectors, and have no ``vector`` of their own, take their weighted sum of those vectors.
 """
 
 from collections.abc import Callable, Iterator
@@ -21,6 +22,7 @@ from tillwise.functions.arrays import (
     from_matrix,
     gathered,
     row_tiles,
+    sliced,
     tile_of,
     times_dense,
     to_matrix,
@@ -28,14 +30,15 @@ from tillwise.functions.arrays import (
     transposed,
 )
 from tillwise.functions.vectors import vector_total
-from tillwise.plans.blocks import SideTable
+from tillwise.plans.blocks import Kernel, SideTable
 from tillwise.plans.ranking import require_positive, top_per_group
+from tillwise.plans.scratch import materialize
 from tillwise.schemas import DOUBLE, INT, VECTOR
 
 # Scores are compared in steps of one over this, so that rounding noise doesn't decide a tie.
 SCORE_STEPS = float(2**30)
 
-_CHUNK_BYTES = 32 * 1024 * 1024
+_CHUNK_BYTES = 1024 * 1024
 
 
 def sparse_rows(entries: DataFrame, row: str, key: str, weight: str) -> DataFrame:
@@ -45,17 +48,17 @@ def sparse_rows(entries: DataFrame, row: str, key: str, weight: str) -> DataFram
     return gathered.selectExpr(row, "entries.key AS keys", "entries.weight AS weights")
 
 
-def weighted_sums(rows: DataFrame, vectors: DataFrame) -> DataFrame:
-    """Add to sparse rows the ``vector`` Σ weight × vector of key. Unknown keys add nothing."""
+def _with_sums(batches: Batches, block: pa.Table) -> Iterator[pa.Table]:
+    dense = to_matrix(block["vector"])
+    for batch in batches:
+        sums = times_dense(to_sparse(batch, block[0]), batch.num_rows, dense)
+        yield pa.Table.from_batches([batch]).append_column("vector", from_matrix(sums))
 
-    def multiply(batches: Batches, block: pa.Table) -> Iterator[pa.Table]:
-        dense = to_matrix(block["vector"])
-        for batch in batches:
-            sums = times_dense(to_sparse(batch, block[0]), batch.num_rows, dense)
-            yield pa.Table.from_batches([batch]).append_column("vector", from_matrix(sums))
 
-    side = SideTable(vectors)
-    sums = side.apply(rows, multiply, T.StructType([*rows.schema, T.StructField("vector", VECTOR)]))
+def weighted_sums(rows: DataFrame, vectors: DataFrame) -> DataFrame:
+    """Add to sparse rows the ``vector`` Σ weight × vector of key. Unknown keys add nothing."""
+    side, schema = SideTable(vectors), T.StructType([*rows.schema, T.StructField("vector", VECTOR)])
+    sums = side.apply(rows, _with_sums, schema)
     if not side.is_split:
         return sums
     row, *others = rows.columns
@@ -65,9 +68,30 @@ def weighted_sums(rows: DataFrame, vectors: DataFrame) -> DataFrame:
     return parts.select(*rows.columns, vector_total("parts").alias("vector"))
 
 
+def _scored(
+    rows: DataFrame, vectors: DataFrame, kernel: Kernel, schema: T.StructType
+) -> tuple[DataFrame, bool]:
+    """The kernel's results, and whether they are partial ones, made per block of ``vectors``.
+
+    Sparse rows without a ``vector`` get their weighted sums first. If the vectors are one block,
+    the kernel's own Python worker does that, so that a task needs no second one.
+    """
+    side = SideTable(vectors)
+    if "vector" in rows.columns:
+        return side.apply(rows, kernel, schema), side.is_split
+    if side.is_split:
+        return side.apply(materialize(weighted_sums(rows, vectors)), kernel, schema), True
+
+    def sum_and_score(batches: Batches, block: pa.Table) -> Iterator[pa.Table]:
+        summed = _with_sums(sliced(batches, _CHUNK_BYTES), block)
+        return kernel((batch for table in summed for batch in table.to_batches()), block)
+
+    return side.apply(rows, sum_and_score, schema), False
+
+
 def own_scores(rows: DataFrame, vectors: DataFrame) -> DataFrame:
-    """Each entry of sparse rows with a ``vector``: its ``weight``, and as ``score`` the dot product
-    of the row's vector and its key's."""
+    """Each entry of sparse rows: its ``weight``, and as ``score`` the dot product of the row's
+    vector and its key's."""
     measures = [T.StructField(name, DOUBLE) for name in ("weight", "score")]
     schema = T.StructType([rows.schema[0], vectors.schema[0], *measures]).toNullable()
 
@@ -82,7 +106,7 @@ def own_scores(rows: DataFrame, vectors: DataFrame) -> DataFrame:
             ids = [batch[0].take(entries.rows), block[0].take(entries.columns)]
             yield pa.table([*ids, entries.values, scores], names=schema.names)
 
-    return SideTable(vectors).apply(rows, score, schema)
+    return _scored(rows, vectors, score, schema)[0]
 
 
 def match_schema(owner: T.StructField, match: T.StructField) -> T.StructType:
@@ -137,9 +161,8 @@ def top_matches(
             best = _best_products(vectors_of(batch), dense, n, barred)
             yield match_table(best, batch, block, schema.names)
 
-    side = SideTable(candidates)
-    found = side.apply(queries, search, schema)
-    return merge_matches(found, n) if side.is_split else found
+    found, is_partial = _scored(queries, candidates, search, schema)
+    return merge_matches(found, n) if is_partial else found
 
 
 def top_new_rows(rows: DataFrame, vectors: DataFrame, n: int) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillwise.errors import DataQualityError
 from tillwise.functions.ids import row_fingerprint
+from tillwise.plans.sizes import tasks_needed
 from tillwise.schemas import LINE
 
 # What breaks each rule. Blank text isn't missing, and an unknown quantity isn't invalid.
@@ -48,11 +49,14 @@ def require_passed(report: Mapping[str, int]) -> None:
 def daily_quality(lines: DataFrame, late_after_days: int = 1) -> DataFrame:
     """Per day of loading: defects, exact repeats, and lines that came late.
 
-    Repeats are found by fingerprint, so the shuffle carries no text.
+    Repeats are found by fingerprint, so the shuffle carries no text. Nearly all lines differ, so
+    they are merged only after the shuffle, in as many tasks as their number calls for.
     """
     late = f"datediff(loaded_on, CAST(invoice_ts AS DATE)) > {late_after_days}"
     flags = [F.expr(f"{test} AS {name}") for name, test in (RULES | {"late_rows": late}).items()]
-    distinct = lines.groupBy("loaded_on", *flags, *row_fingerprint(lines.columns)).count()
+    hashes = dict(zip(["hash_1", "hash_2"], row_fingerprint(lines.columns)))
+    marked = lines.withColumns(hashes).select("loaded_on", *flags, *hashes)
+    distinct = marked.repartition(tasks_needed(lines), *hashes).groupBy(marked.columns).count()
     return distinct.groupBy("loaded_on").agg(
         F.expr("sum(count) AS total_rows"),
         *(F.expr(f"sum(IF({rule}, count, 0)) AS {rule}") for rule in RULES),

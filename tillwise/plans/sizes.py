@@ -1,4 +1,4 @@
-"""Measuring a table before it is sent to every executor."""
+"""Measuring a table before it is sent to every executor or divided among tasks."""
 
 import math
 
@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillwise.settings import BLOCK_BYTES
+from tillwise.settings import BLOCK_BYTES, TASK_ROWS
 
 
 def _value_bytes(value: str, kind: T.DataType) -> str:
@@ -26,6 +26,13 @@ def blocks_needed(table: DataFrame) -> int:
     return math.ceil((size or 0) / BLOCK_BYTES.of(table.sparkSession))
 
 
+def tasks_needed(table: DataFrame) -> int:
+    """Enough tasks that each can hold its share of the rows and no core is idle. This counts."""
+    spark = table.sparkSession
+    shares = math.ceil(table.count() / TASK_ROWS.of(spark))
+    return max(shares, spark.sparkContext.defaultParallelism)
+
+
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """Mark a materialized table for broadcast if it fits in one block.
 

@@ -19,6 +19,9 @@ class Limit:
 # A key with more rows than this is spread over several tasks.
 HOT_KEY_ROWS = Limit("spark.tillwise.hotKeyRows", 100_000)
 
+# An aggregate with about as many groups as rows gets one task for this many rows.
+TASK_ROWS = Limit("spark.tillwise.taskRows", 500_000)
+
 # A measured table up to this size is broadcast; a larger one is shuffled, or joined in blocks.
 BLOCK_BYTES = Limit("spark.tillwise.blockBytes", 64 * 1024 * 1024)
 

@@ -156,7 +156,7 @@ def unbought_items(rows: DataFrame, factors: Factors, n: int = LIST_LENGTH) -> D
 
 def audiences(rows: DataFrame, factors: Factors, n: int = LIST_LENGTH) -> DataFrame:
     """Each product's best-scoring customers among those who never bought it."""
-    return top_new_rows(factors.project(rows), factors.items, n)
+    return top_new_rows(rows, factors.items, n)
 
 
 def fold_in(lines: DataFrame, trained_until: datetime, n: int = LIST_LENGTH) -> DataFrame:

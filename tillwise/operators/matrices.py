@@ -7,6 +7,7 @@ against vectors, and have no ``vector`` of their own, take their weighted sum of
 """
 
 from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -20,12 +21,12 @@ from tillwise.functions.arrays import (
     Sparse,
     best_in_tiles,
     from_matrix,
-    gathered,
     row_tiles,
     sliced,
     tile_of,
     times_dense,
     to_matrix,
+    to_numpy,
     to_sparse,
     transposed,
 )
@@ -120,10 +121,10 @@ def match_table(best: Ranked, owners: pa.Table, matches: pa.Table, names: list[s
     return pa.table(columns, names=names)
 
 
-def merge_matches(partial: DataFrame, n: int) -> DataFrame:
+def merge_matches(lists: DataFrame, n: int) -> DataFrame:
     """The overall best ``n`` of ranked lists that were made from disjoint sets of candidates."""
-    owner, _, match, _ = partial.columns
-    return top_per_group(partial, [owner], [F.desc("score"), match], n)
+    owner, _, match, _ = lists.columns
+    return top_per_group(lists, [owner], [F.desc("score"), match], n)
 
 
 def _best_products(left: np.ndarray, right: np.ndarray, n: int, barred: Sparse | None) -> Ranked:
@@ -165,17 +166,36 @@ def top_matches(
     return merge_matches(found, n) if is_partial else found
 
 
+def _merged_best(lists: pa.Table, others: pa.Table, n: int) -> pa.Table:
+    """Within a task: the best ``n`` per numbered ``owner`` of two tables of ranked lists."""
+    order = [("owner", "ascending"), ("score", "descending"), ("match", "ascending")]
+    both = pa.concat_tables([lists, others]).sort_by(order)
+    owners = to_numpy(both["owner"], np.int64)
+    ranks = (np.arange(len(owners)) - np.searchsorted(owners, owners) + 1).astype(np.int32)
+    return both.set_column(1, "rank", pa.array(ranks)).filter(ranks <= n)
+
+
+def _best_new_rows(
+    n: int, names: list[str], batches: Batches, block: pa.Table
+) -> Iterator[pa.Table]:
+    dense, held = to_matrix(block["vector"]), None
+    for unsorted in sliced(batches, 4 * _CHUNK_BYTES):
+        chunk = unsorted.sort_by(unsorted.column_names[0])
+        barred = transposed(to_sparse(chunk, block[0]))
+        best = _best_products(dense, to_matrix(chunk["vector"]), n, barred)
+        found = [best.rows, best.ranks, chunk[0].take(best.columns), best.scores]
+        lists = pa.table(found, names=["owner", "rank", "match", "score"])
+        held = lists if held is None else _merged_best(held, lists, n)
+    if held is not None:
+        yield pa.table([block[0].take(held["owner"]), *held.columns[1:]], names=names)
+
+
 def top_new_rows(rows: DataFrame, vectors: DataFrame, n: int) -> DataFrame:
-    """The reverse search: per vector, the ``n`` best-scoring sparse rows that lack its key."""
+    """The reverse search: per vector, the ``n`` best-scoring sparse rows that lack its key.
+
+    A task holds one slice of its rows at a time, and the best ``n`` per vector so far.
+    """
     require_positive(n)
     schema = match_schema(vectors.schema[0], rows.schema[0])
-
-    def search(batches: Batches, block: pa.Table) -> Iterator[pa.Table]:
-        dense = to_matrix(block["vector"])
-        for unsorted in gathered(batches, _CHUNK_BYTES):
-            chunk = unsorted.sort_by(unsorted.column_names[0])
-            barred = transposed(to_sparse(chunk, block[0]))
-            best = _best_products(dense, to_matrix(chunk["vector"]), n, barred)
-            yield match_table(best, block, chunk, schema.names)
-
-    return merge_matches(SideTable(vectors).apply(rows, search, schema), n)
+    per_task, _ = _scored(rows, vectors, partial(_best_new_rows, n, schema.names), schema)
+    return merge_matches(per_task, n)

@@ -64,6 +64,13 @@ def _checked_records(spark: SparkSession, input_dir: str, date_formats: Sequence
     return transaction_records(texts, date_formats)
 
 
+def _checked_workbook_records(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The same for a folder of workbooks."""
+    rows = sheet_rows(read_files(spark, input_dir))
+    require_headers(rows)
+    return workbook_records(rows)
+
+
 def load_transactions(
     spark: SparkSession,
     input_dir: str,
@@ -99,10 +106,8 @@ def load_workbooks(spark: SparkSession, input_dir: str, output_dir: str) -> Repo
 
     Nothing is written if some required column is in none of the files.
     """
-    with cached(sheet_rows(read_files(spark, input_dir))) as rows:
-        require_headers(rows)
-        figures = _store_lines(workbook_records(rows), output_dir, _FILE_LINE)
-    return report("load_workbooks", **figures)
+    records = _checked_workbook_records(spark, input_dir)
+    return report("load_workbooks", **_store_lines(records, output_dir, _FILE_LINE))
 
 
 def check_workbooks(spark: SparkSession, input_dir: str, output_dir: str) -> Report:
@@ -160,19 +165,17 @@ def unite_sources(
     spark: SparkSession, lines_path: str, csv_dir: str, workbook_dir: str, output_dir: str
 ) -> Report:
     """Store the lines of a table, of CSV files and of workbooks as the one table ``lines``."""
-    with cached(sheet_rows(read_files(spark, workbook_dir))) as sheets:
-        require_headers(sheets)
-        records = union_sources(
-            {
-                "table": read_table(spark, lines_path, INVOICE_LINES),
-                "csv": read_transactions(spark, csv_dir),
-                "workbook": workbook_records(sheets),
-            }
-        )
-        lines = records.where("fault IS NULL").select("source", "file_name", *INVOICE_LINES.names)
-        stored, quarantined = together(
-            spark,
-            partial(_write_counted, lines, f"{output_dir}/lines"),
-            partial(_write_counted, rejected(records), f"{output_dir}/quarantine"),
-        )
-    return report("unite_sources", lines=stored, quarantined=quarantined)
+    of_workbooks, of_csv = together(
+        spark,
+        partial(_checked_workbook_records, spark, workbook_dir),
+        partial(read_transactions, spark, csv_dir),
+    )
+    records = union_sources({"csv": of_csv, "workbook": of_workbooks})
+    stored = union_sources({"table": read_table(spark, lines_path, INVOICE_LINES)})
+    figures = _store_lines(
+        records.withColumn("loaded_on", F.lit(None).cast("date")),
+        output_dir,
+        ["source", "file_name", *INVOICE_LINES.names],
+        stored.withColumn("file_name", F.lit(None).cast("string")),
+    )
+    return report("unite_sources", **figures)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.plans.scratch import scratch_folder
-from tillwise.sources.files import qualified, task_folder
+from tillwise.sources.files import qualified, task_folder, useful_tasks
 from tillwise.sources.versions import current_paths
 
 
@@ -24,7 +24,8 @@ def unescape_names(rows: DataFrame) -> DataFrame:
 def read_files(spark: SparkSession, folder: str) -> DataFrame:
     """A folder as an archive table. Contents are read only if they are selected."""
     found = spark.read.format("binaryFile").load(current_paths(spark, folder))
-    return unescape_names(found.select("_metadata.file_name", "content"))
+    named = unescape_names(found.select("_metadata.file_name", "content"))
+    return named.coalesce(useful_tasks(found))
 
 
 def _safe_name(name: str) -> str:

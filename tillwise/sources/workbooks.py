@@ -25,6 +25,7 @@ _HEADERS = pa.schema({"file_name": pa.string(), "headers": _TEXTS})
 _ROWS = pa.schema([*_HEADERS, ("cells", _TEXTS), ("numeric", pa.list_(pa.bool_()))])
 
 _ROWS_PER_BATCH = 10_000
+_FIRST_FILES = 4
 
 
 def _rows(name: str, sheet: Sheet) -> Iterator[dict]:
@@ -82,7 +83,13 @@ def sheet_rows(workbooks: DataFrame) -> DataFrame:
 
 
 def require_headers(rows: DataFrame) -> None:
-    """Fail, naming every required column that none of the decoded files has."""
+    """Fail, naming every required column that none of the decoded files has.
+
+    All files are decoded only if the first few don't already show every column.
+    """
+    first = rows.select("headers").dropna().take(_FIRST_FILES)
+    if set(FILE_HEADERS) <= {header for (headers,) in first for header in headers}:
+        return
     known = F.explode(F.array_intersect("headers", F.lit(list(FILE_HEADERS))))
     found = {header for (header,) in rows.select(known).distinct().collect()}
     if missing := [header for header in FILE_HEADERS if header not in found]:

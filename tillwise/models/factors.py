@@ -16,17 +16,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.errors import DataQualityError
-from tillwise.functions.arrays import from_matrix, to_sparse
+from tillwise.functions.arrays import Batches, from_matrix, sliced, to_sparse
 from tillwise.functions.eigen import leading_eigenpairs, working_bytes
 from tillwise.functions.vectors import squared_norm
 from tillwise.operators.matrices import own_scores, weighted_sums
 from tillwise.plans.parallel import together
-from tillwise.plans.scratch import materialize
+from tillwise.plans.scratch import cached, materialize
 from tillwise.plans.sums import ArraySum
 from tillwise.settings import BASIS_BYTES
 
 FACTORS = 50
 
+_CHUNK_BYTES = 8 * 1024 * 1024
+_PACKED = {"lengths": np.int32, "columns": np.int32, "weights": np.float64}
+
 
 @dataclass(frozen=True)
 class Factors:
@@ -58,28 +61,41 @@ def factorise(rows: DataFrame, factors: int = FACTORS) -> Factors:
     rank = max(1, min(factors, height - 1, width - 1))
     if (needed := working_bytes(width, rank)) > BASIS_BYTES.of(spark):
         raise DataQualityError(f"{width} products need {BASIS_BYTES.key} of at least {needed}")
-    vocabulary, sums = codes.toArrow()[0].combine_chunks().sort(), ArraySum(rows["keys", "weights"])
+    vocabulary = codes.toArrow()[0].combine_chunks().sort()
+    layout = ", ".join(f"{name} binary" for name in _PACKED)
+    packed = rows["keys", "weights"].mapInArrow(partial(_packed_rows, vocabulary), layout)
 
-    def multiply(block: np.ndarray) -> np.ndarray:
-        shared = spark.sparkContext.broadcast((vocabulary, block.T.copy()))
+    def multiply(sums: ArraySum, block: np.ndarray) -> np.ndarray:
+        shared = spark.sparkContext.broadcast(block.T.copy())
         try:
             return sums.of(partial(_add_products, shared), block.T.shape).T
         finally:
             shared.destroy()
 
-    energies, vectors = leading_eigenpairs(multiply, width, rank)
+    with cached(packed) as matrix:
+        energies, vectors = leading_eigenpairs(partial(multiply, ArraySum(matrix)), width, rank)
     items = pa.table({"stock_code": vocabulary, "vector": from_matrix(vectors)})
     return Factors(np.sqrt(np.maximum(energies, 0)).tolist(), spark.createDataFrame(items))
 
 
+def _packed_rows(vocabulary: pa.Array, batches: Batches) -> Batches:
+    """Many sparse rows as one row of raw numbers, so that no pass converts or looks up codes."""
+    for batch in sliced(batches, _CHUNK_BYTES):
+        entries = to_sparse(batch, vocabulary)
+        parts = zip([np.bincount(entries.rows), entries.columns, entries.values], _PACKED.values())
+        yield pa.record_batch([[part.astype(kind).tobytes()] for part, kind in parts], [*_PACKED])
+
+
 def _add_products(shared: Broadcast, batch: pa.RecordBatch, total: np.ndarray) -> None:
-    """Add rᵀ(rQ) for each sparse row r."""
-    vocabulary, block = shared.value
-    entries = to_sparse(batch, vocabulary)
-    bounds = np.searchsorted(entries.rows, np.arange(batch.num_rows + 1)).tolist()
-    for start, end in pairwise(bounds):
-        columns, weights = entries.columns[start:end], entries.values[start:end]
-        total[columns] += weights[:, None] * (weights @ block[columns])
+    """Add rᵀ(rQ) for each of the packed sparse rows r."""
+    block = shared.value
+    for packed in zip(*batch.columns):
+        buffers = (part.as_buffer() for part in packed)
+        lengths, places, values = map(np.frombuffer, buffers, _PACKED.values())
+        places, values = places.astype(np.int64), values.copy()
+        for start, end in pairwise([0, *np.cumsum(lengths).tolist()]):
+            columns, weights = places[start:end], values[start:end]
+            total[columns] += weights[:, None] * (weights @ block.take(columns, axis=0))
 
 
 def spectrum(rows: DataFrame, factors: Factors) -> DataFrame:

@@ -37,7 +37,7 @@ class ShopData(Shop):
         super().__init__(spark, data_dir)
         self._results, self.reports = {}, {}
         self._duck = duckdb.connect()
-        for name in SHOP_TABLES:
+        for name in {*SHOP_TABLES, *(table.stem for table in Path(data_dir).glob("*.parquet"))}:
             self._duck.execute(f"CREATE VIEW {name} AS SELECT * FROM '{self.path(name)}'")
 
     def run(self, name: str) -> list[dict]:

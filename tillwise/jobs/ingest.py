@@ -50,12 +50,17 @@ def _store_lines(
 ) -> dict:
     """Parse the records once, into the tables ``lines`` and ``quarantine``.
 
-    The lines have the given ``columns``, and include those of ``others``.
+    The lines have the given ``columns``, and include those of ``others``. They are counted as they
+    are written.
     """
     lines = Table(records.sparkSession, f"{output_dir}/lines")
-    with lines.sifting(records, "fault IS NULL", columns, *others) as faulty:
+    sifted, added = Observation(), [Observation() for _ in others]
+    records = records.observe(sifted, F.expr("count_if(fault IS NULL) AS rows"))
+    counted = [rows.observe(seen, F.count("*").alias("rows")) for rows, seen in zip(others, added)]
+    with lines.sifting(records, "fault IS NULL", columns, *counted) as faulty:
         quarantined = _write_counted(rejected(faulty), f"{output_dir}/quarantine")
-    return {"lines": lines.read().count(), "quarantined": quarantined}
+    stored = sum(seen.get.get("rows", 0) for seen in (sifted, *added))
+    return {"lines": stored, "quarantined": quarantined}
 
 
 def _checked_records(spark: SparkSession, input_dir: str, date_formats: Sequence[str]) -> DataFrame:

@@ -23,7 +23,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tillwise.functions.arrays import Batches, to_numpy
 from tillwise.operators.columns import normal_header
-from tillwise.sources.files import smallest_block
+from tillwise.sources.files import divided_files
 
 OPEN_QUOTE = '"(?:[^"]++|"")*+'
 _ENDS_IN_QUOTES = rf'\A(?:(?:{OPEN_QUOTE}"|(?!"))[^,]*+,)*+{OPEN_QUOTE}\z'
@@ -52,8 +52,23 @@ def record_texts(text: DataFrame, depth: int, columns: Sequence[str], tasks: int
     where each of ``columns`` stands in it, if it does. Every file with a header also gives one row
     whose value is null. The scan takes at most so many ``tasks``.
     """
+    entered_inside, headers = set(), {}
+    if (divided := divided_files(text)) is not None:
+        split = _block_lines(divided).where("split").coalesce(tasks)
+        entered_inside, headers = _entries_and_headers(split)
+    layout, lay_out = from_arrow_schema(_RECORDS), partial(_laid_out, depth, columns)
+    whole = partial(_whole_records, entered_inside, headers, lay_out)
+    records = _block_lines(text).coalesce(tasks).mapInArrow(whole, layout)
+    if not entered_inside:
+        return records
+    straddling = _straddling_records(split, entered_inside)
+    return records.union(straddling.mapInArrow(partial(_laid_out_rows, headers, lay_out), layout))
+
+
+def _block_lines(text: DataFrame) -> DataFrame:
+    """Each line with its block, and whether it ends in quotes if begun outside or inside them."""
     quoted = """contains(value, '"')"""
-    lines = text.selectExpr(
+    return text.selectExpr(
         "xxhash64(_metadata.file_path) AS file",
         "_metadata.file_block_start AS block",
         "_metadata.file_block_length < _metadata.file_size AS split",
@@ -62,17 +77,6 @@ def record_texts(text: DataFrame, depth: int, columns: Sequence[str], tasks: int
         f"{quoted} AND value RLIKE r'{_ENDS_IN_QUOTES}' AS from_outside",
         f"""NOT {quoted} OR concat('"', value) RLIKE r'{_ENDS_IN_QUOTES}' AS from_inside""",
     )
-    split = lines.where("split").coalesce(tasks)
-    entered_inside, headers = set(), {}
-    if not text.where(f"_metadata.file_size > {smallest_block(text.sparkSession)}").isEmpty():
-        entered_inside, headers = _entries_and_headers(split)
-    layout, lay_out = from_arrow_schema(_RECORDS), partial(_laid_out, depth, columns)
-    whole = partial(_whole_records, entered_inside, headers, lay_out)
-    records = lines.coalesce(tasks).mapInArrow(whole, layout)
-    if not entered_inside:
-        return records
-    straddling = _straddling_records(split, entered_inside)
-    return records.union(straddling.mapInArrow(partial(_laid_out_rows, headers, lay_out), layout))
 
 
 def _by_block(batches: Batches) -> Iterator[tuple[Block, Batches]]:

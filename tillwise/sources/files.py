@@ -28,11 +28,28 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
-def smallest_block(spark: SparkSession) -> int:
-    """Spark never divides a file of up to this many bytes among tasks."""
-    to_bytes = getattr(spark._jvm, "org.apache.spark.network.util.JavaUtils").byteStringAsBytes
-    limits = "spark.sql.files.openCostInBytes", "spark.sql.files.maxPartitionBytes"
-    return min(to_bytes(spark.conf.get(limit)) for limit in limits)
+def _listing(scan: DataFrame):
+    return scan._jdf.queryExecution().sparkPlan().collectLeaves().head().selectedPartitions()
+
+
+def smallest_block(scan: DataFrame) -> int:
+    """In this plain scan of files, Spark divides only those of more bytes, at every so many."""
+    spark = scan.sparkSession
+    planner = getattr(spark._jvm, "org.apache.spark.sql.execution.datasources.FilePartition")
+    return planner.maxSplitBytes(spark._jsparkSession, _listing(scan))
+
+
+def divided_files(scan: DataFrame) -> DataFrame | None:
+    """A scan that has at least the files that ``scan`` divides, in the same blocks.
+
+    None if it divides no file. This is told from the files' sizes; nothing is read.
+    """
+    block = smallest_block(scan)
+    large = scan.where(f"_metadata.file_size > {block}")
+    if not _listing(large).totalNumberOfFiles():
+        return None
+    # Spark chooses smaller blocks if the large files alone would leave cores idle.
+    return large if smallest_block(large) == block else scan
 
 
 def useful_tasks(scan: DataFrame) -> int:

@@ -2,7 +2,7 @@
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from tillwise.functions.ids import clean_id
@@ -18,7 +18,7 @@ from tillwise.operators.labels import (
     is_inactive,
     merged_profiles,
 )
-from tillwise.operators.sessions import SLOT_KEY
+from tillwise.operators.sessions import SLOT_KEY, session_number
 from tillwise.plans.scratch import materialize
 from tillwise.schemas import AMOUNT, CUSTOMER_FEATURES, TRAINING_SET
 
@@ -27,6 +27,9 @@ MEASURES = tuple(CUSTOMER_FEATURES.names[1:-1])
 # Activity merged to this grain still determines every feature.
 INVOICE_GRAIN = [*SLOT_KEY, "invoice_no"]
 
+# Snapshots spread a customer over periods of this many slots: 30 days at the usual gap.
+PERIOD_SLOTS = 2880
+
 
 def purchase_profiles(activity: DataFrame, rules: LabelRules) -> DataFrame:
     """Per customer: all their activity, their distinct invoices and their ``incomplete_lines``.
@@ -85,40 +88,93 @@ def lookup_customers(features: DataFrame, wanted: DataFrame, column: str) -> Dat
     return features.join(ids, "customer_id", "left_semi")
 
 
+def _sessions_as_known(activity: DataFrame, rules: LabelRules) -> DataFrame:
+    """Each customer's activity, in rows that count from ``known_from`` and before ``until``.
+
+    Leaving lines out can split a session, but never joins two. So once all its lines are known, a
+    session is judged for good. Such sessions are merged under that date, with ``incomplete_lines``
+    and no ``until``. What was known of a session earlier is also given by slot, until that date.
+    """
+    # These tasks hold far more than they read, so they must not be merged by their shuffled size.
+    conf = activity.sparkSession.conf
+    initial = conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    tasks = int(initial or conf.get("spark.sql.shuffle.partitions"))
+    owner = ["customer_id", "period"]
+    numbered = (
+        merge_activity(activity, [*SLOT_KEY, "known_from"])
+        .withColumn("period", F.floor(F.col("slot") / PERIOD_SLOTS))
+        .repartition(tasks, *owner)
+        .withColumn("session_id", session_number(rules.gap_minutes, owner))
+    )
+    # A session in a period's first or last slot may reach beyond it, and never counts as whole.
+    at_edge = f"pmod(slot, {PERIOD_SLOTS}) IN (0, {PERIOD_SLOTS - 1})"
+    last_known = F.expr(f"max(IF({at_edge}, DATE '9999-12-31', known_from))")
+    whole_from = last_known.over(Window.partitionBy(*owner, "session_id"))
+    whole, early = "NULL, whole_from, NULL", "slot, known_from, whole_from"
+    stages = numbered.withColumn("whole_from", whole_from).selectExpr(
+        "* EXCEPT (slot, known_from)", f"stack(2, {whole}, {early}) AS (slot, known_from, until)"
+    )
+    lasting = stages.where("until IS NULL OR known_from < until")
+    grain = [*owner, "slot", "known_from", "until"]
+    incomplete = F.expr(f"sum(IF({rules.completed}, 0, line_count)) AS incomplete_lines")
+    return merge_activity(merge_activity(lasting, [*grain, "session_id"]), grain, incomplete)
+
+
+def _new_invoices(dated: DataFrame) -> DataFrame:
+    """Per customer and ``known_from``: the number of ``invoices`` that first become known then."""
+    invoices = identified_lines(dated).dropna(subset="invoice_no")
+    firsts = invoices.groupBy("customer_id", "invoice_no").agg(
+        F.min("known_from").alias("known_from")
+    )
+    return firsts.groupBy("customer_id", "known_from").agg(F.count("*").alias("invoices"))
+
+
 def monthly_snapshots(lines: DataFrame, rules: LabelRules = DEFAULT_RULES) -> DataFrame:
     """Features as they were known on the first of each month in which lines were loaded.
 
-    A line is known from the first month start by which it was both sold and loaded. Lines are
-    merged under that date before they are repeated for the later months, and each customer's
-    months go to different tasks.
+    A line is known from the first month start by which it was both sold and loaded. Sessions are
+    judged once, and only each customer's monthly totals are repeated for the later months. A
+    session that is known in part is judged for just those months, which go to different tasks.
     """
-    first_days = lines.selectExpr("trunc(loaded_on, 'MM')").distinct().collect()
-    months = F.array([moment(day) for (day,) in first_days]).cast("array<date>")
+    eve = "greatest(date_sub(loaded_on, 1), CAST(invoice_ts AS DATE))"
+    known_from = F.expr(f"date_add(last_day({eve}), 1)")
+
+    def dated(rows: DataFrame) -> DataFrame:
+        return rows.where("invoice_ts IS NOT NULL").withColumn("known_from", known_from)
+
+    # Undated and anonymous lines name months too, so these are noted before any filter.
+    loads = Observation()
+    noted = lines.drop("description", "country").observe(
+        loads, F.expr("collect_set(loaded_on) AS days"), F.expr("any(loaded_on IS NULL) AS unknown")
+    )
+    activity = rules.activity(dated(noted)).drop("purchased_units", "loaded_on")
+    known = materialize(_sessions_as_known(activity, rules))
+    if loads.get.get("unknown"):
+        raise ValueError("Snapshots need the loaded_on date of every line")
+    first_days = sorted({day.replace(day=1) for day in loads.get.get("days", [])})
+    months = F.array([moment(day) for day in first_days]).cast("array<date>")
     owner = ["customer_id", "as_of"]
 
     def per_month(rows: DataFrame) -> DataFrame:
-        return rows.withColumn("as_of", F.explode(months)).where("as_of >= known_from")
+        counts = "as_of >= known_from AND (until IS NULL OR as_of < until)"
+        return rows.withColumn("as_of", F.explode(months)).where(counts)
+
+    partly_known = merged_profiles(per_month(known.where("until IS NOT NULL")), rules, owner)
+    one_month = {"known_from": F.col("as_of"), "until": F.add_months("as_of", 1)}
+    additions = (
+        known.where("until IS NULL")
+        .unionByName(partly_known.withColumns(one_month), allowMissingColumns=True)
+        .unionByName(_new_invoices(dated(lines)), allowMissingColumns=True)
+        .repartition("customer_id")
+    )
+    profiles = merge_activity(
+        per_month(additions),
+        owner,
+        F.expr("coalesce(sum(invoices), 0) AS total_purchases"),
+        F.expr("sum(incomplete_lines) AS incomplete_lines"),
+    )
 
-    eve = "greatest(date_sub(loaded_on, 1), CAST(invoice_ts AS DATE))"
-    activity = rules.activity(lines.where("invoice_ts IS NOT NULL"))
-    activity = activity.withColumn("known_from", F.expr(f"date_add(last_day({eve}), 1)"))
-    activity = materialize(merge_activity(activity, [*INVOICE_GRAIN, "known_from"]))
-
-    slots = merge_activity(activity, [*SLOT_KEY, "known_from"])
-    sessions = merged_profiles(per_month(slots), rules, owner)
-
-    # An invoice whose lines become known in different months is counted in the first of them.
-    parts = merge_activity(activity, ["customer_id", "invoice_no", "known_from"])
-    of_invoice = Window.partitionBy("customer_id", "invoice_no").orderBy("known_from")
-    additions = merge_activity(
-        parts.withColumn("part", F.row_number().over(of_invoice)),
-        ["customer_id", "known_from"],
-        F.expr("count_if(part = 1 AND invoice_no IS NOT NULL) AS invoices"),
-    ).repartition("customer_id")
-    totals = merge_activity(per_month(additions), owner, F.expr("sum(invoices) AS total_purchases"))
-    profiles = totals.join(sessions.select(*owner, "incomplete_lines"), owner)
-
-    ends = merge_activity(per_month(merge_activity(activity, ["known_from"])), ["as_of"])
+    ends = merge_activity(per_month(merge_activity(known, ["known_from", "until"])), ["as_of"])
     horizons = ends.selectExpr("map_from_entries(collect_list(struct(as_of, ended)))").scalar()
     as_of = F.col("as_of")
     features = with_features(profiles, as_of.cast("timestamp_ntz"), horizons[as_of], rules)

Move product codes less often in abandoned_cart_recovery

Symptom: abandoned_cart_recovery shuffled 375 MB for 0.05 GB of input.
Evidence: On 6 million lines, the codes bought were merged per slot and then shuffled three more times: to meet their session number (69 MB), to form sessions (77 MB) and to find the next purchase of a code (98 MB).
Fix: One shuffle by customer now serves all three steps, with tasks sized by the number of codes. Hot customers stay spread by slot, session and code. One window answers both follow-up questions, which removes a join. customer_sessions shares the session step.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 854 -> 929 s, shuffle 3.91 -> 1.57 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.31 GB, longest task 23 -> 25 s, peak JVM execution memory of a task 235 -> 117 MB; at 6 GB of input CPU 2879 -> 3088 s, shuffle 23.71 -> 9.48 GB, spill 0.00 -> 0.00 GB, read 1.87 -> 1.87 GB, longest task 25 -> 25 s, peak JVM execution memory of a task 235 -> 134 MB; with hot keys, at 1 GB of input CPU 767 -> 832 s, shuffle 3.46 -> 1.52 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.32 GB, longest task 19 -> 23 s, peak JVM execution memory of a task 268 -> 117 MB.

@@ -1,5 +1,7 @@
 """What came after a cart that was left, and what came before a cancellation."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,6 +15,24 @@ from tillwise.plans.sizes import broadcast_if_small
 from tillwise.plans.skew import PIECE, earlier_pieces, ordered_pieces
 
 
+def _next_completions(sessions: DataFrame, min_items: int) -> DataFrame:
+    """Every session with ``next_ts``, the start of the customer's next completed one.
+
+    There ``stock_code`` is null. A cart has a second row, for the next one that has its code.
+    """
+    per_code = with_completion(sessions, min_items).selectExpr(
+        "customer_id",
+        "session_id",
+        "ended",
+        "item_count = 1 AS is_cart",
+        "IF(completed, started, NULL) AS completion",
+        "explode(array_append(codes, NULL)) AS stock_code",
+    )
+    later = before(Window.partitionBy("customer_id", "stock_code").orderBy(F.desc("session_id")))
+    followed = per_code.withColumn("next_ts", F.min("completion").over(later))
+    return followed.where("is_cart OR stock_code IS NULL").drop("completion")
+
+
 def cart_recovery(lines: DataFrame, rules: LabelRules = DEFAULT_RULES) -> DataFrame:
     """One row per session in which a single code was bought, with what became of the customer.
 
@@ -23,21 +43,13 @@ def cart_recovery(lines: DataFrame, rules: LabelRules = DEFAULT_RULES) -> DataFr
     Both answers are running minima from the future backwards, so no cart is paired with a session,
     and the calendar bounds each window.
     """
-    numbered = sessions_with_codes(lines, rules.gap_minutes)
-    sessions = with_completion(materialize(numbered), rules.min_items)
-    completion = F.min(F.expr("IF(completed, started, NULL)"))
-
-    def next_completion(*owner: str):
-        return completion.over(before(Window.partitionBy(*owner).orderBy(F.desc("session_id"))))
-
+    follow_up = partial(_next_completions, min_items=rules.min_items)
+    sessions = materialize(sessions_with_codes(lines, rules.gap_minutes, follow_up))
     cart = ["customer_id", "session_id"]
-    telling = sessions.where("completed OR item_count = 1")
-    of_any = telling.withColumn("next_ts", next_completion("customer_id"))
-    of_code = telling.withColumn("stock_code", F.explode("codes")).withColumn(
-        "next_same_ts", next_completion("customer_id", "stock_code")
-    )
-    carts = of_code.where("item_count = 1").join(
-        of_any.where("item_count = 1").select(*cart, "next_ts"), cart
+    carts = sessions.where("is_cart").groupBy(*cart, "ended").agg(
+        F.expr("max(stock_code) AS stock_code"),
+        F.expr("max(IF(stock_code IS NULL, next_ts, NULL)) AS next_ts"),
+        F.expr("max(IF(stock_code IS NULL, NULL, next_ts)) AS next_same_ts"),
     )
     deadline = f"ended + INTERVAL {rules.inactive_days} DAYS"
     return carts.withColumn("horizon", horizon(sessions)).selectExpr(

@@ -1,6 +1,6 @@
 """Shopping sessions: runs of a customer's lines with no pause longer than the gap."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,7 +11,8 @@ from tillwise.functions.windows import before, so_far
 from tillwise.operators.activity import GAP_MINUTES, MIN_ITEMS, line_activity, merge_activity
 from tillwise.operators.cleaning import identified_lines
 from tillwise.plans.scratch import materialize
-from tillwise.plans.skew import PIECE, earlier_pieces, ordered_pieces
+from tillwise.plans.sizes import tasks_needed
+from tillwise.plans.skew import PIECE, earlier_pieces, find_hot_keys, ordered_pieces
 
 CUSTOMER = ("customer_id",)
 SLOT_KEY = ["customer_id", "slot"]
@@ -67,14 +68,33 @@ def with_completion(sessions: DataFrame, min_items: int = MIN_ITEMS) -> DataFram
     )
 
 
-def sessions_with_codes(lines: DataFrame, gap_minutes: int = GAP_MINUTES) -> DataFrame:
+def sessions_with_codes(
+    lines: DataFrame,
+    gap_minutes: int = GAP_MINUTES,
+    per_customer: Callable[[DataFrame], DataFrame] = lambda sessions: sessions,
+) -> DataFrame:
     """The spans of whole sessions, numbered per customer, from one scan of the lines.
 
-    Only times go through the window by customer. The codes stay spread by slot.
+    One shuffle by customer both numbers and merges the spans. Of a hot customer only times go
+    through that window, and the codes stay spread by slot.
+
+    ``per_customer`` is a further step that treats each customer's sessions on their own. It is
+    applied to hot and other customers apart, so that the latter need not be shuffled again.
     """
     spans = materialize(session_spans(lines, gap_minutes))
-    numbers = spans.select(*SLOT_KEY, session_number(gap_minutes).alias("session_id"))
-    return merge_spans(spans.join(numbers, SLOT_KEY), "session_id")
+    bought = spans.select("customer_id", F.explode_outer("codes"))
+    hot = find_hot_keys(bought, "customer_id")
+    number = session_number(gap_minutes).alias("session_id")
+
+    # A task sorts its codes for the numbers, for both halves of the merge and for the further step.
+    tasks = tasks_needed(bought, copies=4)
+    usual = spans.where(~hot.contains).repartition(tasks, "customer_id").select("*", number)
+    sessions = per_customer(merge_spans(usual, "session_id"))
+    if not hot.pieces:
+        return sessions
+    large = spans.where(hot.contains)
+    spread = large.join(large.select(*SLOT_KEY, number), SLOT_KEY)
+    return sessions.unionByName(per_customer(merge_spans(spread, "session_id")))
 
 
 def customer_sessions(

@@ -26,10 +26,10 @@ def blocks_needed(table: DataFrame) -> int:
     return math.ceil((size or 0) / BLOCK_BYTES.of(table.sparkSession))
 
 
-def tasks_needed(table: DataFrame) -> int:
-    """Enough tasks that each can hold its share of the rows and no core is idle. This counts."""
+def tasks_needed(table: DataFrame, copies: int = 1) -> int:
+    """Enough tasks that each can hold ``copies`` of its rows and no core is idle. This counts."""
     spark = table.sparkSession
-    shares = math.ceil(table.count() / TASK_ROWS.of(spark))
+    shares = math.ceil(copies * table.count() / TASK_ROWS.of(spark))
     return max(shares, spark.sparkContext.defaultParallelism)
 
 
